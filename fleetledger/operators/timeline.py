@@ -158,14 +158,14 @@ class Timeline:
             return rows.dropDuplicates([*self.keys, *self.order])
         position = F.struct(*self.order)
         is_copy = F.lag(position).over(self._window()).eqNullSafe(position)
-        return self.sliced(rows).withColumn("_copy", is_copy).where(~F.col("_copy")).drop("_copy")
+        return self._by_slice(self.sliced(rows)).withColumn("_copy", is_copy).where(~F.col("_copy")).drop("_copy")
 
     def scan(self, rows: DataFrame, **values: Running) -> DataFrame:
         """Add running values as columns. Successive scans share one shuffle and one sort."""
         inputs = {name: f"_input_{name}" for name in values}
         rows = self.sliced(rows).withColumns({inputs[name]: running.value for name, running in values.items()})
         window = self._window()
-        result = rows.withColumns(
+        result = self._by_slice(rows).withColumns(
             {name: _over(window, inputs[name], running, running.reach) for name, running in values.items()}
         )
         if self.cuts:
@@ -186,6 +186,10 @@ class Timeline:
         """
         return rows.join(materialize(per_slice), self.slice_id() == F.col(SLICE_ID), "left").drop(SLICE_ID)
 
+    def _by_slice(self, rows: DataFrame) -> DataFrame:
+        """Ask for a shuffle by slice: a window alone would accept rows that are partitioned by key only."""
+        return rows.repartition(*self.groups) if self.cuts else rows
+
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.groups).orderBy(*self.order)
 
