@@ -51,7 +51,7 @@ def read_fields(payload: Column, names: Iterable[str]) -> Column:
 def is_object(payload: Column, fields: Column) -> Column:
     """Whether ``payload``, from which :func:`read_fields` made ``fields``, is a strict JSON object."""
     # Most payloads end at their only closing brace, which spares them the second parse.
-    nothing_trails = F.instr(payload, "}") == F.length(payload)
+    nothing_trails = F.octet_length(F.substring_index(payload, "}", 1)) + 1 == F.octet_length(payload)
     return fields.isNotNull() & fields[_UNREADABLE].isNull() & (nothing_trails | is_json(payload))
 
 

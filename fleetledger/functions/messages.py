@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ _SLOT = "%s"
 _VALUE = f"{JSON_STRING}|null"
 
 
+@cache
 def rejection_message() -> Column:
     """The sentence for a decision row, or null if it was not rejected."""
     values = [quote(F.col(name)) for name in ("user_name", "request_model", "renter_name")]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -18,6 +19,8 @@ from fleetledger.sources.workspace import cached, materialize, scratch_folder
 # Rounding keeps the last bits of floating-point sums, which depend on task order, out of the model.
 _DIGITS = 8
 _USERS_PER_PARTITION = 5_000_000
+# A start can waste a centre on a few outliers, so the best of several is kept.
+_STARTS = 3
 
 
 def user_habits(decisions: DataFrame) -> DataFrame:
@@ -46,8 +49,7 @@ class Segmentation:
     @classmethod
     def fit(cls, habits: DataFrame, segments: int) -> Segmentation:
         """Cluster a stored table of :func:`user_habits`."""
-        scaling = (F.array(*(F.round(F.coalesce(measure(trait), F.lit(0.0)), _DIGITS) for trait in _traits())) for measure in (F.avg, F.stddev_pop))
-        users, means, deviations = habits.agg(F.count("*"), *scaling).first()
+        users, means, deviations = habits.agg(F.count("*"), _per_trait(F.avg), _per_trait(F.stddev_pop)).first()
         if not any(deviations):
             return cls(means, deviations, [[0.0] * len(means)])
         # Many users share a point, so each point is clustered once, with its weight. A fixed layout
@@ -56,7 +58,9 @@ class Segmentation:
         points = habits.groupBy(F.array(*_standardized(means, deviations)).alias("point")).count()
         arranged = points.repartition(partitions, "point").sortWithinPartitions("point")
         with cached(arranged.select(array_to_vector("point").alias("features"), "count")) as weighted:
-            model = KMeans(k=segments, weightCol="count", maxIter=50, tol=1e-2, seed=1).fit(weighted)
+            learner = KMeans(k=segments, weightCol="count", maxIter=50, tol=1e-2)
+            fits = [learner.setSeed(seed).fit(weighted) for seed in range(_STARTS)]
+        model = min(fits, key=lambda fit: round(fit.summary.trainingCost / users, _DIGITS))
         return cls(means, deviations, sorted(centre.round(_DIGITS).tolist() for centre in model.clusterCenters()))
 
     @classmethod
@@ -89,6 +93,10 @@ def _traits() -> list[Column]:
     return [F.log1p("requests"), F.log1p("cars"), F.col("rejected_share"), F.col("weekend_share")]
 
 
+def _per_trait(measure: Callable[[Column], Column]) -> Column:
+    return F.array(*(F.round(F.coalesce(measure(trait), F.lit(0.0)), _DIGITS) for trait in _traits()))
+
+
 def _standardized(means: list[float], deviations: list[float]) -> list[Column]:
     return [
         (trait - mean) / deviation if deviation else F.lit(0.0)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from fleetledger.functions.outcomes import is_accepted, is_rejected, is_set, mea
 from fleetledger.functions.times import time_literal
 from fleetledger.operators.joins import track_feeds
 from fleetledger.operators.swap_passes import START
-from fleetledger.operators.swaps import replay_swaps
+from fleetledger.operators.swaps import Swap, replay_swaps
 from fleetledger.operators.timeline import Timeline, latest, running_count
 
 STATE_COLUMNS = ("car_model", "renter_name", "is_reserved", "date_time")
@@ -62,36 +63,19 @@ def journal_events(
     if opening is not None:
         events = events.unionByName(_opening_events(opening), allowMissingColumns=True)
     tracked = track_feeds(events, timeline, with_openings=opening is not None)
-
-    user, reserves = F.col("stored.user_name"), means_reserve("stored.required_action")
-    expects = F.when(F.col("triggers"), holder_token(~reserves, user))
-    proposed = F.struct(
-        "stored.car_model",
-        F.when(reserves, user).alias("renter_name"),
-        reserves.alias("is_reserved"),
-        "stored.date_time",
-    )
-    if opening is not None:
-        expects = F.when(F.col("feed").isNull(), START).otherwise(expects)
-        proposed = F.coalesce("_opening_state", proposed)
-
     record = list(dict.fromkeys(["feed", "seq", "car_key", "logged_at", *timeline.order]))
-    request = {"user_name": user, "request_model": F.col("stored.car_model"), **(keep or {})}
-    replayed = replay_swaps(
-        tracked,
-        timeline,
-        expects=expects,
-        leaves=holder_token(proposed["is_reserved"], proposed["renter_name"]),
-        value=proposed,
-        carry={name: F.col(name) for name in record} | request | {"reserves": F.when(F.col("triggers"), reserves)},
-    )
-    state = F.col("current")
-    return replayed.where(F.col("feed").isNotNull()).select(
+    request = {"user_name": F.col("stored.user_name"), "request_model": F.col("stored.car_model"), **(keep or {})}
+    reserves = F.when(F.col("triggers"), means_reserve("stored.required_action"))
+    carry = {name: F.col(name) for name in record} | request | {"reserves": reserves}
+    replayed = replay_swaps(tracked, timeline, _holder_swap(with_openings=opening is not None), carry)
+    return replayed.where("feed IS NOT NULL").select(
         *record,
-        _outcome(F.col("applied"), F.col("reserves"), state).alias("outcome"),
+        _outcome().alias("outcome"),
         *request,
-        *(state[name].alias(name) for name in ("car_model", "renter_name", "is_reserved")),
-        F.coalesce(state["date_time"], time_literal(clock)).alias("date_time"),
+        "current.car_model",
+        "current.renter_name",
+        "current.is_reserved",
+        F.coalesce("current.date_time", time_literal(clock)).alias("date_time"),
     )
 
 
@@ -122,8 +106,23 @@ def link_rejections(journal: DataFrame, timeline: Timeline) -> DataFrame:
     )
 
 
-def _outcome(applied: Column, reserves: Column, state: Column) -> Column:
+@cache
+def _holder_swap(with_openings: bool) -> Swap:
+    """The swap that a tracked record tries, with the state that it would leave as its value."""
+    user, reserves = F.col("stored.user_name"), means_reserve("stored.required_action")
+    expects = F.when(F.col("triggers"), holder_token(~reserves, user))
+    renter = F.when(reserves, user).alias("renter_name")
+    state = F.struct("stored.car_model", renter, reserves.alias("is_reserved"), "stored.date_time")
+    if with_openings:
+        expects = F.when(F.col("feed").isNull(), START).otherwise(expects)
+        state = F.coalesce("_opening_state", state)
+    return Swap(expects, leaves=holder_token(state["is_reserved"], state["renter_name"]), value=state)
+
+
+@cache
+def _outcome() -> Column:
     """Name a decision from whether its swap applied and from the state that it left."""
+    applied, reserves, state = F.col("applied"), F.col("reserves"), F.col("current")
     return (
         F.when(reserves.isNull(), None)
         .when(applied, F.when(reserves, outcomes.RESERVED).otherwise(outcomes.CANCELLED))

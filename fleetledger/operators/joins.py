@@ -5,12 +5,14 @@ The catalog only says whether a car is listed. Nothing of its payload reaches a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.outcomes import CATALOG, REQUEST, is_request, is_set
 from fleetledger.operators.requests import REQUEST_COLUMNS, beats_epoch, intent, stored_intent
-from fleetledger.operators.timeline import Timeline, latest, running_count, running_max
+from fleetledger.operators.timeline import Running, Timeline, latest, running_count, running_max
 
 # Both feeds share one ``seq`` scale, and the catalog goes first on a tie.
 ARRIVAL_ORDER = ("seq", "feed")
@@ -34,26 +36,9 @@ def track_feeds(events: DataFrame, timeline: Timeline, with_openings: bool = Fal
 
     If ``with_openings``, a row without a ``feed`` sets its car's listing and request beforehand.
     """
-    has_request = F.col("date_time").isNotNull()
-    values = {
-        "listed": latest(~F.col("deleted")),
-        "_sender": latest(F.when(has_request, F.struct("user_name", "car_model"))),
-        "_strongest": running_max(F.when(has_request, intent())),
-    }
-    if with_openings:
-        values["_restored"] = latest(F.when(has_request & F.col("feed").isNull(), True))
     # Copies do not disturb these values, and dropping them afterwards saves a pass over the window.
-    tracked = timeline.distinct(timeline.scan(events, **values))
-
-    sender, strongest = F.col("_sender"), F.col("_strongest")
-    counts = beats_epoch(strongest) | is_set("_restored") if with_openings else beats_epoch(strongest)
-    fields = stored_intent(strongest, counts) | {"user_name": sender["user_name"], "car_model": sender["car_model"]}
-    standing = {
-        "stored": F.when(sender.isNotNull(), F.struct(*(fields[name].alias(name) for name in REQUEST_COLUMNS))),
-        "is_fresh": has_request & counts & (strongest == intent()),
-        "triggers": is_set("listed") & sender.isNotNull(),
-    }
-    return tracked.withColumns(standing).drop("_sender", "_strongest", "_restored")
+    tracked = timeline.distinct(timeline.scan(events, **_carried_values(with_openings)))
+    return tracked.withColumns(_standing(with_openings)).drop("_sender", "_strongest", "_restored")
 
 
 def triggered_requests(events: DataFrame, timeline: Timeline) -> DataFrame:
@@ -76,3 +61,28 @@ def order_by_log_time(events: DataFrame, timeline: Timeline) -> DataFrame:
     timed = timeline.staged(scanned.select(*events.columns, merge_time.alias("merge_time")))
     merged = timeline.reorder(timed, ("merge_time", "feed", "seq"))
     return merged.scan(timed, position=running_count()).select(*timed.columns, "position")
+
+
+@cache
+def _carried_values(with_openings: bool) -> dict[str, Running]:
+    has_request = F.col("date_time").isNotNull()
+    values = {
+        "listed": latest(~F.col("deleted")),
+        "_sender": latest(F.when(has_request, F.struct("user_name", "car_model"))),
+        "_strongest": running_max(F.when(has_request, intent())),
+    }
+    if with_openings:
+        values["_restored"] = latest(F.when(has_request & F.col("feed").isNull(), True))
+    return values
+
+
+@cache
+def _standing(with_openings: bool) -> dict[str, Column]:
+    sender, strongest = F.col("_sender"), F.col("_strongest")
+    counts = beats_epoch(strongest) | is_set("_restored") if with_openings else beats_epoch(strongest)
+    fields = stored_intent(strongest, counts) | {"user_name": sender["user_name"], "car_model": sender["car_model"]}
+    return {
+        "stored": F.when(sender.isNotNull(), F.struct(*(fields[name].alias(name) for name in REQUEST_COLUMNS))),
+        "is_fresh": strongest.eqNullSafe(intent()) & counts,
+        "triggers": is_set("listed") & sender.isNotNull(),
+    }

@@ -16,6 +16,7 @@ A slice of a long history cannot wait for the slices before it. Instead:
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
@@ -33,21 +34,25 @@ cloudpickle.register_pickle_by_value(swap_passes)
 _BEFORE_FIRST_SLICE = -1
 
 
+@dataclass(frozen=True)
+class Swap:
+    """The token that a row expects, or null if it never applies; the token it leaves; and its value."""
+
+    expects: Column
+    leaves: Column
+    value: Column
+
+
 def replay_swaps(
-    rows: DataFrame,
-    timeline: Timeline,
-    expects: Column,
-    leaves: Column,
-    value: Column,
-    carry: Mapping[str, Column] | None = None,
+    rows: DataFrame, timeline: Timeline, swap: Swap, carry: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """Tell for each row whether it ``applied``, and the ``current`` value: that of the last row that did.
 
     The result also has the timeline's columns and those in ``carry``; no others pass through
-    Python. Tokens are text, and a row that expects null never applies. Rows must not be copies.
+    Python. Tokens are text. Copies must have been dropped.
     """
     columns = {name: F.col(name) for name in (*timeline.groups, *timeline.order)}
-    columns |= {**(carry or {}), EXPECTS: expects, LEAVES: leaves, VALUE: value}
+    columns |= {**(carry or {}), EXPECTS: swap.expects, LEAVES: swap.leaves, VALUE: swap.value}
     steps = timeline.sliced(rows).select(*(column.alias(name) for name, column in columns.items()))
     value_type = steps.schema.toNullable()[VALUE].dataType
     steps = steps.withColumn(VALUE, F.col(VALUE).cast(value_type))

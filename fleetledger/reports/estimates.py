@@ -69,17 +69,16 @@ def approx_request_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
+def heavy_hitters(requests: DataFrame, share: float = 0.005) -> DataFrame:
     """The cars and users with at least ``share`` of all requests, with estimated counts.
 
     Items are reported from nine tenths of that share on, so that the estimate's error loses none.
     """
     threshold = 0.9 * share
-    items = (
-        read_requests(spark, data_dir)
-        .select(F.col("car_key").alias("car"), F.col("user_name").alias("user"), F.spark_partition_id().alias("task"))
-        .unpivot("task", ["car", "user"], "dimension", "item")
+    named = requests.select(
+        F.col("car_key").alias("car"), F.col("user_name").alias("user"), F.spark_partition_id().alias("task")
     )
+    items = named.unpivot("task", ["car", "user"], "dimension", "item")
     # The tasks' summaries are merged in two steps, so that no task has to merge all of them.
     summaries = (
         items.groupBy("dimension", F.pmod("task", F.lit(_MERGE_GROUPS)))
@@ -93,3 +92,8 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.00
         .where(F.col("item").isNotNull() & (F.col("count") >= threshold * F.col("total_requests")))
         .select("dimension", "item", F.col("count").alias("estimated_requests"), "total_requests")
     )
+
+
+def approx_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
+    """The cars and accounts that dominate the request feed."""
+    return heavy_hitters(read_requests(spark, data_dir), share)

@@ -24,8 +24,9 @@ from fleetledger.functions.times import day_of
 from fleetledger.operators.timeline import Timeline, latest, preceding
 from fleetledger.plans.feeds import Feeds
 from fleetledger.sources.archives import UNPARSED, parse_changes, parse_rejections
+from fleetledger.sources.decoding import select_decoded
 from fleetledger.sources.exports import EXCEPTION_LOG, RENTED_LOG, read_table, spread
-from fleetledger.sources.validation import CATALOG_FIELDS, REQUEST_FIELDS, unusable_records, with_columns_once
+from fleetledger.sources.validation import CATALOG_FIELDS, REQUEST_FIELDS, unusable_records
 from fleetledger.sources.workspace import materialize
 
 
@@ -49,7 +50,8 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which top-level fields and JSON types the two schemaless feeds really carry, to notice drift."""
     feeds, payload = Feeds.read(spark, data_dir), F.col("payload")
     records = Feeds(spread(feeds.requests), spread(feeds.catalog)).records()
-    objects = with_columns_once(records, members=F.when(is_json(payload), read_members(payload)))
+    members = F.when(is_json(payload), read_members(payload))
+    objects = select_decoded(records, ["feed", "seq", "logged_at"], F.struct(members.alias("members")))
     # Few records differ in their set of fields, so whole shapes are counted before they are exploded.
     shapes = materialize(
         objects.where(F.col("members").isNotNull())

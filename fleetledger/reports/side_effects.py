@@ -11,7 +11,7 @@ from fleetledger.functions.outcomes import is_accepted, is_catalog, is_rejected,
 from fleetledger.functions.times import interval, seconds_between
 from fleetledger.operators.decisions import holder_token
 from fleetledger.operators.requests import mark_freshness
-from fleetledger.operators.swaps import replay_swaps
+from fleetledger.operators.swaps import Swap, replay_swaps
 from fleetledger.operators.timeline import following, latest, preceding, running_count
 from fleetledger.plans.feeds import Feeds, car_timeline, valid_requests
 from fleetledger.sources.exports import REQUEST_LOG, read_table
@@ -99,19 +99,11 @@ def event_time_replay_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     requests, user, reserves = decisions.where(is_request()), F.col("user_name"), F.col("asks_reserve")
-    replay = (
-        replay_swaps(
-            requests,
-            feeds.timeline.reorder(requests, ["asked_time", "seq"]),
-            expects=holder_token(~reserves, user),
-            leaves=holder_token(reserves, user),
-            value=F.when(reserves, user),
-        )
-        .groupBy("car_key")
-        .agg(
-            F.count_if("applied").alias("replay_accepted"),
-            F.max_by("current", F.struct("asked_time", "seq")).alias("replay_renter"),
-        )
+    swap = Swap(holder_token(~reserves, user), leaves=holder_token(reserves, user), value=F.when(reserves, user))
+    replayed = replay_swaps(requests, feeds.timeline.reorder(requests, ["asked_time", "seq"]), swap)
+    replay = replayed.groupBy("car_key").agg(
+        F.count_if("applied").alias("replay_accepted"),
+        F.max_by("current", F.struct("asked_time", "seq")).alias("replay_renter"),
     )
 
     # Accepted changes alternate from free, so a car is held after an odd number of them.

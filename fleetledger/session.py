@@ -7,11 +7,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column operation doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(app_name: str = "fleetledger", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session or start one. Master and resources come from ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

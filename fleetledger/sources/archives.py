@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.json_text import read_boolean
 from fleetledger.functions.messages import message_outcome, message_values, message_wording
-from fleetledger.functions.times import parse_wire_time
-from fleetledger.sources.validation import with_columns_once, with_payload_fields
+from fleetledger.sources.decoding import select_decoded, with_payload_fields
 
 # The payload fields of the two outputs.
 RENTED_FIELDS = ("carModel", "renterName", "isReserved", "dateTime")
@@ -19,20 +20,8 @@ UNPARSED = "UNPARSED"
 
 def check_changes(records: DataFrame) -> DataFrame:
     """Decode published reservations and releases. One is ``readable`` if it has a flag and a time."""
-    fields = F.col("fields")
-    rows = with_columns_once(
-        with_payload_fields(records, RENTED_FIELDS),
-        is_reserved=read_boolean(F.col("payload"), fields, "isReserved"),
-        date_time=parse_wire_time(fields["dateTime"]),
-    )
-    return rows.select(
-        *records.columns,
-        fields["carModel"].alias("car_model"),
-        fields["renterName"].alias("renter_name"),
-        "is_reserved",
-        "date_time",
-        (F.col("is_reserved").isNotNull() & F.col("date_time").isNotNull()).alias("readable"),
-    )
+    changes = select_decoded(with_payload_fields(records, RENTED_FIELDS), records.columns, _decoded_change())
+    return changes.withColumn("readable", F.col("is_reserved").isNotNull() & F.col("date_time").isNotNull())
 
 
 def parse_changes(records: DataFrame) -> DataFrame:
@@ -45,16 +34,37 @@ def parse_rejections(records: DataFrame) -> DataFrame:
 
     A record whose message is not wholly one of the known sentences has the outcome ``UNPARSED``.
     """
-    message, values, outcome = F.col("fields.message"), F.col("_values"), F.col("_outcome")
-    rows = with_columns_once(
-        with_payload_fields(records, EXCEPTION_FIELDS),
-        _wording=message_wording(message),
-        _values=message_values(message),
-    ).withColumn("_outcome", message_outcome(F.col("_wording"), values))
-    slots = enumerate(("user_name", "request_model", "renter_name"))
-    return rows.select(
-        *records.drop("payload").columns,
+    rows = with_payload_fields(records, EXCEPTION_FIELDS)
+    for columns in _message_steps():
+        rows = rows.withColumns(columns)
+    return select_decoded(rows, records.columns, _decoded_rejection()).drop("payload")
+
+
+@cache
+def _decoded_change() -> Column:
+    fields = F.col("fields")
+    return F.struct(
+        fields["carModel"].alias("car_model"),
+        fields["renterName"].alias("renter_name"),
+        read_boolean(F.col("payload"), fields, "isReserved").alias("is_reserved"),
+        "date_time",
+    )
+
+
+@cache
+def _message_steps() -> list[dict[str, Column]]:
+    message = F.col("fields.message")
+    return [
+        {"_wording": message_wording(message), "_values": message_values(message)},
+        {"_outcome": message_outcome(F.col("_wording"), F.col("_values"))},
+    ]
+
+
+@cache
+def _decoded_rejection() -> Column:
+    outcome, slots = F.col("_outcome"), enumerate(("user_name", "request_model", "renter_name"))
+    return F.struct(
         F.coalesce(outcome, F.lit(UNPARSED)).alias("outcome"),
-        *(F.when(outcome.isNotNull(), F.get(values, slot)).alias(name) for slot, name in slots),
-        parse_wire_time(F.col("fields.dateTime")).alias("date_time"),
+        *(F.when(outcome.isNotNull(), F.get("_values", slot)).alias(name) for slot, name in slots),
+        "date_time",
     )

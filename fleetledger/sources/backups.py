@@ -9,8 +9,9 @@ from fleetledger.functions.json_text import is_json, is_object, json_object, rea
 from fleetledger.functions.outcomes import is_set
 from fleetledger.functions.times import parse_wire_time
 from fleetledger.sources.archives import RENTED_FIELDS
+from fleetledger.sources.decoding import select_decoded
 from fleetledger.sources.outputs import state_fields
-from fleetledger.sources.validation import REQUEST_FIELDS, with_columns_once
+from fleetledger.sources.validation import REQUEST_FIELDS
 
 CATALOG_STORE = "catalog"
 REQUEST_STORE = "last_request"
@@ -29,17 +30,14 @@ def restore_cars(backup: DataFrame) -> DataFrame:
             for store in (CATALOG_STORE, REQUEST_STORE, STATE_STORE)
         )
     )
-    parsed = with_columns_once(
-        newest,
-        listed=is_json(F.col(CATALOG_STORE)),
-        _request=read_fields(F.col(REQUEST_STORE), REQUEST_FIELDS),
-        _state=read_fields(F.col(STATE_STORE), (*RENTED_FIELDS, "message")),
-    )
-    live = with_columns_once(parsed, request=_if_live(REQUEST_STORE, "_request"), state=_if_live(STATE_STORE, "_state"))
     request, state = F.col("request"), F.col("state")
-    return live.select(
-        "car_key",
-        "listed",
+    live = (
+        newest.withColumn("request", read_fields(F.col(REQUEST_STORE), REQUEST_FIELDS))
+        .withColumn("state", read_fields(F.col(STATE_STORE), (*RENTED_FIELDS, "message")))
+        .withColumns({"request": _if_live(REQUEST_STORE, request), "state": _if_live(STATE_STORE, state)})
+    )
+    car = F.struct(
+        is_json(F.col(CATALOG_STORE)).alias("listed"),
         request.isNotNull().alias("has_request"),
         request["userName"].alias("user_name"),
         request["carModel"].alias("request_model"),
@@ -51,7 +49,8 @@ def restore_cars(backup: DataFrame) -> DataFrame:
         read_boolean(F.col(STATE_STORE), state, "isReserved").alias("is_reserved"),
         parse_wire_time(state["dateTime"]).alias("date_time"),
         state["message"].alias("message"),
-    ).where("listed OR has_request OR has_state")
+    )
+    return select_decoded(live, ["car_key"], car).where("listed OR has_request OR has_state")
 
 
 def back_up_cars(cars: DataFrame) -> DataFrame:
@@ -81,6 +80,5 @@ def back_up_cars(cars: DataFrame) -> DataFrame:
     )
 
 
-def _if_live(payload: str, fields: str) -> Column:
-    has_time = parse_wire_time(F.col(fields)["dateTime"]).isNotNull()
-    return F.when(is_object(F.col(payload), F.col(fields)) & has_time, F.col(fields))
+def _if_live(store: str, fields: Column) -> Column:
+    return F.when(is_object(F.col(store), fields) & parse_wire_time(fields["dateTime"]).isNotNull(), fields)

@@ -145,12 +145,13 @@ def save_table(rows: DataFrame, path: str | None, partition_by: Sequence[str] =
     """
     spark = rows.sparkSession
     schema = rows.schema.toNullable().toDDL()
-    return BatchTable(spark, path or scratch_folder(spark, "table"), schema, partition_by).add(rows)
+    table = BatchTable(spark, path or scratch_folder(spark, "table"), schema, partition_by)
+    return table.add(rows, note={"schema": schema})
 
 
 def load_table(spark: SparkSession, path: str) -> DataFrame:
     """The newest version of a table written by :func:`save_table`."""
-    numbers = BatchTable(spark, path, schema="").numbers()
-    if not numbers:
+    note = BatchTable(spark, path, schema="").latest_note()
+    if not note:
         raise FileNotFoundError(f"no table has been saved at {path}")
-    return spark.read.parquet(f"{path}/{_BATCH}={numbers[-1]}")
+    return BatchTable(spark, path, note["schema"]).latest()

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.json_text import is_json, is_object, read_boolean, read_fields
+from fleetledger.functions.json_text import is_json, read_boolean
 from fleetledger.functions.outcomes import CATALOG, REQUEST
 from fleetledger.functions.times import parse_wire_time, tidy_wire_time
+from fleetledger.sources.decoding import select_decoded, with_payload_fields
 
 # The payload fields of the two feeds.
 REQUEST_FIELDS = ("carModel", "dateTime", "userName", "requiredAction")
@@ -26,6 +27,7 @@ FATAL_REASONS = (BAD_JSON, MISSING_TIME, BAD_TIME)
 QUARANTINE_SCHEMA = (
     "feed string, seq long, car_key string, payload string, logged_at timestamp_ntz, reason string, fatal boolean"
 )
+_RECORD_COLUMNS = ("seq", "car_key", "payload", "logged_at")
 _BAD_RECORD = "unreadable record in feed %s at seq %s: %s"
 
 
@@ -41,69 +43,21 @@ class BadRecordError(Exception):
         return (F.col("seq") < self.seq) | ((F.col("seq") == self.seq) & (F.col("feed") < self.feed))
 
 
-def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is evaluated once per row.
-
-    Spark copies an ordinary column's expression into every filter that is pushed past it, which
-    would parse a payload several times. It does not push filters past the output of a generator.
-    """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline_outer(F.array(values)))
-
-
-def with_payload_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add ``fields``: the named payload fields as text, or null unless the payload is a JSON object."""
-    payload, parsed = F.col("payload"), F.col("_parsed")
-    rows = with_columns_once(records, _parsed=read_fields(payload, names))
-    return with_columns_once(rows, fields=F.when(is_object(payload, parsed), parsed)).drop("_parsed")
-
-
 def check_requests(records: DataFrame, tidy_times: bool = False) -> DataFrame:
     """Decode request records. ``reason`` tells why one is unusable and is null for a valid one.
 
     With ``tidy_times``, a time that is only misformatted is accepted.
     """
-    payload, fields = F.col("payload"), F.col("fields")
-    time_text = tidy_wire_time(fields["dateTime"]) if tidy_times else fields["dateTime"]
-    rows = with_columns_once(with_payload_fields(records, REQUEST_FIELDS), date_time=parse_wire_time(time_text))
-    reason = (
-        F.when(F.col("car_key").isNull(), NULL_KEY)
-        .when(F.col("date_time").isNotNull(), None)
-        .when(payload.isNull(), NULL_PAYLOAD)
-        .when(~is_json(payload), BAD_JSON)
-        .when(fields["dateTime"].isNull(), MISSING_TIME)
-        .otherwise(BAD_TIME)
-    )
-    return rows.select(
-        F.lit(REQUEST).alias("feed"),
-        "seq",
-        "car_key",
-        "payload",
-        "logged_at",
-        reason.alias("reason"),
-        fields["carModel"].alias("car_model"),
-        "date_time",
-        fields["userName"].alias("user_name"),
-        fields["requiredAction"].alias("required_action"),
-    )
+    rows = with_payload_fields(records, REQUEST_FIELDS)
+    if tidy_times:
+        rows = rows.withColumn("date_time", parse_wire_time(tidy_wire_time(F.col("fields.dateTime"))))
+    return select_decoded(rows, _RECORD_COLUMNS, _decoded_request()).select(F.lit(REQUEST).alias("feed"), "*")
 
 
 def check_catalog(records: DataFrame) -> DataFrame:
     """Decode catalog records. A null payload deletes its car, and JSON of any type lists it."""
-    payload, fields = F.col("payload"), F.col("fields")
-    malformed = payload.isNotNull() & fields.isNull() & ~is_json(payload)
-    return with_payload_fields(records, CATALOG_FIELDS).select(
-        F.lit(CATALOG).alias("feed"),
-        "seq",
-        "car_key",
-        "payload",
-        "logged_at",
-        F.when(F.col("car_key").isNull(), NULL_KEY).when(malformed, BAD_JSON).alias("reason"),
-        payload.isNull().alias("deleted"),
-        fields["carModel"].alias("car_model"),
-        read_boolean(payload, fields, "isReserved").alias("is_reserved"),
-        fields["renterName"].alias("renter_name"),
-    )
+    rows = with_payload_fields(records, CATALOG_FIELDS)
+    return select_decoded(rows, _RECORD_COLUMNS, _decoded_entry()).select(F.lit(CATALOG).alias("feed"), "*")
 
 
 def check_feeds(requests: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -134,6 +88,37 @@ def valid_records(checked: DataFrame, strict: bool = False) -> DataFrame:
 def unusable_records(checked: DataFrame) -> DataFrame:
     """The records that :func:`valid_records` leaves out, unchanged and once each."""
     unusable = checked.where(F.col("reason").isNotNull())
-    return unusable.select(
-        "feed", "seq", "car_key", "payload", "logged_at", "reason", is_fatal().alias("fatal")
-    ).distinct()
+    return unusable.select("feed", *_RECORD_COLUMNS, "reason", is_fatal().alias("fatal")).distinct()
+
+
+@cache
+def _decoded_request() -> Column:
+    payload, fields = F.col("payload"), F.col("fields")
+    reason = (
+        F.when(F.col("car_key").isNull(), NULL_KEY)
+        .when(F.col("date_time").isNotNull(), None)
+        .when(payload.isNull(), NULL_PAYLOAD)
+        .when(~is_json(payload), BAD_JSON)
+        .when(fields["dateTime"].isNull(), MISSING_TIME)
+        .otherwise(BAD_TIME)
+    )
+    return F.struct(
+        reason.alias("reason"),
+        fields["carModel"].alias("car_model"),
+        "date_time",
+        fields["userName"].alias("user_name"),
+        fields["requiredAction"].alias("required_action"),
+    )
+
+
+@cache
+def _decoded_entry() -> Column:
+    payload, fields = F.col("payload"), F.col("fields")
+    malformed = payload.isNotNull() & fields.isNull() & ~is_json(payload)
+    return F.struct(
+        F.when(F.col("car_key").isNull(), NULL_KEY).when(malformed, BAD_JSON).alias("reason"),
+        payload.isNull().alias("deleted"),
+        fields["carModel"].alias("car_model"),
+        read_boolean(payload, fields, "isReserved").alias("is_reserved"),
+        fields["renterName"].alias("renter_name"),
+    )
