@@ -19,7 +19,7 @@ from fleetledger.session import get_session
 from fleetledger.sources.backups import back_up_cars, restore_cars
 from fleetledger.sources.brokers import KafkaBroker
 from fleetledger.sources.exports import read_backup, read_log, stream_log
-from fleetledger.sources.outputs import FileOutputs
+from fleetledger.sources.outputs import DailyOutputs, FileOutputs
 from fleetledger.sources.tables import save_table
 from fleetledger.sources.validation import BadRecordError, check_catalog, check_requests
 from fleetledger.streaming import alerts, live_tables, sessions
@@ -93,19 +93,20 @@ def _replay(spark: SparkSession, arguments: Namespace) -> None:
     """Rebuild the decisions and both outputs from whole exported feeds."""
     job = replay.Replay(spark, arguments.state)
     job.decide(_feeds(spark, arguments), arguments.clock, arguments.strict)
-    job.publish(_outputs(spark, arguments, by_day=True)).show()
+    job.publish(DailyOutputs(spark, arguments.rented_cars, arguments.user_exceptions)).show()
 
 
 def _repair(spark: SparkSession, arguments: Namespace) -> None:
     """Readmit a replay's requests with misformatted times, and publish its outputs again."""
     job = replay.Replay(spark, arguments.state)
     job.repair(_feeds(spark, arguments), arguments.clock).show()
-    job.publish(_outputs(spark, arguments, by_day=True))
+    job.publish(DailyOutputs(spark, arguments.rented_cars, arguments.user_exceptions))
 
 
 def _load(spark: SparkSession, arguments: Namespace) -> None:
     """Decide the records that are new since the last load, on top of the stored state."""
-    ledger = Ledger(spark, arguments.state, _outputs(spark, arguments), arguments.clock, arguments.strict)
+    outputs = FileOutputs(spark, arguments.rented_cars, arguments.user_exceptions)
+    ledger = Ledger(spark, arguments.state, outputs, arguments.clock, arguments.strict)
     service_runs.run_load(ledger, _feeds(spark, arguments), arguments.below)
     _LOG.info("processed up to %s", ledger.progress())
 
@@ -141,10 +142,6 @@ def _feeds(spark: SparkSession, arguments: Namespace) -> Feeds:
     return Feeds(*(read_log(spark, path, arguments.format) for path in (arguments.requests, arguments.catalog)))
 
 
-def _outputs(spark: SparkSession, arguments: Namespace, by_day: bool = False) -> FileOutputs:
-    return FileOutputs(spark, arguments.rented_cars, arguments.user_exceptions, by_day)
-
-
 def _seconds(text: str) -> timedelta:
     return timedelta(seconds=int(text))
 

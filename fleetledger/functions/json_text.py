@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetledger.functions.times import WIRE_TIME_FORMAT
 
 # Possessive quantifiers keep the JVM's matcher iterative on very long strings.
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 JSON_STRING = f'"{_STRING_BODY}"'
 
 _UNREADABLE = "_unreadable"
@@ -19,7 +19,6 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _UNREADABLE,
 }
-_STRING_MARK = "s"
 
 
 def json_array_items(items: Column) -> Column:
@@ -59,14 +58,18 @@ def read_boolean(payload: Column, fields: Column, name: str) -> Column:
     """The field ``name`` if it is a JSON boolean, and null for anything else, ``"true"`` included."""
     text = fields[name]
     could_be_string = payload.rlike(r'"true"|"false"|\\u')
-    marked_name = _STRING_MARK + name
-    is_string = read_fields(_mark_strings(payload), [marked_name])[marked_name].startswith(_STRING_MARK)
+    is_string = read_fields(blank_strings(payload), [name])[name] == ""
     return F.when(text.isin("true", "false") & ~(could_be_string & is_string), text == "true")
 
 
-def read_members(payload: Column) -> Column:
-    """The top-level members of an object, repeats included, as input for :func:`member_types`."""
-    return F.map_entries(F.from_json(_mark_strings(payload), "map<string, string>", _STRICT))
+def blank_strings(payload: Column) -> Column:
+    """The payload with every string value emptied. Names, types and any flaws stay as they are."""
+    return F.regexp_replace(payload, rf'"(?:({_STRING_BODY})(?="\s*+:)|{_STRING_BODY})"', '"$1"')
+
+
+def read_members(blanked: Column) -> Column:
+    """The top-level members of a blanked payload, repeats included; null unless it is a strict object."""
+    return F.when(is_json(blanked), F.map_entries(F.from_json(blanked, "map<string, string>", _STRICT)))
 
 
 def member_types(members: Column) -> Column:
@@ -75,7 +78,7 @@ def member_types(members: Column) -> Column:
 
     def describe(name: Column) -> Column:
         value = F.element_at(backwards, F.array_position(backwards["key"], name).cast("int"))["value"]
-        return F.struct(F.substr(name, F.lit(2)).alias("field_name"), _type_name(value).alias("json_type"))
+        return F.struct(name.alias("field_name"), _type_name(value).alias("json_type"))
 
     return F.transform(F.array_distinct(members["key"]), describe)
 
@@ -91,17 +94,12 @@ def json_object(**fields: Column) -> Column:
     return F.to_json(members, {"ignoreNullFields": "false", "timestampNTZFormat": WIRE_TIME_FORMAT})
 
 
-def _mark_strings(payload: Column) -> Column:
-    """Start every string and name with a mark, so that ``"1"`` and ``1`` still differ when read as text."""
-    return F.regexp_replace(payload, f'"({_STRING_BODY})"', f'"{_STRING_MARK}$1"')
-
-
-def _type_name(marked: Column) -> Column:
+def _type_name(blanked_value: Column) -> Column:
     return (
-        F.when(marked.isNull(), "null")
-        .when(marked.startswith(_STRING_MARK), "string")
-        .when(marked.startswith("{"), "object")
-        .when(marked.startswith("["), "array")
-        .when(marked.isin("true", "false"), "boolean")
+        F.when(blanked_value.isNull(), "null")
+        .when(blanked_value == "", "string")
+        .when(blanked_value.startswith("{"), "object")
+        .when(blanked_value.startswith("["), "array")
+        .when(blanked_value.isin("true", "false"), "boolean")
         .otherwise("number")
     )

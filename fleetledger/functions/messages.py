@@ -31,7 +31,7 @@ def rejection_message() -> Column:
 
 
 def message_values(message: Column) -> Column:
-    """The decoded values in a message, or null if one of them is not valid JSON."""
+    """The decoded values in a message."""
     return json_array_items(F.array_join(F.regexp_extract_all(message, F.lit(_VALUE), 0), ","))
 
 

@@ -37,12 +37,13 @@ def user_signals(decisions: DataFrame) -> DataFrame:
     Rejections that a listing set off are not the user's doing and count for nothing.
     """
     own = is_request("cause")
+    tries_on_held_cars = F.count_if(own & has_outcome(HELD_BY_OTHER, ALREADY_YOURS))
     periods = (
         decisions.where(F.col("user_name").isNotNull())
         .groupBy("user_name", floor_time(F.col("logged_at"), _RETRY_PERIOD))
         .agg(
             F.count("*").alias("decisions"),
-            F.greatest(F.count_if(own & has_outcome(HELD_BY_OTHER, ALREADY_YOURS)) - 1, F.lit(0)).alias("rapid_retries"),
+            F.greatest(tries_on_held_cars - 1, F.lit(0)).alias("rapid_retries"),
             (F.count_if(has_outcome(RESERVED)) - F.count_if(has_outcome(CANCELLED))).alias("cars_held"),
             F.count_if(own & has_outcome(CANCEL_BY_OTHER)).alias("foreign_cancels"),
         )
@@ -52,11 +53,11 @@ def user_signals(decisions: DataFrame) -> DataFrame:
 
 def score_signals(signals: DataFrame, threshold: float) -> DataFrame:
     """Add the ``score`` of the user's most unusual signal, and name it as ``reason`` from ``threshold`` on."""
-    rates = signals.agg(F.struct(*((F.sum(name) / F.sum("decisions")).alias(name) for name in SIGNALS.values()))).scalar()
-    surprises = (
-        F.struct(_surprise(F.col(name), F.col("rates")[name] * F.col("decisions")).alias("score"), F.lit(reason).alias("reason"))
-        for reason, name in SIGNALS.items()
-    )
+    per_decision = [(F.sum(name) / F.sum("decisions")).alias(name) for name in SIGNALS.values()]
+    rates = signals.agg(F.struct(*per_decision)).scalar()
+    surprises = [
+        F.struct(_surprise(name).alias("score"), F.lit(reason).alias("reason")) for reason, name in SIGNALS.items()
+    ]
     worst = F.col("worst")
     return (
         signals.withColumn("rates", rates)
@@ -70,6 +71,7 @@ def abusive_user_scores(spark: SparkSession, data_dir: str, threshold: float = 3
     return score_signals(materialize(user_signals(reservation_decisions(spark, data_dir))), threshold)
 
 
-def _surprise(observed: Column, expected: Column) -> Column:
+def _surprise(signal: str) -> Column:
+    observed, expected = F.col(signal), F.col("rates")[signal] * F.col("decisions")
     deviance = 2 * (observed * F.log(F.try_divide(observed, expected)) - (observed - expected))
     return F.when(observed > expected, F.sqrt(F.greatest(deviance, F.lit(0.0)))).otherwise(0.0)

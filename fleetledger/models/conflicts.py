@@ -61,13 +61,15 @@ class ConflictModel:
         intercept, *slopes = self.weights
         log_odds = sum((slope * feature for slope, feature in zip(slopes, _features())), F.lit(intercept))
         probability = F.round(1 / (1 + F.exp(-log_odds)), _DIGITS)
-        return _with_profiles(attempts, self.cars, self.users).select(*attempts.columns, probability.alias("probability"))
+        described = _with_profiles(attempts, self.cars, self.users)
+        return described.select(*attempts.columns, probability.alias("probability"))
 
 
 def attempts_of(decisions: DataFrame) -> DataFrame:
     """The requests that took a car (``label`` 0) or found it held by someone else (``label`` 1)."""
     attempts = decisions.where(is_request("cause") & has_outcome(RESERVED, HELD_BY_OTHER))
-    return attempts.select("seq", "car_key", "user_name", "logged_at", has_outcome(HELD_BY_OTHER).cast("int").alias("label"))
+    label = has_outcome(HELD_BY_OTHER).cast("int")
+    return attempts.select("seq", "car_key", "user_name", "logged_at", label.alias("label"))
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:

@@ -51,7 +51,9 @@ def forecast_model_demand(
         ),
         f"{output}/forecast",
     )
-    errors = (F.sum((F.col(name) - F.col("actual")) ** 2).alias(f"{name}_squared_error") for name in ("forecast", "baseline"))
+    errors = [
+        F.sum((F.col(name) - F.col("actual")) ** 2).alias(f"{name}_squared_error") for name in ("forecast", "baseline")
+    ]
     report_quality(compared.agg(*errors), output)
     return compared.drop("baseline")
 
@@ -71,7 +73,8 @@ def _total_curve(history: DataFrame, first_day: date, days: int) -> DataFrame:
     mean = F.avg(total).over(all_days)
     rhythm = F.coalesce(F.avg(total).over(Window.partitionBy(F.weekday(day))) / mean, F.lit(1.0))
     level = F.try_divide(total, "rhythm")
-    trend = F.regr_intercept(level, "offset").over(all_days) + F.regr_slope(level, "offset").over(all_days) * F.col("offset")
+    intercept, slope = (fit(level, "offset").over(all_days) for fit in (F.regr_intercept, F.regr_slope))
+    trend = intercept + slope * F.col("offset")
     expected = F.greatest(F.coalesce(trend, mean), F.lit(0.0)) * F.col("rhythm")
     past = F.sum(total).over(all_days)
     return (

@@ -64,7 +64,8 @@ def predict_hold_duration(
         F.abs(actual - F.log1p("predicted_hours")).alias("log_error"),
         F.abs(actual - _overall_mean(effects)).alias("baseline_log_error"),
     )
-    report_quality(errors.agg(F.count("*").alias("rentals"), *(F.avg(name).alias(name) for name in errors.columns)), output)
+    means = [F.avg(name).alias(name) for name in errors.columns]
+    report_quality(errors.agg(F.count("*").alias("rentals"), *means), output)
     return predictions
 
 
@@ -86,5 +87,6 @@ def _add_effect(rows: DataFrame, effects: DataFrame, factor: str) -> DataFrame:
     if factor == _OVERALL:
         matched = rows.withColumn("effect", _overall_mean(effects))
     else:
-        matched = rows.withColumn("level", _level(factor)).join(effects.where(F.col("factor") == factor), "level", "left")
+        levels = effects.where(F.col("factor") == factor)
+        matched = rows.withColumn("level", _level(factor)).join(levels, "level", "left")
     return matched.withColumn("estimate", F.col("estimate") + F.coalesce("effect", F.lit(0.0))).select(*rows.columns)

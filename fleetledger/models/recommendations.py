@@ -34,7 +34,8 @@ class Recommender:
     def __init__(self, history: DataFrame) -> None:
         self._history = history
         self._tried = materialize(history.groupBy(*_PAIR).agg(F.sum("requests").alias("weight")))
-        models = materialize(self._tried.groupBy(F.lit(0).alias("all"), "car_model").agg((-F.count("*")).alias("rarity")))
+        models = self._tried.groupBy("car_model").agg((-F.count("*")).alias("rarity"))
+        models = materialize(models.withColumn("all", F.lit(0)))
         ranked = Timeline.plan(models, ["all"], ["rarity", "car_model"]).scan(models, popularity_rank=running_count())
         self._popularity = materialize(ranked.select("car_model", "popularity_rank"))
 
@@ -92,9 +93,10 @@ def recommend_car_models(
     recommender = Recommender(reserves.where(~F.col("held_out")))
     suggestions = save_table(recommender.suggest(count), f"{output}/suggestions")
 
-    both = suggestions.withColumn("ours", F.lit(True)).union(recommender.suggest_popular(count).withColumn("ours", F.lit(False)))
+    learned, baseline = F.col("learned"), recommender.suggest_popular(count)
+    both = suggestions.withColumn("learned", F.lit(True)).union(baseline.withColumn("learned", F.lit(False)))
     hits = both.join(reserves.where("held_out").select(*_PAIR).distinct(), _PAIR, "left_semi")
-    report_quality(hits.agg(F.count_if("ours").alias("hits"), F.count_if(~F.col("ours")).alias("baseline_hits")), output)
+    report_quality(hits.agg(F.count_if(learned).alias("hits"), F.count_if(~learned).alias("baseline_hits")), output)
     return suggestions
 
 

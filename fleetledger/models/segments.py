@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fleetledger.functions.outcomes import is_rejected, is_request
 from fleetledger.functions.times import is_weekend
 from fleetledger.plans.stages import reservation_decisions
+from fleetledger.session import side_by_side
 from fleetledger.sources.tables import load_table, save_table
 from fleetledger.sources.workspace import cached, materialize, scratch_folder
 
@@ -59,7 +60,8 @@ class Segmentation:
         arranged = points.repartition(partitions, "point").sortWithinPartitions("point")
         with cached(arranged.select(array_to_vector("point").alias("features"), "count")) as weighted:
             learner = KMeans(k=segments, weightCol="count", maxIter=50, tol=1e-2)
-            fits = [learner.setSeed(seed).fit(weighted) for seed in range(_STARTS)]
+            starts = [{learner.seed: seed} for seed in range(_STARTS)]
+            fits = side_by_side(habits.sparkSession, lambda start: learner.fit(weighted, start), starts)
         model = min(fits, key=lambda fit: round(fit.summary.trainingCost / users, _DIGITS))
         return cls(means, deviations, sorted(centre.round(_DIGITS).tolist() for centre in model.clusterCenters()))
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions import outcomes
 from fleetledger.functions.messages import rejection_message
-from fleetledger.functions.outcomes import is_accepted, is_rejected, is_set, means_reserve
+from fleetledger.functions.outcomes import is_accepted, is_rejected, means_reserve
 from fleetledger.functions.times import time_literal
 from fleetledger.operators.joins import track_feeds
 from fleetledger.operators.swap_passes import START

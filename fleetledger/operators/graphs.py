@@ -1,22 +1,22 @@
 """Connected components and PageRank over edge tables with the columns ``source`` and ``target``.
 
 No step gathers the neighbours of a vertex. Edges are only aggregated, which combines before the
-shuffle, or joined, where adaptive execution splits the partition of a hub.
+shuffle, or joined to stored tables, where adaptive execution splits the partition of a hub.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fleetledger.sources.workspace import materialize
+from fleetledger.operators.timeline import slice_rows
+from fleetledger.sources.workspace import cached, materialize
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
-    """Each edge between two different vertices once in either direction."""
-    forth, back = F.struct("source", "target"), F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
+    """Each edge between two different vertices, once in either direction."""
+    forth = F.struct("source", "target")
+    back = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
     return edges.where(F.col("source") != F.col("target")).select(F.inline(F.array(forth, back))).distinct()
 
 
@@ -27,55 +27,68 @@ def connected_components(edges: DataFrame) -> DataFrame:
     member of its neighbourhood with the least hash, which shrinks the graph by a constant factor on
     average, so even a long chain needs only a logarithmic number of steps.
     """
-    moves = []
-    for step in count():
-        least = F.least(*(F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("to")) for end in ("source", "target")))
-        moves.append(materialize(edges.groupBy(F.col("source").alias("vertex")).agg(F.min(least)["to"].alias("to"))))
-        edges = materialize(both_directions(_move(_move(edges.where("source < target"), "source", moves[-1]), "target", moves[-1])))
-        if edges.isEmpty():
-            break
-    labels = moves.pop()
-    for earlier in reversed(moves):
-        labels = _move(earlier, "to", labels)
+    steps: list[DataFrame] = []
+    while not steps or not edges.isEmpty():
+        source, target = (F.struct(F.xxhash64(F.lit(len(steps)), end), F.col(end).alias("to")) for end in edges.columns)
+        least = F.min(F.least(source, target))["to"]
+        moves = materialize(edges.groupBy(F.col("source").alias("vertex")).agg(least.alias("to")))
+        one_way = edges.where(F.col("source") < F.col("target"))
+        edges = materialize(both_directions(_move(_move(one_way, "source", moves), "target", moves)))
+        steps.append(moves)
+    labels = steps.pop()
+    for moves in reversed(steps):
+        labels = _move(moves, "to", labels)
     return labels.select("vertex", F.col("to").alias("component"))
 
 
+def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+    """Weighted PageRank: each ``vertex`` with its ``in_weight``, ``out_weight`` and ``score``.
+
+    ``edges`` is a stored table with a whole ``weight``. Scores start equal and always sum to 1; a
+    vertex without outgoing edges spreads its score over all vertices.
+
+    The edges are partitioned once, a hub's into several parts, and only the scores travel to them.
+    """
+    vertices = materialize(_vertex_weights(edges))
+    size, dead_ends = vertices.agg(F.count("*"), F.count_if(F.col("out_weight") == 0)).first()
+    if not size:
+        return vertices.withColumn("score", F.lit(0.0))
+
+    parts = F.floor(F.col("out_weight") / slice_rows(edges.sparkSession)) + 1
+    links = edges.join(vertices, F.col("source") == F.col("vertex")).select(
+        "vertex",
+        F.pmod(F.xxhash64("target"), parts).alias("part"),
+        "target",
+        (F.col("weight") / F.col("out_weight")).alias("share"),
+    )
+    own_parts = F.explode(F.sequence(F.lit(0), parts - 1))
+    passed_on = [F.col("target").alias("vertex"), (F.col("score") * F.col("share")).alias("received")]
+    at_dead_ends = F.sum(F.when(F.col("out_weight") == 0, F.col("score")).otherwise(0.0)).alias("spread")
+    everyone = vertices.withColumn("received", F.lit(0.0))
+
+    scores, spread = vertices.withColumn("score", F.lit(1 / size)), dead_ends / size
+    with cached(links.repartition("vertex", "part").sortWithinPartitions("vertex", "part")) as links:
+        for _ in range(iterations):
+            received = scores.withColumn("part", own_parts).join(links, ["vertex", "part"]).select(*passed_on)
+            score = (1 - damping + damping * spread) / size + damping * F.sum("received")
+            totals = everyone.unionByName(received, allowMissingColumns=True).groupBy("vertex")
+            observation = Observation()
+            scores = materialize(totals.agg(*_weight_sums(), score.alias("score")).observe(observation, at_dead_ends))
+            spread = observation.get["spread"]
+    return scores
+
+
 def _move(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """Replace the vertices in ``column`` that have a move."""
     moved = rows.join(moves.select(F.col("vertex").alias(column), F.col("to").alias("_to")), column, "left")
     return moved.withColumn(column, F.coalesce("_to", column)).drop("_to")
 
 
-def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
-    """Weighted PageRank: each ``vertex`` with its ``score``, ``in_weight`` and ``out_weight``.
+def _vertex_weights(edges: DataFrame) -> DataFrame:
+    outgoing = edges.select("source", F.lit(0), "weight")
+    incoming = edges.select("target", "weight", F.lit(0))
+    return outgoing.union(incoming).toDF("vertex", "in_weight", "out_weight").groupBy("vertex").agg(*_weight_sums())
 
-    ``edges`` is a stored table with a ``weight``. Scores start equal and always sum to 1; a vertex
-    without outgoing edges spreads its score over all vertices.
-    """
-    weight, none = F.col("weight"), F.lit(0)
-    ends = F.array(*(
-        F.struct(F.col(end).alias("vertex"), incoming.alias("in_weight"), outgoing.alias("out_weight"))
-        for end, incoming, outgoing in (("source", none, weight), ("target", weight, none))
-    ))
-    totals = [F.sum(name).alias(name) for name in ("in_weight", "out_weight")]
-    vertices = materialize(edges.select(F.inline(ends)).groupBy("vertex").agg(*totals))
-    size, dangling = vertices.agg(F.count("*"), F.count_if(F.col("out_weight") == 0)).first()
-    if not size:
-        return vertices.withColumn("score", F.lit(0.0))
 
-    scores, stranded = vertices.withColumn("score", F.lit(1 / size)), dangling / size
-    for _ in range(iterations):
-        passed = edges.join(scores, F.col("source") == F.col("vertex")).select(
-            F.col("target").alias("vertex"), (F.col("score") * weight / F.col("out_weight")).alias("received")
-        )
-        base = (1 - damping + damping * stranded) / size
-        observation = Observation()
-        scores = materialize(
-            vertices.withColumn("received", F.lit(0.0))
-            .unionByName(passed, allowMissingColumns=True)
-            .groupBy("vertex")
-            .agg(*totals, (base + damping * F.sum("received")).alias("score"))
-            .observe(observation, F.sum(F.when(F.col("out_weight") == 0, F.col("score")).otherwise(0.0)).alias("stranded"))
-        )
-        stranded = observation.get["stranded"]
-    return scores
+def _weight_sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("in_weight", "out_weight")]

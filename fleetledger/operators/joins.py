@@ -36,8 +36,7 @@ def track_feeds(events: DataFrame, timeline: Timeline, with_openings: bool = Fal
 
     If ``with_openings``, a row without a ``feed`` sets its car's listing and request beforehand.
     """
-    # Copies do not disturb these values, and dropping them afterwards saves a pass over the window.
-    tracked = timeline.distinct(timeline.scan(events, **_carried_values(with_openings)))
+    tracked = timeline.scan_distinct(events, **_carried_values(with_openings))
     return tracked.withColumns(_standing(with_openings)).drop("_sender", "_strongest", "_restored")
 
 
@@ -57,7 +56,7 @@ def order_by_log_time(events: DataFrame, timeline: Timeline) -> DataFrame:
         f"_{feed}_time": running_max(F.when(F.col("feed") == feed, F.col("logged_at"))) for feed in (CATALOG, REQUEST)
     }
     merge_time = F.when(is_request(), F.col(f"_{REQUEST}_time")).otherwise(F.col(f"_{CATALOG}_time"))
-    scanned = timeline.distinct(timeline.scan(events, **highest))
+    scanned = timeline.scan_distinct(events, **highest)
     timed = timeline.staged(scanned.select(*events.columns, merge_time.alias("merge_time")))
     merged = timeline.reorder(timed, ("merge_time", "feed", "seq"))
     return merged.scan(timed, position=running_count()).select(*timed.columns, "position")

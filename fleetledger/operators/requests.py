@@ -46,7 +46,7 @@ def mark_freshness(requests: DataFrame, timeline: Timeline) -> DataFrame:
     A request is fresh if its time is after the epoch and after every earlier arrival for its car.
     """
     own_time = F.col("date_time")
-    scanned = timeline.distinct(timeline.scan(requests, _highest=preceding_max(own_time)))
+    scanned = timeline.scan_distinct(requests, _highest=preceding_max(own_time))
     prior_time = F.greatest("_highest", time_literal(EPOCH))
     behind = F.greatest(seconds_between(own_time, prior_time), F.lit(0))
     marks = {"prior_time": prior_time, "is_fresh": own_time > prior_time, "seconds_behind": behind}
@@ -55,7 +55,7 @@ def mark_freshness(requests: DataFrame, timeline: Timeline) -> DataFrame:
 
 def merge_request_history(requests: DataFrame, timeline: Timeline) -> DataFrame:
     """The stored request after each arrival."""
-    scanned = timeline.distinct(timeline.scan(requests, _strongest=running_max(intent())))
+    scanned = timeline.scan_distinct(requests, _strongest=running_max(intent()))
     return scanned.withColumns(stored_intent(F.col("_strongest"))).select("seq", "car_key", *REQUEST_COLUMNS)
 
 

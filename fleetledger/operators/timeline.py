@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -21,6 +21,8 @@ from fleetledger.sources.workspace import materialize
 
 SLICE_ROWS_SETTING = "spark.fleetledger.sliceRows"
 DEFAULT_SLICE_ROWS = 250_000
+# A history that has to be cut at all is cut this much finer, so that its slices spread evenly.
+_FINENESS = 4
 # Beyond this many slices they grow instead, which bounds the cut list and the summaries.
 MAX_SLICES = 100_000
 _PROBES_PER_SLICE = 32
@@ -30,6 +32,11 @@ SLICE = "_slice"
 SLICE_ID = "_slice_id"
 
 
+def slice_rows(spark: SparkSession) -> int:
+    """About how many rows of one key a task may be given."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
 class Reach(Enum):
     """Which rows of the history a running value looks at."""
 
@@ -94,7 +101,14 @@ def running_count(condition: Column | None = None) -> Running:
 
 @dataclass(frozen=True)
 class Cuts:
-    """Where the long histories of a table are cut."""
+    """Where the long histories of a table are cut.
+
+    :param points: a constant, sorted array of the keys and positions at which a slice begins.
+    :param count: the length of that array.
+    :param is_long: whether a row's history is cut.
+    :param most_slices: the greatest number of slices in one history.
+    :param heavy_copies: whether some position is shared by a whole slice's worth of rows.
+    """
 
     points: Column
     count: int
@@ -151,6 +165,12 @@ class Timeline:
         """Store costly rows if there are cuts, because each scan then reads long histories twice."""
         return materialize(rows) if self.cuts else rows
 
+    def staged_long(self, rows: DataFrame) -> DataFrame:
+        """As :meth:`staged`, but only the long histories, for rows that can be filtered at their source."""
+        if self.cuts is None:
+            return rows
+        return rows.where(~self.cuts.is_long).union(materialize(rows.where(self.cuts.is_long)))
+
     def distinct(self, rows: DataFrame) -> DataFrame:
         """Keep one of each group of copies, in the shuffle that the following scans need anyway."""
         if self.cuts and self.cuts.heavy_copies:
@@ -174,6 +194,12 @@ class Timeline:
             result = self.attach(result, others).withColumns(merged).drop("_others")
         return result.drop(*inputs.values())
 
+    def scan_distinct(self, rows: DataFrame, **values: Running) -> DataFrame:
+        """Drop copies and add values that copies cannot disturb, so no sums, in one pass over the window."""
+        if self.cuts and self.cuts.heavy_copies:
+            return self.scan(self.distinct(rows), **values)
+        return self.distinct(self.scan(rows, **values))
+
     def slice_id(self) -> Column:
         """One value for each slice, which can be joined on even if the key is null."""
         return F.struct(*self.groups)
@@ -225,28 +251,28 @@ def _summary(column: str, running: Running, position: Column) -> Column:
 
 
 def _choose_cuts(positions: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
-    """Cut each history after every so many random probes, so that only long ones are cut at all.
+    """Place random probes, and cut each history that gets many of them after every so many.
 
     The probes only steer the partitioning. Their number is bounded by ``MAX_SLICES`` times
     ``_PROBES_PER_SLICE``, whatever the size of the table.
     """
-    total = positions.count()
-    wanted = int(positions.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    slice_rows = max(wanted, math.ceil(total / MAX_SLICES))
-    if total <= slice_rows:
+    total, most_rows = positions.count(), slice_rows(positions.sparkSession)
+    if total <= most_rows:
         return None
-    step = min(slice_rows, _PROBES_PER_SLICE)
-    earlier_probes = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
-    point, key_hash = F.struct(*keys, *order), f"xxhash64({', '.join(keys)})"
+    rows_per_slice = math.ceil(max(most_rows / _FINENESS, total / MAX_SLICES))
+    step = min(rows_per_slice, _PROBES_PER_SLICE)
+    history, earlier = Window.partitionBy(*keys), F.col("_earlier")
+    key_hash = f"xxhash64({', '.join(keys)})"
     found = (
-        positions.sample(step / slice_rows, seed=0)
-        .withColumn("_earlier", earlier_probes)
-        .where((F.col("_earlier") > 0) & (F.col("_earlier") % step == 0))
+        positions.sample(step / rows_per_slice, seed=0)
+        .withColumn("_earlier", F.row_number().over(history.orderBy(*order)) - 1)
+        .withColumn("_probes", F.count("*").over(history))
+        .where((F.col("_probes") > _FINENESS * step) & (earlier > 0) & (earlier % step == 0))
         .agg(
-            F.collect_set(point).alias("points"),
+            F.collect_set(F.struct(*keys, *order)).alias("points"),
             F.count("*").alias("cuts"),
             F.collect_set(F.expr(key_hash)).alias("key_hashes"),
-            F.max("_earlier").alias("most_probes"),
+            F.max(earlier).alias("last_cut"),
         )
         .withColumns({"points": F.to_json("points", _EXACT_TIMES), "distinct_cuts": F.size("points")})
         .first()
@@ -257,6 +283,6 @@ def _choose_cuts(positions: DataFrame, keys: Sequence[str], order: Sequence[str]
         points=F.sort_array(F.from_json(F.lit(found.points), ArrayType(positions.schema), _EXACT_TIMES)),
         count=found.distinct_cuts,
         is_long=F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in found.key_hashes)})"),
-        most_slices=found.most_probes // step + 1,
+        most_slices=found.last_cut // step + 1,
         heavy_copies=found.distinct_cuts < found.cuts,
     )

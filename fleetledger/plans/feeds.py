@@ -76,7 +76,7 @@ class Feeds:
 
     def journal(self, clock: datetime = REPLAY_CLOCK, opening: DataFrame | None = None, **keep: Column) -> DataFrame:
         """Every usable record with its decision, if any; see :func:`journal_events`."""
-        return journal_events(self.events(), self.timeline, clock, opening, keep)
+        return journal_events(self.timeline.staged_long(self.events()), self.timeline, clock, opening, keep)
 
     def decisions(self, clock: datetime = REPLAY_CLOCK) -> DataFrame:
         """Every decision and the state that it leaves."""

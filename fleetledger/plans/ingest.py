@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.plans.feeds import Feeds
-from fleetledger.sources.archives import check_changes, parse_changes, parse_rejections
+from fleetledger.sources.archives import check_changes, parse_rejections, readable_changes
 from fleetledger.sources.backups import restore_cars
 from fleetledger.sources.exports import (
     BACKUP_LOG,
@@ -20,8 +20,14 @@ from fleetledger.sources.exports import (
     table_path,
 )
 from fleetledger.sources.tables import save_table
-from fleetledger.sources.validation import check_catalog, check_requests, unusable_records, valid_records
-from fleetledger.sources.workspace import scratch_folder
+from fleetledger.sources.validation import (
+    check_catalog,
+    check_requests,
+    unusable_records,
+    valid_records,
+    without_decoded_payloads,
+)
+from fleetledger.sources.workspace import cached, scratch_folder
 
 
 def save_quarantine(checked: DataFrame, path: str | None) -> DataFrame:
@@ -34,9 +40,10 @@ def ingest_feed(checked: DataFrame, output: str, strict: bool = True) -> DataFra
 
     With ``strict``, a fatal record fails the job and nothing is saved.
     """
-    typed = valid_records(checked, strict).drop("feed").dropDuplicates(["seq"])
-    stored = save_table(typed, f"{output}/records")
-    save_quarantine(checked, f"{output}/quarantine")
+    with cached(without_decoded_payloads(checked)) as checked:
+        typed = valid_records(checked, strict).drop("feed").distinct()
+        stored = save_table(typed, f"{output}/records")
+        save_quarantine(checked, f"{output}/quarantine")
     return stored
 
 
@@ -66,9 +73,9 @@ def ingest_rented_archive(spark: SparkSession, data_dir: str, output: str | None
     """Load the published reservations and releases into a typed table, setting unreadable ones aside."""
     output = output or scratch_folder(spark, "changes")
     records = spread(read_table(spark, data_dir, RENTED_LOG))
-    unreadable = check_changes(records).where(~F.col("readable")).select(*records.columns)
-    save_table(unreadable.distinct(), f"{output}/quarantine")
-    return save_table(parse_changes(records).dropDuplicates(["seq"]), f"{output}/records")
+    with cached(check_changes(records)) as changes:
+        save_table(changes.where(~F.col("readable")).select(*records.columns).distinct(), f"{output}/quarantine")
+        return save_table(readable_changes(changes).distinct(), f"{output}/records")
 
 
 def parse_exception_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

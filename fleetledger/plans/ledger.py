@@ -24,7 +24,7 @@ from fleetledger.operators.memory import MEMORY_SCHEMA, closing_memory, memory_c
 from fleetledger.operators.timeline import Timeline
 from fleetledger.sources.record_logs import Extent, Quarantine, RecordLog
 from fleetledger.sources.tables import KeyedTable
-from fleetledger.sources.validation import first_fatal, valid_records
+from fleetledger.sources.validation import first_fatal, valid_records, without_decoded_payloads
 from fleetledger.sources.workspace import cached, materialize, short_lived_steps
 
 _JOURNAL_SCHEMA = (
@@ -83,8 +83,7 @@ class Ledger:
         :raises BadRecordError: in strict mode, once everything before that record is published.
         """
         self.recover()
-        checked = checked.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-        with short_lived_steps(), cached(checked):
+        with short_lived_steps(), cached(without_decoded_payloads(checked)) as checked:
             stop = first_fatal(self.quarantine.unseen(checked, Extent.of(checked))) if self._strict else None
             self._decide(checked.where(stop.is_preceded_by()) if stop else checked)
         if stop:

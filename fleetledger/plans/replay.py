@@ -11,8 +11,8 @@ from fleetledger.functions.outcomes import is_request
 from fleetledger.functions.times import utc_now
 from fleetledger.operators.decisions import DECISION_SCHEMA, decisions_of, journal_events
 from fleetledger.plans.feeds import REPLAY_CLOCK, Feeds
-from fleetledger.sources.outputs import RECORDS_FOR, RENTED_CARS, USER_EXCEPTIONS, FileOutputs, output_table
-from fleetledger.sources.tables import BatchTable, save_table
+from fleetledger.sources.outputs import RECORD_SCHEMA, RECORDS_FOR, RENTED_CARS, USER_EXCEPTIONS, DailyOutputs
+from fleetledger.sources.tables import VersionedTable, save_table
 from fleetledger.sources.validation import (
     BAD_TIME,
     QUARANTINE_SCHEMA,
@@ -39,9 +39,9 @@ class Replay:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self.decisions = BatchTable(spark, f"{folder}/decisions", DECISION_SCHEMA)
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, ["feed", "reason"])
-        self.repairs = BatchTable(spark, f"{folder}/repairs", _REPAIR_SCHEMA)
+        self.decisions = VersionedTable(spark, f"{folder}/decisions", DECISION_SCHEMA)
+        self.quarantine = VersionedTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, ["feed", "reason"])
+        self.repairs = VersionedTable(spark, f"{folder}/repairs", _REPAIR_SCHEMA)
 
     def decide(self, feeds: Feeds, clock: datetime | None = None, strict: bool = True) -> DataFrame:
         """Decide ``feeds`` from empty state, and return the stored decisions.
@@ -54,14 +54,14 @@ class Replay:
         self.quarantine.commit(unusable_records(feeds.checked()), version)
         return self.decisions.commit(feeds.decisions(clock or utc_now()), version)
 
-    def publish(self, outputs: FileOutputs) -> DataFrame:
-        """Replace daily ``outputs`` by the stored decisions, and return a manifest of what they now hold.
+    def publish(self, outputs: DailyOutputs) -> DataFrame:
+        """Replace ``outputs`` by the stored decisions, and return a manifest of what they now hold.
 
         :raises IncompleteOutputError: unless every decision is read back from exactly one output.
         """
         decisions = self.decisions.latest()
-        outputs.publish(decisions, outputs.next_number())
-        manifest = save_table(_manifest(outputs.read(latest_only=True)), f"{self.folder}/manifest")
+        outputs.replace(decisions)
+        manifest = save_table(_manifest(outputs.read()), f"{self.folder}/manifest")
         _check_complete(manifest, decisions)
         return manifest.drop("fingerprint")
 
@@ -95,7 +95,7 @@ def replay_reservations(spark: SparkSession, data_dir: str, output: str | None =
     """Rebuild both outputs in one batch run, setting bad records aside, and return the manifest."""
     replay = Replay(spark, output or scratch_folder(spark, "replay"))
     replay.decide(Feeds.read(spark, data_dir), REPLAY_CLOCK, strict=False)
-    return replay.publish(FileOutputs.under(spark, replay.folder, by_day=True))
+    return replay.publish(DailyOutputs.under(spark, replay.folder))
 
 
 def repair_and_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -118,7 +118,8 @@ def sink_user_exceptions(spark: SparkSession, data_dir: str, output: str | None
 
 def _publish_one(spark: SparkSession, data_dir: str, destination: str, output: str | None) -> DataFrame:
     records = RECORDS_FOR[destination](Feeds.read(spark, data_dir).decisions())
-    return output_table(spark, output or scratch_folder(spark, destination)).add(records)
+    path = output or scratch_folder(spark, destination)
+    return VersionedTable(spark, path, RECORD_SCHEMA, file_format="json").add(records)
 
 
 def _fingerprint() -> Column:

@@ -102,7 +102,8 @@ def _progress_report(feeds: Feeds, ledger: Ledger, stop: BadRecordError | None)
         )
     )
     decisions = ledger.decisions().groupBy(F.col("cause").alias("feed")).agg(F.count("*").alias("decisions"))
-    both_feeds = records.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit([REQUEST, CATALOG])).alias("feed"))
+    one_row = records.sparkSession.range(1, numPartitions=1)
+    both_feeds = one_row.select(F.explode(F.lit([REQUEST, CATALOG])).alias("feed"))
     feed, seq, reason = (stop.feed, stop.seq, stop.reason) if stop else (None, None, None)
     stopped_here = F.col("feed") == F.lit(feed)
     return (

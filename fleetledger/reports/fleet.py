@@ -26,10 +26,11 @@ def free_cars_now(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A car that was never reserved has no ``free_since`` and comes before all others.
     """
+    free_since = F.when(~F.col("state.is_reserved"), F.col("state.date_time"))
     free = materialize(
         _listed_with_state(spark, data_dir)
         .where(~is_set("state.is_reserved"))
-        .select("car_key", "car_model", F.when(~F.col("state.is_reserved"), F.col("state.date_time")).alias("free_since"))
+        .select("car_key", "car_model", free_since.alias("free_since"))
     )
     ranked = Timeline.plan(free, ["car_model"], ["free_since", "car_key"]).scan(free, idle_rank=running_count())
     return ranked.select(*free.columns, "idle_rank")

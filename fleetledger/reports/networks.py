@@ -28,7 +28,8 @@ def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blocking_user_rank(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
     """Score renters by how much they keep others from cars, directly and through those they displace."""
-    blocks = _user_to_renter(spark, data_dir, HELD_BY_OTHER).groupBy("source", "target").agg(F.count("*").alias("weight"))
+    rejections = _user_to_renter(spark, data_dir, HELD_BY_OTHER)
+    blocks = rejections.groupBy("source", "target").agg(F.count("*").alias("weight"))
     return page_rank(materialize(blocks), iterations).select(
         F.col("vertex").alias("user_name"),
         "score",

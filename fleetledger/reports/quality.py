@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.functions.json_text import is_json, member_types, read_members
+from fleetledger.functions.json_text import blank_strings, member_types, read_members
 from fleetledger.functions.outcomes import (
     ALREADY_YOURS,
     CANCEL,
@@ -24,7 +24,6 @@ from fleetledger.functions.times import day_of
 from fleetledger.operators.timeline import Timeline, latest, preceding
 from fleetledger.plans.feeds import Feeds
 from fleetledger.sources.archives import UNPARSED, parse_changes, parse_rejections
-from fleetledger.sources.decoding import select_decoded
 from fleetledger.sources.exports import EXCEPTION_LOG, RENTED_LOG, read_table, spread
 from fleetledger.sources.validation import CATALOG_FIELDS, REQUEST_FIELDS, unusable_records
 from fleetledger.sources.workspace import materialize
@@ -39,7 +38,8 @@ def daily_feed_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
     raw = tally(feeds.records(), F.lit("raw_rows"))
     unusable = tally(unusable_records(feeds.checked()), F.when(F.col("fatal"), "bad").otherwise("skipped"))
-    valid = tally(feeds.journal(), F.when(is_accepted(), "accepted").when(is_rejected(), "rejected").otherwise("silent"))
+    answer = F.when(is_accepted(), "accepted").when(is_rejected(), "rejected").otherwise("silent")
+    valid = tally(feeds.journal(), answer)
     fates = ["skipped", "bad", "accepted", "rejected", "silent"]
     days = raw.union(unusable).union(valid).groupBy("feed", "day").pivot("fate", ["raw_rows", *fates]).sum("count")
     copies = F.col("raw_rows") - sum(F.col(fate) for fate in fates)
@@ -48,24 +48,23 @@ def daily_feed_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which top-level fields and JSON types the two schemaless feeds really carry, to notice drift."""
-    feeds, payload = Feeds.read(spark, data_dir), F.col("payload")
-    records = Feeds(spread(feeds.requests), spread(feeds.catalog)).records()
-    members = F.when(is_json(payload), read_members(payload))
-    objects = select_decoded(records, ["feed", "seq", "logged_at"], F.struct(members.alias("members")))
-    # Few records differ in their set of fields, so whole shapes are counted before they are exploded.
-    shapes = materialize(
-        objects.where(F.col("members").isNotNull())
-        .groupBy("feed", member_types(F.col("members")).alias("shape"))
+    feeds = Feeds.read(spark, data_dir)
+    # Without their texts most payloads look alike, so they are counted first and each look is parsed once.
+    looks = (
+        Feeds(spread(feeds.requests), spread(feeds.catalog))
+        .records()
+        .groupBy("feed", blank_strings(F.col("payload")).alias("look"))
         .agg(F.count_distinct("seq").alias("records"), *_seen("logged_at", "logged_at"))
     )
+    objects = materialize(looks.withColumn("members", read_members(F.col("look")))).where(F.col("members").isNotNull())
 
     def objects_in(feed: Column) -> Column:
-        return shapes.where(feed).agg(F.sum("records")).scalar()
+        return objects.where(feed).agg(F.sum("records")).scalar()
 
     feed_objects = F.when(is_request(), objects_in(is_request())).otherwise(objects_in(is_catalog()))
     name = F.col("field_name")
     return (
-        shapes.select("*", F.inline("shape"))
+        objects.select("*", F.inline(member_types(F.col("members"))))
         .groupBy("feed", "field_name", "json_type")
         .agg(F.sum("records").alias("records"), *_seen("first_seen", "last_seen"))
         .select(
@@ -85,7 +84,7 @@ def model_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that name another model than their car's listing had at that moment."""
     feeds = Feeds.read(spark, data_dir)
     entry = F.when(is_catalog(), F.struct("seq", "deleted", "car_model"))
-    matched = feeds.timeline.distinct(feeds.timeline.scan(feeds.events(), entry=latest(entry)))
+    matched = feeds.timeline.scan_distinct(feeds.events(), entry=latest(entry))
     asked, listed = F.col("car_model"), F.col("entry.car_model")
     kind = (
         F.when(asked.isNull() | listed.isNull(), "missing")

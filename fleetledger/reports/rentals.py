@@ -52,13 +52,14 @@ def daily_model_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_concurrent_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most rentals that ever ran at one instant, and when first, per model and for the whole fleet."""
     edges = F.array(_point("start_time", 1), _point("end_time", -1))
+    scope = F.when(F.grouping("car_model") == 1, "fleet").otherwise("model")
     steps = materialize(
         read_rentals(spark, data_dir)
         .where(_ever_runs())
         .select("car_model", F.inline(edges))
         .where(F.col("time").isNotNull())
         .groupingSets([["time", "car_model"], ["time"]], "time", "car_model")
-        .agg(F.when(F.grouping("car_model") == 1, "fleet").otherwise("model").alias("scope"), F.sum("step").alias("step"))
+        .agg(scope.alias("scope"), F.sum("step").alias("step"))
     )
     levels = Timeline.plan(steps, ["scope", "car_model"], ["time"]).scan(steps, running=running_sum(F.col("step")))
     return levels.groupBy("scope", "car_model").agg(
@@ -73,12 +74,13 @@ def overlapping_user_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     No pairs of rentals are formed. Each renter's starts and ends are swept once, backwards in time:
     the rentals running at an instant are those that end after it, less those that start after it.
     """
-    look, start, end = _point("start_time", 0), _point("start_time", -1), _point("end_time", 1)
+    # Each rental enters the sweep at its end and leaves at its start, where it also takes a look.
+    three_points = F.array(_point("end_time", 1), _point("start_time", -1), _point("start_time", 0))
     step = F.col("step")
     points = materialize(
         read_rentals(spark, data_dir)
         .where(F.col("renter_name").isNotNull())
-        .select("seq", "car_key", "renter_name", "start_time", _ever_runs().alias("runs"), F.inline(F.array(look, start, end)))
+        .select("seq", "car_key", "renter_name", "start_time", _ever_runs().alias("runs"), F.inline(three_points))
         .where(F.col("runs") | (step == 0))
         .withColumns({"backwards": -epoch_micros(F.col("time")), "is_edge": step != 0})
     )

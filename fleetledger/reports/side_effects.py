@@ -69,7 +69,8 @@ def catalog_replay_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         timeline.staged(journal), decisions=running_count(decided), previous=preceding(F.col("outcome"))
     )
     decisions_before = (F.col("decisions") - decided.cast("long")).alias("decisions_before")
-    traced = timeline.scan(counted, request=latest(F.when(is_request(), F.struct("seq", "logged_at", decisions_before))))
+    request = F.when(is_request(), F.struct("seq", "logged_at", decisions_before))
+    traced = timeline.scan(counted, request=latest(request))
     attempt = F.col("decisions") - F.col("request.decisions_before")
     return traced.where(is_catalog() & decided).select(
         "seq",
@@ -153,5 +154,6 @@ def resent_requests(spark: SparkSession, data_dir: str) -> DataFrame:
             *((F.sum(counts) - F.min_by(counts, "seq")).alias(name) for name, counts in extras.items()),
         )
         .where(F.col("sends") > 1)
-        .select("first_seq", "last_seq", "car_key", "user_name", F.col("asked_time").alias("date_time"), "sends", *extras)
+        .withColumnRenamed("asked_time", "date_time")
+        .select("first_seq", "last_seq", "car_key", "user_name", "date_time", "sends", *extras)
     )

@@ -24,9 +24,14 @@ def check_changes(records: DataFrame) -> DataFrame:
     return changes.withColumn("readable", F.col("is_reserved").isNotNull() & F.col("date_time").isNotNull())
 
 
+def readable_changes(checked: DataFrame) -> DataFrame:
+    """The typed columns of the checked changes that are readable."""
+    return checked.where("readable").drop("payload", "readable")
+
+
 def parse_changes(records: DataFrame) -> DataFrame:
     """The readable reservations and releases, copies included."""
-    return check_changes(records).where("readable").drop("payload", "readable")
+    return readable_changes(check_changes(records))
 
 
 def parse_rejections(records: DataFrame) -> DataFrame:

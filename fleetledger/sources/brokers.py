@@ -100,6 +100,7 @@ class TopicOutputs:
         identity = F.concat_ws(":", "cause", "seq").cast("binary")
         headers = F.array(F.struct(F.lit("decision").alias("key"), identity.alias("value")))
         for destination, topic in self._topics.items():
-            ordered = RECORDS_FOR[destination](decisions).repartition("car_key").sortWithinPartitions("arrival", "cause")
+            records = RECORDS_FOR[destination](decisions)
+            ordered = records.repartition("car_key").sortWithinPartitions("arrival", "cause")
             key, value = (F.col(name).cast("binary") for name in ("car_key", "payload"))
             self._broker.send(topic, ordered.select(key.alias("key"), value.alias("value"), headers.alias("headers")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -13,7 +14,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._location = _java_class(spark, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
@@ -31,7 +32,12 @@ class Folder:
         """The names of the entries; none if the folder is missing."""
         if not self.exists():
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
+        entries = self._files.listStatus(self._location)
+        paths = _java_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # Fetching a long listing entry by entry is slow, so it comes as one text: {path,path,...}.
+        listing = _java_class(self.spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        prefix = f"{self._files.makeQualified(self._location).toString()}/"
+        return [name[:-1] for name in listing.split(prefix)[1:]]
 
     def rename_to(self, target: Folder) -> None:
         """Give the folder a name that is not taken yet."""
@@ -69,3 +75,7 @@ class ScratchFolder(Folder):
         """Remove the folder now."""
         self._files.delete(self._location, True)
         self._files.cancelDeleteOnExit(self._location)
+
+
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Self
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from fleetledger.functions.json_text import json_object
 from fleetledger.functions.messages import rejection_message
 from fleetledger.functions.outcomes import is_accepted, is_rejected
 from fleetledger.functions.times import day_of
-from fleetledger.sources.tables import BatchTable
+from fleetledger.session import side_by_side
+from fleetledger.sources.tables import BatchTable, VersionedTable
 
 RENTED_CARS = "rented_cars"
 USER_EXCEPTIONS = "user_exceptions"
@@ -41,45 +44,56 @@ def user_exception_records(decisions: DataFrame) -> DataFrame:
 RECORDS_FOR = {RENTED_CARS: rented_car_records, USER_EXCEPTIONS: user_exception_records}
 
 
-def output_table(spark: SparkSession, path: str, by_day: bool = False) -> BatchTable:
-    """One output as JSON lines, optionally in a folder for each day on which a cause was logged."""
-    if by_day:
-        return BatchTable(spark, path, f"{RECORD_SCHEMA}, day date", ["day"], file_format="json")
-    return BatchTable(spark, path, RECORD_SCHEMA, file_format="json")
-
-
 class FileOutputs:
-    """Both outputs as folders, which are created if they are missing."""
+    """Both outputs as growing folders of JSON lines, which are created if they are missing."""
 
-    def __init__(self, spark: SparkSession, rented_cars: str, user_exceptions: str, by_day: bool = False) -> None:
-        self.tables = {
-            RENTED_CARS: output_table(spark, rented_cars, by_day),
-            USER_EXCEPTIONS: output_table(spark, user_exceptions, by_day),
-        }
+    def __init__(self, spark: SparkSession, rented_cars: str, user_exceptions: str) -> None:
+        paths = {RENTED_CARS: rented_cars, USER_EXCEPTIONS: user_exceptions}
+        self.tables = {destination: self._table(spark, path) for destination, path in paths.items()}
         for table in self.tables.values():
             table.create()
 
     @classmethod
-    def under(cls, spark: SparkSession, folder: str, by_day: bool = False) -> FileOutputs:
+    def under(cls, spark: SparkSession, folder: str) -> Self:
         """Outputs side by side in one folder, named after their destinations."""
-        return cls(spark, f"{folder}/{RENTED_CARS}", f"{folder}/{USER_EXCEPTIONS}", by_day)
-
-    def next_number(self) -> int:
-        """A batch number that neither output has used."""
-        return max(table.next_number() for table in self.tables.values())
+        return cls(spark, f"{folder}/{RENTED_CARS}", f"{folder}/{USER_EXCEPTIONS}")
 
     def publish(self, decisions: DataFrame, number: int) -> None:
         """Write each decision to its output. An output that already has this batch is left alone."""
-        decisions = decisions.withColumn("day", day_of("logged_at"))
-        for destination, table in self.tables.items():
-            table.commit(RECORDS_FOR[destination](decisions), number)
 
-    def read(self, latest_only: bool = False) -> DataFrame:
-        """The records, with their ``destination``, of the batches that have reached both outputs."""
-        numbers = sorted(set.intersection(*(set(table.numbers()) for table in self.tables.values())))
+        def write(destination: str) -> None:
+            self.tables[destination].commit(RECORDS_FOR[destination](decisions), number)
+
+        side_by_side(decisions.sparkSession, write, self.tables)
+
+    def read(self) -> DataFrame:
+        """The records of both outputs, with their ``destination``."""
+        numbers = self._readable()
         rented, rejected = (
-            table.read(numbers[-1:] if latest_only else numbers).withColumn("destination", F.lit(destination))
+            table.read(numbers).withColumn("destination", F.lit(destination))
             for destination, table in self.tables.items()
         )
         first = ["cause", "seq", "car_key", "destination"]
-        return rented.unionByName(rejected).select(*first, *rented.drop(*first).columns)
+        return rented.union(rejected).select(*first, *rented.drop(*first).columns)
+
+    def _table(self, spark: SparkSession, path: str) -> BatchTable:
+        return BatchTable(spark, path, RECORD_SCHEMA, file_format="json")
+
+    def _readable(self) -> list[int]:
+        """The writes that have reached both outputs."""
+        return sorted(set.intersection(*(set(table.numbers()) for table in self.tables.values())))
+
+
+class DailyOutputs(FileOutputs):
+    """Outputs that are rebuilt as a whole, in a folder for each day on which a cause was logged."""
+
+    def replace(self, decisions: DataFrame) -> None:
+        """Write a new version of both outputs, which readers see once both are complete."""
+        version = max(table.next_number() for table in self.tables.values())
+        self.publish(decisions.withColumn("day", day_of("logged_at")), version)
+
+    def _table(self, spark: SparkSession, path: str) -> BatchTable:
+        return VersionedTable(spark, path, f"{RECORD_SCHEMA}, day date", partition_by=["day"], file_format="json")
+
+    def _readable(self) -> list[int]:
+        return super()._readable()[-1:]

@@ -1,9 +1,9 @@
 """Stored tables whose readers only ever see whole writes.
 
-Every write goes to a hidden folder and is then renamed to ``batch=<number>``, so a failed write is
-invisible and a repeated one is skipped. Nothing is overwritten or deleted: expiring replaced
-batches is left to the storage's retention rules. A table has one writer at a time, and its file
-system must rename atomically, as streaming checkpoints also require.
+Every write goes to a hidden folder and is then renamed to ``batch=<number>`` or ``version=<number>``,
+so a failed write is invisible and a repeated one is skipped. Nothing is overwritten or deleted:
+expiring old versions is left to the storage's retention rules. A table has one writer at a time,
+and its file system must rename atomically, as streaming checkpoints also require.
 """
 
 from __future__ import annotations
@@ -12,20 +12,24 @@ import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetledger.sources.folders import Folder
 from fleetledger.sources.workspace import scratch_folder
 
-_BATCH = "batch"
 _NOTE = "_note.json"
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A folder of numbered batches, read either as a growing log or as versions of one table."""
+    """A log that grows by numbered batches. Any Parquet or JSON reader can read its folder."""
+
+    LABEL: ClassVar[str] = "batch"
 
     spark: SparkSession
     path: str
@@ -33,6 +37,11 @@ class BatchTable:
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
 
+    @cached_property
+    def columns(self) -> list[str]:
+        """The names in the schema."""
+        return StructType.fromDDL(self.schema).names
+
     def create(self) -> None:
         """Make the table's folder if it is missing, so that consumers can start before any data."""
         Folder(self.spark, self.path).create()
@@ -40,7 +49,7 @@ class BatchTable:
     def numbers(self, before: int | None = None) -> list[int]:
         """The committed batches, or those below ``before``, oldest first."""
         names = (name.partition("=") for name in Folder(self.spark, self.path).names())
-        numbers = sorted(int(number) for kind, _, number in names if kind == _BATCH)
+        numbers = sorted(int(number) for kind, _, number in names if kind == self.LABEL)
         return [number for number in numbers if before is None or number < before]
 
     def next_number(self) -> int:
@@ -54,7 +63,7 @@ class BatchTable:
     def commit(self, rows: DataFrame, number: int, note: dict | None = None) -> DataFrame:
         """Store ``rows``, with a small ``note``, unless the batch exists. Return the stored batch."""
         if not self.has(number):
-            rows = rows.select(*self.read([]).columns)
+            rows = rows.selectExpr(*self.columns)
             if self.partition_by:
                 rows = rows.hint("rebalance", *self.partition_by)
             draft = Folder(self.spark, f"{self.path}/_draft-{uuid.uuid4().hex}")
@@ -79,23 +88,34 @@ class BatchTable:
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
-        return self.read_numbered(self.numbers() if numbers is None else numbers).drop(_BATCH)
+        numbers = self.numbers() if numbers is None else numbers
+        if len(numbers) > 1:
+            return self.read_numbered(numbers).drop(self.LABEL)
+        return self._load(numbers, self.schema).selectExpr(*self.columns)
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The newest batch, or the newest below ``before``; empty if there is none."""
         return self.read(self.numbers(before)[-1:])
 
     def read_numbered(self, numbers: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, with their number in a ``batch`` column."""
-        reader = self.spark.read.format(self.file_format).schema(f"{self.schema}, {_BATCH} long")
-        nothing = reader.load([]).limit(0)
+        """The rows of the given batches, each with its batch's number."""
+        numbered = self._load(numbers, f"{self.schema}, {self.LABEL} long", basePath=self.path)
+        return numbered.selectExpr(*self.columns, self.LABEL)
+
+    def _load(self, numbers: Sequence[int], schema: str, **options: str) -> DataFrame:
+        reader = self.spark.read.format(self.file_format).schema(schema)
         if not numbers:
-            return nothing
-        paths = [f"{self.path}/{_BATCH}={number}" for number in numbers]
-        return reader.load(paths, basePath=self.path, mode="FAILFAST").select(*nothing.columns)
+            return reader.load([]).limit(0)
+        return reader.load([f"{self.path}/{self.LABEL}={number}" for number in numbers], mode="FAILFAST", **options)
 
     def _folder(self, number: int) -> Folder:
-        return Folder(self.spark, f"{self.path}/{_BATCH}={number}")
+        return Folder(self.spark, f"{self.path}/{self.LABEL}={number}")
+
+
+class VersionedTable(BatchTable):
+    """A table that each write replaces as a whole, so that only :meth:`latest` is current."""
+
+    LABEL = "version"
 
 
 class KeyedTable:
@@ -109,7 +129,7 @@ class KeyedTable:
         self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 16
     ) -> None:
         self.changes = BatchTable(spark, f"{path}/changes", schema)
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
+        self._snapshots = VersionedTable(spark, f"{path}/snapshots", schema)
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
 
@@ -123,14 +143,16 @@ class KeyedTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table now or just ``before`` a batch, optionally only the keys found in ``matching``."""
         snapshot, changes = self._parts(before)
-        versions = self._snapshots.read_numbered(snapshot).unionByName(self.changes.read_numbered(changes))
+        versions = self.changes.read_numbered(changes)
+        if snapshot:
+            versions = versions.unionByName(self._snapshots.read(snapshot).withColumn(BatchTable.LABEL, F.lit(-1)))
         if matching is not None:
             wanted = matching.select(F.struct(*self._keys).alias("_wanted")).distinct()
             versions = versions.join(wanted, F.struct(*self._keys) == F.col("_wanted"), "left_semi")
         if len(snapshot + changes) <= 1:
-            return versions.drop(_BATCH)
-        row = F.struct(*versions.drop(_BATCH).columns)
-        return versions.groupBy(*self._keys).agg(F.max_by(row, _BATCH).alias("row")).select("row.*")
+            return versions.drop(BatchTable.LABEL)
+        row = F.struct(*self.changes.columns)
+        return versions.groupBy(*self._keys).agg(F.max_by(row, BatchTable.LABEL).alias("row")).select("row.*")
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if any, and the batches of changes since."""
@@ -145,13 +167,13 @@ def save_table(rows: DataFrame, path: str | None, partition_by: Sequence[str] =
     """
     spark = rows.sparkSession
     schema = rows.schema.toNullable().toDDL()
-    table = BatchTable(spark, path or scratch_folder(spark, "table"), schema, partition_by)
+    table = VersionedTable(spark, path or scratch_folder(spark, "table"), schema, partition_by)
     return table.add(rows, note={"schema": schema})
 
 
 def load_table(spark: SparkSession, path: str) -> DataFrame:
     """The newest version of a table written by :func:`save_table`."""
-    note = BatchTable(spark, path, schema="").latest_note()
+    note = VersionedTable(spark, path, schema="").latest_note()
     if not note:
         raise FileNotFoundError(f"no table has been saved at {path}")
-    return BatchTable(spark, path, note["schema"]).latest()
+    return VersionedTable(spark, path, note["schema"]).latest()

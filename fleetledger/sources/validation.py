@@ -65,6 +65,11 @@ def check_feeds(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     return check_requests(requests).unionByName(check_catalog(catalog), allowMissingColumns=True)
 
 
+def without_decoded_payloads(checked: DataFrame) -> DataFrame:
+    """Checked records slimmed down for caching: only the quarantine needs a payload's text."""
+    return checked.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+
+
 def is_fatal() -> Column:
     """Whether a checked record stops a strict run."""
     return F.col("reason").isin(*FATAL_REASONS).eqNullSafe(True)

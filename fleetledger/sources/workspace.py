@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -20,15 +19,13 @@ _steps_in_scope: ContextVar[list[ScratchFolder]] = ContextVar("steps_in_scope")
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        root = tempfile.mkdtemp(prefix="fleetledger-")
-    if not in_use:
-        context.setCheckpointDir(root)
-    return root
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetledger-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -63,12 +60,6 @@ def short_lived_steps() -> Iterator[None]:
             step.remove()
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """A reliable checkpoint, for iterations that read every column and reuse the partitioning."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during a ``with`` block. Lost blocks are simply recomputed."""

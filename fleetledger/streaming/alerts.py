@@ -18,7 +18,7 @@ from fleetledger.functions.times import from_instant, interval, time_literal
 from fleetledger.operators.rentals import CHANGE_SCHEMA, newest_changes, pair_rentals
 from fleetledger.operators.timeline import Timeline, following
 from fleetledger.sources.archives import parse_changes, parse_rejections
-from fleetledger.sources.tables import BatchTable, KeyedTable
+from fleetledger.sources.tables import BatchTable, KeyedTable, VersionedTable
 from fleetledger.sources.workspace import cached, materialize
 from fleetledger.streaming.queries import (
     DEFAULT_LATENESS,
@@ -65,7 +65,8 @@ class RejectionBursts:
             .where(F.col("rejections") >= self._threshold)
         )
         alerts = bursts.withColumn("window_start", from_instant(F.col("window.start"))).drop("window")
-        return start_query(alerts.writeStream.format("parquet").option("path", f"{self.folder}/alerts"), self.folder, every)
+        writer = alerts.writeStream.format("parquet").option("path", f"{self.folder}/alerts")
+        return start_query(writer, self.folder, every)
 
     def read(self) -> DataFrame:
         """The alerts of the windows that have closed."""
@@ -117,9 +118,11 @@ class OverdueRentals:
             .select("seq", "car_key", "renter_name", F.col("date_time").alias("start_time"))
             .where(due >= time_literal(earlier))
         )
-        rentals = touched.unionByName(newly_due, allowMissingColumns=True).where(due < time_literal(horizon)).distinct()
-        verdict = {"due_time": due, "cleared_time": end, "withdrawn": end.isNotNull() & (end <= due)}
-        self.alerts.upsert(rentals.withColumns(verdict), number)
+        in_time = end.isNotNull() & (end <= due)
+        # A rental that ended in time only needs a row if an alert may have been raised for it before.
+        needs_row = due < F.when(in_time, time_literal(earlier)).otherwise(time_literal(horizon))
+        rentals = touched.unionByName(newly_due, allowMissingColumns=True).where(needs_row).distinct()
+        self.alerts.upsert(rentals.withColumns({"due_time": due, "cleared_time": end, "withdrawn": in_time}), number)
 
 
 class ReleaseNotices:
@@ -144,7 +147,7 @@ class ReleaseNotices:
     ) -> None:
         self.folder, self._within, self._lateness = folder, within, lateness
         self.notices = BatchTable(spark, f"{folder}/notices", self._SCHEMA)
-        self._waiting = BatchTable(spark, f"{folder}/waiting", self._WAITING_SCHEMA)
+        self._waiting = VersionedTable(spark, f"{folder}/waiting", self._WAITING_SCHEMA)
 
     def start(self, changes: DataFrame, rejections: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Follow the streams of raw published changes and rejections."""
@@ -152,7 +155,7 @@ class ReleaseNotices:
         turned_away = has_outcome(HELD_BY_OTHER) & F.col("user_name").isNotNull()
         releases = parse_changes(changes).withColumn("is_rejection", F.when(~F.col("is_reserved"), False))
         refusals = parse_rejections(rejections).withColumn("is_rejection", F.when(turned_away, True))
-        records = releases.unionByName(refusals, allowMissingColumns=True).select(*self._waiting.read([]).columns)
+        records = releases.unionByName(refusals, allowMissingColumns=True).select(*self._waiting.columns)
         return start_query(batch_writer(records, self._match), self.folder, every)
 
     def read(self) -> DataFrame:
@@ -173,7 +176,8 @@ class ReleaseNotices:
             notices = (
                 matched.where(F.col("is_rejection") & (release["logged_at"] <= deadline))
                 .where(self._is_settled(release["logged_at"], newest))
-                .groupBy(release["seq"].alias("release_seq"), "user_name", "car_key", release["logged_at"].alias("released_at"))
+                .withColumns({"release_seq": release["seq"], "released_at": release["logged_at"]})
+                .groupBy("release_seq", "user_name", "car_key", "released_at")
                 .agg(F.count("*").alias("rejections"), F.min(logged_at).alias("first_rejected_at"))
             )
             self.notices.commit(notices, number)

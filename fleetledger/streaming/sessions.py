@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetledger.functions.outcomes import means_reserve
 from fleetledger.functions.times import floor_time, interval
 from fleetledger.operators.timeline import Timeline, latest, preceding_max
-from fleetledger.sources.tables import BatchTable
+from fleetledger.sources.tables import BatchTable, VersionedTable
 from fleetledger.sources.validation import check_requests, valid_records
 from fleetledger.sources.workspace import materialize
 from fleetledger.streaming.queries import DEFAULT_LATENESS, LOG_INSTANT, batch_writer, start_query, with_log_watermark
@@ -43,7 +43,7 @@ class UserSessions:
     ) -> None:
         self.folder, self._gap, self._lateness = folder, gap, lateness
         self.closed = BatchTable(spark, f"{folder}/closed", _SESSION_SCHEMA)
-        self._tries = BatchTable(spark, f"{folder}/tries", _TRY_SCHEMA)
+        self._tries = VersionedTable(spark, f"{folder}/tries", _TRY_SCHEMA)
 
     def start(self, records: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Follow a stream of raw request records."""

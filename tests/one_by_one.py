@@ -37,7 +37,8 @@ class Decision(NamedTuple):
     def published(self) -> tuple:
         """The decision as a reader of both outputs sees it."""
         if self.outcome in ("RESERVED", "CANCELLED"):
-            return (*self[:3], "rented_cars", change(self.renter_name, self.is_reserved, self.date_time, self.car_model))
+            state = change(self.renter_name, self.is_reserved, self.date_time, self.car_model)
+            return (*self[:3], "rented_cars", state)
         message = sentence(self.outcome, self.user_name, self.request_model, self.renter_name)
         return (*self[:3], "user_exceptions", compact(message=message, dateTime=self.date_time))
 
@@ -53,7 +54,8 @@ class Car:
         (user, model), (time, action), (_, renter, held, _) = self.sender, self.intent, self.state
         holder = "nobody" if not held else "user" if renter == user else "other"
         outcome = _OUTCOMES["reserve" if action == "RESERVE" else "cancel"][holder]
-        self.state = {"RESERVED": (model, user, True, time), "CANCELLED": (model, None, False, time)}.get(outcome, self.state)
+        changes = {"RESERVED": (model, user, True, time), "CANCELLED": (model, None, False, time)}
+        self.state = changes.get(outcome, self.state)
         return (outcome, user, model, *self.state)
 
 
@@ -62,7 +64,8 @@ def decide(
 ) -> list[Decision]:
     """The decisions for two logs, optionally on top of restored cars."""
     cars = defaultdict(Car, {row["car_key"]: _restore(row) for row in restored})
-    records = {(record.seq, "request"): record for record in requests} | {(record.seq, "catalog"): record for record in catalog}
+    feeds = {"request": requests, "catalog": catalog}
+    records = {(record.seq, feed): record for feed, log in feeds.items() for record in log}
     decisions = []
     for (seq, feed), (_, key, payload, logged_at) in sorted(records.items()):
         car, body = cars[key], _load(payload)

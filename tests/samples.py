@@ -15,7 +15,15 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.functions.messages import SENTENCES
-from fleetledger.sources.exports import BACKUP_LOG, CATALOG_LOG, EXCEPTION_LOG, RENTED_LOG, REQUEST_LOG, table_path
+from fleetledger.sources.exports import (
+    BACKUP_LOG,
+    CATALOG_LOG,
+    EXCEPTION_LOG,
+    LOG_SCHEMA,
+    RENTED_LOG,
+    REQUEST_LOG,
+    table_path,
+)
 
 # Half an hour before the clocks go forward in the time zone of the test session.
 START = datetime(2024, 3, 10, 1, 30)
@@ -68,13 +76,14 @@ def rejection(outcome: str, user: str | None, renter: str | None = "holder", tim
 
 
 def log_frame(spark: SparkSession, records: Sequence[Record]) -> DataFrame:
-    return spark.createDataFrame(_table(records, _LOG), "seq long, car_key string, payload string, logged_at timestamp_ntz")
+    return spark.createDataFrame(_table(records, _LOG), LOG_SCHEMA)
 
 
 def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
     """Write a data folder in which the tables that are not given are empty."""
     for name in (REQUEST_LOG, CATALOG_LOG, RENTED_LOG, EXCEPTION_LOG, BACKUP_LOG):
-        pq.write_table(_table(tables.get(name, []), _BACKUP if name == BACKUP_LOG else _LOG), table_path(str(folder), name))
+        schema = _BACKUP if name == BACKUP_LOG else _LOG
+        pq.write_table(_table(tables.get(name, []), schema), table_path(str(folder), name))
     return str(folder)
 
 
@@ -103,7 +112,7 @@ _USERS = ["ana"] * 4 + ["bo"] * 3 + [None, None, "", "null", "Ana", 'a "b"\\\t\n
 _MODELS = ["Roadster"] * 5 + [" ROADSTER ", "Coupé", "COUPÉ", 'Wagon 19"', "", None]
 _ACTIONS = ["RESERVE"] * 6 + [CANCEL] * 6 + ["reserve", "", None]
 _STEPS_IN_MINUTES = [0, 0, 0.0125, 1, 1, 2, 5, 30, 30, 31, 240, 1440, 2000]
-_BROKEN = [None, "", "oops", "null", "{}", "[]", "7", '{"carModel":"Road', "{'carModel':'Van'}", '{"a":1,}', '{"a":NaN}']
+_BROKEN = [None, "", "oops", "null", "{}", "[]", "7", '{"carModel":"Ro', "{'carModel':'Van'}", '{"a":1,}', '{"a":NaN}']
 _MISFORMATTED = ["%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S.250Z", "%Y-%m-%dT%H:%M", "%Y-02-30T%H:%M:%S"]
 
 
@@ -131,9 +140,11 @@ def awkward_tables(seed: int) -> dict[str, list]:
         key = None if chance.random() < 0.03 else car
         own_time = pick([time] * 20 + [datetime(1970, 1, 1), None, 5] + [time.strftime(pick(_MISFORMATTED))] * 2)
         resent = tables[REQUEST_LOG][-1:] if chance.random() < 0.1 else []
-        sent = resent[0][1:3] if resent else (key, mangle(request(pick([*_USERS, 7]), pick(_ACTIONS), own_time, pick(_MODELS))))
+        new = key, mangle(request(pick([*_USERS, 7]), pick(_ACTIONS), own_time, pick(_MODELS)))
+        sent = resent[0][1:3] if resent else new
         add(REQUEST_LOG, 0.9, *sent)
-        claim = compact(carModel=pick(_MODELS), isReserved=pick([True, True, False, "true", 0]), renterName=pick(_USERS))
+        flag = pick([True, True, False, "true", 0])
+        claim = compact(carModel=pick(_MODELS), isReserved=flag, renterName=pick(_USERS))
         add(CATALOG_LOG, 0 if "listed" in car else 0.3, key, pick([None, LISTING, LISTING, mangle(claim), claim]))
         published = change(pick(_USERS) if reserved else None, pick([reserved] * 20 + ["true"]), time, pick(_MODELS))
         add(RENTED_LOG, 0.7, car, mangle(published) or "")

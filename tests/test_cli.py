@@ -3,7 +3,7 @@
 import pytest
 
 from fleetledger.cli import main
-from fleetledger.sources.outputs import FileOutputs
+from fleetledger.sources.outputs import DailyOutputs, FileOutputs
 from fleetledger.sources.tables import load_table
 from fleetledger.streaming.live_tables import LiveCatalog
 from tests.comparison import assert_same_rows
@@ -28,8 +28,8 @@ def run(spark, tmp_path):
         paths |= {"rented-cars": f"{folder}/rented_cars", "user-exceptions": f"{folder}/user_exceptions"}
         places = [f"--{option}={tmp_path / path}" for option, path in paths.items()]
         status = main([name, *places, f"--format={file_format}", "--clock=2030-01-01T00:00:00", *options])
-        rebuilt = name in ("replay", "repair")
-        published = FileOutputs.under(spark, str(tmp_path / folder), by_day=rebuilt).read(latest_only=rebuilt)
+        outputs = DailyOutputs if name in ("replay", "repair") else FileOutputs
+        published = outputs.under(spark, str(tmp_path / folder)).read()
         return status, sorted(published.select("seq", "destination").collect())
 
     return command

@@ -11,7 +11,8 @@ from fleetledger.sources.archives import parse_rejections
 from tests.samples import START, Record, compact, log_frame, sentence
 
 # Made-up names that are hard to quote or to tell from the words around them.
-HARD_NAMES = [None, "", "null", '"', "\\", "a\tb\r\n\x00\x1f\x7f", "é/ 🙂", "%s", '" already reserved this car "', "[]"]
+HARD_NAMES = [None, "", "null", '"', "\\", "a\tb\r\n\x00\x1f\x7f", "é/\u2028🙂", "%s", "[]"]
+HARD_NAMES += ['" already reserved this car "']
 
 
 def evaluate(spark, values, expression, kind="string"):
@@ -60,7 +61,12 @@ def test_only_json_booleans_are_flags(spark):
 
 
 def test_quoting_escapes_only_what_json_requires(spark):
-    expected = {None: "null", "": '""', '[/é🙂"\\]': '"[/é🙂\\"\\\\]"', "\b\t\n\f\r\x1f\x7f": '"\\b\\t\\n\\f\\r\\u001F\x7f"'}
+    expected = {
+        None: "null",
+        "": '""',
+        '[/é🙂"\\]': '"[/é🙂\\"\\\\]"',
+        "\b\t\n\f\r\x1f\x7f": '"\\b\\t\\n\\f\\r\\u001F\x7f"',
+    }
     assert_maps(spark, expected, json_text.quote)
 
 
@@ -68,7 +74,8 @@ def test_wire_times_must_be_exact_and_real(spark):
     good = ["2024-02-29T23:59:59", "2024-03-10T02:30:00", "1500-01-01T00:00:00", "9999-12-31T23:59:59"]
     bad = ["2023-02-29T00:00:00", "2024-01-01T24:00:00", "2024-01-01T00:00:60", "0000-01-01T00:00:00", "2024-01-01"]
     bad += [f"2024-01-01T00:00:00{tail}" for tail in ("Z", ".0", " ", "\n")] + ["2024-01-01 00:00:00", "2024-1-1T0:0:0"]
-    assert_maps(spark, {text: datetime.fromisoformat(text) for text in good} | dict.fromkeys(bad), times.parse_wire_time)
+    expected = {text: datetime.fromisoformat(text) for text in good} | dict.fromkeys(bad)
+    assert_maps(spark, expected, times.parse_wire_time)
 
 
 def test_tidying_makes_three_edits_only(spark):
@@ -79,7 +86,8 @@ def test_tidying_makes_three_edits_only(spark):
 
 
 def test_time_arithmetic_ignores_the_session_zone(spark):
-    moments = [datetime(2024, 3, 10, 2, 30, 0, 1), datetime(2024, 11, 3, 1, 30), datetime(1969, 12, 31, 23, 59, 59, 500)]
+    skipped, repeated = datetime(2024, 3, 10, 2, 30, 0, 1), datetime(2024, 11, 3, 1, 30)
+    moments = [skipped, repeated, datetime(1969, 12, 31, 23, 59, 59, 500)]
 
     def results(expression):
         return evaluate(spark, moments, expression, "timestamp_ntz")
@@ -94,7 +102,7 @@ def test_time_arithmetic_ignores_the_session_zone(spark):
 def test_sentences_can_be_read_back(spark):
     names = [*HARD_NAMES, '\\"' * 20_000]
     rows = [(outcome, name, names[at - 1], names[at - 2]) for outcome in SENTENCES for at, name in enumerate(names)]
-    decisions = spark.createDataFrame(rows, "outcome string, user_name string, request_model string, renter_name string")
+    decisions = spark.createDataFrame(rows, ["outcome", "user_name", "request_model", "renter_name"])
     published = decisions.select(json_text.json_object(message=rejection_message()).alias("payload"))
     expected = [(*row[:3], row[3] if row[0].endswith("BY_OTHER") else None, None) for row in rows]
     assert parse_rejections(published).collect() == expected

@@ -78,7 +78,8 @@ def test_hold_durations_beat_the_mean(spark, medium_dir, tmp_path):
     later = [(row["seq"], row["held_seconds"] / 3600) for row in released if row["start_time"] >= cutoff]
     assert_same_rows(zip(predicted.seq, predicted.actual_hours), later)
     mean = np.log1p([row["held_seconds"] / 3600 for row in released if row["end_time"] < cutoff]).mean()
-    error, baseline = (abs(np.log1p(predicted.actual_hours) - guess).mean() for guess in (np.log1p(predicted.predicted_hours), mean))
+    actual = np.log1p(predicted.actual_hours)
+    error, baseline = abs(actual - np.log1p(predicted.predicted_hours)).mean(), abs(actual - mean).mean()
     assert error < 0.65 * baseline
     assert quality(spark, tmp_path) == pytest.approx((len(later), error, baseline), rel=1e-4)
 
@@ -108,7 +109,10 @@ def test_the_forecast_repeats_a_weekly_rhythm(spark):
     assert [row.forecast for row in rows] == pytest.approx([6, 0, 0, 0, 0, 0, 0])
 
 
-@pytest.mark.parametrize(("folder", "cutoff", "gain"), [("medium_dir", datetime(2024, 6, 10), 1.5), ("awkward_dir", MIDWAY, 0.5)])
+# The awkward requests are random, so nothing can be gained on them.
+@pytest.mark.parametrize(
+    ("folder", "cutoff", "gain"), [("medium_dir", datetime(2024, 6, 10), 1.5), ("awkward_dir", MIDWAY, 0.5)]
+)
 def test_suggestions_are_untried_and_beat_the_most_popular(spark, request, tmp_path, folder, cutoff, gain):
     data_dir = request.getfixturevalue(folder)
     tried, wanted, suggested = defaultdict(set), defaultdict(set), defaultdict(list)
@@ -149,7 +153,7 @@ def test_segments_are_compact(spark, medium_dir, tmp_path):
     assert_same_rows(segments.Segmentation.load(spark, str(tmp_path)).assign(result.drop("segment")), result)
 
     users = result.toPandas()
-    points = np.column_stack([np.log1p(users.requests), np.log1p(users.cars), users.rejected_share, users.weekend_share])
+    points = np.hstack([np.log1p(users[["requests", "cars"]]), users[["rejected_share", "weekend_share"]]])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(users.segment) == set(range(5))
     centres = np.array([points[users.segment == segment].mean(axis=0) for segment in range(5)])

@@ -14,7 +14,7 @@ from tests.samples import Record, rejection, write_tables
 def edges():
     chance = random.Random(5)
     chain = [(f"chain {number}", f"chain {number + 1}") for number in range(300)]
-    hub = [(f"fan {number}", "hub") for number in range(100)]
+    hub = [(f"fan {number}", "hub") for number in range(60)] + [("hub", f"fan {number}") for number in range(100)]
     scattered = [(f"user {chance.randrange(120)}", f"user {chance.randrange(120)}") for _ in range(90)]
     return chain + hub + hub[:9] + scattered + [("🙂", "ｚ"), ("", "ana"), ("Ana", None), (None, "bo"), ("cy", "cy")]
 
@@ -26,7 +26,8 @@ def links(edges):
 
 def archive_of(folder, edges, outcome):
     records = [Record(seq, "car", rejection(outcome, *edge)) for seq, edge in enumerate(edges)]
-    return write_tables(folder, exception_archive=[*records, records[0], Record(-1, "car", rejection("ALREADY_YOURS", "x"))])
+    copy, unrelated = records[0], Record(-1, "car", rejection("ALREADY_YOURS", "dee"))
+    return write_tables(folder, exception_archive=[*records, copy, unrelated])
 
 
 def test_groups_follow_chains_of_any_length(spark, tmp_path, edges, links):
@@ -40,6 +41,7 @@ def test_groups_follow_chains_of_any_length(spark, tmp_path, edges, links):
     assert_same_rows(linked_user_groups(spark, archive_of(tmp_path, edges, "CANCEL_BY_OTHER")), expected)
 
 
+@pytest.mark.usefixtures("small_slices")
 def test_ranks_match_the_power_iteration(spark, tmp_path, edges, links):
     outgoing, incoming = (Counter(ends) for ends in zip(*links))
     users = {*outgoing, *incoming}

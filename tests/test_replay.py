@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from fleetledger.plans import ingest
 from fleetledger.plans.feeds import Feeds
 from fleetledger.plans.replay import IncompleteOutputError, Replay, repair_and_replay, replay_reservations
-from fleetledger.sources.outputs import FileOutputs
+from fleetledger.sources.outputs import DailyOutputs
 from fleetledger.sources.tables import load_table
 from fleetledger.sources.validation import BadRecordError, check_requests
 from tests import one_by_one
@@ -16,14 +16,15 @@ from tests.comparison import assert_same_rows
 from tests.samples import CANCEL, LISTING, Record, at, log_frame, request, write_tables
 
 
-class LossyOutputs(FileOutputs):
+class LossyOutputs(DailyOutputs):
     def publish(self, decisions, number):
         super().publish(decisions.where("seq > 1"), number)
 
 
 @pytest.fixture
 def clean_dir(tmp_path):
-    requests = [Record(seq, "car", request("ana", action, at(seq))) for seq, action in [(1, "RESERVE"), (2, CANCEL), (3, CANCEL)]]
+    actions = enumerate(["RESERVE", CANCEL, CANCEL], start=1)
+    requests = [Record(seq, "car", request("ana", action, at(seq))) for seq, action in actions]
     return write_tables(tmp_path, car_requests=requests, car_catalog=[Record(0, "car", LISTING)])
 
 
@@ -33,7 +34,8 @@ def clean_dir(tmp_path):
     [("{bad", "bad_json"), ("null", "missing_time"), ("{}", "missing_time"), ('{"dateTime":"soon"}', "bad_time")],
 )
 def test_ingest_stops_at_a_bad_payload_by_default(spark, tmp_path, payload, reason):
-    checked = check_requests(log_frame(spark, [Record(1, None, payload), Record(2, "car", None), Record(3, "car", payload)]))
+    records = [Record(1, None, payload), Record(2, "car", None), Record(3, "car", payload)]
+    checked = check_requests(log_frame(spark, records))
     with pytest.raises(PySparkException, match=f"feed request at seq 3: {reason}"):
         ingest.ingest_feed(checked, str(tmp_path))
     with pytest.raises(FileNotFoundError):
@@ -64,14 +66,14 @@ def test_a_second_replay_replaces_the_first(spark, clean_dir, tmp_path):
     first, second = (replay_reservations(spark, clean_dir, str(tmp_path / "out")) for _ in range(2))
     assert_same_rows(first, second)
     assert_same_rows(second.select("destination", "records"), [("rented_cars", 2), ("user_exceptions", 1)])
-    assert list(tmp_path.glob("out/rented_cars/batch=1/day=2024-03-10/*.json"))
+    assert list(tmp_path.glob("out/rented_cars/version=1/day=2024-03-10/*.json"))
 
 
 def test_a_lost_decision_is_noticed(spark, clean_dir, tmp_path):
     replay = Replay(spark, str(tmp_path / "out"))
     replay.decide(Feeds.read(spark, clean_dir))
     with pytest.raises(IncompleteOutputError):
-        replay.publish(LossyOutputs.under(spark, replay.folder, by_day=True))
+        replay.publish(LossyOutputs.under(spark, replay.folder))
 
 
 def test_a_repair_decides_the_touched_cars_again_and_only_once(spark, awkward, awkward_dir, tmp_path):
@@ -90,7 +92,8 @@ def test_a_repair_decides_the_touched_cars_again_and_only_once(spark, awkward, a
         own = [row for row in after if row.car_key == car]
         changed = [row.outcome != before[row[:2]].outcome for row in own if row[:2] in before]
         state = (own[-1].renter_name, own[-1].is_reserved) if own else (None, None)
-        report.append((car, repaired, sum(row.car_key == car for row in before.values()), len(own), sum(changed), *state))
+        earlier = sum(row.car_key == car for row in before.values())
+        report.append((car, repaired, earlier, len(own), sum(changed), *state))
     assert any(row[4] for row in report)
 
     replay = Replay(spark, str(tmp_path))

@@ -62,7 +62,10 @@ STORIES = {
         [LIST, reserve("ana", 0), cancel("ana", 5), cancel("ana", 10)],
         [TAKEN, ("CANCELLED", None, at(5)), ("NOT_RESERVED", None, at(5))],
     ),
-    "catalog claims are ignored": ([("catalog", compact(isReserved=True, renterName="bo")), reserve("ana", 0)], [TAKEN]),
+    "catalog claims are ignored": (
+        [("catalog", compact(isReserved=True, renterName="bo")), reserve("ana", 0)],
+        [TAKEN],
+    ),
     "the model is not checked": ([LIST, reserve("ana", 0, model="Van")], [TAKEN]),
 }
 

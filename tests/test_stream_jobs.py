@@ -24,7 +24,8 @@ def feed(spark, tmp_path):
     def run(job, *files, crash=False):
         for number, records in enumerate(files):
             deliver(tmp_path / f"inbox{number}", records)
-        job.start(*(stream_log(spark, str(tmp_path / f"inbox{number}")) for number in range(len(files)))).awaitTermination()
+        streams = [stream_log(spark, str(tmp_path / f"inbox{number}")) for number in range(len(files))]
+        job.start(*streams).awaitTermination()
         if crash:
             forget_last_commit(tmp_path)
         return job.read()
@@ -77,7 +78,8 @@ def test_holdings_follow_releases_and_takeovers(spark, tmp_path, feed):
         return Record(seq, car, change(renter, reserved, at(seq)))
 
     job = UserHoldings(spark, str(tmp_path))
-    first = feed(job, [holds(2, "a", "ana"), holds(3, "b", "ana"), holds(4, "c", "bo"), holds(5, "d", "cy")], crash=True)
+    opening = [holds(2, "a", "ana"), holds(3, "b", "ana"), holds(4, "c", "bo"), holds(5, "d", "cy")]
+    first = feed(job, opening, crash=True)
     assert_same_rows(first, [("ana", 2, at(2), at(3)), ("bo", 1, at(4), at(4)), ("cy", 1, at(5), at(5))])
     second = feed(job, [holds(6, "a", None, reserved=False), holds(7, "c", None), holds(1, "b", "bo")])
     assert_same_rows(second, [("ana", 1, at(3), at(3)), (None, 1, at(7), at(7)), ("cy", 1, at(5), at(5))])
@@ -137,7 +139,8 @@ def test_overdue_alerts_are_raised_cleared_and_withdrawn(spark, tmp_path, feed):
     job = OverdueRentals(spark, str(tmp_path))
     starts = [changed(seq, car, 0, True) for seq, car in enumerate(["silent", "late", "in time"])]
     assert alerts(*starts, changed(3, "other", 7, False)).isEmpty()
-    assert_same_rows(alerts(changed(4, "other", 8, True), crash=True), [("silent", None), ("late", None), ("in time", None)])
+    raised = alerts(changed(4, "other", 8, True), crash=True)
+    assert_same_rows(raised, [("silent", None), ("late", None), ("in time", None)])
     standing = [("silent", None), ("late", at(9 * DAY))]
     assert_same_rows(alerts(changed(5, "late", 9, False), changed(6, "in time", 7, False)), standing)
     assert_same_rows(alerts(*starts), standing)
@@ -151,7 +154,8 @@ def test_rejections_are_matched_to_the_next_release_only(spark, tmp_path, feed):
         return Record(seq, car, rejection(outcome, user), at(minute))
 
     job = ReleaseNotices(spark, str(tmp_path))
-    waiting = [refused(1, 0, "ana"), refused(2, 10, "ana"), refused(3, 40, "bo"), refused(4, 5, "cy", outcome="ALREADY_YOURS")]
+    waiting = [refused(1, 0, "ana"), refused(2, 10, "ana"), refused(3, 40, "bo")]
+    waiting += [refused(4, 5, "cy", outcome="ALREADY_YOURS")]
     waiting += [refused(5, 59, "too early", car="b"), refused(6, 60, "just in time", car="b")]
     assert feed(job, [released(20, 100)], waiting).isEmpty()
     feed(job, [released(22, 40), released(21, 40), released(23, DAY + 60, car="b")], waiting, crash=True)

@@ -36,7 +36,8 @@ def test_running_values_match_a_plain_loop(spark, slice_rows):
     for _, group in groupby(rows, key=lambda row: row[0]):
         history = list(group)
         for at, row in enumerate(history):
-            parts = [[value for *_, value in part if value is not None] for part in (history[:at], [row], history[at + 1 :])]
+            spans = history[:at], [row], history[at + 1 :]
+            parts = [[value for *_, value in span if value is not None] for span in spans]
             expected.append((*row, *(kind(*parts) for kind in KINDS.values()), at + 1))
 
     frame = spark.createDataFrame(chance.sample(rows, len(rows)), "key string, step int, value long")
