@@ -16,7 +16,6 @@ from fleetledger.plans.feeds import Feeds
 from fleetledger.plans.ledger import Ledger
 from fleetledger.reports import demand, estimates, fleet, networks, quality, rentals, side_effects
 from fleetledger.session import get_session
-from fleetledger.sources.backups import back_up_cars, restore_cars
 from fleetledger.sources.brokers import KafkaBroker
 from fleetledger.sources.exports import read_backup, read_log, stream_log
 from fleetledger.sources.outputs import DailyOutputs, FileOutputs
@@ -113,12 +112,12 @@ def _load(spark: SparkSession, arguments: Namespace) -> None:
 
 def _restore(spark: SparkSession, arguments: Namespace) -> None:
     """Begin a new state folder from a backup log."""
-    Ledger(spark, arguments.state).restore(restore_cars(read_backup(spark, arguments.backup)))
+    Ledger(spark, arguments.state).restore(read_backup(spark, arguments.backup))
 
 
 def _backup(spark: SparkSession, arguments: Namespace) -> None:
     """Write a state folder's cars as a backup log, to a path that does not exist yet."""
-    back_up_cars(Ledger(spark, arguments.state).cars.read()).write.parquet(arguments.backup)
+    Ledger(spark, arguments.state).backup().write.parquet(arguments.backup)
 
 
 def _serve(spark: SparkSession, arguments: Namespace) -> None:
@@ -134,7 +133,7 @@ def _serve(spark: SparkSession, arguments: Namespace) -> None:
 
 def _follow(spark: SparkSession, arguments: Namespace) -> None:
     """Keep a table or an alert feed current from arriving files."""
-    streams = [stream_log(spark, inbox, arguments.format) for inbox in arguments.inbox]
+    streams = [stream_log(spark, inbox, arguments.format, arguments.files_per_batch) for inbox in arguments.inbox]
     _STREAM_JOBS[arguments.job](spark, arguments.state).start(*streams, every=arguments.every).awaitTermination()
 
 
@@ -179,6 +178,7 @@ def _parser() -> ArgumentParser:
     follow_command = command(_follow, state, files, schedule)
     follow_command.add_argument("job", choices=_STREAM_JOBS)
     follow_command.add_argument("inbox", nargs="+", help="release-notices takes the changes, then the rejections")
+    follow_command.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this size")
     query_command = command(_query)
     query_command.add_argument("name", choices=sorted(folder_queries()), metavar="name", help="one of: %(choices)s")
     query_command.add_argument("data_dir")

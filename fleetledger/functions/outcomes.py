@@ -44,6 +44,11 @@ def has_outcome(*outcomes: str) -> Column:
     return F.col("outcome").isin(*outcomes).eqNullSafe(True)
 
 
+def is_decided() -> Column:
+    """Whether a journal row has a decision."""
+    return F.col("outcome").isNotNull()
+
+
 def is_accepted() -> Column:
     """Whether a decision changed its car's state."""
     return has_outcome(*ACCEPTED)
@@ -54,6 +59,11 @@ def is_rejected() -> Column:
     return has_outcome(*REJECTED)
 
 
+def cars_held() -> Column:
+    """An aggregate over all of a user's decisions: only its holder can give a car back."""
+    return F.count_if(has_outcome(RESERVED)) - F.count_if(has_outcome(CANCELLED))
+
+
 def is_set(column: str) -> Column:
     """Read a nullable flag, such as ``is_reserved`` or ``listed``, with null as false."""
     return F.col(column).eqNullSafe(True)

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from fleetledger.functions.outcomes import (
     ALREADY_YOURS,
     CANCEL_BY_OTHER,
-    CANCELLED,
     HELD_BY_OTHER,
-    RESERVED,
+    cars_held,
     has_outcome,
     is_request,
 )
@@ -44,7 +43,7 @@ def user_signals(decisions: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("decisions"),
             F.greatest(tries_on_held_cars - 1, F.lit(0)).alias("rapid_retries"),
-            (F.count_if(has_outcome(RESERVED)) - F.count_if(has_outcome(CANCELLED))).alias("cars_held"),
+            cars_held().alias("cars_held"),
             F.count_if(own & has_outcome(CANCEL_BY_OTHER)).alias("foreign_cancels"),
         )
     )

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions import outcomes
 from fleetledger.functions.messages import rejection_message
-from fleetledger.functions.outcomes import is_accepted, is_rejected, means_reserve
+from fleetledger.functions.outcomes import is_accepted, is_decided, is_rejected, means_reserve
 from fleetledger.functions.times import time_literal
 from fleetledger.operators.joins import track_feeds
 from fleetledger.operators.swap_passes import START
@@ -81,7 +81,7 @@ def journal_events(
 
 def decisions_of(journal: DataFrame, *extra_columns: str) -> DataFrame:
     """The journal rows that are decisions, with the triggering feed as ``cause``."""
-    decided = journal.where(F.col("outcome").isNotNull())
+    decided = journal.where(is_decided())
     return decided.withColumnRenamed("feed", "cause").select(*DECISION_COLUMNS, *extra_columns)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.messages import rejection_message
-from fleetledger.functions.outcomes import is_set
+from fleetledger.functions.outcomes import is_decided, is_set
 from fleetledger.operators.decisions import STATE_COLUMNS
 
 # ``listed`` is null for a car that the catalog has never mentioned.
@@ -31,7 +31,7 @@ def memory_columns() -> dict[str, Column]:
 
 def closing_memory(journal: DataFrame, order: Sequence[str], opening: DataFrame) -> DataFrame:
     """The memory of each car in ``journal``, whose rows were decided in ``order`` on top of ``opening``."""
-    decided = F.col("outcome").isNotNull()
+    decided = is_decided()
     per_car = journal.groupBy("car_key").agg(
         F.max(F.struct(*order, "listed", *_REQUEST_COLUMNS, *STATE_COLUMNS)).alias("last"),
         F.max(F.when(decided, F.struct(*order, "outcome", "user_name", "request_model", "renter_name"))).alias("said"),

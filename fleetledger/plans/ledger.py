@@ -22,9 +22,10 @@ from fleetledger.operators.decisions import decisions_of, journal_events
 from fleetledger.operators.joins import ARRIVAL_ORDER, order_by_log_time
 from fleetledger.operators.memory import MEMORY_SCHEMA, closing_memory, memory_columns
 from fleetledger.operators.timeline import Timeline
+from fleetledger.sources.backups import back_up_cars, restore_cars
 from fleetledger.sources.record_logs import Extent, Quarantine, RecordLog
 from fleetledger.sources.tables import KeyedTable
-from fleetledger.sources.validation import first_fatal, valid_records, without_decoded_payloads
+from fleetledger.sources.validation import first_fatal, is_fatal, valid_records, without_decoded_payloads
 from fleetledger.sources.workspace import cached, materialize, short_lived_steps
 
 _JOURNAL_SCHEMA = (
@@ -39,8 +40,8 @@ _JOURNAL_ORDER = ("arrival", "feed")
 class Outputs(Protocol):
     """Where a ledger's decisions go."""
 
-    def publish(self, decisions: DataFrame, number: int) -> None:
-        """Deliver a batch of decisions, which may come again under the same number after a crash."""
+    def publish(self, decisions: DataFrame, batch_id: str) -> None:
+        """Deliver a batch of decisions. After a crash, the last batch may come again under the same id."""
 
 
 class Ledger:
@@ -69,14 +70,20 @@ class Ledger:
         self.cars = KeyedTable(spark, f"{folder}/cars", MEMORY_SCHEMA, ["car_key"])
         self._outputs, self._clock, self._strict, self._shared_sequence = outputs, clock, strict, shared_sequence
 
-    def restore(self, cars: DataFrame) -> None:
-        """Begin a new ledger with the cars of a backup. On a ledger that was begun so, do nothing."""
+    def restore(self, backup: DataFrame) -> None:
+        """Begin a new ledger with the cars of a backup log. On a ledger that was begun so, do nothing."""
         journal = self.journal.table
         if journal.has(0) and journal.note(0):
             raise ValueError(f"the ledger at {self.folder} has already decided records without a backup")
-        self.cars.upsert(cars.withColumn("decisions", F.lit(0).cast("long")), 0)
+        self.cars.upsert(restore_cars(backup).withColumn("decisions", F.lit(0).cast("long")), 0)
         journal.commit(journal.read([]), 0, note={})
 
+    def backup(self) -> DataFrame:
+        """The cars as a backup log, from which another ledger can be restored."""
+        if self._unsettled():
+            raise ValueError(f"the ledger at {self.folder} has an interrupted batch; run the service to complete it")
+        return back_up_cars(self.cars.read())
+
     def apply(self, checked: DataFrame) -> None:
         """Decide a delivery of checked records. Records that were decided before have no effect.
 
@@ -84,16 +91,20 @@ class Ledger:
         """
         self.recover()
         with short_lived_steps(), cached(without_decoded_payloads(checked)) as checked:
-            stop = first_fatal(self.quarantine.unseen(checked, Extent.of(checked))) if self._strict else None
-            self._decide(checked.where(stop.is_preceded_by()) if stop else checked)
-        if stop:
-            raise stop
+            extent = Extent.of(checked)
+            if self._strict and extent.unusable:
+                # A record that an earlier run set aside has been dealt with, and stops nothing.
+                stop = first_fatal(self.quarantine.unseen(checked.where(is_fatal()), extent))
+                if stop:
+                    earlier = checked.where(stop.is_preceded_by())
+                    self._decide(earlier, Extent.of(earlier))
+                    raise stop
+            self._decide(checked, extent)
 
     def recover(self) -> None:
         """Complete the last batch if a failure interrupted it after its journal was committed."""
-        for number in self.journal.table.numbers()[-1:]:
-            if not self.cars.changes.has(number):
-                self._settle(number, self.cars.read(matching=self.journal.table.read([number])))
+        for number in self._unsettled():
+            self._settle(number, self.cars.read(matching=self.journal.table.read([number])))
 
     def progress(self) -> dict[str, int]:
         """The highest ``seq`` that has been processed in each feed."""
@@ -103,8 +114,10 @@ class Ledger:
         """Every decision so far."""
         return decisions_of(self.journal.table.read())
 
-    def _decide(self, checked: DataFrame) -> None:
-        extent = Extent.of(checked)
+    def _unsettled(self) -> list[int]:
+        return [number for number in self.journal.table.numbers()[-1:] if not self.cars.changes.has(number)]
+
+    def _decide(self, checked: DataFrame, extent: Extent) -> None:
         if not extent.highest:
             return
         self.quarantine.set_aside(checked, extent)
@@ -124,5 +137,5 @@ class Ledger:
     def _settle(self, number: int, opening: DataFrame) -> None:
         journal = self.journal.table.read([number])
         if self._outputs:
-            self._outputs.publish(decisions_of(journal, "arrival"), number)
+            self._outputs.publish(decisions_of(journal, "arrival"), self.journal.batch_id(number))
         self.cars.upsert(closing_memory(journal, _JOURNAL_ORDER, opening), number)

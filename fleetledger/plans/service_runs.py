@@ -12,7 +12,6 @@ from fleetledger.functions.times import time_literal
 from fleetledger.operators.decisions import STATE_COLUMNS
 from fleetledger.plans.feeds import REPLAY_CLOCK, Feeds
 from fleetledger.plans.ledger import Ledger
-from fleetledger.sources.backups import back_up_cars, restore_cars
 from fleetledger.sources.exports import BACKUP_LOG, read_backup, table_path
 from fleetledger.sources.outputs import FileOutputs
 from fleetledger.sources.tables import save_table
@@ -70,9 +69,9 @@ def resume_from_saved_state(spark: SparkSession, data_dir: str, output: str | No
     """
     output = output or scratch_folder(spark, "takeover")
     ledger = Ledger(spark, output, clock=REPLAY_CLOCK, strict=False)
-    ledger.restore(restore_cars(read_backup(spark, table_path(data_dir, BACKUP_LOG))))
+    ledger.restore(read_backup(spark, table_path(data_dir, BACKUP_LOG)))
     run_load(ledger, Feeds.read(spark, data_dir))
-    save_table(back_up_cars(ledger.cars.read()), f"{output}/{BACKUP_LOG}")
+    save_table(ledger.backup(), f"{output}/{BACKUP_LOG}")
     return ledger.decisions()
 
 

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.outcomes import (
     ACCEPTED,
-    CANCELLED,
     HELD_BY_OTHER,
     REJECTED,
     RESERVED,
+    cars_held,
     has_outcome,
     is_accepted,
     is_catalog,
+    is_decided,
     is_rejected,
     is_request,
 )
@@ -28,14 +29,10 @@ from fleetledger.plans.stages import reservation_decisions
 from fleetledger.sources.workspace import materialize
 
 
-def daily_outcome_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decisions by outcome for each day and requested model, with daily and overall totals."""
+def roll_up_outcomes(decisions: DataFrame) -> DataFrame:
+    """Counts by outcome at three ``level`` values: per day and requested model, per day, and in total."""
     # The rollup triples its input, so it runs on counts and not on the decisions.
-    counts = (
-        reservation_decisions(spark, data_dir)
-        .groupBy(day_of("logged_at").alias("day"), "request_model", "outcome")
-        .count()
-    )
+    counts = decisions.groupBy(day_of("logged_at").alias("day"), "request_model", "outcome").count()
 
     def total(*outcomes: str) -> Column:
         return F.sum(F.when(has_outcome(*outcomes), F.col("count")).otherwise(0))
@@ -50,11 +47,10 @@ def daily_outcome_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolled.where(F.col("decisions") > 0).select("level", *rolled.drop("level").columns)
 
 
-def top_contended_cars(spark: SparkSession, data_dir: str, cars_per_week: int = 20) -> DataFrame:
+def rank_contention(decisions: DataFrame, cars_per_week: int) -> DataFrame:
     """Each week's cars that turned away the most users because someone else held them."""
     contention = (
-        reservation_decisions(spark, data_dir)
-        .where(is_request("cause") & has_outcome(HELD_BY_OTHER))
+        decisions.where(_found_taken())
         .groupBy(week_of("logged_at").alias("week"), "car_key")
         .agg(F.count_distinct("user_name").alias("users"), F.count("*").alias("rejections"))
     )
@@ -62,37 +58,38 @@ def top_contended_cars(spark: SparkSession, data_dir: str, cars_per_week: int =
     return ranked.select("week", "rank", "car_key", "users", "rejections")
 
 
-def user_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user, their requests, how these were answered, and the cars that they hold now."""
-    own, decided = is_request(), F.col("outcome").isNotNull()
-    # Only its holder can give a car back, so holdings are reservations minus cancellations.
-    held = F.count_if(has_outcome(RESERVED)) - F.count_if(has_outcome(CANCELLED))
-    journal = Feeds.read(spark, data_dir).journal().where(own | decided)
-    return journal.groupBy("user_name").agg(
-        F.count_if(own).alias("requests"),
-        F.count_distinct(F.when(own, F.col("car_key"))).alias("cars"),
-        F.min(F.when(own, F.col("logged_at"))).alias("first_seen"),
-        F.max(F.when(own, F.col("logged_at"))).alias("last_seen"),
-        F.count_if(own & is_accepted()).alias("accepted"),
-        F.count_if(own & is_rejected()).alias("rejected"),
-        F.count_if(~decided).alias("unanswered"),
-        F.count_if(is_catalog()).alias("catalog_decisions"),
-        held.alias("cars_held"),
+def summarize_users(journal: DataFrame) -> DataFrame:
+    """Per user in a whole journal, their requests, how these were answered, and the cars that they hold."""
+    own = is_request()
+    return (
+        journal.where(own | is_decided())
+        .groupBy("user_name")
+        .agg(
+            F.count_if(own).alias("requests"),
+            F.count_distinct(F.when(own, F.col("car_key"))).alias("cars"),
+            F.min(F.when(own, F.col("logged_at"))).alias("first_seen"),
+            F.max(F.when(own, F.col("logged_at"))).alias("last_seen"),
+            F.count_if(own & is_accepted()).alias("accepted"),
+            F.count_if(own & is_rejected()).alias("rejected"),
+            F.count_if(~is_decided()).alias("unanswered"),
+            F.count_if(is_catalog()).alias("catalog_decisions"),
+            cars_held().alias("cars_held"),
+        )
     )
 
 
-def rejection_recovery(spark: SparkSession, data_dir: str, within: timedelta = timedelta(hours=24)) -> DataFrame:
-    """Whether a user who found a car taken went on to reserve that car, another one or none."""
-    turned_away = is_request("cause") & has_outcome(HELD_BY_OTHER)
+def find_recoveries(decisions: DataFrame, within: timedelta) -> DataFrame:
+    """For each named user who found a car taken, their next reservation if it came ``within`` that time."""
     moves = materialize(
-        reservation_decisions(spark, data_dir)
-        .where(F.col("user_name").isNotNull() & (turned_away | has_outcome(RESERVED)))
-        .select("user_name", "logged_at", turned_away.alias("turned_away"), "seq", "cause", "car_key", "request_model")
+        decisions.where(F.col("user_name").isNotNull() & (_found_taken() | has_outcome(RESERVED))).select(
+            "user_name", "logged_at", _found_taken().alias("turned_away"), "seq", "cause", "car_key", "request_model"
+        )
     )
     # At equal times reservations sort first, so the one following a rejection is strictly later.
     by_user = Timeline.plan(moves, ["user_name"], ["logged_at", "turned_away", "seq", "cause"])
     reservation = F.when(~F.col("turned_away"), F.struct("logged_at", "car_key", "request_model"))
     found = F.col("next")
+    same_car = found["car_key"] == F.col("car_key")
     return (
         by_user.scan(moves, next=following(reservation))
         .where("turned_away")
@@ -101,10 +98,7 @@ def rejection_recovery(spark: SparkSession, data_dir: str, within: timedelta = t
             "seq",
             "car_key",
             "user_name",
-            F.when(found.isNull(), "none")
-            .when(found["car_key"] == F.col("car_key"), "same_car")
-            .otherwise("other_car")
-            .alias("result"),
+            F.when(found.isNull(), "none").when(same_car, "same_car").otherwise("other_car").alias("result"),
             found["car_key"].alias("next_car_key"),
             found["request_model"].alias("next_model"),
             seconds_between(F.col("logged_at"), found["logged_at"]).alias("wait_seconds"),
@@ -112,13 +106,41 @@ def rejection_recovery(spark: SparkSession, data_dir: str, within: timedelta = t
     )
 
 
-def user_exception_inbox(spark: SparkSession, data_dir: str, newest: int = 10) -> DataFrame:
-    """The published rejections regrouped from car to user: each user's newest ones and their total."""
-    rejections = materialize(
-        read_rejections(spark, data_dir).where(F.col("user_name").isNotNull()).drop("renter_name", "date_time")
-    )
-    totals = rejections.groupBy("user_name").agg(F.count("*").alias("total_rejections"))
-    inbox = top_per_group(rejections, ["user_name"], [F.desc("logged_at"), F.desc("seq")], newest, rank="position")
+def newest_rejections(rejections: DataFrame, per_user: int) -> DataFrame:
+    """Each named user's newest parsed rejections, numbered by ``position``, with the total of all of them."""
+    named = materialize(rejections.where(F.col("user_name").isNotNull()).drop("renter_name", "date_time"))
+    totals = named.groupBy("user_name").agg(F.count("*").alias("total_rejections"))
+    inbox = top_per_group(named, ["user_name"], [F.desc("logged_at"), F.desc("seq")], per_user, rank="position")
     return inbox.join(totals, "user_name").select(
         "user_name", "position", "seq", "car_key", "logged_at", "outcome", "request_model", "total_rejections"
     )
+
+
+def daily_outcome_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decisions by outcome for each day and model, with daily and overall totals."""
+    return roll_up_outcomes(reservation_decisions(spark, data_dir))
+
+
+def top_contended_cars(spark: SparkSession, data_dir: str, cars_per_week: int = 20) -> DataFrame:
+    """The cars of which the fleet needs more, week by week."""
+    return rank_contention(reservation_decisions(spark, data_dir), cars_per_week)
+
+
+def user_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each user asked for, what came of it and what they hold now."""
+    return summarize_users(Feeds.read(spark, data_dir).journal())
+
+
+def rejection_recovery(spark: SparkSession, data_dir: str, within: timedelta = timedelta(hours=24)) -> DataFrame:
+    """Whether a user who was turned away went on to get the same car, another one or none."""
+    return find_recoveries(reservation_decisions(spark, data_dir), within)
+
+
+def user_exception_inbox(spark: SparkSession, data_dir: str, per_user: int = 10) -> DataFrame:
+    """The published rejections, which are keyed by car, regrouped into an inbox for each user."""
+    return newest_rejections(read_rejections(spark, data_dir), per_user)
+
+
+def _found_taken() -> Column:
+    """Whether a user's own request, and not a listing's replay of it, met someone else's hold."""
+    return is_request("cause") & has_outcome(HELD_BY_OTHER)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetledger.functions.outcomes import is_accepted, is_catalog, is_rejected, is_set
+from fleetledger.functions.outcomes import is_accepted, is_catalog, is_decided, is_rejected, is_set
 from fleetledger.functions.times import day_of
 from fleetledger.operators.catalog import catalog_versions
 from fleetledger.operators.decisions import STATE_COLUMNS
@@ -21,14 +21,14 @@ from fleetledger.sources.tables import save_table
 from fleetledger.sources.workspace import materialize
 
 
-def free_cars_now(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_free_cars(listed: DataFrame, states: DataFrame) -> DataFrame:
     """The listed cars that nobody holds, ranked within their model with the longest idle first.
 
     A car that was never reserved has no ``free_since`` and comes before all others.
     """
     free_since = F.when(~F.col("state.is_reserved"), F.col("state.date_time"))
     free = materialize(
-        _listed_with_state(spark, data_dir)
+        _with_state(listed, states)
         .where(~is_set("state.is_reserved"))
         .select("car_key", "car_model", free_since.alias("free_since"))
     )
@@ -36,11 +36,11 @@ def free_cars_now(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select(*free.columns, "idle_rank")
 
 
-def fleet_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per catalog model, how many listed cars are held and free now, and by how many renters."""
+def count_by_model(listed: DataFrame, states: DataFrame) -> DataFrame:
+    """Per catalog model, how many listed cars are held and free, and by how many named renters."""
     held = is_set("state.is_reserved")
     return (
-        _listed_with_state(spark, data_dir)
+        _with_state(listed, states)
         .groupBy("car_model")
         .agg(
             F.count("*").alias("listed_cars"),
@@ -52,23 +52,21 @@ def fleet_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def catalog_state_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cars for which the catalog's own claims disagree with the real reservations."""
-    claims = catalog_table(spark, data_dir).select("car_key", F.struct("is_reserved", "renter_name").alias("claim"))
-    states = car_state(spark, data_dir).select("car_key", F.struct(*STATE_COLUMNS).alias("state"))
-    held, claimed = is_set("state.is_reserved"), is_set("claim.is_reserved")
+def find_drift(listed: DataFrame, states: DataFrame) -> DataFrame:
+    """The cars for which the catalog's own flag or renter disagrees with the real state."""
+    held, claimed = is_set("state.is_reserved"), is_set("is_reserved")
     finding = (
-        F.when(held & F.col("claim").isNull(), "held_but_deleted")
+        F.when(held & F.col("seq").isNull(), "held_but_deleted")
         .when(held & ~claimed, "held_but_shown_free")
         .when(~held & claimed, "free_but_shown_reserved")
-        .when(held & ~F.col("claim.renter_name").eqNullSafe(F.col("state.renter_name")), "other_renter")
+        .when(held & ~F.col("renter_name").eqNullSafe(F.col("state.renter_name")), "other_renter")
     )
     return (
-        claims.join(states, "car_key", "full")
+        _with_state(listed, states, how="full")
         .select(
             "car_key",
             finding.alias("finding"),
-            F.col("claim.renter_name").alias("catalog_renter"),
+            F.col("renter_name").alias("catalog_renter"),
             F.col("state.renter_name").alias("state_renter"),
             F.when(held, F.col("state.date_time")).alias("held_since"),
         )
@@ -76,16 +74,15 @@ def catalog_state_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_fleet_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed, held, free and stranded (held but unlisted) cars at the end of each active day.
+def levels_by_day(journal: DataFrame) -> DataFrame:
+    """The fleet at the end of each active day, from a journal that keeps ``listed``.
 
     Each car reports only how its standing changed on a day, and the levels are the running sums of
     those changes, so quiet cars are never copied from day to day.
     """
-    journal = Feeds.read(spark, data_dir).journal(listed=F.col("listed"))
     car_days = journal.groupBy("car_key", day_of("logged_at").alias("day")).agg(
         F.max(F.when(is_catalog(), F.struct("seq", "listed"))).alias("listing"),
-        F.max(F.when(F.col("outcome").isNotNull(), F.struct("seq", "feed", "is_reserved"))).alias("decision"),
+        F.max(F.when(is_decided(), F.struct("seq", "feed", "is_reserved"))).alias("decision"),
     )
     by_day = Window.partitionBy("car_key").orderBy("day")
     listed, held = is_set("listing.listed"), is_set("decision.is_reserved")
@@ -100,44 +97,73 @@ def daily_fleet_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.withColumns({name: F.sum(name).over(Window.orderBy("day")) for name in levels})
 
 
-def month_end_car_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Save every car's state at the end of each month with decisions, carrying quiet cars forward."""
+def month_end_states(decisions: DataFrame) -> DataFrame:
+    """Every car's state at the end of each month with decisions, carrying quiet cars forward."""
     car_months = materialize(
-        reservation_decisions(spark, data_dir)
-        .groupBy("car_key", F.trunc(day_of("logged_at"), "month").alias("active"))
-        .agg(F.max(F.struct("seq", "cause", *STATE_COLUMNS)).alias("last"), F.count("*").alias("decisions"))
+        decisions.groupBy("car_key", F.trunc(day_of("logged_at"), "month").alias("active")).agg(
+            F.max(F.struct("seq", "cause", *STATE_COLUMNS)).alias("last"), F.count("*").alias("decisions")
+        )
     )
     by_month = Window.partitionBy("car_key").orderBy("active")
     spans = car_months.withColumns({"last": F.max("last").over(by_month), "next": F.lead("active").over(by_month)})
     spans = spans.withColumn("months", car_months.agg(F.collect_set("active")).scalar())
     active, next_active = F.col("active"), F.col("next")
     covered = F.filter("months", lambda month: (month >= active) & (next_active.isNull() | (month < next_active)))
-    snapshots = spans.withColumn("month", F.explode(covered)).select(
+    return spans.withColumn("month", F.explode(covered)).select(
         "month",
         "car_key",
         *(f"last.{name}" for name in ("seq", *STATE_COLUMNS)),
         F.when(F.col("month") == active, F.col("decisions")).otherwise(0).alias("decisions_in_month"),
     )
-    return save_table(snapshots, output, partition_by=["month"])
 
 
-def car_state_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Save the versions of each car's state, with their validity and the rejections during each."""
-    feeds = Feeds.read(spark, data_dir)
-    decisions = feeds.journal().where(F.col("outcome").isNotNull()).drop("logged_at", "user_name", "request_model")
-    numbered = feeds.timeline.scan(
-        feeds.timeline.staged(decisions),
+def state_versions(decisions: DataFrame, timeline: Timeline) -> DataFrame:
+    """One row per accepted change of a car, with its validity and the rejections while it was in force."""
+    numbered = timeline.scan(
+        decisions,
         version=running_count(is_accepted()),
         valid_to=following(F.when(is_accepted(), F.col("date_time"))),
     )
     # Rejections repeat the state of their version, so its columns can simply be grouped by.
-    versions = (
+    return (
         numbered.where(F.col("version") > 0)
         .groupBy("car_key", "version", *STATE_COLUMNS, "valid_to")
         .agg(F.min("seq").alias("seq"), F.count_if(is_rejected()).alias("rejections"))
         .select("car_key", "version", "seq", *STATE_COLUMNS, "valid_to", "rejections")
+        .withColumnRenamed("date_time", "valid_from")
     )
-    return save_table(versions.withColumnRenamed("date_time", "valid_from"), output)
+
+
+def free_cars_now(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cars that can be reserved now, in the order in which to offer them."""
+    return rank_free_cars(catalog_table(spark, data_dir), car_state(spark, data_dir))
+
+
+def fleet_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each model's listed fleet is held now."""
+    return count_by_model(catalog_table(spark, data_dir), car_state(spark, data_dir))
+
+
+def catalog_state_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile the catalog's claims with the reservations, including cars deleted while held."""
+    return find_drift(catalog_table(spark, data_dir), car_state(spark, data_dir))
+
+
+def daily_fleet_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed, held, free and stranded (held but unlisted) cars at the end of each day."""
+    return levels_by_day(Feeds.read(spark, data_dir).journal(listed=F.col("listed")))
+
+
+def month_end_car_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save a snapshot of every car for each month end, in a folder per month."""
+    return save_table(month_end_states(reservation_decisions(spark, data_dir)), output, partition_by=["month"])
+
+
+def car_state_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save the history of who held each car and when."""
+    feeds = Feeds.read(spark, data_dir)
+    decisions = feeds.journal().where(is_decided()).drop("logged_at", "user_name", "request_model")
+    return save_table(state_versions(feeds.timeline.staged(decisions), feeds.timeline), output)
 
 
 def catalog_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -146,7 +172,6 @@ def catalog_history(spark: SparkSession, data_dir: str, output: str | None = Non
     return save_table(catalog_versions(valid_catalog(records), car_timeline(records)), output)
 
 
-def _listed_with_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed cars with the catalog's model and, if they have a decision, their real ``state``."""
-    states = car_state(spark, data_dir).select("car_key", F.struct(*STATE_COLUMNS).alias("state"))
-    return catalog_table(spark, data_dir).select("car_key", "car_model").join(states, "car_key", "left")
+def _with_state(listed: DataFrame, states: DataFrame, how: str = "left") -> DataFrame:
+    """The catalog's rows with, for a car that has a decision, its real ``state``."""
+    return listed.join(states.select("car_key", F.struct(*STATE_COLUMNS).alias("state")), "car_key", how)

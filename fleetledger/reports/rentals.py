@@ -1,4 +1,7 @@
-"""Rentals as the consumers of the published changes see them: length, overlap, use and loyalty."""
+"""Rentals as the consumers of the published changes see them: length, overlap, use and loyalty.
+
+The *horizon* is the time up to which open rentals are known to have run.
+"""
 
 from __future__ import annotations
 
@@ -16,21 +19,13 @@ _DAY_SECONDS = 86_400
 _HOUR_SECONDS = 3_600
 
 
-def rental_periods(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Save the table of rentals: each published reservation with the change that ends it."""
-    return save_table(read_rentals(spark, data_dir), output)
-
-
-def daily_model_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per model and day, the share of its cars' time that was rented out.
-
-    A model's fleet is every car that was ever rented under it. Open rentals run to the horizon.
-    """
-    end = F.coalesce("end_time", read_horizon(spark, data_dir))
-    rentals = materialize(read_rentals(spark, data_dir).select("car_key", "car_model", "start_time", end.alias("end")))
+def utilization_by_day(rentals: DataFrame, horizon: Column) -> DataFrame:
+    """The rented seconds per day and model, and their share of the time of all cars ever rented as it."""
+    end = F.coalesce("end_time", horizon).alias("end")
+    spans = materialize(rentals.select("car_key", "car_model", "start_time", end))
     midnight, next_midnight = (F.date_add("day", days).cast("timestamp_ntz") for days in (0, 1))
     days = (
-        rentals.withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff(day_of("end"), day_of("start_time")))))
+        spans.withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff(day_of("end"), day_of("start_time")))))
         .withColumn("day", F.date_add(day_of("start_time"), "offset"))
         .withColumn("seconds", seconds_between(F.greatest("start_time", midnight), F.least("end", next_midnight)))
         .where(F.col("seconds") > 0)
@@ -41,7 +36,7 @@ def daily_model_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("car_key").alias("cars"),
         )
     )
-    fleets = rentals.groupBy(F.col("car_model").alias("fleet")).agg(F.count_distinct("car_key").alias("fleet_cars"))
+    fleets = spans.groupBy(F.col("car_model").alias("fleet")).agg(F.count_distinct("car_key").alias("fleet_cars"))
     return (
         days.join(fleets, F.col("car_model").eqNullSafe(F.col("fleet")))
         .drop("fleet")
@@ -49,13 +44,12 @@ def daily_model_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def peak_concurrent_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most rentals that ever ran at one instant, and when first, per model and for the whole fleet."""
+def find_peaks(rentals: DataFrame) -> DataFrame:
+    """The most rentals that ran at one instant, and the first such instant, per model and for the fleet."""
     edges = F.array(_point("start_time", 1), _point("end_time", -1))
     scope = F.when(F.grouping("car_model") == 1, "fleet").otherwise("model")
     steps = materialize(
-        read_rentals(spark, data_dir)
-        .where(_ever_runs())
+        rentals.where(_ever_runs())
         .select("car_model", F.inline(edges))
         .where(F.col("time").isNotNull())
         .groupingSets([["time", "car_model"], ["time"]], "time", "car_model")
@@ -68,8 +62,8 @@ def peak_concurrent_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def overlapping_user_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rentals that a user began while holding others, which a rule for single cars cannot prevent.
+def find_overlaps(rentals: DataFrame) -> DataFrame:
+    """The rentals at whose start their renter had others running, with the number and the oldest of these.
 
     No pairs of rentals are formed. Each renter's starts and ends are swept once, backwards in time:
     the rentals running at an instant are those that end after it, less those that start after it.
@@ -78,8 +72,7 @@ def overlapping_user_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     three_points = F.array(_point("end_time", 1), _point("start_time", -1), _point("start_time", 0))
     step = F.col("step")
     points = materialize(
-        read_rentals(spark, data_dir)
-        .where(F.col("renter_name").isNotNull())
+        rentals.where(F.col("renter_name").isNotNull())
         .select("seq", "car_key", "renter_name", "start_time", _ever_runs().alias("runs"), F.inline(three_points))
         .where(F.col("runs") | (step == 0))
         .withColumns({"backwards": -epoch_micros(F.col("time")), "is_edge": step != 0})
@@ -94,12 +87,11 @@ def overlapping_user_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def renter_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow weekly cohorts of new renters, and count how many reserve again in each later week."""
+def weekly_cohorts(changes: DataFrame) -> DataFrame:
+    """For the renters who first reserved in each week, how many reserved so many ``weeks_later``."""
     # Both the set and the window hold one entry per calendar week at most.
     renters = (
-        read_changes(spark, data_dir)
-        .where(F.col("is_reserved") & F.col("renter_name").isNotNull())
+        changes.where(F.col("is_reserved") & F.col("renter_name").isNotNull())
         .groupBy("renter_name")
         .agg(F.collect_set(week_of("date_time")).alias("weeks"))
     )
@@ -112,15 +104,14 @@ def renter_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hold_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per model, the Kaplan-Meier estimate of the chance that a car is still held after so many hours.
+def kaplan_meier(rentals: DataFrame, horizon: Column) -> DataFrame:
+    """Per model, the estimated ``survival`` of a hold at each length, in hours rounded up, with a release.
 
     Open rentals are at risk up to the horizon. Replaced ones are left out: their end is unknown.
     """
-    seconds = seconds_between(F.col("start_time"), F.coalesce("end_time", read_horizon(spark, data_dir)))
+    seconds = seconds_between(F.col("start_time"), F.coalesce("end_time", horizon))
     lengths = (
-        read_rentals(spark, data_dir)
-        .where(F.col("ending").isin(RELEASED, OPEN))
+        rentals.where(F.col("ending").isin(RELEASED, OPEN))
         .withColumn("hours", F.ceil(seconds / _HOUR_SECONDS))
         .groupBy("car_model", "hours")
         .agg(F.count("*").alias("rentals"), F.count_if(F.col("ending") == RELEASED).alias("released"))
@@ -135,6 +126,36 @@ def hold_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rental_periods(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save the table of rentals: each published reservation with the change that ends it."""
+    return save_table(read_rentals(spark, data_dir), output)
+
+
+def daily_model_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each model's time was rented out, day by day."""
+    return utilization_by_day(read_rentals(spark, data_dir), read_horizon(spark, data_dir))
+
+
+def peak_concurrent_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cars of each model, and of all together, were needed at the busiest moment."""
+    return find_peaks(read_rentals(spark, data_dir))
+
+
+def overlapping_user_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rentals that a user began while holding others, which a rule for single cars cannot prevent."""
+    return find_overlaps(read_rentals(spark, data_dir))
+
+
+def renter_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's new renters come back in later weeks."""
+    return weekly_cohorts(read_changes(spark, data_dir))
+
+
+def hold_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, the chance that a car is still held after so many hours."""
+    return kaplan_meier(read_rentals(spark, data_dir), read_horizon(spark, data_dir))
+
+
 def _ever_runs() -> Column:
     """Whether a rental is open or has a length above zero."""
     return ~F.col("held_seconds").eqNullSafe(0)

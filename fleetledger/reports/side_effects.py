@@ -7,7 +7,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.functions.outcomes import is_accepted, is_catalog, is_rejected, is_request, is_set, means_reserve
+from fleetledger.functions.outcomes import (
+    is_accepted,
+    is_catalog,
+    is_decided,
+    is_rejected,
+    is_request,
+    is_set,
+    means_reserve,
+)
 from fleetledger.functions.times import interval, seconds_between
 from fleetledger.operators.decisions import holder_token
 from fleetledger.operators.requests import mark_freshness
@@ -63,7 +71,7 @@ def catalog_replay_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     ``attempt`` counts that request's decisions so far; 1 means that it had waited for a listing.
     """
     feeds = Feeds.read(spark, data_dir)
-    timeline, decided = feeds.timeline, F.col("outcome").isNotNull()
+    timeline, decided = feeds.timeline, is_decided()
     journal = feeds.journal().select("feed", "seq", "car_key", "logged_at", "user_name", "outcome")
     counted = timeline.scan(
         timeline.staged(journal), decisions=running_count(decided), previous=preceding(F.col("outcome"))
@@ -92,7 +100,7 @@ def event_time_replay_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = Feeds.read(spark, data_dir)
     journal = feeds.journal(asked_time=F.col("date_time"), asks_reserve=means_reserve())
     decisions = materialize(
-        journal.where(F.col("outcome").isNotNull()).drop("logged_at", "request_model", "car_model", "date_time")
+        journal.where(is_decided()).drop("logged_at", "request_model", "car_model", "date_time")
     )
     actual = decisions.groupBy("car_key").agg(
         F.count_if(is_accepted()).alias("actual_accepted"),

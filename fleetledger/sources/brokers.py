@@ -91,7 +91,7 @@ class TopicOutputs:
         self._topics = {RENTED_CARS: rented_cars, USER_EXCEPTIONS: user_exceptions}
         broker.create_topics(list(self._topics.values()))
 
-    def publish(self, decisions: DataFrame, number: int) -> None:
+    def publish(self, decisions: DataFrame, batch_id: str) -> None:
         """Send a batch of a ledger's decisions, each car's in order.
 
         A topic partition takes a car's messages one by one anyway, so one task sends them. The

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,13 +59,14 @@ class FileOutputs:
         """Outputs side by side in one folder, named after their destinations."""
         return cls(spark, f"{folder}/{RENTED_CARS}", f"{folder}/{USER_EXCEPTIONS}")
 
-    def publish(self, decisions: DataFrame, number: int) -> None:
-        """Write each decision to its output. An output that already has this batch is left alone."""
+    def publish(self, decisions: DataFrame, batch_id: str) -> None:
+        """Add each decision to its output, after whatever this or an earlier service has published."""
+        number = self._number_for(batch_id)
+        side_by_side(decisions.sparkSession, lambda name: self.write(name, decisions, batch_id, number), self.tables)
 
-        def write(destination: str) -> None:
-            self.tables[destination].commit(RECORDS_FOR[destination](decisions), number)
-
-        side_by_side(decisions.sparkSession, write, self.tables)
+    def write(self, destination: str, decisions: DataFrame, batch_id: str, number: int) -> None:
+        """Write one output's share of a batch, unless it is there already."""
+        self.tables[destination].commit(RECORDS_FOR[destination](decisions), number, note={"id": batch_id})
 
     def read(self) -> DataFrame:
         """The records of both outputs, with their ``destination``."""
@@ -76,6 +78,11 @@ class FileOutputs:
         first = ["cause", "seq", "car_key", "destination"]
         return rented.union(rejected).select(*first, *rented.drop(*first).columns)
 
+    def _number_for(self, batch_id: str) -> int:
+        """The number that an interrupted write of this batch has taken, or else a new one."""
+        begun = [table for table in self.tables.values() if table.latest_note().get("id") == batch_id]
+        return begun[0].numbers()[-1] if begun else max(table.next_number() for table in self.tables.values())
+
     def _table(self, spark: SparkSession, path: str) -> BatchTable:
         return BatchTable(spark, path, RECORD_SCHEMA, file_format="json")
 
@@ -89,8 +96,7 @@ class DailyOutputs(FileOutputs):
 
     def replace(self, decisions: DataFrame) -> None:
         """Write a new version of both outputs, which readers see once both are complete."""
-        version = max(table.next_number() for table in self.tables.values())
-        self.publish(decisions.withColumn("day", day_of("logged_at")), version)
+        self.publish(decisions.withColumn("day", day_of("logged_at")), uuid.uuid4().hex)
 
     def _table(self, spark: SparkSession, path: str) -> BatchTable:
         return VersionedTable(spark, path, f"{RECORD_SCHEMA}, day date", partition_by=["day"], file_format="json")

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
-from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.sources.tables import BatchTable
 from fleetledger.sources.validation import QUARANTINE_SCHEMA, unusable_records
+from fleetledger.sources.workspace import materialize
+
+_IDENTITY = ["feed", "seq"]
 
 
 @dataclass(frozen=True)
@@ -43,24 +47,33 @@ class RecordLog:
 
     def progress(self) -> dict[str, int]:
         """The highest ``seq`` delivered so far in each feed."""
-        return self.table.latest_note()
+        return self.table.latest_note().get("progress", {})
+
+    def batch_id(self, number: int) -> str:
+        """A name for a batch that no batch of any other log has."""
+        return self.table.note(number)["id"]
 
     def unseen(self, rows: DataFrame, extent: Extent) -> DataFrame:
         """The rows of a delivery that the log does not hold yet."""
 
         def reaches_delivery(number: int) -> bool:
-            progress = self.table.note(number)
+            progress = self.table.note(number).get("progress", {})
             return any(feed in progress and progress[feed] >= seq for feed, seq in extent.lowest.items())
 
-        candidates = list(takewhile(reaches_delivery, reversed(self.table.numbers())))
-        return rows.join(self.table.read(candidates), ["feed", "seq"], "left_anti") if candidates else rows
+        numbers = self.table.numbers()
+        candidates = numbers[bisect_left(numbers, True, key=reaches_delivery) :]
+        if not candidates:
+            return rows
+        # Old records are usually few. Once stored, they are broadcast and the log is not shuffled.
+        old = materialize(rows.where(F.col("seq") <= max(self.progress().values())).select(*_IDENTITY).distinct())
+        return rows.join(self.table.read(candidates).join(old, _IDENTITY, "left_semi"), _IDENTITY, "left_anti")
 
     def append(self, rows: DataFrame, extent: Extent) -> int:
         """Add the :meth:`unseen` rows of a delivery, and return the new batch's number."""
         progress = self.progress()
         progress |= {feed: max(seq, progress.get(feed, seq)) for feed, seq in extent.highest.items()}
         number = self.table.next_number()
-        self.table.commit(rows, number, progress)
+        self.table.commit(rows, number, note={"progress": progress, "id": uuid.uuid4().hex})
         return number
 
 

@@ -11,8 +11,7 @@ from fleetledger.plans import service_runs
 from fleetledger.plans.feeds import REPLAY_CLOCK, Feeds
 from fleetledger.plans.ledger import Ledger
 from fleetledger.plans.service_runs import run_load
-from fleetledger.sources.backups import restore_cars
-from fleetledger.sources.outputs import RENTED_CARS, FileOutputs, rented_car_records
+from fleetledger.sources.outputs import RENTED_CARS, FileOutputs
 from fleetledger.sources.tables import load_table
 from fleetledger.sources.validation import BadRecordError
 from fleetledger.specs import spec_sql
@@ -22,9 +21,10 @@ from tests.samples import CANCEL, LISTING, Record, at, log_frame, request, write
 
 
 class HalfWorkingOutputs(FileOutputs):
-    def publish(self, decisions, number):
-        self.tables[RENTED_CARS].commit(rented_car_records(decisions), number)
-        raise OSError("the second output is down")
+    def write(self, destination, *batch):
+        if destination != RENTED_CARS:
+            raise OSError("the second output is down")
+        super().write(destination, *batch)
 
 
 def feeds_of(spark, requests, catalog=()):
@@ -65,6 +65,8 @@ def test_a_crash_between_the_outputs_loses_and_repeats_nothing(spark, awkward_di
         run_load(Ledger(spark, folder, HalfWorkingOutputs.under(spark, folder), REPLAY_CLOCK, strict=False), feeds, 500)
     assert_same_rows(ledger.cars.read(), cars)
     assert_same_rows(outputs.read(), published)
+    with pytest.raises(ValueError, match="interrupted"):
+        ledger.backup()
 
     ledger.apply(feeds.checked())
     assert_same_rows(outputs.read(), [decision.published() for decision in expected])
@@ -104,7 +106,7 @@ def test_a_car_keeps_its_first_clock_reading_and_a_straggler_is_still_decided(sp
     assert len(readings) == 2 and started <= readings[0] == readings[1] <= utc_now()
     assert ledger.progress() == {"catalog": 0, "request": 9}
     with pytest.raises(ValueError, match="already decided"):
-        ledger.restore(ledger.cars.read())
+        ledger.restore(ledger.backup())
 
 
 @pytest.mark.parametrize("slicing", [[], ["small_slices"]], ids=["whole", "sliced"])
@@ -118,11 +120,19 @@ def test_takeovers_continue_from_the_saved_state(spark, awkward, awkward_dir, tm
     first = service_runs.resume_from_saved_state(spark, early_dir, str(tmp_path / "first"))
 
     second = Ledger(spark, str(tmp_path / "second"), clock=REPLAY_CLOCK, strict=False)
-    second.restore(restore_cars(load_table(spark, str(tmp_path / "first" / "saved_state"))))
+    second.restore(load_table(spark, str(tmp_path / "first" / "saved_state")))
     run_load(second, Feeds.read(spark, awkward_dir).where(F.col("seq") >= 400))
     assert_same_rows(first.union(second.decisions()), expected)
 
 
+def test_a_new_ledger_adds_to_the_outputs_of_the_old_one(spark, tmp_path):
+    outputs = FileOutputs.under(spark, str(tmp_path))
+    for seq, name in enumerate(["old", "new"], start=1):
+        feeds = feeds_of(spark, [Record(seq, name, request("ana", "RESERVE", at(0)))], [Record(0, name, LISTING)])
+        Ledger(spark, str(tmp_path / name), outputs).apply(feeds.checked())
+    assert_same_rows(outputs.read().select("seq", "car_key"), [(1, "old"), (2, "new")])
+
+
 def test_a_backfill_with_nothing_live_decides_everything(spark, awkward_dir, expected, tmp_path):
     ledger = Ledger(spark, str(tmp_path), clock=REPLAY_CLOCK, strict=False)
     cut = service_runs.backfill(ledger, Feeds.read(spark, awkward_dir), live_from=datetime(2100, 1, 1))

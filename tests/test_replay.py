@@ -17,8 +17,8 @@ from tests.samples import CANCEL, LISTING, Record, at, log_frame, request, write
 
 
 class LossyOutputs(DailyOutputs):
-    def publish(self, decisions, number):
-        super().publish(decisions.where("seq > 1"), number)
+    def publish(self, decisions, batch_id):
+        super().publish(decisions.where("seq > 1"), batch_id)
 
 
 @pytest.fixture
