@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.models import abuse, conflicts, forecast, hold_duration, recommendations, segments
@@ -52,8 +53,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     _LOG.setLevel(logging.INFO)
     try:
         arguments.run(SparkSession.getActiveSession() or get_session(), arguments)
-    except BadRecordError as stop:
-        _LOG.error("%s", stop)
+    except (BadRecordError, PySparkException) as failure:
+        stop = BadRecordError.behind(failure)
+        if stop is None:
+            raise
+        _LOG.error("%s (use --quarantine to set such records aside)", stop)
         return 1
     return 0
 

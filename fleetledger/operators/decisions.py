@@ -66,8 +66,9 @@ def journal_events(
     record = list(dict.fromkeys(["feed", "seq", "car_key", "logged_at", *timeline.order]))
     request = {"user_name": F.col("stored.user_name"), "request_model": F.col("stored.car_model"), **(keep or {})}
     reserves = F.when(F.col("triggers"), means_reserve("stored.required_action"))
-    carry = {name: F.col(name) for name in record} | request | {"reserves": reserves}
-    replayed = replay_swaps(tracked, timeline, _holder_swap(with_openings=opening is not None), carry)
+    swap = _holder_swap(with_openings=opening is not None)
+    described = tracked.withColumns(request | {"reserves": reserves})
+    replayed = replay_swaps(described, timeline, swap, carry=[*record, *request, "reserves"])
     return replayed.where("feed IS NOT NULL").select(
         *record,
         _outcome().alias("outcome"),

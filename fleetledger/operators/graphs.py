@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from fleetledger.operators.timeline import slice_rows
 from fleetledger.sources.workspace import cached, materialize
 
+_EDGES_WORTH_A_TASK = 50_000
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each edge between two different vertices, once in either direction."""
@@ -54,7 +56,9 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     if not size:
         return vertices.withColumn("score", F.lit(0.0))
 
-    parts = F.floor(F.col("out_weight") / slice_rows(edges.sparkSession)) + 1
+    spark = edges.sparkSession
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), edges.count() // _EDGES_WORTH_A_TASK + 2)
+    parts = F.floor(F.col("out_weight") / slice_rows(spark)) + 1
     links = edges.join(vertices, F.col("source") == F.col("vertex")).select(
         "vertex",
         F.pmod(F.xxhash64("target"), parts).alias("part"),
@@ -67,7 +71,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     everyone = vertices.withColumn("received", F.lit(0.0))
 
     scores, spread = vertices.withColumn("score", F.lit(1 / size)), dead_ends / size
-    with cached(links.repartition("vertex", "part").sortWithinPartitions("vertex", "part")) as links:
+    with cached(links.repartition(partitions, "vertex", "part").sortWithinPartitions("vertex", "part")) as links:
         for _ in range(iterations):
             received = scores.withColumn("part", own_parts).join(links, ["vertex", "part"]).select(*passed_on)
             score = (1 - damping + damping * spread) / size + damping * F.sum("received")

@@ -15,7 +15,7 @@ A slice of a long history cannot wait for the slices before it. Instead:
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
@@ -43,19 +43,16 @@ class Swap:
     value: Column
 
 
-def replay_swaps(
-    rows: DataFrame, timeline: Timeline, swap: Swap, carry: Mapping[str, Column] | None = None
-) -> DataFrame:
+def replay_swaps(rows: DataFrame, timeline: Timeline, swap: Swap, carry: Sequence[str] = ()) -> DataFrame:
     """Tell for each row whether it ``applied``, and the ``current`` value: that of the last row that did.
 
     The result also has the timeline's columns and those in ``carry``; no others pass through
     Python. Tokens are text. Copies must have been dropped.
     """
-    columns = {name: F.col(name) for name in (*timeline.groups, *timeline.order)}
-    columns |= {**(carry or {}), EXPECTS: swap.expects, LEAVES: swap.leaves, VALUE: swap.value}
-    steps = timeline.sliced(rows).select(*(column.alias(name) for name, column in columns.items()))
-    value_type = steps.schema.toNullable()[VALUE].dataType
-    steps = steps.withColumn(VALUE, F.col(VALUE).cast(value_type))
+    kept = dict.fromkeys([*timeline.groups, *timeline.order, *carry])
+    inputs = timeline.sliced(rows).withColumns({EXPECTS: swap.expects, LEAVES: swap.leaves, VALUE: swap.value})
+    value_type = inputs.schema.toNullable()[VALUE].dataType
+    steps = inputs.selectExpr(*kept, EXPECTS, LEAVES, f"CAST({VALUE} AS {value_type.simpleString()}) AS {VALUE}")
     if timeline.cuts:
         steps = timeline.attach(steps, _slice_entries(_slice_exits(steps, timeline), timeline))
     else:

@@ -126,13 +126,15 @@ class Timeline:
     cuts: Cuts | None = None
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
+    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int | None = None) -> Timeline:
         """Find the long histories in ``rows`` and choose their cuts.
 
         Only the key and order columns are read, but twice, so pass something cheap: a stored
-        table, or the raw records from which the rows to be scanned will be decoded.
+        table, or the raw records from which the rows to be scanned will be decoded. A known bound,
+        ``at_most``, on the number of rows saves counting them.
         """
-        return cls(tuple(keys), tuple(order), _choose_cuts(rows.select(*keys, *order), keys, order))
+        total = rows.count() if at_most is None else at_most
+        return cls(tuple(keys), tuple(order), _choose_cuts(rows.select(*keys, *order), keys, order, total))
 
     def reorder(self, rows: DataFrame, order: Sequence[str]) -> Timeline:
         """The same histories in another order. Only the long ones need to be looked at again."""
@@ -146,7 +148,7 @@ class Timeline:
         return (*self.keys, SLICE) if self.cuts else self.keys
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice, by binary search among the cuts."""
+        """Number each row's slice by binary search among the cuts, unless an earlier scan has done so."""
         if self.cuts is None or SLICE in rows.columns:
             return rows
         points, position = self.cuts.points, F.struct(*self.keys, *self.order)
@@ -181,7 +183,11 @@ class Timeline:
         return self._by_slice(self.sliced(rows)).withColumn("_copy", is_copy).where(~F.col("_copy")).drop("_copy")
 
     def scan(self, rows: DataFrame, **values: Running) -> DataFrame:
-        """Add running values as columns. Successive scans share one shuffle and one sort."""
+        """Add running values as columns.
+
+        Successive scans share one shuffle and one sort. For that, the result keeps the ``SLICE``
+        column if there are cuts; leave it behind before turning to another timeline.
+        """
         inputs = {name: f"_input_{name}" for name in values}
         rows = self.sliced(rows).withColumns({inputs[name]: running.value for name, running in values.items()})
         window = self._window()
@@ -250,13 +256,13 @@ def _summary(column: str, running: Running, position: Column) -> Column:
     return nearest(column, F.when(F.col(column).isNotNull(), position))
 
 
-def _choose_cuts(positions: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
+def _choose_cuts(positions: DataFrame, keys: Sequence[str], order: Sequence[str], total: int) -> Cuts | None:
     """Place random probes, and cut each history that gets many of them after every so many.
 
     The probes only steer the partitioning. Their number is bounded by ``MAX_SLICES`` times
     ``_PROBES_PER_SLICE``, whatever the size of the table.
     """
-    total, most_rows = positions.count(), slice_rows(positions.sparkSession)
+    most_rows = slice_rows(positions.sparkSession)
     if total <= most_rows:
         return None
     rows_per_slice = math.ceil(max(most_rows / _FINENESS, total / MAX_SLICES))

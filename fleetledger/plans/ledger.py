@@ -122,7 +122,7 @@ class Ledger:
             return
         self.quarantine.set_aside(checked, extent)
         events = self._with_arrival(valid_records(checked))
-        timeline = Timeline.plan(events, ["car_key"], _JOURNAL_ORDER)
+        timeline = Timeline.plan(events, ["car_key"], _JOURNAL_ORDER, at_most=extent.rows)
         with cached(self.cars.read(matching=checked)) as opening:
             new_events = self.journal.unseen(events, extent)
             journal = journal_events(new_events, timeline, self._clock or utc_now(), opening, memory_columns())

@@ -43,8 +43,8 @@ class Replay:
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, ["feed", "reason"])
         self.repairs = VersionedTable(spark, f"{folder}/repairs", _REPAIR_SCHEMA)
 
-    def decide(self, feeds: Feeds, clock: datetime | None = None, strict: bool = True) -> DataFrame:
-        """Decide ``feeds`` from empty state, and return the stored decisions.
+    def decide(self, feeds: Feeds, clock: datetime | None = None, strict: bool = True) -> None:
+        """Decide ``feeds`` from empty state, and store the decisions and the unusable records.
 
         :raises BadRecordError: with ``strict``, before anything is written.
         """
@@ -52,7 +52,7 @@ class Replay:
             raise stop
         version = max(table.next_number() for table in (self.quarantine, self.decisions, self.repairs))
         self.quarantine.commit(unusable_records(feeds.checked()), version)
-        return self.decisions.commit(feeds.decisions(clock or utc_now()), version)
+        self.decisions.commit(feeds.decisions(clock or utc_now()), version)
 
     def publish(self, outputs: DailyOutputs) -> DataFrame:
         """Replace ``outputs`` by the stored decisions, and return a manifest of what they now hold.
@@ -72,7 +72,9 @@ class Replay:
         result tells for each repaired car what changed; with nothing to repair, it is that of the
         repair that led to the current version.
         """
-        current = self.quarantine.numbers()[-1]
+        current = self.quarantine.next_number() - 1
+        if not self.decisions.has(current):
+            raise FileNotFoundError(f"{self.folder} holds no complete replay to repair")
         quarantined, stored = self.quarantine.read([current]), self.decisions.read([current])
         candidates = quarantined.where(is_request() & (F.col("reason") == BAD_TIME)).select(*feeds.requests.columns)
         repaired = materialize(valid_records(check_requests(candidates, tidy_times=True)))
@@ -84,11 +86,11 @@ class Replay:
         events = valid_records(history).unionByName(repaired, allowMissingColumns=True)
         redone = materialize(decisions_of(journal_events(events, feeds.timeline, clock or utc_now())))
 
-        report = self.repairs.commit(_compare(cars, stored.join(cars, "car_key", "left_semi"), redone), current + 1)
+        self.repairs.commit(_compare(cars, stored.join(cars, "car_key", "left_semi"), redone), current + 1)
         self.decisions.commit(stored.join(cars, "car_key", "left_anti").unionByName(redone), current + 1)
         # The quarantine goes last, so that an interrupted repair starts again from the same version.
         self.quarantine.commit(quarantined.join(repaired, ["feed", "seq"], "left_anti"), current + 1)
-        return report
+        return self.repairs.read([current + 1])
 
 
 def replay_reservations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -30,13 +30,13 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the entries; none if the folder is missing."""
-        if not self.exists():
+        entries = self._files.listStatus(self._location) if self.exists() else []
+        if not entries:
             return []
-        entries = self._files.listStatus(self._location)
         paths = _java_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         # Fetching a long listing entry by entry is slow, so it comes as one text: {path,path,...}.
         listing = _java_class(self.spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        prefix = f"{self._files.makeQualified(self._location).toString()}/"
+        prefix = f"{paths[0].getParent().toString()}/"
         return [name[:-1] for name in listing.split(prefix)[1:]]
 
     def rename_to(self, target: Folder) -> None:

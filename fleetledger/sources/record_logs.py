@@ -18,20 +18,23 @@ _IDENTITY = ["feed", "seq"]
 
 @dataclass(frozen=True)
 class Extent:
-    """The lowest and highest ``seq`` of each feed in a delivery, and its number of unusable rows."""
+    """The lowest and highest ``seq`` of each feed in a delivery, its number of rows, and of unusable ones."""
 
     lowest: dict[str, int]
     highest: dict[str, int]
+    rows: int
     unusable: int
 
     @classmethod
     def of(cls, checked: DataFrame) -> Extent:
-        """Measure a delivery of checked records."""
-        feeds = checked.groupBy("feed").agg(F.min("seq"), F.max("seq"), F.count("reason")).collect()
+        """Measure a delivery of checked records. Only one row for each of the two feeds is collected."""
+        measures = {"lowest": F.min("seq"), "highest": F.max("seq"), "rows": F.count("*"), "bad": F.count("reason")}
+        feeds = checked.groupBy("feed").agg(*(measure.alias(name) for name, measure in measures.items())).collect()
         return cls(
-            lowest={feed: lowest for feed, lowest, _, _ in feeds},
-            highest={feed: highest for feed, _, highest, _ in feeds},
-            unusable=sum(unusable for *_, unusable in feeds),
+            lowest={row.feed: row.lowest for row in feeds},
+            highest={row.feed: row.highest for row in feeds},
+            rows=sum(row.rows for row in feeds),
+            unusable=sum(row.bad for row in feeds),
         )
 
 

@@ -60,22 +60,24 @@ class BatchTable:
         """Whether this batch is committed."""
         return self._folder(number).exists()
 
-    def commit(self, rows: DataFrame, number: int, note: dict | None = None) -> DataFrame:
-        """Store ``rows``, with a small ``note``, unless the batch exists. Return the stored batch."""
-        if not self.has(number):
-            rows = rows.selectExpr(*self.columns)
-            if self.partition_by:
-                rows = rows.hint("rebalance", *self.partition_by)
-            draft = Folder(self.spark, f"{self.path}/_draft-{uuid.uuid4().hex}")
-            rows.write.format(self.file_format).partitionBy(*self.partition_by).save(draft.path)
-            if note is not None:
-                draft.write_text(_NOTE, json.dumps(note))
-            draft.rename_to(self._folder(number))
-        return self.read([number])
+    def commit(self, rows: DataFrame, number: int, note: dict | None = None) -> None:
+        """Store ``rows``, with a small ``note``, unless the batch exists."""
+        if self.has(number):
+            return
+        rows = rows.selectExpr(*self.columns)
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        draft = Folder(self.spark, f"{self.path}/_draft-{uuid.uuid4().hex}")
+        rows.write.format(self.file_format).partitionBy(*self.partition_by).save(draft.path)
+        if note is not None:
+            draft.write_text(_NOTE, json.dumps(note))
+        draft.rename_to(self._folder(number))
 
     def add(self, rows: DataFrame, note: dict | None = None) -> DataFrame:
         """Commit ``rows`` as the next batch and return it."""
-        return self.commit(rows, self.next_number(), note)
+        number = self.next_number()
+        self.commit(rows, number, note)
+        return self.read([number])
 
     def note(self, number: int) -> dict:
         """The note that was committed with a batch."""
@@ -133,27 +135,31 @@ class KeyedTable:
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
 
-    def upsert(self, rows: DataFrame, number: int, note: dict | None = None) -> DataFrame:
-        """Insert or replace ``rows``, at most one per key, as batch ``number``, and return them."""
-        stored = self.changes.commit(rows, number, note)
+    def upsert(self, rows: DataFrame, number: int, note: dict | None = None) -> None:
+        """Insert or replace ``rows``, at most one per key, as batch ``number``."""
+        self.changes.commit(rows, number, note)
         if len(self._parts(before=number + 1)[1]) >= self._snapshot_every:
             self._snapshots.commit(self.read(before=number + 1), number)
-        return stored
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table now or just ``before`` a batch, optionally only the keys found in ``matching``."""
-        snapshot, changes = self._parts(before)
-        versions = self.changes.read_numbered(changes)
-        if snapshot:
-            versions = versions.unionByName(self._snapshots.read(snapshot).withColumn(BatchTable.LABEL, F.lit(-1)))
+        versions = self.unmerged(before)
         if matching is not None:
             wanted = matching.select(F.struct(*self._keys).alias("_wanted")).distinct()
             versions = versions.join(wanted, F.struct(*self._keys) == F.col("_wanted"), "left_semi")
-        if len(snapshot + changes) <= 1:
+        if sum(map(len, self._parts(before))) <= 1:
             return versions.drop(BatchTable.LABEL)
         row = F.struct(*self.changes.columns)
         return versions.groupBy(*self._keys).agg(F.max_by(row, BatchTable.LABEL).alias("row")).select("row.*")
 
+    def unmerged(self, before: int | None = None) -> DataFrame:
+        """The current rows and some outdated ones, without a shuffle: a cheap way to find keys to read."""
+        snapshot, changes = self._parts(before)
+        versions = self.changes.read_numbered(changes)
+        if snapshot:
+            return versions.unionByName(self._snapshots.read(snapshot).withColumn(BatchTable.LABEL, F.lit(-1)))
+        return versions
+
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if any, and the batches of changes since."""
         snapshot = self._snapshots.numbers(before)[-1:]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +39,12 @@ class BadRecordError(Exception):
         super().__init__(_BAD_RECORD % (feed, seq, reason))
         self.feed, self.seq, self.reason = feed, seq, reason
 
+    @classmethod
+    def behind(cls, failure: Exception) -> BadRecordError | None:
+        """Recover this error from a failed job or stream, which only passes on its text."""
+        found = re.search(_BAD_RECORD % (r"(\w+)", r"(-?\d+)", r"(\w+)"), str(failure))
+        return cls(found[1], int(found[2]), found[3]) if found else None
+
     def is_preceded_by(self) -> Column:
         """Whether a row of either feed arrives before the unreadable record."""
         return (F.col("seq") < self.seq) | ((F.col("seq") == self.seq) & (F.col("feed") < self.feed))

@@ -112,18 +112,20 @@ class OverdueRentals:
         touched = pair_rentals(unpaired, timeline).select("seq", "car_key", "renter_name", "start_time", "end_time")
 
         due, end = F.col("start_time") + interval(self._limit), F.col("end_time")
-        newly_due = (
-            self._cars.read(before=number + 1)
-            .where("is_reserved")
-            .select("seq", "car_key", "renter_name", F.col("date_time").alias("start_time"))
-            .where(due >= time_literal(earlier))
-        )
+        newly_due = self._falling_due(number, earlier, horizon)
         in_time = end.isNotNull() & (end <= due)
         # A rental that ended in time only needs a row if an alert may have been raised for it before.
         needs_row = due < F.when(in_time, time_literal(earlier)).otherwise(time_literal(horizon))
         rentals = touched.unionByName(newly_due, allowMissingColumns=True).where(needs_row).distinct()
         self.alerts.upsert(rentals.withColumns({"due_time": due, "cleared_time": end, "withdrawn": in_time}), number)
 
+    def _falling_due(self, number: int, earlier: datetime, horizon: datetime) -> DataFrame:
+        """The rentals that are open after a batch and whose due time that batch has passed."""
+        due = F.col("date_time") + interval(self._limit)
+        passed = F.col("is_reserved") & (due >= time_literal(earlier)) & (due < time_literal(horizon))
+        cars = self._cars.read(before=number + 1, matching=self._cars.unmerged(before=number + 1).where(passed))
+        return cars.where(passed).select("seq", "car_key", "renter_name", F.col("date_time").alias("start_time"))
+
 
 class ReleaseNotices:
     """Tells users who found a car taken that it is free, if it is released ``within`` a given time.

@@ -27,6 +27,7 @@ from fleetledger.sources.validation import (
     unusable_records,
     valid_records,
 )
+from fleetledger.sources.workspace import materialize
 from fleetledger.streaming.queries import batch_writer, start_query, upsert_writer
 
 _REQUEST_FIELDS = "car_model string, date_time timestamp_ntz, user_name string, required_action string"
@@ -157,17 +158,20 @@ class UserHoldings:
 
     def _update(self, changes: DataFrame, number: int) -> None:
         before = self._cars.read(before=number, matching=changes)
-        after = self._cars.upsert(newest_changes(changes.select(*before.columns).union(before)), number)
-        affected = before.union(after).where("is_reserved").select("renter_name", F.lit(True).alias("affected"))
-        held = self._cars.read(before=number + 1).where("is_reserved").select("renter_name", "date_time")
-        holdings = (
-            held.unionByName(affected, allowMissingColumns=True)
-            .groupBy("renter_name")
-            .agg(
-                F.count("date_time").alias("cars_held"),
-                F.min("date_time").alias("oldest_since"),
-                F.max("date_time").alias("newest_since"),
-                F.bool_or("affected").alias("affected"),
-            )
+        self._cars.upsert(newest_changes(changes.select(*before.columns).union(before)), number)
+        after = self._cars.changes.read([number])
+        holders = before.union(after).where("is_reserved").select(F.col("renter_name").alias("user"))
+        users = materialize(holders.distinct())
+
+        def held_by_users(cars: DataFrame) -> DataFrame:
+            return cars.where("is_reserved").join(users, F.col("renter_name").eqNullSafe(F.col("user")), "left_semi")
+
+        cars = self._cars.read(before=number + 1, matching=held_by_users(self._cars.unmerged(before=number + 1)))
+        # The extra row without a time keeps a user who now holds nothing.
+        held = held_by_users(cars).select("renter_name", "date_time").union(users.select("user", F.lit(None)))
+        holdings = held.groupBy("renter_name").agg(
+            F.count("date_time").alias("cars_held"),
+            F.min("date_time").alias("oldest_since"),
+            F.max("date_time").alias("newest_since"),
         )
-        self.users.upsert(holdings.where("affected"), number)
+        self.users.upsert(holdings, number)

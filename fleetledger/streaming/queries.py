@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetledger.functions.times import to_instant
+from fleetledger.session import session_settings
 from fleetledger.sources.tables import KeyedTable
 from fleetledger.sources.workspace import cached, short_lived_steps
 
 # How far out of log-time order the records of a live feed may arrive.
 DEFAULT_LATENESS = timedelta(hours=1)
 LOG_INSTANT = "logged_instant"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def duration(length: timedelta) -> str:
@@ -34,12 +36,15 @@ def start_query(writer: DataStreamWriter, folder: str, every: timedelta | None)
 
 def batch_writer(stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
     """A writer that passes each batch with rows, cached, and its number to ``handle``."""
+    # Spark turns adaptive execution off in a stateful stream, but the batch jobs in ``handle`` need it.
+    adaptive = {_ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE)}
 
     def run(batch: DataFrame, number: int) -> None:
         with short_lived_steps(), cached(batch):
             # Counting also advances the stream's own state when ``handle`` skips a repeated batch.
             if batch.count():
-                handle(batch, number)
+                with session_settings(batch.sparkSession, adaptive):
+                    handle(batch, number)
 
     return stream.writeStream.foreachBatch(run)
 

@@ -67,7 +67,8 @@ class UserSessions:
 
     def _extend(self, new_tries: DataFrame, number: int) -> None:
         still_open = self._tries.latest(before=number).join(self.closed.latest(before=number), _SESSION, "left_anti")
-        tries = self._tries.commit(self._assign(new_tries.union(still_open.select(*new_tries.columns))), number)
+        self._tries.commit(self._assign(new_tries.union(still_open.select(*new_tries.columns))), number)
+        tries = self._tries.read([number])
         quiet_for = tries.agg(F.max("last_at")).scalar() - F.col("session_end")
         self.closed.commit(_summarize(tries).where(quiet_for > interval(self._gap + self._lateness)), number)
 

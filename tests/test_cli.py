@@ -40,6 +40,11 @@ def test_serve(run, file_format):
     assert run("serve", "--quarantine", file_format=file_format) == (0, ACCEPTED)
 
 
+def test_a_strict_stream_names_the_bad_record(run, caplog):
+    assert run("serve") == (1, ACCEPTED[:1])
+    assert "feed request at seq 2: bad_time (use --quarantine" in caplog.text
+
+
 def test_replay_and_repair(run):
     assert run("replay") == (1, [])
     assert run("replay", "--quarantine") == (0, ACCEPTED)

@@ -3,6 +3,8 @@
 from datetime import datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from fleetledger.plans.feeds import REPLAY_CLOCK, Feeds
 from fleetledger.sources.outputs import rented_car_records, user_exception_records
@@ -70,10 +72,11 @@ STORIES = {
 }
 
 
-def records_of(feed, steps=range(5)):
+def records_of(feed, steps=range(20), stories=None):
+    stories = stories or {name: story for name, (story, _) in STORIES.items()}
     return [
         Record(100 * step + number, name, story[step][1])
-        for number, (name, (story, _)) in enumerate(STORIES.items())
+        for number, (name, story) in enumerate(stories.items())
         for step in steps
         if step < len(story) and story[step][0] == feed
     ]
@@ -122,3 +125,15 @@ def test_stories_told_one_record_per_batch(spark, decisions, tmp_path):
 def test_awkward_feeds_are_decided_as_one_by_one(spark, awkward, awkward_dir):
     expected = one_by_one.decide(awkward["car_requests"], awkward["car_catalog"])
     assert_same_rows(Feeds.read(spark, awkward_dir).decisions(), expected)
+
+
+users, minutes = st.sampled_from(["ana", "bo", None]), st.integers(0, 30)
+any_record = st.sampled_from([LIST, DELETE]) | st.builds(reserve, users, minutes) | st.builds(cancel, users, minutes)
+
+
+@settings(max_examples=4, deadline=None, derandomize=True)
+@given(st.lists(st.lists(any_record, max_size=20), min_size=20, max_size=20))
+def test_any_stories_are_decided_as_one_by_one(spark, histories):
+    stories = {f"car {number}": story for number, story in enumerate(histories)}
+    logs = [records_of(feed, stories=stories)[::-1] for feed in ("request", "catalog")]
+    assert_same_rows(Feeds(*(log_frame(spark, log) for log in logs)).decisions(), one_by_one.decide(*logs))

@@ -18,7 +18,8 @@ SCHEMA = "key string, value long"
 def test_a_repeated_batch_is_skipped(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id long")
     table.commit(spark.range(2), 0)
-    assert_same_rows(table.commit(spark.range(5), 0), [(0,), (1,)])
+    table.commit(spark.range(5), 0)
+    assert_same_rows(table.read(), [(0,), (1,)])
     table.add(spark.range(7, 8), note={"upto": 7})
     assert_same_rows(table.read(), [(0,), (1,), (7,)])
     assert table.latest_note() == {"upto": 7}

@@ -49,6 +49,7 @@ def test_landing_stores_each_record_once(spark, awkward, awkward_dir, tmp_path,
     unusable = [row for row in sql_rows(spec_sql("quarantine_records"), awkward_dir) if row["feed"] == "request"]
     assert_same_rows(job.quarantine.read(), [row.values() for row in unusable])
     assert sum(row.records for row in counts.collect()) == len(set(awkward["car_requests"]))
+    assert all(len(list(day.glob("*.parquet"))) == 1 for day in tmp_path.glob("requests/batch=*/day=*"))
 
 
 def test_the_catalog_is_right_for_any_order(spark, awkward, awkward_dir, tmp_path, feed):
