@@ -27,11 +27,9 @@ from fleetledger.streaming.service import BrokerService, FolderService
 
 _LOG = logging.getLogger("fleetledger")
 
-_QUERY_MODULES = (
-    *(stages, ingest, replay, service_runs),
-    *(fleet, demand, side_effects, quality, rentals, estimates, networks),
-    *(conflicts, hold_duration, forecast, recommendations, segments, abuse),
-)
+_PLANS = [stages, ingest, replay, service_runs]
+_REPORTS = [fleet, demand, side_effects, quality, rentals, estimates, networks]
+_MODELS = [conflicts, hold_duration, forecast, recommendations, segments, abuse]
 _FEED_CHECKS = {"requests": check_requests, "catalog": check_catalog}
 _STREAM_JOBS = {
     "request-landing": live_tables.RequestLanding,
@@ -66,7 +64,7 @@ def folder_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of ``(spark, data_dir)`` in the query modules, by name."""
     return {
         name: function
-        for module in _QUERY_MODULES
+        for module in _PLANS + _REPORTS + _MODELS
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")

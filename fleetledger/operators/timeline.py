@@ -256,24 +256,32 @@ def _summary(column: str, running: Running, position: Column) -> Column:
     return nearest(column, F.when(F.col(column).isNotNull(), position))
 
 
+def _tolerated_rows(spark: SparkSession, total: int) -> float:
+    """Unless a limit is set, a history that is no longer than an average task's share is not worth cutting."""
+    if spark.conf.get(SLICE_ROWS_SETTING, None):
+        return 0
+    return total / max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _choose_cuts(positions: DataFrame, keys: Sequence[str], order: Sequence[str], total: int) -> Cuts | None:
     """Place random probes, and cut each history that gets many of them after every so many.
 
     The probes only steer the partitioning. Their number is bounded by ``MAX_SLICES`` times
     ``_PROBES_PER_SLICE``, whatever the size of the table.
     """
-    most_rows = slice_rows(positions.sparkSession)
-    if total <= most_rows:
+    spark = positions.sparkSession
+    if total <= slice_rows(spark):
         return None
-    rows_per_slice = math.ceil(max(most_rows / _FINENESS, total / MAX_SLICES))
+    rows_per_slice = math.ceil(max(slice_rows(spark) / _FINENESS, total / MAX_SLICES))
     step = min(rows_per_slice, _PROBES_PER_SLICE)
+    many_probes = step * max(_FINENESS, _tolerated_rows(spark, total) / rows_per_slice)
     history, earlier = Window.partitionBy(*keys), F.col("_earlier")
     key_hash = f"xxhash64({', '.join(keys)})"
     found = (
         positions.sample(step / rows_per_slice, seed=0)
         .withColumn("_earlier", F.row_number().over(history.orderBy(*order)) - 1)
         .withColumn("_probes", F.count("*").over(history))
-        .where((F.col("_probes") > _FINENESS * step) & (earlier > 0) & (earlier % step == 0))
+        .where((F.col("_probes") > many_probes) & (earlier > 0) & (earlier % step == 0))
         .agg(
             F.collect_set(F.struct(*keys, *order)).alias("points"),
             F.count("*").alias("cuts"),

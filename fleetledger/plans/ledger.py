@@ -72,11 +72,9 @@ class Ledger:
 
     def restore(self, backup: DataFrame) -> None:
         """Begin a new ledger with the cars of a backup log. On a ledger that was begun so, do nothing."""
-        journal = self.journal.table
-        if journal.has(0) and journal.note(0):
+        if self.journal.table.has(0):
             raise ValueError(f"the ledger at {self.folder} has already decided records without a backup")
         self.cars.upsert(restore_cars(backup).withColumn("decisions", F.lit(0).cast("long")), 0)
-        journal.commit(journal.read([]), 0, note={})
 
     def backup(self) -> DataFrame:
         """The cars as a backup log, from which another ledger can be restored."""
@@ -118,7 +116,7 @@ class Ledger:
         return [number for number in self.journal.table.numbers()[-1:] if not self.cars.changes.has(number)]
 
     def _decide(self, checked: DataFrame, extent: Extent) -> None:
-        if not extent.highest:
+        if not extent.rows:
             return
         self.quarantine.set_aside(checked, extent)
         events = self._with_arrival(valid_records(checked))
@@ -126,7 +124,9 @@ class Ledger:
         with cached(self.cars.read(matching=checked)) as opening:
             new_events = self.journal.unseen(events, extent)
             journal = journal_events(new_events, timeline, self._clock or utc_now(), opening, memory_columns())
-            self._settle(self.journal.append(journal, extent), opening)
+            number = self.cars.changes.next_number()
+            self.journal.append(journal, extent, number)
+            self._settle(number, opening)
 
     def _with_arrival(self, events: DataFrame) -> DataFrame:
         if self._shared_sequence:

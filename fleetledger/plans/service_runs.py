@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +16,15 @@ from fleetledger.plans.ledger import Ledger
 from fleetledger.sources.exports import BACKUP_LOG, read_backup, table_path
 from fleetledger.sources.outputs import FileOutputs
 from fleetledger.sources.tables import save_table
-from fleetledger.sources.validation import BadRecordError, is_fatal
-from fleetledger.sources.workspace import scratch_folder
+from fleetledger.sources.validation import BadRecordError, first_fatal, is_fatal
+from fleetledger.sources.workspace import materialize, scratch_folder
 
 
 def run_load(ledger: Ledger, feeds: Feeds, below: int | None = None) -> None:
     """Decide the records beyond the ledger's progress, optionally only those ``below`` a ``seq``.
 
-    Both bounds reach the file scan, so files with only older records are skipped.
+    Both bounds reach the file scan, so files with only older records are skipped. The next load
+    will not look back either: while an export's newest records are incomplete, stay ``below`` them.
     """
     progress, seq = ledger.progress(), F.col("seq")
 
@@ -79,26 +81,21 @@ def stop_at_bad_record(spark: SparkSession, data_dir: str, output: str | None =
     """Run strictly, publishing up to the first unreadable record, and report how far each feed came."""
     output, feeds = output or scratch_folder(spark, "strict"), Feeds.read(spark, data_dir)
     ledger = Ledger(spark, output, FileOutputs.under(spark, output), REPLAY_CLOCK, strict=True)
-    try:
-        run_load(ledger, feeds)
-    except BadRecordError as stop:
-        return _progress_report(feeds, ledger, stop)
-    return _progress_report(feeds, ledger, None)
+    # Knowing the stop beforehand spares the run everything that lies beyond it.
+    verdicts = materialize(feeds.checked().select("feed", "seq", "reason").distinct())
+    stop = first_fatal(verdicts)
+    with suppress(BadRecordError):
+        run_load(ledger, feeds.where(F.col("seq") <= stop.seq) if stop else feeds)
+    return _progress_report(verdicts, ledger, stop)
 
 
-def _progress_report(feeds: Feeds, ledger: Ledger, stop: BadRecordError | None) -> DataFrame:
+def _progress_report(verdicts: DataFrame, ledger: Ledger, stop: BadRecordError | None) -> DataFrame:
     processed = stop.is_preceded_by() if stop else F.lit(True)
-    records = (
-        feeds.checked()
-        .select("feed", "seq", is_fatal().alias("fatal"))
-        .distinct()
-        .groupBy("feed")
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if(processed).alias("processed"),
-            F.count_if(~processed).alias("pending"),
-            F.count_if("fatal").alias("fatal_records"),
-        )
+    records = verdicts.groupBy("feed").agg(
+        F.count("*").alias("records"),
+        F.count_if(processed).alias("processed"),
+        F.count_if(~processed).alias("pending"),
+        F.count_if(is_fatal()).alias("fatal_records"),
     )
     decisions = ledger.decisions().groupBy(F.col("cause").alias("feed")).agg(F.count("*").alias("decisions"))
     one_row = records.sparkSession.range(1, numPartitions=1)

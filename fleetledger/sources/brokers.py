@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from fleetledger.functions.times import from_instant
 from fleetledger.sources.outputs import RECORDS_FOR, RENTED_CARS, USER_EXCEPTIONS
 
+CONNECTOR = "kafka"
+# The low bits of a record's ``seq``, which hold its partition.
 _PARTITION_BITS = 16
 
 
@@ -42,13 +44,14 @@ class KafkaBroker:
 
     def subscribe(self, topic: str) -> DataFrame:
         """The topic's committed messages, from the earliest."""
-        reader = self.spark.readStream.format("kafka").options(**self._options({"isolation.level": "read_committed"}))
+        options = self._options({"isolation.level": "read_committed"})
+        reader = self.spark.readStream.format(CONNECTOR).options(**options)
         return reader.load(subscribe=topic, startingOffsets="earliest", maxOffsetsPerTrigger=self.messages_per_batch)
 
     def send(self, topic: str, messages: DataFrame) -> None:
         """Append the messages and wait until all replicas have them."""
         options = self._options({"acks": "all", "enable.idempotence": "true"})
-        messages.write.format("kafka").options(**options).save(topic=topic)
+        messages.write.format(CONNECTOR).options(**options).save(topic=topic)
 
     def create_topics(self, topics: Sequence[str]) -> None:
         """Create the missing topics with the cluster's default partitions and replicas."""

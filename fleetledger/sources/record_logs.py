@@ -60,7 +60,7 @@ class RecordLog:
         """The rows of a delivery that the log does not hold yet."""
 
         def reaches_delivery(number: int) -> bool:
-            progress = self.table.note(number).get("progress", {})
+            progress = self.table.note(number)["progress"]
             return any(feed in progress and progress[feed] >= seq for feed, seq in extent.lowest.items())
 
         numbers = self.table.numbers()
@@ -71,13 +71,11 @@ class RecordLog:
         old = materialize(rows.where(F.col("seq") <= max(self.progress().values())).select(*_IDENTITY).distinct())
         return rows.join(self.table.read(candidates).join(old, _IDENTITY, "left_semi"), _IDENTITY, "left_anti")
 
-    def append(self, rows: DataFrame, extent: Extent) -> int:
-        """Add the :meth:`unseen` rows of a delivery, and return the new batch's number."""
+    def append(self, rows: DataFrame, extent: Extent, number: int) -> None:
+        """Add the :meth:`unseen` rows of a delivery as a new batch."""
         progress = self.progress()
         progress |= {feed: max(seq, progress.get(feed, seq)) for feed, seq in extent.highest.items()}
-        number = self.table.next_number()
         self.table.commit(rows, number, note={"progress": progress, "id": uuid.uuid4().hex})
-        return number
 
 
 class Quarantine(RecordLog):
@@ -89,4 +87,4 @@ class Quarantine(RecordLog):
     def set_aside(self, checked: DataFrame, extent: Extent) -> None:
         """Store those of a delivery's unusable records that are not stored yet."""
         if extent.unusable:
-            self.append(self.unseen(unusable_records(checked), extent), extent)
+            self.append(self.unseen(unusable_records(checked), extent), extent, self.table.next_number())

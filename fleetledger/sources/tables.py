@@ -143,18 +143,21 @@ class KeyedTable:
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table now or just ``before`` a batch, optionally only the keys found in ``matching``."""
-        versions = self.unmerged(before)
+        snapshot, changes = self._parts(before)
+        versions = self._stack(snapshot, changes)
         if matching is not None:
             wanted = matching.select(F.struct(*self._keys).alias("_wanted")).distinct()
             versions = versions.join(wanted, F.struct(*self._keys) == F.col("_wanted"), "left_semi")
-        if sum(map(len, self._parts(before))) <= 1:
+        if len(snapshot + changes) <= 1:
             return versions.drop(BatchTable.LABEL)
         row = F.struct(*self.changes.columns)
         return versions.groupBy(*self._keys).agg(F.max_by(row, BatchTable.LABEL).alias("row")).select("row.*")
 
     def unmerged(self, before: int | None = None) -> DataFrame:
         """The current rows and some outdated ones, without a shuffle: a cheap way to find keys to read."""
-        snapshot, changes = self._parts(before)
+        return self._stack(*self._parts(before))
+
+    def _stack(self, snapshot: list[int], changes: list[int]) -> DataFrame:
         versions = self.changes.read_numbered(changes)
         if snapshot:
             return versions.unionByName(self._snapshots.read(snapshot).withColumn(BatchTable.LABEL, F.lit(-1)))

@@ -2,7 +2,8 @@
 
 Time is always the feeds' own and never the wall clock. Bursts and notices are written once they
 can no longer change, which a later record must show. To flush a feed that has gone quiet, send it a
-heartbeat: a record with a later ``logged_at`` and an empty object as its payload.
+heartbeat: a record with a later ``logged_at`` and an empty object as its payload. For these two jobs,
+a record that arrives more than ``lateness`` behind the newest one comes too late to count.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from fleetledger.functions.outcomes import CANCEL_BY_OTHER, HELD_BY_OTHER, has_o
 from fleetledger.functions.times import from_instant, interval, time_literal
 from fleetledger.operators.rentals import CHANGE_SCHEMA, newest_changes, pair_rentals
 from fleetledger.operators.timeline import Timeline, following
-from fleetledger.sources.archives import parse_changes, parse_rejections
+from fleetledger.sources.archives import check_changes, parse_changes, parse_rejections
 from fleetledger.sources.tables import BatchTable, KeyedTable, VersionedTable
 from fleetledger.sources.workspace import cached, materialize
 from fleetledger.streaming.queries import (
@@ -155,7 +156,8 @@ class ReleaseNotices:
         """Follow the streams of raw published changes and rejections."""
         # Records of no interest keep a null ``is_rejection``: they only move the time on.
         turned_away = has_outcome(HELD_BY_OTHER) & F.col("user_name").isNotNull()
-        releases = parse_changes(changes).withColumn("is_rejection", F.when(~F.col("is_reserved"), False))
+        released = F.col("readable") & ~F.col("is_reserved")
+        releases = check_changes(changes).withColumn("is_rejection", F.when(released, False))
         refusals = parse_rejections(rejections).withColumn("is_rejection", F.when(turned_away, True))
         records = releases.unionByName(refusals, allowMissingColumns=True).select(*self._waiting.columns)
         return start_query(batch_writer(records, self._match), self.folder, every)

@@ -11,6 +11,7 @@ from fleetledger.plans import service_runs
 from fleetledger.plans.feeds import REPLAY_CLOCK, Feeds
 from fleetledger.plans.ledger import Ledger
 from fleetledger.plans.service_runs import run_load
+from fleetledger.sources.exports import BACKUP_SCHEMA
 from fleetledger.sources.outputs import RENTED_CARS, FileOutputs
 from fleetledger.sources.tables import load_table
 from fleetledger.sources.validation import BadRecordError
@@ -133,6 +134,16 @@ def test_a_new_ledger_adds_to_the_outputs_of_the_old_one(spark, tmp_path):
     assert_same_rows(outputs.read().select("seq", "car_key"), [(1, "old"), (2, "new")])
 
 
+def test_a_restored_request_keeps_its_time_even_before_the_epoch(spark, tmp_path):
+    stored, later = (request("ana", action, datetime(1969, 12, day)) for action, day in [(CANCEL, 30), ("RESERVE", 31)])
+    backup = spark.createDataFrame([(1, "catalog", "car", "{}"), (2, "last_request", "car", stored)], BACKUP_SCHEMA)
+    ledger = Ledger(spark, str(tmp_path))
+    ledger.restore(backup)
+    ledger.apply(feeds_of(spark, [Record(1, "car", later)]).checked())
+    ledger.restore(backup)
+    assert_same_rows(ledger.cars.read().select("renter_name", "date_time"), [("ana", datetime(1969, 12, 31))])
+
+
 def test_a_backfill_with_nothing_live_decides_everything(spark, awkward_dir, expected, tmp_path):
     ledger = Ledger(spark, str(tmp_path), clock=REPLAY_CLOCK, strict=False)
     cut = service_runs.backfill(ledger, Feeds.read(spark, awkward_dir), live_from=datetime(2100, 1, 1))

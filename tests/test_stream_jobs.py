@@ -161,7 +161,7 @@ def test_rejections_are_matched_to_the_next_release_only(spark, tmp_path, feed):
     assert feed(job, [released(20, 100)], waiting).isEmpty()
     feed(job, [released(22, 40), released(21, 40), released(23, DAY + 60, car="b")], waiting, crash=True)
     assert_same_rows(
-        feed(job, [], heartbeat(3 * DAY)),
+        feed(job, heartbeat(3 * DAY), []),
         [
             (21, "ana", "a", at(40), 2, at(0)),
             (20, "bo", "a", at(100), 1, at(40)),

@@ -78,6 +78,14 @@ def test_short_histories_are_not_cut(spark):
     assert Timeline.plan(spark.range(50_000).withColumn("key", F.col("id") % 500), ["key"], ["id"]).cuts is None
 
 
+@pytest.mark.parametrize(("task_shares", "is_cut"), [(0.5, False), (2, True)])
+def test_by_default_only_a_history_above_a_tasks_share_is_cut(spark, monkeypatch, task_shares, is_cut):
+    monkeypatch.setattr(timelines, "DEFAULT_SLICE_ROWS", 1_000)
+    tasks = max(8, spark.sparkContext.defaultParallelism)
+    rows = spark.range(10_000 * tasks).withColumn("key", F.greatest("id", F.lit(int(10_000 * task_shares))))
+    assert (Timeline.plan(rows, ["key"], ["id"]).cuts is not None) == is_cut
+
+
 @pytest.mark.usefixtures("slices_of_a_thousand")
 def test_a_flood_of_copies_is_merged_before_the_shuffle(spark):
     rows = spark.range(30_000).select(F.lit("car").alias("key"), F.greatest("id", F.lit(10_000)).alias("seq"))
