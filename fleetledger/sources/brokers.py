@@ -51,7 +51,7 @@ class KafkaBroker:
     def send(self, topic: str, messages: DataFrame) -> None:
         """Append the messages and wait until all replicas have them."""
         options = self._options({"acks": "all", "enable.idempotence": "true"})
-        messages.write.format(CONNECTOR).options(**options).save(topic=topic)
+        messages.write.format(CONNECTOR).options(**options).save(mode="append", topic=topic)
 
     def create_topics(self, topics: Sequence[str]) -> None:
         """Create the missing topics with the cluster's default partitions and replicas."""
