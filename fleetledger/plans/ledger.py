@@ -14,7 +14,7 @@ from __future__ import annotations
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.functions.times import utc_now
@@ -51,8 +51,8 @@ class Ledger:
     :param clock: the time given to a car that is rejected before its first accepted change; by
         default the current time.
     :param strict: halt at the first unreadable record instead of setting it aside.
-    :param shared_sequence: whether ``seq`` also orders records of different feeds. If not, the feeds
-        of each delivery are merged by their log times.
+    :param partition: for a source in which ``seq`` only orders the records of one partition of one
+        feed, a record's partition. The feeds of each delivery are then merged by their log times.
     """
 
     def __init__(
@@ -62,13 +62,13 @@ class Ledger:
         outputs: Outputs | None = None,
         clock: datetime | None = None,
         strict: bool = True,
-        shared_sequence: bool = True,
+        partition: Column | None = None,
     ) -> None:
         self.folder = folder
         self.journal = RecordLog(spark, f"{folder}/journal", _JOURNAL_SCHEMA)
         self.quarantine = Quarantine(spark, f"{folder}/quarantine")
         self.cars = KeyedTable(spark, f"{folder}/cars", MEMORY_SCHEMA, ["car_key"])
-        self._outputs, self._clock, self._strict, self._shared_sequence = outputs, clock, strict, shared_sequence
+        self._outputs, self._clock, self._strict, self._partition = outputs, clock, strict, partition
 
     def restore(self, backup: DataFrame) -> None:
         """Begin a new ledger with the cars of a backup log. On a ledger that was begun so, do nothing."""
@@ -89,13 +89,13 @@ class Ledger:
         """
         self.recover()
         with short_lived_steps(), cached(without_decoded_payloads(checked)) as checked:
-            extent = Extent.of(checked)
+            extent = Extent.of(checked, self._partition)
             if self._strict and extent.unusable:
                 # A record that an earlier run set aside has been dealt with, and stops nothing.
                 stop = first_fatal(self.quarantine.unseen(checked.where(is_fatal()), extent))
                 if stop:
                     earlier = checked.where(stop.is_preceded_by())
-                    self._decide(earlier, Extent.of(earlier))
+                    self._decide(earlier, Extent.of(earlier, self._partition))
                     raise stop
             self._decide(checked, extent)
 
@@ -105,7 +105,7 @@ class Ledger:
             self._settle(number, self.cars.read(matching=self.journal.table.read([number])))
 
     def progress(self) -> dict[str, int]:
-        """The highest ``seq`` that has been processed in each feed."""
+        """The highest ``seq`` that has been processed in each feed, or in each of its partitions."""
         return self.journal.progress()
 
     def decisions(self) -> DataFrame:
@@ -129,7 +129,7 @@ class Ledger:
             self._settle(number, opening)
 
     def _with_arrival(self, events: DataFrame) -> DataFrame:
-        if self._shared_sequence:
+        if self._partition is None:
             return events.withColumn("arrival", F.col("seq"))
         merged = order_by_log_time(events, Timeline.plan(events, ["car_key"], ARRIVAL_ORDER))
         return materialize(merged.withColumnRenamed("position", "arrival"))

@@ -82,6 +82,11 @@ def topic_records(messages: DataFrame) -> DataFrame:
     )
 
 
+def record_partition() -> Column:
+    """The topic partition from which a row of :func:`topic_records` came."""
+    return F.col("seq").bitwiseAND((1 << _PARTITION_BITS) - 1)
+
+
 class TopicOutputs:
     """Both outputs as topics, which are created if they are missing.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.sources.folders import Folder
+from fleetledger.sources.workspace import estimated_bytes
 
 # ``seq`` is the arrival order; rows of one log with the same ``seq`` are copies of one record.
 LOG_SCHEMA = "seq long, car_key string, payload string, logged_at timestamp_ntz"
@@ -54,7 +55,7 @@ def stream_log(
 
 def spread(records: DataFrame) -> DataFrame:
     """Hand a log that is too small to be scanned by every core to more tasks before it is parsed."""
-    size = int(records._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = estimated_bytes(records)
     cores = records.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _WORTH_A_TASK_BYTES)
     if tasks > 2 and size < cores * _SMALLEST_SCAN_BYTES:

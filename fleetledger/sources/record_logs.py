@@ -18,7 +18,10 @@ _IDENTITY = ["feed", "seq"]
 
 @dataclass(frozen=True)
 class Extent:
-    """The lowest and highest ``seq`` of each feed in a delivery, its number of rows, and of unusable ones."""
+    """The lowest and highest ``seq`` of each lane in a delivery, its number of rows, and of unusable ones.
+
+    A *lane* is a stretch in which ``seq`` rises with arrival: a whole feed, or one partition of it.
+    """
 
     lowest: dict[str, int]
     highest: dict[str, int]
@@ -26,15 +29,17 @@ class Extent:
     unusable: int
 
     @classmethod
-    def of(cls, checked: DataFrame) -> Extent:
-        """Measure a delivery of checked records. Only one row for each of the two feeds is collected."""
+    def of(cls, checked: DataFrame, partition: Column | None = None) -> Extent:
+        """Measure a delivery of checked records. Only one row for each lane is collected."""
+        lane = F.col("feed") if partition is None else F.concat_ws(":", "feed", partition)
         measures = {"lowest": F.min("seq"), "highest": F.max("seq"), "rows": F.count("*"), "bad": F.count("reason")}
-        feeds = checked.groupBy("feed").agg(*(measure.alias(name) for name, measure in measures.items())).collect()
+        columns = [measure.alias(name) for name, measure in measures.items()]
+        lanes = checked.groupBy(lane.alias("lane")).agg(*columns).collect()
         return cls(
-            lowest={row.feed: row.lowest for row in feeds},
-            highest={row.feed: row.highest for row in feeds},
-            rows=sum(row.rows for row in feeds),
-            unusable=sum(row.bad for row in feeds),
+            lowest={row.lane: row.lowest for row in lanes},
+            highest={row.lane: row.highest for row in lanes},
+            rows=sum(row.rows for row in lanes),
+            unusable=sum(row.bad for row in lanes),
         )
 
 
@@ -49,7 +54,7 @@ class RecordLog:
         self.table = BatchTable(spark, path, schema)
 
     def progress(self) -> dict[str, int]:
-        """The highest ``seq`` delivered so far in each feed."""
+        """The highest ``seq`` delivered so far in each lane."""
         return self.table.latest_note().get("progress", {})
 
     def batch_id(self, number: int) -> str:
@@ -61,7 +66,7 @@ class RecordLog:
 
         def reaches_delivery(number: int) -> bool:
             progress = self.table.note(number)["progress"]
-            return any(feed in progress and progress[feed] >= seq for feed, seq in extent.lowest.items())
+            return any(lane in progress and progress[lane] >= seq for lane, seq in extent.lowest.items())
 
         numbers = self.table.numbers()
         candidates = numbers[bisect_left(numbers, True, key=reaches_delivery) :]

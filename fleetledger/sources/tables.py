@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetledger.sources.folders import Folder
+from fleetledger.sources.lookups import rows_with_keys
 from fleetledger.sources.workspace import scratch_folder
 
 _NOTE = "_note.json"
@@ -146,8 +147,7 @@ class KeyedTable:
         snapshot, changes = self._parts(before)
         versions = self._stack(snapshot, changes)
         if matching is not None:
-            wanted = matching.select(F.struct(*self._keys).alias("_wanted")).distinct()
-            versions = versions.join(wanted, F.struct(*self._keys) == F.col("_wanted"), "left_semi")
+            versions = rows_with_keys(versions, matching, self._keys)
         if len(snapshot + changes) <= 1:
             return versions.drop(BatchTable.LABEL)
         row = F.struct(*self.changes.columns)

@@ -33,6 +33,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return ScratchFolder(spark, shared_root(spark), purpose).path
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``. For stored rows it comes from the sizes of their files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there.
 

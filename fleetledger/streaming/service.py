@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetledger.plans.ledger import Ledger
-from fleetledger.sources.brokers import Broker, TopicOutputs, topic_records
+from fleetledger.sources.brokers import Broker, TopicOutputs, record_partition, topic_records
 from fleetledger.sources.exports import stream_log
 from fleetledger.sources.outputs import FileOutputs
 from fleetledger.sources.validation import check_feeds
@@ -79,5 +79,5 @@ class BrokerService:
         """Create the output topics if they are missing, and start or resume the service."""
         requests, catalog = (topic_records(broker.subscribe(topic)) for topic in (self.requests, self.catalog))
         outputs = TopicOutputs(broker, self.rented_cars, self.user_exceptions)
-        ledger = Ledger(requests.sparkSession, self.state, outputs, self.clock, self.strict, shared_sequence=False)
+        ledger = Ledger(requests.sparkSession, self.state, outputs, self.clock, self.strict, record_partition())
         return start_service(ledger, requests, catalog, every)

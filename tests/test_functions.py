@@ -1,6 +1,7 @@
 """The column expressions for JSON, times and rejection sentences."""
 
 import json
+import random
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -36,6 +37,32 @@ def test_only_a_whole_object_is_an_object(spark):
     assert_maps(spark, expected, lambda text: json_text.is_object(text, json_text.read_fields(text, ["a"])))
 
 
+def test_mutated_payloads_are_judged_as_a_strict_parser_does(spark):
+    # The corrupted payloads are made up for this test, by random edits.
+    chance, whole = random.Random(4), r'{"a":"x\"\u00e9}","b":[1,-2.5e3,null],"c":{"a":true},"a":0}'
+    texts = set()
+    while len(texts) < 3_000:
+        letters = list(chance.choice([whole, '{"a":"x"}']))
+        for _ in range(chance.randint(1, 3)):
+            spot = chance.randrange(len(letters) + 1)
+            letters[spot : spot + chance.randint(0, 2)] = chance.choice([*'{}[]",:\\ \n\x0c0.-+e/', ""])
+        texts.add("".join(letters))
+
+    def verdict(text):
+        try:
+            value = json.loads(text)
+        except ValueError:
+            return False, False, None
+        return (True, True, sorted(value)) if isinstance(value, dict) else (True, False, None)
+
+    def judged(text):
+        names = json_text.member_types(json_text.read_members(json_text.blank_strings(text)))["field_name"]
+        is_object = json_text.is_object(text, json_text.read_fields(text, ["a"]))
+        return F.struct(json_text.is_json(text), is_object, F.sort_array(names))
+
+    assert_maps(spark, {text: verdict(text) for text in texts}, judged)
+
+
 def test_fields_read_as_text(spark):
     expected = {
         '{"a":"\\u00e9 "}': "é ",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.times import to_instant
 from fleetledger.plans.feeds import REPLAY_CLOCK, Feeds
+from fleetledger.plans.ledger import Ledger
 from fleetledger.plans.service_runs import backfill
 from fleetledger.sources.exports import stream_log
 from fleetledger.specs import spec_sql
@@ -84,9 +85,11 @@ def test_topics_are_merged_by_time_and_answered_in_order(spark, tmp_path):
         reserve, cancel = request("ana", "RESERVE", at(1)), request("ana", CANCEL, at(2))
         deliver(tmp_path / "requests", [Record(0, car, reserve, at(1)), Record(1, car, cancel, at(-5))])
     service.start(broker).awaitTermination()
+    forget_last_commit(tmp_path / "state")
     deliver(tmp_path / "requests", [Record(2, "a", request("bo", "RESERVE", at(3)), at(3))])
     service.start(broker).awaitTermination()
 
     states = [change("ana", True, at(1)), change(None, False, at(2)), change("bo", True, at(3))]
     assert broker.sent["rented"] == [("a", state) for state in states]
     assert [(key, "not reserved" in value) for key, value in broker.sent["rejected"]] == [("bb", True)]
+    assert set(Ledger(spark, service.state).progress()) == {"catalog:1", "catalog:2", "request:1", "request:2"}

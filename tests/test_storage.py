@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from fleetledger.sources import lookups
 from fleetledger.sources.tables import BatchTable, KeyedTable, load_table, save_table
 from fleetledger.sources.workspace import materialize, shared_root, short_lived_steps
 from tests.comparison import assert_same_rows
@@ -53,6 +54,16 @@ def test_a_keyed_table_is_the_same_before_and_after_snapshots(spark, tmp_path):
     assert_same_rows(table.read(matching=wanted), [(None, 3), ("c", 5)])
 
 
+def test_the_bitmap_of_a_large_table_loses_and_adds_no_key(spark, monkeypatch, capsys):
+    monkeypatch.setattr(lookups, "PREFILTER_FROM_BYTES", 0)
+    table = spark.range(200_000).select(F.nullif("id", F.lit(0)).cast("string").alias("key"), "id")
+    wanted = table.where(F.col("id") < 50_000)
+    found = lookups.rows_with_keys(table, wanted.union(wanted), ["key"])
+    found.explain()
+    assert "bit_or" in capsys.readouterr().out
+    assert_same_rows(found, wanted)
+
+
 def test_only_short_lived_steps_are_removed_early(spark):
     def files(rows):
         return [Path(urlparse(name).path) for name in rows.inputFiles()]
