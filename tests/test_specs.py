@@ -5,6 +5,8 @@ import pytest
 from fleetledger.cli import folder_queries
 from fleetledger.specs import spec_files, spec_sql
 from tests.comparison import assert_matches_sql, run_sql
+from tests.one_by_one import request_time
+from tests.samples import write_tables
 
 QUERIES = {name: query for name, query in folder_queries().items() if name in spec_files()}
 
@@ -61,6 +63,15 @@ def test_with_long_histories_cut(spark, awkward_dir, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), spec_sql(name), awkward_dir)
 
 
+@pytest.mark.usefixtures("small_slices")
+@pytest.mark.parametrize("name", ["reservation_decisions", "future_dated_requests", "merge_feeds_by_timestamp"])
+def test_with_a_flood_of_copies(spark, awkward, tmp_path, name):
+    requests = awkward["car_requests"]
+    copied = next(record for record in requests if record.car_key == "busy" and request_time(record.payload))
+    data_dir = write_tables(tmp_path, **awkward | {"car_requests": requests + [copied] * 300})
+    assert_matches_sql(QUERIES[name](spark, data_dir), spec_sql(name), data_dir)
+
+
 @pytest.mark.parametrize("name", TOTALLING)
 def test_on_empty_tables(spark, empty_dir, name):
     assert_matches_sql(QUERIES[name](spark, empty_dir), spec_sql(name), empty_dir)
