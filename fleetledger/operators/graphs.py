@@ -27,11 +27,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every vertex moves to the
     member of its neighbourhood with the least hash, which shrinks the graph by a constant factor on
-    average, so even a long chain needs only a logarithmic number of steps.
+    average, so even a long chain needs only a logarithmic number of steps. Every other step moves
+    to the least vertex instead, which at once collapses a group that is linked to its least member.
     """
     steps: list[DataFrame] = []
     while not steps or not edges.isEmpty():
-        source, target = (F.struct(F.xxhash64(F.lit(len(steps)), end), F.col(end).alias("to")) for end in edges.columns)
+        source, target = (F.struct(_priority(end, len(steps)), F.col(end).alias("to")) for end in edges.columns)
         least = F.min(F.least(source, target))["to"]
         moves = materialize(edges.groupBy(F.col("source").alias("vertex")).agg(least.alias("to")))
         one_way = edges.where(F.col("source") < F.col("target"))
@@ -82,6 +83,10 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     return scores
 
 
+def _priority(vertex: str, step: int) -> Column:
+    return (F.xxhash64(F.lit(step), vertex) if step % 2 else F.lit(0)).alias("priority")
+
+
 def _move(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """Replace the vertices in ``column`` that have a move."""
     moved = rows.join(moves.select(F.col("vertex").alias(column), F.col("to").alias("_to")), column, "left")

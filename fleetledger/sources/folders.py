@@ -20,6 +20,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, so that it means the same on every machine."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._files.exists(self._location)

@@ -18,16 +18,25 @@ _BITMAP_WORDS = 1 << 22
 def rows_with_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``table`` whose keys occur in ``wanted``, with nulls matching each other.
 
-    A large table is thinned out in its scan by a broadcast bitmap of the keys' hashes, so that
-    little more than the wanted rows is shuffled. The join that follows makes the result exact.
+    A large table is sifted in its scan, so that little more than the wanted rows is shuffled. The
+    join that follows makes the result exact.
     """
-    key, wanted_key = F.struct(*keys), F.col("_wanted")
-    wanted = wanted.select(key.alias("_wanted")).distinct()
     if estimated_bytes(table) >= PREFILTER_FROM_BYTES:
-        bitmap = wanted.groupBy(_word(wanted_key).alias("_word")).agg(F.bit_or(_bit(wanted_key)).alias("_bits"))
-        is_marked = (_word(key) == F.col("_word")) & (_bit(key).bitwiseAND(F.col("_bits")) != 0)
-        table = table.join(F.broadcast(bitmap), is_marked, "left_semi")
-    return table.join(wanted, key == wanted_key, "left_semi")
+        table, _ = sift(table, wanted, keys)
+    key = F.struct(*keys)
+    return table.join(wanted.select(key.alias("_wanted")).distinct(), key == F.col("_wanted"), "left_semi")
+
+
+def sift(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Divide ``table`` into the rows whose keys may occur in ``wanted`` and those whose keys do not.
+
+    This shuffles nothing of ``table``: it broadcasts a bitmap of the wanted keys' hashes.
+    """
+    key = F.struct(*keys)
+    bitmap = wanted.groupBy(_word(key).alias("_word")).agg(F.bit_or(_bit(key)).alias("_bits"))
+    is_marked = (_word(key) == F.col("_word")) & (_bit(key).bitwiseAND(F.col("_bits")) != 0)
+    maybe, others = (table.join(F.broadcast(bitmap), is_marked, how) for how in ("left_semi", "left_anti"))
+    return maybe, others
 
 
 def _word(key: Column) -> Column:
