@@ -39,7 +39,8 @@ def word_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Each distinct ``word`` of the documents with its ``count`` and its ``packed_ids``."""
     tokenizer = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path))
     counts = docs.select(F.explode(_words()).alias("word")).groupBy("word").count()
-    return counts.mapInArrow(partial(_encode_distinct, tokenizer=tokenizer), "word string, count long, packed_ids binary")
+    schema = "word string, count long, packed_ids binary"
+    return counts.mapInArrow(partial(_encode_distinct, tokenizer=tokenizer), schema)
 
 
 def encode(docs: DataFrame, tokenizer_path: str, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
@@ -67,7 +68,7 @@ def piece_table(spark: SparkSession, tokenizer_path: str) -> DataFrame:
     others = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
     byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {chr(256 + n): byte for n, byte in enumerate(others)}
     vocabulary = load_tokenizer(tokenizer_path).get_vocab()
-    pieces = [bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode() for token in vocabulary]
+    pieces = [bytes(map(byte_of.get, name)) if byte_of.keys() >= set(name) else name.encode() for name in vocabulary]
     return spark.createDataFrame(pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": pieces}))
 
 

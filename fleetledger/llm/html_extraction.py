@@ -32,7 +32,7 @@ _PAGES_PER_GROUP = 256
 _PATH_TOKENS = 3
 _BLOCK = pa.struct({"text": pa.string(), "path": pa.string(), "zone": pa.int8(), "is_links": pa.bool_()})
 _PARSED = pa.schema(
-    {"host": "string", "part": "int64", "page_id": "int64", "url": "string", "blocks": pa.list_(_BLOCK), "rows": "int64"}
+    dict(host="string", part="int64", page_id="int64", url="string", blocks=pa.list_(_BLOCK), rows="int64")
 )
 
 

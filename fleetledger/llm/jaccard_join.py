@@ -155,8 +155,8 @@ def _cells(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     prefixed = step(shared.where(length > 0).select("vertex", "size", prefixes.alias("prefixes")))
 
     # Near copies mostly agree on the first token of the most frequent band that their prefixes reach.
-    anchor = F.array_min(F.transform(F.col("prefixes")[0], lambda place: F.struct(-place.band, place.hash.alias("hash"))))
-    prefixed = prefixed.withColumn("anchor", anchor["hash"])
+    frequent_first = F.transform(F.col("prefixes")[0], lambda place: F.struct(-place.band, place.hash.alias("hash")))
+    prefixed = prefixed.withColumn("anchor", F.array_min(frequent_first)["hash"])
     weight = F.greatest("size", F.lit(similarity.cell_shingles // _SETS_PER_CELL))
     salts = step(prefixed.groupBy("anchor").agg(F.ceil(F.sum(weight) / similarity.cell_shingles).alias("salts")))
     seated = prefixed.join(salts, "anchor").select(
@@ -248,8 +248,8 @@ def _verify(pair: pa.Table, similarity: Similarity) -> pa.Table:
     if len(pair):
         linked &= similar_texts(pair["text"], similarity.shingle_words, similarity.fraction)
     links = linked @ pair["copies"].to_numpy()
-    found = pa.table({"source": pair["vertex"], "target": pair["vertex"].take(_least_reachable(linked)), "links": links})
-    return found.filter(links > 0)
+    targets = pair["vertex"].take(_least_reachable(linked))
+    return pa.table({"source": pair["vertex"], "target": targets, "links": links}).filter(links > 0)
 
 
 def _least_reachable(linked: np.ndarray) -> np.ndarray:

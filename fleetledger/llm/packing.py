@@ -8,14 +8,14 @@ losers move on to the next size. The gaps then shrink and are sorted again for t
 The sweep is distributed like a prefix sum. Tasks sum up their sorted ranges as runs of equal size,
 the runs, of which there are at most ``capacity``, are swept into ranges of ranks, and the tasks
 match their own gaps within those ranges. No task sees all pieces of one length or all gaps of one
-size, and the number of rounds depends on the capacity and not on the corpus.
+size. Every open sequence can grow in every round, so a larger corpus needs no more rounds.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial, reduce
 from itertools import accumulate
 from typing import NamedTuple
@@ -45,6 +45,29 @@ class Claim(NamedTuple):
     per_gap: int
 
 
+class _Gaps:
+    """How many gaps there are of each size."""
+
+    def __init__(self, counts: Mapping[int, int]) -> None:
+        self._counts, self._sizes = Counter(counts), sorted(counts)
+
+    def successor(self, length: int) -> int | None:
+        place = bisect_left(self._sizes, length)
+        return self._sizes[place] if place < len(self._sizes) else None
+
+    def add(self, size: int, count: int) -> None:
+        if not self._counts[size]:
+            insort(self._sizes, size)
+        self._counts[size] += count
+
+    def take(self, size: int, wanted: int) -> int:
+        taken = min(wanted, self._counts[size])
+        self._counts[size] -= taken
+        if not self._counts[size]:
+            self._sizes.remove(size)
+        return taken
+
+
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Encode every row, append ``end_id``, and cut what exceeds ``capacity`` so that only piece 0 is shorter.
 
@@ -92,32 +115,30 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def sweep(waiting: Counter[int], gaps: Counter[int], first_piece: int, capacity: int) -> list[Claim]:
+def sweep(waiting: Counter[int], next_piece: Mapping[int, int], gaps: Counter[int], capacity: int) -> list[Claim]:
     """Match one round's runs of pieces, by length, with its runs of gaps, by size.
 
-    A gap is claimed once in a round. New sequences are gaps of size ``capacity`` that rank after all
-    others. The round ends at a piece for which only a gap that has already been claimed has room.
+    A gap is claimed once in a round. Pieces that find none wait for a later round if what is left of
+    the claimed gaps has room for them. Only the others open new sequences, which are gaps of size
+    ``capacity`` that rank after all others. ``next_piece`` is the first waiting rank of each length.
     """
     sizes = sorted(gaps)
     next_gap = dict(zip([*sizes, capacity], accumulate((gaps[size] for size in sizes), initial=0)))
-    unclaimed, claims, largest_remainder = gaps.copy(), [], 0
+    unclaimed, later, new = _Gaps(gaps), _Gaps({}), _Gaps({capacity: waiting.total()})
+    claims = []
     for length, count in sorted(waiting.items(), reverse=True):
+        piece = next_piece[length]
         while count:
-            successor = bisect_left(sizes, length)
-            is_new = successor == len(sizes)
-            if is_new and length <= largest_remainder:
-                return claims
-            free = capacity if is_new else sizes[successor]
+            pool = next(pool for pool in (unclaimed, later, new) if pool.successor(length))
+            free = pool.successor(length)
             per_gap = min(free // length, count)
-            taken = count // per_gap if is_new else min(count // per_gap, unclaimed[free])
-            claims.append(Claim(free, next_gap[free], taken, length, first_piece, per_gap))
-            next_gap[free] += taken
-            unclaimed[free] -= taken
-            first_piece += taken * per_gap
+            taken = pool.take(free, count // per_gap)
+            later.add(free - per_gap * length, taken)
             count -= taken * per_gap
-            largest_remainder = max(largest_remainder, free - per_gap * length)
-            if not unclaimed[free]:
-                del sizes[successor]
+            if pool is not later:
+                claims.append(Claim(free, next_gap[free], taken, length, piece, per_gap))
+                next_gap[free] += taken
+                piece += taken * per_gap
     return claims
 
 
@@ -126,9 +147,11 @@ def _place(spark: SparkSession, waiting: Counter[int], capacity: int) -> DataFra
     rank, free, length, per_gap, slot = map(F.col, ("rank", "free", "length", "per_gap", "slot"))
     nothing = spark.range(0).select(F.col("id").alias("rank"), F.col("id").alias("sequence_id"))
     places = [nothing.withColumn("offset", rank)]
-    gaps, gap_sizes, placed, sequences = nothing.withColumn("free", rank), Counter(), 0, 0
+    gaps, gap_sizes, sequences = nothing.withColumn("free", rank), Counter(), 0
+    lengths = sorted(waiting, reverse=True)
+    next_piece = dict(zip(lengths, accumulate((waiting[size] for size in lengths), initial=0)))
     while waiting:
-        claims = sweep(waiting, gap_sizes, placed, capacity)
+        claims = sweep(waiting, next_piece, gap_sizes, capacity)
         opened = sum(claim.gaps for claim in claims if claim.free == capacity)
         fresh = spark.range(opened).select(
             (F.col("id") + gap_sizes.total()).alias("rank"),
@@ -148,7 +171,7 @@ def _place(spark: SparkSession, waiting: Counter[int], capacity: int) -> DataFra
         )
         for claim in claims:
             waiting[claim.length] -= claim.gaps * claim.per_gap
-            placed += claim.gaps * claim.per_gap
+            next_piece[claim.length] += claim.gaps * claim.per_gap
         waiting, sequences = +waiting, sequences + opened
         if waiting:
             shrunk = matched.select("sequence_id", (free - F.coalesce(per_gap * length, F.lit(0))).alias("free"))

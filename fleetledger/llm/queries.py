@@ -47,8 +47,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % _FOLDS).eqNullSafe(0)
     model = train_quality_model(docs, spark.read.parquet(table_path(data_dir, "labels")).where(~held_out))
-    predicted = (F.col("score") >= _GOOD_FROM_SCORE).cast("int")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= _GOOD_FROM_SCORE).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,8 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measures under the quality rules, and whether it is kept."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judge_documents(read_documents(spark, data_dir)).select("doc_id", *measures, "base_failed", "kept", "lost_chars")
+    judged = judge_documents(read_documents(spark, data_dir))
+    return judged.select("doc_id", *measures, "base_failed", "kept", "lost_chars")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:

@@ -71,7 +71,8 @@ def drop_repeats(docs: DataFrame, window: int = 50, shard_words: int = SHARD_WOR
     rows = join_few(rows, _repeats(docs, window, shard_words), "left")
     text, first = F.col("row.text"), F.col("removed")[0]
     keeps_a_word = first.isNull() | (first.start > 0) | (first.stop < F.regexp_count(text, F.lit(WORD)))
-    return rows.where(keeps_a_word).select(F.col("row").withField("text", _remainder(text)).alias("row")).select("row.*")
+    cleaned = F.col("row").withField("text", _remainder(text))
+    return rows.where(keeps_a_word).select(cleaned.alias("row")).select("row.*")
 
 
 def _remainder(text: Column) -> Column:

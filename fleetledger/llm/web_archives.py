@@ -40,7 +40,7 @@ _INDEX_MEMBER = "indexes/index.cdxj"
 _INDEX_SUFFIXES = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
 _ENTRIES_PER_BATCH = 10_000
 _INDEX_SCHEMA = pa.schema(
-    {"package": "string", "offset": "int64", "length": "int64", "url": "string", "timestamp": "string", "mime": "string"}
+    dict(package="string", offset="int64", length="int64", url="string", timestamp="string", mime="string")
 )
 _RECORD_SCHEMA = pa.schema(
     {
