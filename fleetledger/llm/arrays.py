@@ -45,7 +45,12 @@ def split_words(texts: pa.Array) -> Words:
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Slice batches so that each slice holds about ``CHUNK_BYTES`` of a column, plus one row at most."""
     for batch in batches:
-        for start, stop in chunk_ranges(pc.binary_length(batch[column]).to_numpy()):
+        values = batch[column]
+        if pa.types.is_list(values.type):
+            sizes = values.value_lengths().to_numpy().astype(np.int64) * values.type.value_type.byte_width
+        else:
+            sizes = pc.binary_length(values).to_numpy()
+        for start, stop in chunk_ranges(sizes):
             yield batch.slice(start, stop - start)
 
 

@@ -1,9 +1,12 @@
 """BPE encoding and decoding through tables.
 
-Spark splits the texts into words, the tokenizer sees each distinct word of the corpus once, and
-the ids are joined back to the words' positions. The frequent words, a bounded table, are broadcast,
+Tasks split the texts into words, the tokenizer sees each distinct word of the corpus once, and the
+ids are joined back to the words' positions. The frequent words, a bounded table, are broadcast,
 which also takes every hot key out of the shuffle; the long tail is joined by shuffle. Decoding
-joins the ids to a table of their pieces.
+joins the ids to a broadcast table of their pieces.
+
+Both broadcast joins probe whole Arrow arrays within the tasks, because a Spark row for every word
+and token costs several times more than all the rest.
 """
 
 from __future__ import annotations
@@ -15,31 +18,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
-from fleetledger.llm.arrays import concatenate_parts, raw_bytes
-from fleetledger.llm.frames import document_key, lasting, step, whole_text
-from fleetledger.llm.tokenizer import ID_TYPE, encode_words, load_tokenizer
+from fleetledger.llm.arrays import Words, bounds_of, chunks, concatenate_parts, raw_bytes
+from fleetledger.llm.frames import KEY_FIELD, document_key, lasting, step, whole_text
+from fleetledger.llm.tokenizer import ID_TYPE, encode_words, load_tokenizer, split_for_tokenizer
 from fleetledger.sources.workspace import short_lived_steps
 
 BROADCAST_WORDS = 500_000
 _BROADCAST_WORD_BYTES = 32
-_POSITIONS_AT_ONCE = 250_000
-
-# A word takes the white space before it, and ends before white space or where letters meet sentence
-# punctuation. The tokenizer cuts at these places too, whichever Unicode version it follows.
-_WORD = r"(?U)\s*+(?:\p{L}++(?=[ .,;:!?])|\S++)|\s++"
 # The bytes that stand for themselves in a byte-level vocabulary. The others follow from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
 def word_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Each distinct ``word`` of the documents with its ``count`` and its ``packed_ids``."""
+    """The bytes of each distinct ``word`` of the documents, with its ``count`` and its ``packed_ids``."""
     tokenizer = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path))
-    counts = docs.select(F.explode(_words()).alias("word")).groupBy("word").count()
-    schema = "word string, count long, packed_ids binary"
+    counts = docs.select(whole_text()).mapInArrow(_count_words, "word binary, count long")
+    counts = counts.groupBy("word").agg(F.sum("count").alias("count"))
+    schema = "word binary, count long, packed_ids binary"
     return counts.mapInArrow(partial(_encode_distinct, tokenizer=tokenizer), schema)
 
 
@@ -50,26 +49,26 @@ def encode(docs: DataFrame, tokenizer_path: str, broadcast_words: int = BROADCAS
     text has no ids. Rows with null or repeated ids are encoded like any other. ``broadcast_words``
     bounds the broadcast part of the word table and changes no result.
     """
+    texts = docs.select(document_key(), whole_text())
     with short_lived_steps():
         table = step(word_table(docs, tokenizer_path))
         is_frequent = _is_among_most_frequent(table, broadcast_words)
-        frequent = lasting(table.where(is_frequent).select("word", "packed_ids"))
-        positions = docs.select(document_key(), "text").select("key", F.posexplode(_words()).alias("position", "word"))
-        rare = positions.join(F.broadcast(frequent), "word", "left_anti").join(table.where(~is_frequent), "word")
+        head = table.where(is_frequent).select("word", "packed_ids").toArrow()
+        frequent = docs.sparkSession.sparkContext.broadcast(dict(zip(*(column.to_numpy() for column in head))))
+        positions = texts.mapInArrow(partial(_rare_words, frequent=frequent), f"{KEY_FIELD}, position int, word binary")
         by_position = F.sort_array(F.collect_set(F.struct("position", "packed_ids")))["packed_ids"]
-        rare = lasting(rare.groupBy("key").agg(by_position.alias("rare")))
-    rows = docs.select(document_key(), "text").join(rare, "key", "left")
-    joined = _join_elements(rows, F.struct("key.doc_id", "rare"), _words(), frequent)
-    return joined.mapInArrow(_gather_ids, "doc_id long, ids array<int>, packed_ids binary")
+        rare = lasting(positions.join(table.where(~is_frequent), "word").groupBy("key").agg(by_position.alias("rare")))
+    rows = texts.join(rare, "key", "left").select("key.doc_id", "text", "rare")
+    return rows.mapInArrow(partial(_join_ids, frequent=frequent), "doc_id long, ids array<int>, packed_ids binary")
 
 
-def piece_table(spark: SparkSession, tokenizer_path: str) -> DataFrame:
+def piece_table(tokenizer_path: str) -> pa.Table:
     """Each ``id`` of the vocabulary with the bytes of its ``piece``."""
     others = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
     byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {chr(256 + n): byte for n, byte in enumerate(others)}
     vocabulary = load_tokenizer(tokenizer_path).get_vocab()
     pieces = [bytes(map(byte_of.get, name)) if byte_of.keys() >= set(name) else name.encode() for name in vocabulary]
-    return spark.createDataFrame(pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": pieces}))
+    return pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": pieces})
 
 
 def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -78,20 +77,18 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     Special tokens are spelt out, unknown and null ids are skipped, bytes that are not UTF-8 become
     replacement characters, and a null array gives an empty text. An earlier ``text`` is replaced.
     """
-    carried = F.struct(*rows.drop("ids", "text"), F.lit("").alias("text"))
-    joined = _join_elements(rows, carried, F.col("ids"), piece_table(rows.sparkSession, tokenizer_path))
-    spelt = joined.mapInArrow(_gather_pieces, StructType([joined.schema["row"]]).add("bytes", BinaryType()))
+    pieces = rows.sparkSession.sparkContext.broadcast(piece_table(tokenizer_path))
+    carried = F.struct("*").withField("text", F.lit("")).dropFields("ids")
+    rows = rows.select(carried.alias("row"), F.coalesce("ids", F.array()).alias("ids"))
+    schema = StructType([rows.schema["row"]]).add("bytes", BinaryType())
+    spelt = rows.mapInArrow(partial(_join_pieces, pieces=pieces), schema)
     text = F.make_valid_utf8(F.col("bytes").cast("string"))
     return spelt.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(whole_text(), F.lit(_WORD), 0)
-
-
 def _is_among_most_frequent(table: DataFrame, limit: int) -> Column:
     """A condition that ``limit`` short words meet at most, found from a histogram of at most 512 rows."""
-    is_short = F.octet_length("word") <= _BROADCAST_WORD_BYTES
+    is_short = F.length("word") <= _BROADCAST_WORD_BYTES
     level = F.floor(8 * F.log2("count"))
     for reached, words in sorted(table.where(is_short).groupBy(level).count().collect(), reverse=True):
         limit -= words
@@ -100,52 +97,51 @@ def _is_among_most_frequent(table: DataFrame, limit: int) -> Column:
     return is_short
 
 
-def _join_elements(rows: DataFrame, carried: Column, elements: Column, table: DataFrame) -> DataFrame:
-    """One ``value`` for each element of an array, from a bounded table of elements and binary values.
-
-    A broadcast join keeps its input's order, so the values of a row stay together and in place. Only
-    the first of them has the struct ``row``, and an empty array gives one empty value to carry it.
-    """
-    zipped = F.arrays_zip(F.array(carried), F.coalesce(elements, F.array()))
-    positions = rows.select(F.inline(zipped).alias("row", "element"))
-    joined = positions.join(F.broadcast(table.toDF("element", "value")), "element", "left")
-    return joined.select("row", F.when(F.col("element").isNull(), F.lit(b"")).otherwise(F.col("value")).alias("value"))
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = [
+            pa.table({"word": words.distinct, "count": np.bincount(words.codes)})
+            for words in (split_for_tokenizer(chunk["text"]) for chunk in chunks([batch]))
+        ]
+        summed = pa.concat_tables(counts).group_by("word", use_threads=False).aggregate([("count", "sum")])
+        yield from summed.rename_columns({"count_sum": "count"}).to_batches()
 
 
 def _encode_distinct(batches: Iterable[pa.RecordBatch], tokenizer: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield batch.append_column("packed_ids", encode_words(tokenizer.value, batch["word"].to_pylist()))
+        words = [word.decode() for word in batch["word"].to_numpy(zero_copy_only=False)]
+        yield batch.append_column("packed_ids", encode_words(tokenizer.value, words))
 
 
-def _gather_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, values, bounds in _whole_rows(batches):
-        # The positions that found no frequent word take the rare words' ids, which are in the same order.
-        values = pc.replace_with_mask(values, values.is_null(), rows.field("rare").flatten())
-        packed = concatenate_parts(values, bounds)
-        data, ends = raw_bytes(packed)
-        ids = pa.ListArray.from_arrays(pa.array(ends // ID_TYPE.itemsize, pa.int32()), data.view("<i4"))
-        yield pa.record_batch({"doc_id": rows.field("doc_id"), "ids": ids, "packed_ids": packed})
+def _frequent_ids(words: Words, frequent: Broadcast) -> pa.Array:
+    """The packed ids of each distinct word, or null if it is rare."""
+    return pa.array(list(map(frequent.value.get, words.distinct.to_numpy(zero_copy_only=False))), pa.binary())
 
 
-def _gather_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, values, bounds in _whole_rows(batches):
-        yield pa.record_batch({"row": rows, "bytes": concatenate_parts(values.fill_null(b""), bounds)})
+def _rare_words(batches: Iterable[pa.RecordBatch], frequent: Broadcast) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches):
+        words = split_for_tokenizer(chunk["text"])
+        at = np.flatnonzero(np.asarray(_frequent_ids(words, frequent).is_null())[words.codes])
+        text = np.searchsorted(words.bounds, at, "right") - 1
+        position, word = (at - words.bounds[text]).astype(np.int32), words.distinct.take(words.codes[at])
+        yield pa.record_batch({"key": chunk["key"].take(text), "position": position, "word": word})
 
 
-def _whole_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.StructArray, pa.Array, np.ndarray]]:
-    """Regroup the output of :func:`_join_elements`: some whole rows, their values, and each row's bounds."""
+def _join_ids(batches: Iterable[pa.RecordBatch], frequent: Broadcast) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches):
+        words = split_for_tokenizer(chunk["text"])
+        by_position = _frequent_ids(words, frequent).take(words.codes)
+        # The positions that found no frequent word take the rare words' ids, which are in the same order.
+        by_position = pc.replace_with_mask(by_position, by_position.is_null(), chunk["rare"].flatten())
+        packed = concatenate_parts(by_position, words.bounds)
+        data, ends = raw_bytes(packed)
+        ids = pa.ListArray.from_arrays(pa.array(ends // ID_TYPE.itemsize, pa.int32()), data.view("<i4"))
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids, "packed_ids": packed})
 
-    def regrouped(parts: list[pa.RecordBatch]) -> tuple[pa.StructArray, pa.Array, np.ndarray]:
-        rows, values = pa.concat_batches(parts).columns
-        starts = pc.indices_nonzero(rows.is_valid()).to_numpy().astype(np.int64)
-        return rows.take(starts), values, np.append(starts, len(values))
 
-    pending, size = [], 0
-    for batch in batches:
-        if size >= _POSITIONS_AT_ONCE and (cut := batch["row"].is_valid().index(True).as_py()) >= 0:
-            yield regrouped([*pending, batch.slice(0, cut)])
-            pending, size, batch = [], 0, batch.slice(cut)
-        pending.append(batch)
-        size += len(batch)
-    if size:
-        yield regrouped(pending)
+def _join_pieces(batches: Iterable[pa.RecordBatch], pieces: Broadcast) -> Iterator[pa.RecordBatch]:
+    known, spellings = (column.combine_chunks() for column in pieces.value)
+    for chunk in chunks(batches, "ids"):
+        matches = spellings.take(pc.index_in(chunk["ids"].flatten(), known)).fill_null(b"")
+        bounds = bounds_of(chunk["ids"].value_lengths().to_numpy())
+        yield pa.record_batch({"row": chunk["row"], "bytes": concatenate_parts(matches, bounds)})

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from fleetledger.llm.arrays import bounds_of, concatenate_parts, cut_bytes, raw_bytes
+from fleetledger.llm.arrays import Words, bounds_of, concatenate_parts, cut_bytes, raw_bytes
 
 ID_TYPE = np.dtype("<u4")
 
@@ -46,7 +46,7 @@ def load_tokenizer(path: str) -> Tokenizer:
         and not (splitter["add_prefix_space"] or settings.get("normalizer") or settings["model"].get("dropout"))
     )
     spans_words = any(
-        added["lstrip"] or added["rstrip"] or added["single_word"] or re.search(r"[\s.,;:!?]", added["content"])
+        added["lstrip"] or added["rstrip"] or added["single_word"] or re.search(r"[\s.,]", added["content"])
         for added in settings.get("added_tokens", [])
     )
     if spans_words or not splits_at_words:
@@ -57,6 +57,24 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
+def split_for_tokenizer(texts: pa.Array) -> Words:
+    """Cut texts into words, as bytes and with nothing left out, at places where a token is certain to begin.
+
+    These are before a space or line break that follows visible ASCII, before a space that visible
+    ASCII or a character from U+00C0 to U+07FF follows, and between A-Z and a full stop or comma.
+    """
+    data, text_bounds = raw_bytes(texts)
+    is_visible, lowered = (data > 0x20) & (data < 0x7F), data[:-1] | 0x20
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = is_visible[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
+    is_cut[:-2] |= (data[:-1] == ord(" ")) & (is_visible[1:] | ((data[1:] >= 0xC3) & (data[1:] <= 0xDF)))
+    is_cut[1:-1] |= (lowered >= ord("a")) & (lowered <= ord("z")) & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    coded = cut_bytes(data, cuts).dictionary_encode()
+    return Words(coded.indices.to_numpy(), coded.dictionary, np.searchsorted(cuts, text_bounds))
+
+
 def encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> pa.Array:
     """The packed ids of each word."""
     # Spark gives a task one core.
@@ -82,18 +100,9 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one row, each text followed by the end id, and the texts' bounds."""
-        data, text_bounds = raw_bytes(texts)
-        # A space or line break after a visible ASCII character always begins a token.
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-        # So does a space before a character that is visible ASCII, or of two bytes from U+00C0 on.
-        is_visible = ((data > 0x20) & (data < 0x7F)) | ((data >= 0xC3) & (data <= 0xDF))
-        is_cut[:-2] |= (data[:-1] == 0x20) & is_visible[1:]
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = cut_bytes(data, cuts).dictionary_encode()
-        packed = self._look_up(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices)
-        ids, bounds = raw_bytes(concatenate_parts(packed, np.searchsorted(cuts, text_bounds)))
+        words = split_for_tokenizer(texts)
+        packed = self._look_up(words.distinct.to_numpy(zero_copy_only=False)).take(words.codes)
+        ids, bounds = raw_bytes(concatenate_parts(packed, words.bounds))
         bounds //= ID_TYPE.itemsize
         return np.insert(ids.view(ID_TYPE), bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
