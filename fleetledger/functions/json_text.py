@@ -12,6 +12,9 @@ from fleetledger.functions.times import WIRE_TIME_FORMAT
 # Possessive quantifiers keep the JVM's matcher iterative on very long strings.
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 JSON_STRING = f'"{_STRING_BODY}"'
+# Spark reads these numbers through a double and prints them anew. A match inside a string is harmless.
+_FRAGILE_NUMBER = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
+_NEXT_NUMBER = rf'\G((?:{JSON_STRING}|[^"\d-]++)*+)([\d.eE+-]++)'
 
 _UNREADABLE = "_unreadable"
 _STRICT = {
@@ -40,11 +43,11 @@ def is_json(payload: Column) -> Column:
 def read_fields(payload: Column, names: Iterable[str]) -> Column:
     """A struct with the named top-level fields as text, to be trusted only if :func:`is_object`.
 
-    Absent and null fields are null, other non-strings read as their compact JSON, and the last of
-    a repeated field wins.
+    Absent and null fields are null, other non-strings read as their compact JSON with every number
+    spelt as it was sent, and the last of a repeated field wins.
     """
-    schema = ", ".join(f"{name} string" for name in (*names, _UNREADABLE))
-    return F.from_json(payload, schema, _STRICT)
+    has_fragile_number = payload.rlike(_FRAGILE_NUMBER) & is_json(payload)
+    return _parse_fields(F.when(has_fragile_number, _members_as_strings(payload)).otherwise(payload), names)
 
 
 def is_object(payload: Column, fields: Column) -> Column:
@@ -58,7 +61,7 @@ def read_boolean(payload: Column, fields: Column, name: str) -> Column:
     """The field ``name`` if it is a JSON boolean, and null for anything else, ``"true"`` included."""
     text = fields[name]
     could_be_string = payload.rlike(r'"true"|"false"|\\u')
-    is_string = read_fields(blank_strings(payload), [name])[name] == ""
+    is_string = _parse_fields(blank_strings(payload), [name])[name] == ""
     return F.when(text.isin("true", "false") & ~(could_be_string & is_string), text == "true")
 
 
@@ -94,6 +97,21 @@ def json_object(**fields: Column) -> Column:
     return F.to_json(members, {"ignoreNullFields": "false", "timestampNTZFormat": WIRE_TIME_FORMAT})
 
 
+def _parse_fields(payload: Column, names: Iterable[str]) -> Column:
+    return F.from_json(payload, ", ".join(f"{name} string" for name in (*names, _UNREADABLE)), _STRICT)
+
+
+def _members_as_strings(payload: Column) -> Column:
+    """A valid JSON object with each member's value as a string of its text; null for any other JSON.
+
+    Numbers pass through the parser as strings, between two seals by which they are unquoted again.
+    """
+    seal = F.md5(payload)
+    sealed = F.regexp_replace(payload, F.lit(_NEXT_NUMBER), F.format_string('$1"<%s$2>%s"', seal, seal))
+    flattened = F.to_json(F.from_json(sealed, "map<string, string>", _STRICT))
+    return F.regexp_replace(flattened, F.format_string(r'(?:\\")?<%s([^>]++)>%s(?:\\")?', seal, seal), F.lit("$1"))
+
+
 def _type_name(blanked_value: Column) -> Column:
     return (
         F.when(blanked_value.isNull(), "null")

@@ -75,6 +75,19 @@ def test_fields_read_as_text(spark):
     assert_maps(spark, expected, lambda text: json_text.read_fields(text, ["a"])["a"])
 
 
+def test_numbers_keep_their_spelling(spark):
+    numbers = ["12345678.5", "1.50", "1e400", "-0", "-0.0E+07", "12345678901234567890.1", "12345678901234567890.2"]
+    expected = {f'{{"b":"x\\"1.0", "a" : {number} }}': number for number in numbers} | {
+        '{"a": [1.50, "2.50", {"k:1.0": -1E2}, true, false, null]}': '[1.50,"2.50",{"k:1.0":-1E2},true,false,null]',
+        '{"a":"\\"[1.50\\u00e9","b":2.0}': '"[1.50é',
+        '{"a":1.50,"a":null}': None,
+    }
+    assert_maps(spark, expected, lambda text: json_text.read_fields(text, ["a"])["a"])
+    # All but the first are deliberately not objects.
+    objects = {'{"a":1.5}': True, '{"a":1.}': False, '{"a":01.5}': False, '{"a":1.5} x': False, "[1.5]": False}
+    assert_maps(spark, objects, lambda text: json_text.is_object(text, json_text.read_fields(text, ["a"])))
+
+
 def test_only_json_booleans_are_flags(spark):
     expected = {
         '{"a":true}': True,
