@@ -22,7 +22,7 @@ from fleetledger.plans.stages import reservation_decisions
 from fleetledger.sources.tables import load_table, save_table
 from fleetledger.sources.workspace import materialize, scratch_folder
 
-_FITTING_PERIOD = timedelta(weeks=3)
+DEFAULT_FITTING_PERIOD = timedelta(weeks=3)
 # A hold of this age has probably been abandoned and will go on blocking its car.
 _STALE_HOLD = timedelta(weeks=2)
 _DIGITS = 6
@@ -37,9 +37,14 @@ class ConflictModel:
     weights: list[float]
 
     @classmethod
-    def fit(cls, decisions: DataFrame, cutoff: datetime) -> ConflictModel:
-        """Learn from the decisions logged before ``cutoff``."""
-        start, logged_at = cutoff - _FITTING_PERIOD, F.col("logged_at")
+    def fit(
+        cls, decisions: DataFrame, cutoff: datetime, fitting_period: timedelta = DEFAULT_FITTING_PERIOD
+    ) -> ConflictModel:
+        """Learn from the decisions logged before ``cutoff``.
+
+        All of them make the profiles. The weights are fitted on the attempts of the last ``fitting_period``.
+        """
+        start, logged_at = cutoff - fitting_period, F.col("logged_at")
         recent = attempts_of(decisions).where((logged_at >= time_literal(start)) & (logged_at < time_literal(cutoff)))
         examples = _with_profiles(recent, *map(materialize, _profiles(decisions, start)))
         return cls(*_profiles(decisions, cutoff), _fit_weights(examples))
@@ -86,14 +91,18 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
 
 
 def predict_reservation_conflict(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = datetime(2024, 6, 10)
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoff: datetime = datetime(2024, 6, 10),
+    fitting_period: timedelta = DEFAULT_FITTING_PERIOD,
 ) -> DataFrame:
     """Learn before ``cutoff``, save the model, and score every later attempt with the saved one."""
     output = output or scratch_folder(spark, "conflicts")
     decisions = materialize(
         reservation_decisions(spark, data_dir).select("cause", "seq", "car_key", "user_name", "logged_at", "outcome")
     )
-    ConflictModel.fit(decisions, cutoff).save(f"{output}/model")
+    ConflictModel.fit(decisions, cutoff, fitting_period).save(f"{output}/model")
     held_out = attempts_of(decisions).where(F.col("logged_at") >= time_literal(cutoff))
     scored = ConflictModel.load(spark, f"{output}/model").score(held_out)
     predictions = save_table(scored.select("seq", "car_key", "label", "probability"), f"{output}/predictions")

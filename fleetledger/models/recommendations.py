@@ -2,8 +2,8 @@
 
 Users who ask for the same cars tend to want the same models. So taste is passed from users to the
 cars that they ask for, and from there back to all users of those cars, without ever pairing two
-users. Taste is held as a short profile of leading models. Every model that it does not reach is
-still a candidate, and these follow in the order of their popularity.
+users. Every request counts. A model that no taste reaches is still a candidate, and these follow in
+the order of their popularity.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from fleetledger.plans.feeds import read_requests
 from fleetledger.sources.tables import save_table
 from fleetledger.sources.workspace import materialize, scratch_folder
 
-_PROFILE_SIZE = 12
 # Weights are whole parts of this total, so that their sums do not depend on the order of the rows.
 _PROFILE_WEIGHT = 1_000_000
 _PAIR = ["user_name", "car_model"]
@@ -101,7 +100,6 @@ def recommend_car_models(
 
 
 def _profiles(taste: DataFrame, owner: str) -> DataFrame:
-    """Each owner's leading models, rescaled to one total. Stored, so that a join can split a busy owner."""
-    leading = top_per_group(taste, [owner], [F.desc("weight"), "car_model"], _PROFILE_SIZE)
+    """Each owner's weight for each of its models, rescaled to one total. Stored, so that a join can split an owner."""
     share = F.col("weight") / F.sum("weight").over(Window.partitionBy(owner))
-    return materialize(leading.select(owner, "car_model", F.ceil(share * _PROFILE_WEIGHT).alias("weight")))
+    return materialize(taste.select(owner, "car_model", F.ceil(share * _PROFILE_WEIGHT).alias("weight")))

@@ -138,6 +138,14 @@ def test_suggestions_are_untried_and_beat_the_most_popular(spark, request, tmp_p
     assert quality(spark, tmp_path) == (hits, baseline)
 
 
+def test_a_users_thirteenth_model_still_counts(spark):
+    shared = [(user, "car", f"model {number}", 5) for user in ("ana", "bo") for number in range(12)]
+    rows = [*shared, ("ana", "car", "thirteenth", 1), *((fan, "other", "popular", 1) for fan in "vwxyz")]
+    history = spark.createDataFrame(rows, "user_name string, car_key string, car_model string, requests long")
+    suggestions = recommendations.Recommender(materialize(history)).suggest(1)
+    assert suggestions.where("user_name = 'bo'").first().car_model == "thirteenth"
+
+
 def test_segments_are_compact(spark, medium_dir, tmp_path):
     result = segments.user_segments(spark, medium_dir, str(tmp_path))
     answers = defaultdict(list)
