@@ -20,21 +20,29 @@ _HOUR_SECONDS = 3_600
 
 
 def utilization_by_day(rentals: DataFrame, horizon: Column) -> DataFrame:
-    """The rented seconds per day and model, and their share of the time of all cars ever rented as it."""
+    """The rented seconds per day and model, and their share of the time of all cars ever rented as it.
+
+    A rental only reports on the days on which it begins and ends, and the days between follow from
+    running sums. So its length costs nothing, and the calendar bounds every window.
+    """
     end = F.coalesce("end_time", horizon).alias("end")
     spans = materialize(rentals.select("car_key", "car_model", "start_time", end))
-    midnight, next_midnight = (F.date_add("day", days).cast("timestamp_ntz") for days in (0, 1))
+    of_car, of_model = (Window.partitionBy(*keys).orderBy("day") for keys in (["car_model", "car_key"], ["car_model"]))
+    running = F.sum("rentals").over(of_car)
+    measures = ("held_seconds", "rentals", "cars")
     days = (
-        spans.withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff(day_of("end"), day_of("start_time")))))
-        .withColumn("day", F.date_add(day_of("start_time"), "offset"))
-        .withColumn("seconds", seconds_between(F.greatest("start_time", midnight), F.least("end", next_midnight)))
-        .where(F.col("seconds") > 0)
-        .groupBy("day", "car_model")
-        .agg(
-            F.sum("seconds").alias("held_seconds"),
-            F.count("*").alias("rentals"),
-            F.count_distinct("car_key").alias("cars"),
-        )
+        spans.where(F.col("end") > F.col("start_time"))
+        .select("car_key", "car_model", F.inline(_daily_steps()))
+        .groupBy("car_model", "car_key", "day")
+        .agg(F.sum("held_seconds").alias("held_seconds"), F.sum("rentals").alias("rentals"))
+        .withColumn("cars", (running > 0).cast("int") - (running > F.col("rentals")).cast("int"))
+        .groupBy("car_model", "day")
+        .agg(*(F.sum(name).alias(name) for name in measures))
+        .withColumns({name: F.sum(name).over(of_model) for name in measures})
+        .withColumn("lasts", F.datediff(F.lead("day").over(of_model), "day"))
+        .where(F.col("rentals") > 0)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("lasts") - 1)))
+        .select(F.date_add("day", "offset").alias("day"), "car_model", *measures)
     )
     fleets = spans.groupBy(F.col("car_model").alias("fleet")).agg(F.count_distinct("car_key").alias("fleet_cars"))
     return (
@@ -161,6 +169,22 @@ def _ever_runs() -> Column:
     return ~F.col("held_seconds").eqNullSafe(0)
 
 
+def _daily_steps() -> Column:
+    """How a rental changes the rented seconds and the number of rentals from some days on."""
+    first, last = day_of("start_time"), day_of("end")
+    before_start = seconds_between(first.cast("timestamp_ntz"), F.col("start_time"))
+    before_end = seconds_between(last.cast("timestamp_ntz"), F.col("end"))
+    uses_last = (before_end > 0).cast("int")
+    steps = [
+        (first, _DAY_SECONDS - before_start, F.lit(1)),
+        (F.date_add(first, 1), before_start, F.lit(0)),
+        (last, before_end - _DAY_SECONDS, uses_last - 1),
+        (F.date_add(last, 1), -before_end, -uses_last),
+    ]
+    names = ("day", "held_seconds", "rentals")
+    return F.array(*(F.struct(*(value.alias(name) for name, value in zip(names, step))) for step in steps))
+
+
 def _point(time: str, step: int) -> Column:
     """An instant at which a sweep changes its count of running rentals by ``step``."""
     return F.struct(F.col(time).alias("time"), F.lit(step).alias("step"))
