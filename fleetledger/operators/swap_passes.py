@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 
 START = ""
@@ -13,6 +15,7 @@ LEAVES = "_leaves"
 VALUE = "_value"
 ENTRY_TOKEN = "_entry_token"
 ENTRY_VALUE = "_entry_value"
+SECTION = "_section"
 INPUTS = (EXPECTS, LEAVES, VALUE, ENTRY_TOKEN, ENTRY_VALUE)
 
 
@@ -39,8 +42,17 @@ def forward_pass(batches: Iterable[pa.RecordBatch], groups: Sequence[str]) -> It
         yield result.append_column("current", candidates.take(pa.array(sources, pa.int64())))
 
 
+def section_exits(
+    batches: Iterable[pa.RecordBatch], groups: Sequence[str], order: Sequence[str], section_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """Run the backward pass on a sorted partition, holding one numbered section of a slice at a time."""
+    for (_, section), pieces in groupby(_pieces(batches, groups, section_rows), key=lambda piece: piece[0]):
+        exits = backward_pass(pa.Table.from_batches(rows for _, rows in pieces), order)
+        yield from exits.append_column(SECTION, pa.array(np.full(len(exits), section))).to_batches()
+
+
 def backward_pass(rows: pa.Table, order: Sequence[str]) -> pa.Table:
-    """For each token that some row of a slice expects, the last row applied if it is entered so."""
+    """For each token that some row of a section expects, the last row applied if it is entered so."""
     rows = rows.sort_by([(column, "descending") for column in order]).drop_columns(list(order))
     last_applied: dict[str | None, int] = {}
     index = 0
@@ -52,5 +64,22 @@ def backward_pass(rows: pa.Table, order: Sequence[str]) -> pa.Table:
     return exits.append_column(ENTRY_TOKEN, pa.array(list(last_applied), rows[EXPECTS].type))
 
 
+def _pieces(
+    batches: Iterable[pa.RecordBatch], groups: Sequence[str], section_rows: int
+) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Cut batches where a slice or a section ends, and label each piece with both."""
+    current, passed = None, 0
+    for batch in batches:
+        start = 0
+        for group, rows in groupby(zip(*_lists(batch, groups))):
+            stop = start + sum(1 for _ in rows)
+            if group != current:
+                current, passed = group, 0
+            while start < stop:
+                size = min(stop - start, section_rows - passed % section_rows)
+                yield (group, passed // section_rows), batch.slice(start, size)
+                start, passed = start + size, passed + size
+
+
 def _lists(batch: pa.RecordBatch, columns: Sequence[str]) -> list[list]:
     return [batch[column].to_numpy(zero_copy_only=False).tolist() for column in columns]

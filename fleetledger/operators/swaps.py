@@ -11,12 +11,16 @@ A slice of a long history cannot wait for the slices before it. Instead:
 3. pointer jumping (Wyllie, 1979) finds the chain of links from ``START`` with a number of joins
    that is logarithmic in the number of slices;
 4. every slice is then walked forward from its true entry.
+
+Slices grow with very large tables, so the first three steps work on *sections* of them, which have a
+fixed greatest size. Neither pass holds more than a section.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
@@ -24,13 +28,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetledger.operators import swap_passes
-from fleetledger.operators.swap_passes import ENTRY_TOKEN, ENTRY_VALUE, EXPECTS, INPUTS, LEAVES, START, VALUE
+from fleetledger.operators.swap_passes import ENTRY_TOKEN, ENTRY_VALUE, EXPECTS, INPUTS, LEAVES, SECTION, START, VALUE
 from fleetledger.operators.timeline import SLICE, SLICE_ID, Timeline
 from fleetledger.sources.workspace import materialize
 
 # The passes travel with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(swap_passes)
 
+SECTION_ROWS = 250_000
+_SECTION_BITS = 32
 _BEFORE_FIRST_SLICE = -1
 
 
@@ -63,18 +69,21 @@ def replay_swaps(rows: DataFrame, timeline: Timeline, swap: Swap, carry: Sequenc
 
 
 def _slice_exits(steps: DataFrame, timeline: Timeline) -> DataFrame:
-    """Per slice of a long history and ``ENTRY_TOKEN``, the token and value that it ends with."""
-    order, backward_pass = timeline.order, swap_passes.backward_pass
-    long = steps.where(timeline.cuts.is_long).select(*timeline.groups, *order, EXPECTS, LEAVES, VALUE)
-    schema = long.select(*timeline.groups, LEAVES, VALUE, F.col(EXPECTS).alias(ENTRY_TOKEN)).schema
-    return materialize(long.groupBy(*timeline.groups).applyInArrow(lambda rows: backward_pass(rows, order), schema))
+    """Per section of a long history and ``ENTRY_TOKEN``, the token and value that it ends with."""
+    groups, order = timeline.groups, timeline.order
+    long = steps.where(timeline.cuts.is_long).select(*groups, *order, EXPECTS, LEAVES, VALUE)
+    schema = long.select(*groups, LEAVES, VALUE, F.col(EXPECTS).alias(ENTRY_TOKEN)).schema.add(SECTION, "long")
+    exits = partial(swap_passes.section_exits, groups=groups, order=order, section_rows=SECTION_ROWS)
+    return materialize(timeline.arranged(long).mapInArrow(exits, schema))
 
 
 def _slice_entries(exits: DataFrame, timeline: Timeline) -> DataFrame:
     """The token and value with which each slice of a long history is really entered."""
+    most_sections = timeline.cuts.most_slices * (1 + (exits.agg(F.max(SECTION)).first()[0] or 0))
+    # From here on, each section counts as a slice of its own.
+    exits = exits.withColumn(SLICE, F.shiftleft(F.col(SLICE).cast("long"), _SECTION_BITS) + F.col(SECTION))
     links = materialize(_links(exits, timeline))
-    chain = _reachable(links, timeline.cuts.most_slices)
-    endings = links.join(chain, "node", "left_semi").select(
+    endings = links.join(_reachable(links, most_sections), "node", "left_semi").select(
         "target.*", F.struct("target.token", "value").alias("ending")
     )
     slices = exits.select(*timeline.groups).unionByName(endings.drop("token"), allowMissingColumns=True)
@@ -82,7 +91,10 @@ def _slice_entries(exits: DataFrame, timeline: Timeline) -> DataFrame:
     return (
         slices.groupBy(*timeline.groups)
         .agg(F.max("ending").alias("ending"))
-        .select(timeline.slice_id().alias(SLICE_ID), F.last("ending", ignorenulls=True).over(earlier).alias("entry"))
+        .withColumn("entry", F.last("ending", ignorenulls=True).over(earlier))
+        .where(F.col(SLICE) % (1 << _SECTION_BITS) == 0)
+        .withColumn(SLICE, F.shiftright(SLICE, _SECTION_BITS).cast("int"))
+        .withColumn(SLICE_ID, timeline.slice_id())
         .select(SLICE_ID, F.col("entry.token").alias(ENTRY_TOKEN), F.col("entry.value").alias(ENTRY_VALUE))
     )
 

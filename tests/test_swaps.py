@@ -50,8 +50,17 @@ def test_backward_pass_predicts_the_end_for_any_entry(swaps, entry):
     assert dict(zip(exits[ENTRY_TOKEN], exits[VALUE])).get(entry) == last_applied
 
 
-@pytest.mark.parametrize("slice_rows", [1, 16, 10_000])
-def test_replay_matches_a_plain_loop(spark, slice_rows):
+def test_a_long_slice_is_held_one_section_at_a_time():
+    table = as_table([(str(step), START) for step in range(100)], key=1)
+    batches = iter(table.to_batches(4))
+    exits = swap_passes.section_exits(batches, ["key"], ["step"], section_rows=10)
+    assert sorted(next(exits)[VALUE].to_pylist()) == list(range(10))
+    assert len(list(batches)) == 22
+
+
+@pytest.mark.parametrize(("slice_rows", "section_rows"), [(1, 100), (16, 100), (60, 3), (10_000, 100)])
+def test_replay_matches_a_plain_loop(spark, monkeypatch, slice_rows, section_rows):
+    monkeypatch.setattr("fleetledger.operators.swaps.SECTION_ROWS", section_rows)
     chance = random.Random(3)
     histories = {
         "random": [(chance.choice([*TOKENS, None]), chance.choice(TOKENS)) for _ in range(120)],
