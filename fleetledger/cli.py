@@ -12,10 +12,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.models import abuse, conflicts, forecast, hold_duration, recommendations, segments
-from fleetledger.plans import ingest, replay, service_runs, stages
+from fleetledger.plans import ingest, recovery, replay, service_runs, stages
 from fleetledger.plans.feeds import Feeds
 from fleetledger.plans.ledger import Ledger
-from fleetledger.reports import demand, estimates, fleet, networks, quality, rentals, side_effects
+from fleetledger.reports import availability, demand, estimates, fleet, networks, quality, rentals, side_effects
 from fleetledger.session import get_session
 from fleetledger.sources.brokers import KafkaBroker
 from fleetledger.sources.exports import read_backup, read_log, stream_log
@@ -27,8 +27,8 @@ from fleetledger.streaming.service import BrokerService, FolderService
 
 _LOG = logging.getLogger("fleetledger")
 
-_PLANS = [stages, ingest, replay, service_runs]
-_REPORTS = [fleet, demand, side_effects, quality, rentals, estimates, networks]
+_PLANS = [stages, ingest, replay, recovery, service_runs]
+_REPORTS = [fleet, demand, availability, side_effects, quality, rentals, estimates, networks]
 _MODELS = [conflicts, hold_duration, forecast, recommendations, segments, abuse]
 _FEED_CHECKS = {"requests": check_requests, "catalog": check_catalog}
 _STREAM_JOBS = {
@@ -127,16 +127,23 @@ def _serve(spark: SparkSession, arguments: Namespace) -> None:
     names = ("requests", "catalog", "rented_cars", "user_exceptions", "state", "clock", "strict")
     settings = {name: getattr(arguments, name) for name in names}
     if arguments.kafka:
-        query = BrokerService(**settings).start(KafkaBroker(spark, arguments.kafka), arguments.every)
+        service, host = BrokerService(**settings), KafkaBroker(spark, arguments.kafka, dict(arguments.client_setting))
     else:
-        query = FolderService(**settings, file_format=arguments.format).start(spark, arguments.every)
-    query.awaitTermination()
+        settings |= {"file_format": arguments.format, "joint_order": arguments.joint_order}
+        service, host = FolderService(**settings), spark
+    service.start(host, arguments.every).awaitTermination()
+    if arguments.finish:
+        service.finish(host)
 
 
 def _follow(spark: SparkSession, arguments: Namespace) -> None:
     """Keep a table or an alert feed current from arriving files."""
     streams = [stream_log(spark, inbox, arguments.format, arguments.files_per_batch) for inbox in arguments.inbox]
-    _STREAM_JOBS[arguments.job](spark, arguments.state).start(*streams, every=arguments.every).awaitTermination()
+    job = _STREAM_JOBS[arguments.job](spark, arguments.state)
+    job.start(*streams, every=arguments.every).awaitTermination()
+    # The other jobs hold nothing back.
+    if arguments.finish and isinstance(job, (alerts.RejectionBursts, alerts.ReleaseNotices)):
+        job.finish()
 
 
 def _feeds(spark: SparkSession, arguments: Namespace) -> Feeds:
@@ -147,6 +154,11 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=int(text))
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _parser() -> ArgumentParser:
     files, strictness, state, service, schedule = (ArgumentParser(add_help=False) for _ in range(5))
     files.add_argument("--format", default="parquet", help="file format of the input logs: parquet, orc or json")
@@ -158,6 +170,7 @@ def _parser() -> ArgumentParser:
         service.add_argument(name, required=True)
     service.add_argument("--clock", type=datetime.fromisoformat, help="a fixed time to use instead of the UTC clock")
     schedule.add_argument("--every", type=_seconds, help="seconds between batches; without it, stop when caught up")
+    schedule.add_argument("--finish", action="store_true", help="the input has ended: settle all that is held back")
 
     parser = ArgumentParser(prog="fleetledger", description="Car reservation processing on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -167,7 +180,10 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command(_serve, service, state, files, strictness, schedule).add_argument("--kafka", metavar="SERVERS")
+    serve = command(_serve, service, state, files, strictness, schedule)
+    serve.add_argument("--joint-order", action="store_true", help="the folders are filled in step, so nothing waits")
+    serve.add_argument("--kafka", metavar="SERVERS")
+    serve.add_argument("--client-setting", type=_setting, action="append", default=[], metavar="NAME=VALUE")
     command(_load, service, state, files, strictness).add_argument("--below", type=int, help="leave this seq and later")
     command(_replay, service, state, files, strictness)
     command(_repair, service, state, files)

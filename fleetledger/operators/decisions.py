@@ -14,7 +14,8 @@ accepted change; a car that has had none shows the clock. Deleting a car does no
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cache
 
@@ -23,12 +24,12 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions import outcomes
 from fleetledger.functions.messages import rejection_message
-from fleetledger.functions.outcomes import is_accepted, is_decided, is_rejected, means_reserve
+from fleetledger.functions.outcomes import is_decided, is_rejected, means_reserve
 from fleetledger.functions.times import time_literal
 from fleetledger.operators.joins import track_feeds
 from fleetledger.operators.swap_passes import START
 from fleetledger.operators.swaps import Swap, replay_swaps
-from fleetledger.operators.timeline import Timeline, latest, running_count
+from fleetledger.operators.timeline import Running, Timeline, following, running_count, running_sum
 
 STATE_COLUMNS = ("car_model", "renter_name", "is_reserved", "date_time")
 DECISION_COLUMNS = ("cause", "seq", "car_key", "logged_at", "outcome", "user_name", "request_model", *STATE_COLUMNS)
@@ -38,6 +39,18 @@ DECISION_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class Extras:
+    """What a report needs beside the decisions, worked out in the fold's own shuffle and not in a second one.
+
+    :param scans: successive sets of running values over the tracked records, which become columns.
+    :param stamp: columns whose values at the accepted decision in force become the struct ``accepted``.
+    """
+
+    scans: Sequence[Mapping[str, Running]] = ()
+    stamp: Sequence[str] = ()
+
+
 def holder_token(held: Column, user: Column) -> Column:
     """Who holds a car, as text. All users without a name count as one, apart from every named user."""
     return F.when(held, F.coalesce(F.concat(F.lit("="), user), F.lit("?"))).otherwise(START)
@@ -49,6 +62,7 @@ def journal_events(
     clock: datetime,
     opening: DataFrame | None = None,
     keep: Mapping[str, Column] | None = None,
+    extras: Extras = Extras(),
 ) -> DataFrame:
     """Decide the valid records of both feeds, giving a *journal*: one row for each distinct record.
 
@@ -61,23 +75,8 @@ def journal_events(
     the form that :func:`fleetledger.operators.memory.closing_memory` gives.
     """
     if opening is not None:
-        events = events.unionByName(_opening_events(opening), allowMissingColumns=True)
-    tracked = track_feeds(events, timeline, with_openings=opening is not None)
-    record = list(dict.fromkeys(["feed", "seq", "car_key", "logged_at", *timeline.order]))
-    request = {"user_name": F.col("stored.user_name"), "request_model": F.col("stored.car_model"), **(keep or {})}
-    reserves = F.when(F.col("triggers"), means_reserve("stored.required_action"))
-    swap = _holder_swap(with_openings=opening is not None)
-    described = tracked.withColumns(request | {"reserves": reserves})
-    replayed = replay_swaps(described, timeline, swap, carry=[*record, *request, "reserves"])
-    return replayed.where("feed IS NOT NULL").select(
-        *record,
-        _outcome().alias("outcome"),
-        *request,
-        "current.car_model",
-        "current.renter_name",
-        "current.is_reserved",
-        F.coalesce("current.date_time", time_literal(clock)).alias("date_time"),
-    )
+        events = events.unionByName(_opening_events(opening, timeline.keys), allowMissingColumns=True)
+    return timeline.apart(events, lambda rows, own: _fold(rows, own, clock, opening is not None, keep or {}, extras))
 
 
 def decisions_of(journal: DataFrame, *extra_columns: str) -> DataFrame:
@@ -86,24 +85,69 @@ def decisions_of(journal: DataFrame, *extra_columns: str) -> DataFrame:
     return decided.withColumnRenamed("feed", "cause").select(*DECISION_COLUMNS, *extra_columns)
 
 
-def current_states(decisions: DataFrame) -> DataFrame:
+def numbering_extras() -> Extras:
+    """Number each car's decisions: ``turn`` within the journal, and ``decision`` counting on from its opening."""
+    decides = F.col("triggers") & F.col("feed").isNotNull()
+    counted = F.coalesce("_opening_decisions", decides.cast("long"))
+    return Extras([{"turn": running_count(decides), "decision": running_sum(counted)}])
+
+
+def last_decision_extras() -> Extras:
+    """What :func:`current_states` needs in a journal."""
+    return Extras([{"decided_again": following(F.when(F.col("triggers"), True))}])
+
+
+def current_states(journal: DataFrame) -> DataFrame:
     """Each car's state after its last decision, with that decision's sentence if it was rejected."""
-    details = F.struct("seq", "cause", "outcome", "user_name", "request_model", *STATE_COLUMNS)
-    last = decisions.groupBy("car_key").agg(F.max(details).alias("last")).select("car_key", "last.*")
+    last = journal.where(is_decided() & F.col("decided_again").isNull())
     return last.select("car_key", "seq", *STATE_COLUMNS, rejection_message().alias("message"))
 
 
-def link_rejections(journal: DataFrame, timeline: Timeline) -> DataFrame:
+def streak_extras() -> Extras:
+    """What :func:`link_rejections` needs in a journal."""
+    return Extras([{"decisions": running_count(F.col("triggers"))}], stamp=["seq", "decisions"])
+
+
+def link_rejections(journal: DataFrame) -> DataFrame:
     """Each rejection with the ``accepted_seq`` in force, and its place in the ``streak`` since then."""
-    counted = timeline.scan(journal, rejections=running_count(is_rejected()))
-    linked = timeline.scan(counted, accepted=latest(F.when(is_accepted(), F.struct("seq", "rejections"))))
-    return linked.where(is_rejected()).select(
+    return journal.where(is_rejected()).select(
         F.col("feed").alias("cause"),
         "seq",
         "car_key",
         F.col("accepted.seq").alias("accepted_seq"),
         *STATE_COLUMNS,
-        (F.col("rejections") - F.coalesce("accepted.rejections", F.lit(0))).alias("streak"),
+        (F.col("decisions") - F.coalesce("accepted.decisions", F.lit(0))).alias("streak"),
+    )
+
+
+def _fold(
+    events: DataFrame,
+    timeline: Timeline,
+    clock: datetime,
+    with_openings: bool,
+    keep: Mapping[str, Column],
+    extras: Extras,
+) -> DataFrame:
+    tracked, swap = track_feeds(events, timeline, with_openings), _holder_swap(with_openings)
+    for values in extras.scans:
+        tracked = timeline.scan(tracked, **values)
+    if extras.stamp:
+        swap = replace(swap, value=swap.value.withField("accepted", F.struct(*extras.stamp)))
+    scanned = [name for values in extras.scans for name in values]
+    record = list(dict.fromkeys(["feed", "seq", "car_key", "logged_at", *timeline.keys, *timeline.order, *scanned]))
+    request = {"user_name": F.col("stored.user_name"), "request_model": F.col("stored.car_model"), **keep}
+    reserves = F.when(F.col("triggers"), means_reserve("stored.required_action"))
+    described = tracked.withColumns(request | {"reserves": reserves})
+    replayed = replay_swaps(described, timeline, swap, carry=[*record, *request, "reserves"])
+    return replayed.where("feed IS NOT NULL").select(
+        *record,
+        _outcome().alias("outcome"),
+        *request,
+        "current.car_model",
+        "current.renter_name",
+        "current.is_reserved",
+        F.coalesce("current.date_time", time_literal(clock)).alias("date_time"),
+        *(["current.accepted"] if extras.stamp else []),
     )
 
 
@@ -134,14 +178,15 @@ def _outcome() -> Column:
     )
 
 
-def _opening_events(opening: DataFrame) -> DataFrame:
+def _opening_events(opening: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per car without a position in the timeline, which therefore comes before its records."""
     return opening.select(
-        "car_key",
+        *keys,
         (~F.col("listed")).alias("deleted"),
         "user_name",
         F.col("request_model").alias("car_model"),
         F.col("request_time").alias("date_time"),
         "required_action",
         F.struct(*STATE_COLUMNS).alias("_opening_state"),
+        F.col("decisions").alias("_opening_decisions"),
     )

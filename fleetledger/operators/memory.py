@@ -29,22 +29,22 @@ def memory_columns() -> dict[str, Column]:
     }
 
 
-def closing_memory(journal: DataFrame, order: Sequence[str], opening: DataFrame) -> DataFrame:
+def closing_memory(journal: DataFrame, keys: Sequence[str], order: Sequence[str], opening: DataFrame) -> DataFrame:
     """The memory of each car in ``journal``, whose rows were decided in ``order`` on top of ``opening``."""
     decided = is_decided()
-    per_car = journal.groupBy("car_key").agg(
+    per_car = journal.groupBy(*keys).agg(
         F.max(F.struct(*order, "listed", *_REQUEST_COLUMNS, *STATE_COLUMNS)).alias("last"),
         F.max(F.when(decided, F.struct(*order, "outcome", "user_name", "request_model", "renter_name"))).alias("said"),
         F.count_if(decided).alias("new_decisions"),
     )
-    earlier = opening.select("car_key", F.struct("has_state", "message", "decisions").alias("earlier"))
+    earlier = opening.select(*keys, F.struct("has_state", "message", "decisions").alias("earlier"))
     has_new = F.col("new_decisions") > 0
     has_state = has_new | is_set("earlier.has_state")
     return (
         per_car.select("*", "said.*")
-        .join(earlier, "car_key", "left")
+        .join(earlier, list(keys), "left")
         .select(
-            "car_key",
+            *keys,
             "last.listed",
             F.col("last.request_time").isNotNull().alias("has_request"),
             *(f"last.{name}" for name in _REQUEST_COLUMNS),

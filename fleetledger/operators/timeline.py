@@ -167,11 +167,16 @@ class Timeline:
         """Store costly rows if there are cuts, because each scan then reads long histories twice."""
         return materialize(rows) if self.cuts else rows
 
-    def staged_long(self, rows: DataFrame) -> DataFrame:
-        """As :meth:`staged`, but only the long histories, for rows that can be filtered at their source."""
+    def apart(self, rows: DataFrame, job: Callable[[DataFrame, Timeline], DataFrame]) -> DataFrame:
+        """Run a job on the short and on the long histories separately, and unite the results.
+
+        The short ones then take a plain window. Only the long ones, which are stored because each
+        scan reads them twice, pass through the joins with their slices' summaries.
+        """
         if self.cuts is None:
-            return rows
-        return rows.where(~self.cuts.is_long).union(materialize(rows.where(self.cuts.is_long)))
+            return job(rows, self)
+        short = job(rows.where(~self.cuts.is_long), Timeline(self.keys, self.order))
+        return short.union(job(materialize(rows.where(self.cuts.is_long)), self))
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """Keep one of each group of copies, in the shuffle that the following scans need anyway."""

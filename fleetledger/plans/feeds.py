@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.functions.outcomes import CATALOG, REQUEST
-from fleetledger.operators.decisions import decisions_of, journal_events
+from fleetledger.operators.decisions import Extras, decisions_of, journal_events
 from fleetledger.operators.joins import ARRIVAL_ORDER
 from fleetledger.operators.timeline import Timeline
 from fleetledger.sources.exports import CATALOG_LOG, REQUEST_LOG, read_table, spread
@@ -74,9 +74,9 @@ class Feeds:
         """The usable records, copies included."""
         return valid_records(self.checked())
 
-    def journal(self, clock: datetime = REPLAY_CLOCK, opening: DataFrame | None = None, **keep: Column) -> DataFrame:
+    def journal(self, clock: datetime = REPLAY_CLOCK, extras: Extras = Extras(), **keep: Column) -> DataFrame:
         """Every usable record with its decision, if any; see :func:`journal_events`."""
-        return journal_events(self.timeline.staged_long(self.events()), self.timeline, clock, opening, keep)
+        return journal_events(self.events(), self.timeline, clock, keep=keep, extras=extras)
 
     def decisions(self, clock: datetime = REPLAY_CLOCK) -> DataFrame:
         """Every decision and the state that it leaves."""

@@ -20,14 +20,8 @@ from fleetledger.sources.exports import (
     table_path,
 )
 from fleetledger.sources.tables import save_table
-from fleetledger.sources.validation import (
-    check_catalog,
-    check_requests,
-    unusable_records,
-    valid_records,
-    without_decoded_payloads,
-)
-from fleetledger.sources.workspace import cached, scratch_folder
+from fleetledger.sources.validation import check_catalog, check_requests, parse_once, unusable_records, valid_records
+from fleetledger.sources.workspace import materialize, scratch_folder, short_lived_steps
 
 
 def save_quarantine(checked: DataFrame, path: str | None) -> DataFrame:
@@ -40,7 +34,8 @@ def ingest_feed(checked: DataFrame, output: str, strict: bool = True) -> DataFra
 
     With ``strict``, a fatal record fails the job and nothing is saved.
     """
-    with cached(without_decoded_payloads(checked)) as checked:
+    with short_lived_steps():
+        checked = parse_once(checked)
         typed = valid_records(checked, strict).drop("feed").distinct()
         stored = save_table(typed, f"{output}/records")
         save_quarantine(checked, f"{output}/quarantine")
@@ -73,7 +68,9 @@ def ingest_rented_archive(spark: SparkSession, data_dir: str, output: str | None
     """Load the published reservations and releases into a typed table, setting unreadable ones aside."""
     output = output or scratch_folder(spark, "changes")
     records = spread(read_table(spark, data_dir, RENTED_LOG))
-    with cached(check_changes(records)) as changes:
+    with short_lived_steps():
+        unreadable_payload = F.when(~F.col("readable"), F.col("payload"))
+        changes = materialize(check_changes(records).withColumn("payload", unreadable_payload), ["readable"])
         save_table(changes.where(~F.col("readable")).select(*records.columns).distinct(), f"{output}/quarantine")
         return save_table(readable_changes(changes).distinct(), f"{output}/records")
 

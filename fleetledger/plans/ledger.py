@@ -14,19 +14,20 @@ from __future__ import annotations
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.functions.times import utc_now
-from fleetledger.operators.decisions import decisions_of, journal_events
-from fleetledger.operators.joins import ARRIVAL_ORDER, order_by_log_time
+from fleetledger.operators.decisions import Extras, decisions_of, journal_events, numbering_extras
 from fleetledger.operators.memory import MEMORY_SCHEMA, closing_memory, memory_columns
 from fleetledger.operators.timeline import Timeline
+from fleetledger.session import meanwhile
 from fleetledger.sources.backups import back_up_cars, restore_cars
-from fleetledger.sources.record_logs import Extent, Quarantine, RecordLog
+from fleetledger.sources.exports import PARTITION
+from fleetledger.sources.record_logs import Extent, Quarantine, RecordLog, scoped_schema
 from fleetledger.sources.tables import KeyedTable
-from fleetledger.sources.validation import first_fatal, is_fatal, valid_records, without_decoded_payloads
-from fleetledger.sources.workspace import cached, materialize, short_lived_steps
+from fleetledger.sources.validation import BadRecordError, is_fatal, parse_once, valid_records
+from fleetledger.sources.workspace import cached, short_lived_steps
 
 _JOURNAL_SCHEMA = (
     "feed string, seq long, arrival long, car_key string, logged_at timestamp_ntz, outcome string, listed boolean, "
@@ -34,7 +35,7 @@ _JOURNAL_SCHEMA = (
     "car_model string, renter_name string, is_reserved boolean, date_time timestamp_ntz"
 )
 # The order of one car's rows within a batch of the journal.
-_JOURNAL_ORDER = ("arrival", "feed")
+_JOURNAL_ORDER = ("arrival", "feed", "seq")
 
 
 class Outputs(Protocol):
@@ -51,8 +52,9 @@ class Ledger:
     :param clock: the time given to a car that is rejected before its first accepted change; by
         default the current time.
     :param strict: halt at the first unreadable record instead of setting it aside.
-    :param partition: for a source in which ``seq`` only orders the records of one partition of one
-        feed, a record's partition. The feeds of each delivery are then merged by their log times.
+    :param partitioned: for topics, where ``seq`` only orders the records of one ``partition_no`` of one
+        feed. Each partition then keeps its own cars, and decisions get a ``turn`` and a ``decision``
+        number; see :func:`~fleetledger.operators.decisions.numbering_extras`.
     """
 
     def __init__(
@@ -62,13 +64,16 @@ class Ledger:
         outputs: Outputs | None = None,
         clock: datetime | None = None,
         strict: bool = True,
-        partition: Column | None = None,
+        partitioned: bool = False,
     ) -> None:
-        self.folder = folder
-        self.journal = RecordLog(spark, f"{folder}/journal", _JOURNAL_SCHEMA)
-        self.quarantine = Quarantine(spark, f"{folder}/quarantine")
-        self.cars = KeyedTable(spark, f"{folder}/cars", MEMORY_SCHEMA, ["car_key"])
-        self._outputs, self._clock, self._strict, self._partition = outputs, clock, strict, partition
+        self.spark, self.folder = spark, folder
+        self.scope, self._numbers = ([PARTITION], ["turn", "decision"]) if partitioned else ([], [])
+        self._keys = [*self.scope, "car_key"]
+        journal_schema = ", ".join([_JOURNAL_SCHEMA, *(f"{name} long" for name in self._numbers)])
+        self.journal = RecordLog(spark, f"{folder}/journal", journal_schema, self.scope)
+        self.quarantine = Quarantine(spark, f"{folder}/quarantine", self.scope)
+        self.cars = KeyedTable(spark, f"{folder}/cars", scoped_schema(MEMORY_SCHEMA, self.scope), self._keys)
+        self._outputs, self._clock, self._strict = outputs, clock, strict
 
     def restore(self, backup: DataFrame) -> None:
         """Begin a new ledger with the cars of a backup log. On a ledger that was begun so, do nothing."""
@@ -85,18 +90,18 @@ class Ledger:
     def apply(self, checked: DataFrame) -> None:
         """Decide a delivery of checked records. Records that were decided before have no effect.
 
+        Records are decided in the order of their column ``arrival`` if they have one, and else of ``seq``.
+
         :raises BadRecordError: in strict mode, once everything before that record is published.
         """
         self.recover()
-        with short_lived_steps(), cached(without_decoded_payloads(checked)) as checked:
-            extent = Extent.of(checked, self._partition)
+        with short_lived_steps():
+            checked = parse_once(checked)
+            if "arrival" not in checked.columns:
+                checked = checked.withColumn("arrival", F.col("seq"))
+            extent = Extent.of(checked, self.scope)
             if self._strict and extent.unusable:
-                # A record that an earlier run set aside has been dealt with, and stops nothing.
-                stop = first_fatal(self.quarantine.unseen(checked.where(is_fatal()), extent))
-                if stop:
-                    earlier = checked.where(stop.is_preceded_by())
-                    self._decide(earlier, Extent.of(earlier, self._partition))
-                    raise stop
+                self._halt_at_fatal(checked, extent)
             self._decide(checked, extent)
 
     def recover(self) -> None:
@@ -110,32 +115,44 @@ class Ledger:
 
     def decisions(self) -> DataFrame:
         """Every decision so far."""
-        return decisions_of(self.journal.table.read())
+        return decisions_of(self.journal.table.read(), *self.scope, *self._numbers)
 
     def _unsettled(self) -> list[int]:
         return [number for number in self.journal.table.numbers()[-1:] if not self.cars.changes.has(number)]
 
+    def _halt_at_fatal(self, checked: DataFrame, extent: Extent) -> None:
+        # A record that an earlier run set aside has been dealt with, and stops nothing.
+        fatal = self.quarantine.unseen(checked.where(is_fatal()), extent)
+        (stop,) = fatal.agg(F.min(F.struct(*_JOURNAL_ORDER, "reason"))).first()
+        if stop:
+            place = F.struct(*(F.lit(stop[name]).alias(name) for name in _JOURNAL_ORDER))
+            earlier = checked.where(F.struct(*_JOURNAL_ORDER) < place)
+            self._decide(earlier, Extent.of(earlier, self.scope))
+            raise BadRecordError(stop.feed, stop.seq, stop.reason)
+
     def _decide(self, checked: DataFrame, extent: Extent) -> None:
         if not extent.rows:
             return
-        self.quarantine.set_aside(checked, extent)
-        events = self._with_arrival(valid_records(checked))
-        timeline = Timeline.plan(events, ["car_key"], _JOURNAL_ORDER, at_most=extent.rows)
-        with cached(self.cars.read(matching=checked)) as opening:
+        events, number = valid_records(checked), self.cars.changes.next_number()
+        extras = numbering_extras() if self._numbers else Extras()
+        with (
+            meanwhile(self.spark, lambda: self.quarantine.set_aside(checked, extent)) as set_aside,
+            cached(self.cars.read(matching=checked)) as opening,
+        ):
+            timeline = Timeline.plan(events, self._keys, _JOURNAL_ORDER, at_most=extent.rows)
             new_events = self.journal.unseen(events, extent)
-            journal = journal_events(new_events, timeline, self._clock or utc_now(), opening, memory_columns())
-            number = self.cars.changes.next_number()
-            self.journal.append(journal, extent, number)
+            journal = journal_events(new_events, timeline, self._clock or utc_now(), opening, memory_columns(), extras)
+            self.journal.append(journal, extent, number, after=set_aside)
             self._settle(number, opening)
 
-    def _with_arrival(self, events: DataFrame) -> DataFrame:
-        if self._partition is None:
-            return events.withColumn("arrival", F.col("seq"))
-        merged = order_by_log_time(events, Timeline.plan(events, ["car_key"], ARRIVAL_ORDER))
-        return materialize(merged.withColumnRenamed("position", "arrival"))
-
     def _settle(self, number: int, opening: DataFrame) -> None:
+        """Publish a batch and store its cars. They are written side by side, but the cars are committed last."""
         journal = self.journal.table.read([number])
-        if self._outputs:
-            self._outputs.publish(decisions_of(journal, "arrival"), self.journal.batch_id(number))
-        self.cars.upsert(closing_memory(journal, _JOURNAL_ORDER, opening), number)
+
+        def publish() -> None:
+            if self._outputs:
+                decisions = decisions_of(journal, *self.scope, *self._numbers)
+                self._outputs.publish(decisions, self.journal.batch_id(number))
+
+        with meanwhile(self.spark, publish) as published:
+            self.cars.upsert(closing_memory(journal, self._keys, _JOURNAL_ORDER, opening), number, after=published)

@@ -19,10 +19,11 @@ from fleetledger.sources.validation import (
     check_feeds,
     check_requests,
     first_fatal,
+    parse_once,
     unusable_records,
     valid_records,
 )
-from fleetledger.sources.workspace import materialize, scratch_folder
+from fleetledger.sources.workspace import materialize, scratch_folder, short_lived_steps
 
 _REPAIR_SCHEMA = (
     "car_key string, repaired long, decisions_before long, decisions_after long, changed_outcomes long, "
@@ -48,11 +49,14 @@ class Replay:
 
         :raises BadRecordError: with ``strict``, before anything is written.
         """
-        if strict and (stop := first_fatal(feeds.checked())):
-            raise stop
-        version = max(table.next_number() for table in (self.quarantine, self.decisions, self.repairs))
-        self.quarantine.commit(unusable_records(feeds.checked()), version)
-        self.decisions.commit(feeds.decisions(clock or utc_now()), version)
+        with short_lived_steps():
+            checked = parse_once(feeds.checked())
+            if strict and (stop := first_fatal(checked)):
+                raise stop
+            version = max(table.next_number() for table in (self.quarantine, self.decisions, self.repairs))
+            self.quarantine.commit(unusable_records(checked), version)
+            journal = journal_events(valid_records(checked), feeds.timeline, clock or utc_now())
+            self.decisions.commit(decisions_of(journal), version)
 
     def publish(self, outputs: DailyOutputs) -> DataFrame:
         """Replace ``outputs`` by the stored decisions, and return a manifest of what they now hold.
@@ -120,8 +124,10 @@ def sink_user_exceptions(spark: SparkSession, data_dir: str, output: str | None
 
 def _publish_one(spark: SparkSession, data_dir: str, destination: str, output: str | None) -> DataFrame:
     records = RECORDS_FOR[destination](Feeds.read(spark, data_dir).decisions())
-    path = output or scratch_folder(spark, destination)
-    return VersionedTable(spark, path, RECORD_SCHEMA, file_format="json").add(records)
+    table = VersionedTable(spark, output or scratch_folder(spark, destination), RECORD_SCHEMA, file_format="json")
+    published = table.add(records)
+    table.hide_superseded()
+    return published
 
 
 def _fingerprint() -> Column:

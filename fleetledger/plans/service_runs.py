@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
 from contextlib import suppress
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,25 +17,32 @@ from fleetledger.plans.feeds import REPLAY_CLOCK, Feeds
 from fleetledger.plans.ledger import Ledger
 from fleetledger.sources.exports import BACKUP_LOG, read_backup, table_path
 from fleetledger.sources.outputs import FileOutputs
-from fleetledger.sources.tables import save_table
+from fleetledger.sources.tables import BatchTable, save_table
 from fleetledger.sources.validation import BadRecordError, first_fatal, is_fatal
 from fleetledger.sources.workspace import materialize, scratch_folder
 
 
 def run_load(ledger: Ledger, feeds: Feeds, below: int | None = None) -> None:
-    """Decide the records beyond the ledger's progress, optionally only those ``below`` a ``seq``.
+    """Decide the records that are new to the ledger, going on only to ``below`` a ``seq`` if that is given.
 
-    Both bounds reach the file scan, so files with only older records are skipped. The next load
-    will not look back either: while an export's newest records are incomplete, stay ``below`` them.
+    In the files that the last load saw, only records beyond the ledger's progress are looked for, and
+    that bound reaches the scan. New and changed files are read whole, so a record that is exported
+    late is still decided, after those that overtook it.
     """
-    progress, seq = ledger.progress(), F.col("seq")
+    loads = BatchTable(ledger.spark, f"{ledger.folder}/loads", schema="")
+    progress, last_load, seq = ledger.progress(), loads.latest_note(), F.col("seq")
+    logs = {REQUEST: feeds.requests, CATALOG: feeds.catalog}
+    this_load = {"began_ms": time.time_ns() // 10**6, **{feed: records.inputFiles() for feed, records in logs.items()}}
 
-    def new_records(records: DataFrame, feed: str) -> DataFrame:
-        if feed in progress:
-            records = records.where(seq > progress[feed])
-        return records if below is None else records.where(seq < below)
+    def new_records(feed: str) -> DataFrame:
+        onward = logs[feed] if below is None else logs[feed].where(seq < below)
+        if feed not in progress:
+            return onward
+        overtaken = _in_unseen_files(logs[feed], last_load, feed).where(seq <= progress[feed])
+        return onward.where(seq > progress[feed]).union(overtaken)
 
-    ledger.apply(Feeds(new_records(feeds.requests, REQUEST), new_records(feeds.catalog, CATALOG)).checked())
+    ledger.apply(Feeds(new_records(REQUEST), new_records(CATALOG)).checked())
+    loads.commit(None, loads.next_number(), this_load)
 
 
 def backfill(ledger: Ledger, feeds: Feeds, live_from: datetime) -> int | None:
@@ -89,6 +98,19 @@ def stop_at_bad_record(spark: SparkSession, data_dir: str, output: str | None =
     return _progress_report(verdicts, ledger, stop)
 
 
+def _in_unseen_files(records: DataFrame, last_load: dict, feed: str) -> DataFrame:
+    """The records of files that are new or changed since a load; all records if that cannot be told."""
+    if not last_load:
+        return records
+    try:
+        file = records.metadataColumn("_metadata")
+    except AnalysisException:
+        return records
+    names = [path.rpartition("/")[2] for path in set(records.inputFiles()) - set(last_load[feed])]
+    is_changed = F.unix_millis(file["file_modification_time"]) >= last_load["began_ms"]
+    return records.where(file["file_name"].isin(names) | is_changed)
+
+
 def _progress_report(verdicts: DataFrame, ledger: Ledger, stop: BadRecordError | None) -> DataFrame:
     processed = stop.is_preceded_by() if stop else F.lit(True)
     records = verdicts.groupBy("feed").agg(

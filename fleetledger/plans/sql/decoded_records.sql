@@ -1,10 +1,12 @@
--- The distinct records of all five logs, with their top-level JSON fields and types as maps.
+-- The distinct records of all seven logs, with their top-level JSON fields and types as maps.
 WITH records AS (
     SELECT DISTINCT 'request' AS feed, seq, car_key, payload, logged_at FROM car_requests
     UNION ALL SELECT DISTINCT 'catalog', seq, car_key, payload, logged_at FROM car_catalog
     UNION ALL SELECT DISTINCT 'rented', seq, car_key, payload, logged_at FROM rented_archive
     UNION ALL SELECT DISTINCT 'exception', seq, car_key, payload, logged_at FROM exception_archive
     UNION ALL SELECT 'saved ' || store_name, seq, car_key, payload, NULL FROM saved_state
+    UNION ALL SELECT DISTINCT 'request topic', log_offset, car_key, payload, logged_at FROM request_topic
+    UNION ALL SELECT DISTINCT 'catalog topic', log_offset, car_key, payload, logged_at FROM catalog_topic
 ), judged AS (
     -- DuckDB also accepts trailing commas, NaN and Infinity.
     SELECT *, coalesce(json_valid(payload) AND NOT regexp_matches(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetledger.functions.messages import rejection_message
 from fleetledger.functions.outcomes import is_accepted, is_rejected
 from fleetledger.operators.catalog import listed_cars
-from fleetledger.operators.decisions import current_states, link_rejections
+from fleetledger.operators.decisions import current_states, last_decision_extras, link_rejections, streak_extras
 from fleetledger.operators.joins import order_by_log_time, requests_of_listed_cars, triggered_requests
 from fleetledger.operators.requests import REQUEST_COLUMNS, mark_freshness, merge_request_history, merge_requests
 from fleetledger.plans.feeds import Feeds, car_timeline, valid_catalog, valid_requests
@@ -67,7 +67,7 @@ def reservation_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def car_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holder, flag, time and last message of every car that has a decision."""
-    return current_states(reservation_decisions(spark, data_dir))
+    return current_states(Feeds.read(spark, data_dir).journal(extras=last_decision_extras()))
 
 
 def filter_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +92,4 @@ def rejection_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejection_state_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rejection with the accepted decision that was in force, and that decision's state."""
-    feeds = Feeds.read(spark, data_dir)
-    journal = feeds.journal().drop("logged_at", "user_name", "request_model")
-    return link_rejections(feeds.timeline.staged(journal), feeds.timeline)
+    return link_rejections(Feeds.read(spark, data_dir).journal(extras=streak_extras()))

@@ -21,11 +21,28 @@ from fleetledger.functions.outcomes import (
     is_request,
 )
 from fleetledger.functions.times import day_of
+from fleetledger.operators.decisions import journal_events
 from fleetledger.operators.timeline import Timeline, latest, preceding
-from fleetledger.plans.feeds import Feeds
+from fleetledger.plans.feeds import REPLAY_CLOCK, Feeds
 from fleetledger.sources.archives import UNPARSED, parse_changes, parse_rejections
-from fleetledger.sources.exports import EXCEPTION_LOG, RENTED_LOG, read_table, spread
-from fleetledger.sources.validation import CATALOG_FIELDS, REQUEST_FIELDS, unusable_records
+from fleetledger.sources.exports import (
+    CATALOG_TOPIC,
+    EXCEPTION_LOG,
+    PARTITION,
+    RENTED_LOG,
+    REQUEST_TOPIC,
+    read_table,
+    read_topic,
+    spread,
+)
+from fleetledger.sources.validation import (
+    CATALOG_FIELDS,
+    REQUEST_FIELDS,
+    check_feeds,
+    parse_once,
+    unusable_records,
+    valid_records,
+)
 from fleetledger.sources.workspace import materialize
 
 
@@ -36,10 +53,11 @@ def daily_feed_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     def tally(rows: DataFrame, fate: Column) -> DataFrame:
         return rows.groupBy("feed", day_of("logged_at").alias("day"), fate.alias("fate")).count()
 
-    raw = tally(feeds.records(), F.lit("raw_rows"))
-    unusable = tally(unusable_records(feeds.checked()), F.when(F.col("fatal"), "bad").otherwise("skipped"))
+    checked = parse_once(feeds.checked())
+    raw = tally(checked, F.lit("raw_rows"))
+    unusable = tally(unusable_records(checked), F.when(F.col("fatal"), "bad").otherwise("skipped"))
     answer = F.when(is_accepted(), "accepted").when(is_rejected(), "rejected").otherwise("silent")
-    valid = tally(feeds.journal(), answer)
+    valid = tally(journal_events(valid_records(checked), feeds.timeline, REPLAY_CLOCK), answer)
     fates = ["skipped", "bad", "accepted", "rejected", "silent"]
     days = raw.union(unusable).union(valid).groupBy("feed", "day").pivot("fate", ["raw_rows", *fates]).sum("count")
     copies = F.col("raw_rows") - sum(F.col(fate) for fate in fates)
@@ -141,6 +159,36 @@ def output_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def find_split_cars(events: DataFrame) -> DataFrame:
+    """The cars whose valid topic records lie in several partitions, with what goes wrong in each.
+
+    A partition with requests or deletes but no listing, while another has one, has a ``missed_listing``
+    or a ``missed_delete``. Two partitions with both requests and listings each keep a ``rival_state``.
+    """
+    requests, listings, deletes = map(F.col, ("requests", "listings", "deletes"))
+    records = events.select("feed", "seq", PARTITION, "car_key", "deleted").distinct()
+    counts = records.groupBy("car_key", PARTITION).agg(
+        F.count_if(is_request()).alias("requests"),
+        F.count_if(~F.col("deleted")).alias("listings"),
+        F.count_if("deleted").alias("deletes"),
+    )
+    # A car has at most one row for each partition here.
+    car, has_state = Window.partitionBy("car_key"), (requests > 0) & (listings > 0)
+    only_listed_elsewhere = (listings == 0) & (F.sum(listings).over(car) > 0)
+    finding = (
+        F.when((requests > 0) & only_listed_elsewhere, "missed_listing")
+        .when(has_state & (F.count_if(has_state).over(car) > 1), "rival_state")
+        .when((deletes > 0) & only_listed_elsewhere, "missed_delete")
+    )
+    return counts.withColumns({"partitions": F.count("*").over(car), "finding": finding}).where(F.col("partitions") > 1)
+
+
+def copartition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the cars whose records lie in different partitions of the two dumped topics."""
+    requests, catalog = (spread(read_topic(spark, data_dir, name)) for name in (REQUEST_TOPIC, CATALOG_TOPIC))
+    return find_split_cars(valid_records(check_feeds(requests, catalog)))
+
+
 def _change_finding() -> Column:
     prior = F.col("prior")
     return (

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.functions.outcomes import (
+    CANCELLED,
+    RESERVED,
     is_accepted,
     is_catalog,
     is_decided,
@@ -17,7 +19,7 @@ from fleetledger.functions.outcomes import (
     means_reserve,
 )
 from fleetledger.functions.times import interval, seconds_between
-from fleetledger.operators.decisions import holder_token
+from fleetledger.operators.decisions import Extras, holder_token
 from fleetledger.operators.requests import mark_freshness
 from fleetledger.operators.swaps import Swap, replay_swaps
 from fleetledger.operators.timeline import following, latest, preceding, running_count
@@ -32,20 +34,25 @@ def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     Such a request is ``superseded`` by the car's next request, ``decided`` by its next listing, or
     still ``waiting``.
     """
-    feeds = Feeds.read(spark, data_dir)
-    journal = feeds.journal(listed=is_set("listed")).select("feed", "seq", "car_key", "user_name", "listed", "outcome")
-    is_listing = is_catalog() & F.col("listed")
-    scanned = feeds.timeline.scan(
-        feeds.timeline.staged(journal.where(is_request() | is_listing)),
-        was_listed=latest(F.when(is_listing, True)),
-        next=following(F.struct("feed", "seq", "outcome")),
-    )
+    is_listing, is_unanswered = is_catalog() & is_set("listed"), is_request() & ~is_set("listed")
+    matters = is_request() | is_listing
+    own = F.when(is_unanswered, F.struct("seq", "user_name", "was_listed"))
+    neighbours = {
+        "previous": preceding(F.when(matters, F.struct(own.alias("unanswered")))),
+        "is_followed": following(F.when(matters, True)),
+    }
+    extras = Extras([{"was_listed": latest(F.when(is_listing, True))}, neighbours])
+    journal = Feeds.read(spark, data_dir).journal(extras=extras, listed=F.col("listed")).where(matters)
+    # Outcomes are only known after the fold, so a request is reported by the record that follows it, if any.
+    previous = F.struct(F.col("previous.unanswered").alias("request"), F.struct("feed", "seq", "outcome").alias("next"))
+    last = F.struct(F.when(F.col("is_followed").isNull(), own).alias("request"), F.lit(None).alias("next"))
+    found = journal.select("car_key", F.inline(F.array(previous, last))).where(F.col("request").isNotNull())
     by_listing = is_catalog("next.feed")
-    return scanned.where(~F.col("listed")).select(
-        "seq",
+    return found.select(
+        "request.seq",
         "car_key",
-        "user_name",
-        F.when(F.col("was_listed"), "delisted").otherwise("unknown_car").alias("reason"),
+        "request.user_name",
+        F.when(F.col("request.was_listed"), "delisted").otherwise("unknown_car").alias("reason"),
         F.when(F.col("next").isNull(), "waiting").when(by_listing, "decided").otherwise("superseded").alias("fate"),
         F.col("next.seq").alias("next_seq"),
         F.when(by_listing, F.col("next.outcome")).alias("outcome"),
@@ -70,24 +77,22 @@ def catalog_replay_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``attempt`` counts that request's decisions so far; 1 means that it had waited for a listing.
     """
-    feeds = Feeds.read(spark, data_dir)
-    timeline, decided = feeds.timeline, is_decided()
-    journal = feeds.journal().select("feed", "seq", "car_key", "logged_at", "user_name", "outcome")
-    counted = timeline.scan(
-        timeline.staged(journal), decisions=running_count(decided), previous=preceding(F.col("outcome"))
-    )
-    decisions_before = (F.col("decisions") - decided.cast("long")).alias("decisions_before")
-    request = F.when(is_request(), F.struct("seq", "logged_at", decisions_before))
-    traced = timeline.scan(counted, request=latest(request))
-    attempt = F.col("decisions") - F.col("request.decisions_before")
-    return traced.where(is_catalog() & decided).select(
+    decisions, triggers = F.col("decisions"), F.col("triggers")
+    request = F.struct("seq", "logged_at", (decisions - triggers.cast("long")).alias("decisions_before"))
+    scans = [{"decisions": running_count(triggers)}, {"request": latest(F.when(is_request(), request))}]
+    journal = Feeds.read(spark, data_dir).journal(extras=Extras(scans, stamp=["decisions"]))
+    attempt = decisions - F.col("request.decisions_before")
+    # Unless the previous attempt was accepted, it met the same state as this one and so had the same outcome.
+    acceptance = F.when(F.col("is_reserved"), RESERVED).otherwise(CANCELLED)
+    previous = F.when(F.col("accepted.decisions") == decisions - 1, acceptance).otherwise(F.col("outcome"))
+    return journal.where(is_catalog() & is_decided()).select(
         "seq",
         "car_key",
         "user_name",
         "outcome",
         F.col("request.seq").alias("request_seq"),
         attempt.alias("attempt"),
-        F.when(attempt > 1, F.col("previous")).alias("previous_outcome"),
+        F.when(attempt > 1, previous).alias("previous_outcome"),
         seconds_between(F.col("request.logged_at"), F.col("logged_at")).alias("age_seconds"),
     )
 

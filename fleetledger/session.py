@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -52,5 +53,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def side_by_side(spark: SparkSession, job: Callable[[_Item], _Result], items: Iterable[_Item]) -> list[_Result]:
     """Run a Spark job for each of a few items at the same time, so that they share the cluster."""
     with ThreadPoolExecutor() as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [threads.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, job: Callable[[], object]) -> Iterator[Callable[[], object]]:
+    """Run a Spark job beside a ``with`` block. The block gets a function that waits for its success."""
+    with ThreadPoolExecutor() as threads:
+        running = threads.submit(copy_context().run, inheritable_thread_target(spark)(job))
+        yield running.result
+    running.result()

@@ -34,7 +34,7 @@ def parse_changes(records: DataFrame) -> DataFrame:
     return readable_changes(check_changes(records))
 
 
-def parse_rejections(records: DataFrame) -> DataFrame:
+def parse_rejections(records: DataFrame, with_payload: bool = False) -> DataFrame:
     """Recover outcome, user, model and renter from published rejections, copies included.
 
     A record whose message is not wholly one of the known sentences has the outcome ``UNPARSED``.
@@ -42,7 +42,8 @@ def parse_rejections(records: DataFrame) -> DataFrame:
     rows = with_payload_fields(records, EXCEPTION_FIELDS)
     for columns in _message_steps():
         rows = rows.withColumns(columns)
-    return select_decoded(rows, records.columns, _decoded_rejection()).drop("payload")
+    rejections = select_decoded(rows, records.columns, _decoded_rejection())
+    return rejections if with_payload else rejections.drop("payload")
 
 
 @cache

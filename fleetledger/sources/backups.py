@@ -65,20 +65,23 @@ def back_up_cars(cars: DataFrame) -> DataFrame:
         dateTime=F.col("request_time"),
         requiredAction=F.col("required_action"),
     )
-    message = F.col("message")
-    state = F.when(message.isNull(), json_object(**state_fields())).otherwise(
-        json_object(**state_fields(), message=message)
-    )
     entries = cars.select(
         "car_key",
         F.when(is_set("listed"), "{}").alias(CATALOG_STORE),
         F.when(F.col("has_request"), request).alias(REQUEST_STORE),
-        F.when(F.col("has_state"), state).alias(STATE_STORE),
+        F.when(F.col("has_state"), state_payload()).alias(STATE_STORE),
     ).unpivot("car_key", None, "store_name", "payload")
     return entries.where(F.col("payload").isNotNull()).select(
         F.monotonically_increasing_id().alias("seq"), "store_name", "car_key", "payload"
     )
 
 
+def state_payload() -> Column:
+    """A car's state as its store holds it, with a ``message`` only after a rejection."""
+    message = F.col("message")
+    with_message = json_object(**state_fields(), message=message)
+    return F.when(message.isNull(), json_object(**state_fields())).otherwise(with_message)
+
+
 def _if_live(store: str, fields: Column) -> Column:
     return F.when(is_object(F.col(store), fields) & parse_wire_time(fields["dateTime"]).isNotNull(), fields)

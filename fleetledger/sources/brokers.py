@@ -10,16 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.functions.times import from_instant
+from fleetledger.sources.exports import PARTITION
 from fleetledger.sources.outputs import RECORDS_FOR, RENTED_CARS, USER_EXCEPTIONS
 
 CONNECTOR = "kafka"
-# The low bits of a record's ``seq``, which hold its partition.
-_PARTITION_BITS = 16
+# How the outputs of a partitioned ledger are stored when they go to folders instead of topics.
+TOPIC_RECORD_SCHEMA = "cause string, seq long, partition_no int, car_key string, decision long, payload string"
 
 
 class Broker(Protocol):
     """Topics whose messages have the columns of Spark's Kafka connector."""
 
+    spark: SparkSession
+
     def subscribe(self, topic: str) -> DataFrame:
         """A stream of ``key``, ``value``, ``partition``, ``offset`` and ``timestamp``, from the start."""
 
@@ -34,13 +37,17 @@ class Broker(Protocol):
 class KafkaBroker:
     """An Apache Kafka cluster. It needs the ``spark-sql-kafka-0-10`` package on the class path.
 
-    ``messages_per_batch`` bounds how much of a backlog one batch takes on; the rest waits its turn.
+    ``messages_per_batch`` bounds how much of a backlog one batch reads from each topic. It changes no
+    decision, because the service keeps the topics in step. Missing output topics are created with
+    ``new_partitions`` and ``new_replicas``.
     """
 
     spark: SparkSession
     servers: str
     client_settings: Mapping[str, str] = field(default_factory=dict)
     messages_per_batch: int = 5_000_000
+    new_partitions: int = 1
+    new_replicas: int = 1
 
     def subscribe(self, topic: str) -> DataFrame:
         """The topic's committed messages, from the earliest."""
@@ -54,16 +61,21 @@ class KafkaBroker:
         messages.write.format(CONNECTOR).options(**options).save(mode="append", topic=topic)
 
     def create_topics(self, topics: Sequence[str]) -> None:
-        """Create the missing topics with the cluster's default partitions and replicas."""
+        """Create the missing topics, with their replicas dealt over the brokers in turn."""
         java = self.spark._jvm
         settings = java.java.util.Properties()
         for name, value in {"bootstrap.servers": self.servers, **self.client_settings}.items():
             settings.setProperty(name, value)
-        package, default = java.org.apache.kafka.clients.admin, java.java.util.Optional.empty()
+        package = java.org.apache.kafka.clients.admin
         admin = package.AdminClient.create(settings)
         try:
             missing = set(topics) - set(admin.listTopics().names().get())
-            admin.createTopics([package.NewTopic(topic, default, default) for topic in missing]).all().get()
+            nodes = [node.id() for node in admin.describeCluster().nodes().get().toArray()]
+            replicas = {
+                partition: [nodes[(partition + replica) % len(nodes)] for replica in range(self.new_replicas)]
+                for partition in range(self.new_partitions)
+            }
+            admin.createTopics([package.NewTopic(topic, replicas) for topic in missing]).all().get()
         finally:
             admin.close()
 
@@ -73,20 +85,16 @@ class KafkaBroker:
 
 
 def topic_records(messages: DataFrame) -> DataFrame:
-    """Messages as log records. ``seq`` is unique in the topic and rises within each partition."""
+    """Messages as log records, with the offset as ``seq`` and with their ``partition_no``."""
     return messages.select(
-        (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("seq"),
+        F.col("offset").alias("seq"),
         F.col("key").cast("string").alias("car_key"),
         F.col("value").cast("string").alias("payload"),
         from_instant(F.col("timestamp")).alias("logged_at"),
+        F.col("partition").alias(PARTITION),
     )
 
 
-def record_partition() -> Column:
-    """The topic partition from which a row of :func:`topic_records` came."""
-    return F.col("seq").bitwiseAND((1 << _PARTITION_BITS) - 1)
-
-
 class TopicOutputs:
     """Both outputs as topics, which are created if they are missing.
 
@@ -94,21 +102,21 @@ class TopicOutputs:
     ``decision`` is the same both times and unique otherwise, which lets consumers drop the repeat.
     """
 
-    def __init__(self, broker: Broker, rented_cars: str, user_exceptions: str) -> None:
-        self._broker = broker
+    def __init__(self, broker: Broker, rented_cars: str, user_exceptions: str, turns_per_send: int = 250_000) -> None:
+        self._broker, self._turns_per_send = broker, turns_per_send
         self._topics = {RENTED_CARS: rented_cars, USER_EXCEPTIONS: user_exceptions}
         broker.create_topics(list(self._topics.values()))
 
     def publish(self, decisions: DataFrame, batch_id: str) -> None:
-        """Send a batch of a ledger's decisions, each car's in order.
+        """Send a batch of a partitioned ledger's decisions, each car's in order.
 
-        A topic partition takes a car's messages one by one anyway, so one task sends them. The
-        broker's limit on the size of a batch bounds that task.
+        Order needs one sender per car, so a busy car's decisions go in successive sends of bounded size.
         """
-        identity = F.concat_ws(":", "cause", "seq").cast("binary")
-        headers = F.array(F.struct(F.lit("decision").alias("key"), identity.alias("value")))
-        for destination, topic in self._topics.items():
-            records = RECORDS_FOR[destination](decisions)
-            ordered = records.repartition("car_key").sortWithinPartitions("arrival", "cause")
-            key, value = (F.col(name).cast("binary") for name in ("car_key", "payload"))
-            self._broker.send(topic, ordered.select(key.alias("key"), value.alias("value"), headers.alias("headers")))
+        identity = F.concat_ws(":", "cause", PARTITION, "seq").cast("binary")
+        headers = F.array(F.struct(F.lit("decision").alias("key"), identity.alias("value"))).alias("headers")
+        key, value = (F.col(name).cast("binary") for name in ("car_key", "payload"))
+        for done in range(0, decisions.agg(F.max("turn")).first()[0] or 0, self._turns_per_send):
+            due = decisions.where(F.col("turn").between(done + 1, done + self._turns_per_send))
+            for destination, topic in self._topics.items():
+                ordered = RECORDS_FOR[destination](due).repartition(PARTITION, "car_key").sortWithinPartitions("turn")
+                self._broker.send(topic, ordered.select(key.alias("key"), value.alias("value"), headers))

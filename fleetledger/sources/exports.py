@@ -9,6 +9,9 @@ from fleetledger.sources.workspace import estimated_bytes
 
 # ``seq`` is the arrival order; rows of one log with the same ``seq`` are copies of one record.
 LOG_SCHEMA = "seq long, car_key string, payload string, logged_at timestamp_ntz"
+# A dumped topic has an order only within each partition.
+TOPIC_SCHEMA = "log_offset long, car_key string, payload string, logged_at timestamp_ntz, partition_no int"
+PARTITION = "partition_no"
 BACKUP_SCHEMA = "seq long, store_name string, car_key string, payload string"
 
 # The tables of a data folder.
@@ -17,6 +20,8 @@ CATALOG_LOG = "car_catalog"
 RENTED_LOG = "rented_archive"
 EXCEPTION_LOG = "exception_archive"
 BACKUP_LOG = "saved_state"
+REQUEST_TOPIC = "request_topic"
+CATALOG_TOPIC = "catalog_topic"
 
 _WORTH_A_TASK_BYTES = 256 << 10
 _SMALLEST_SCAN_BYTES = 4 << 20
@@ -42,12 +47,21 @@ def read_backup(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BACKUP_SCHEMA).parquet(path)
 
 
+def read_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the two dumped topics of a data folder, with each record's offset as its ``seq``."""
+    return spark.read.schema(TOPIC_SCHEMA).parquet(table_path(data_dir, name)).withColumnRenamed("log_offset", "seq")
+
+
 def stream_log(
-    spark: SparkSession, inbox: str, file_format: str = "parquet", files_per_batch: int | None = None
+    spark: SparkSession,
+    inbox: str,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
+    schema: str = LOG_SCHEMA,
 ) -> DataFrame:
     """The files that arrive anywhere below ``inbox`` as a stream, beginning with the oldest."""
     Folder(spark, inbox).create()
-    reader = spark.readStream.format(file_format).schema(LOG_SCHEMA)
+    reader = spark.readStream.format(file_format).schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(inbox, recursiveFileLookup=True, mode="FAILFAST")

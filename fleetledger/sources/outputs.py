@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,9 +47,15 @@ RECORDS_FOR = {RENTED_CARS: rented_car_records, USER_EXCEPTIONS: user_exception_
 
 
 class FileOutputs:
-    """Both outputs as growing folders of JSON lines, which are created if they are missing."""
+    """Both outputs as growing folders of JSON lines, which are created if they are missing.
 
-    def __init__(self, spark: SparkSession, rented_cars: str, user_exceptions: str) -> None:
+    ``schema`` names the columns of the decisions that are written beside each payload.
+    """
+
+    def __init__(
+        self, spark: SparkSession, rented_cars: str, user_exceptions: str, schema: str = RECORD_SCHEMA
+    ) -> None:
+        self._schema = schema
         paths = {RENTED_CARS: rented_cars, USER_EXCEPTIONS: user_exceptions}
         self.tables = {destination: self._table(spark, path) for destination, path in paths.items()}
         for table in self.tables.values():
@@ -68,9 +75,9 @@ class FileOutputs:
         """Write one output's share of a batch, unless it is there already."""
         self.tables[destination].commit(RECORDS_FOR[destination](decisions), number, note={"id": batch_id})
 
-    def read(self) -> DataFrame:
-        """The records of both outputs, with their ``destination``."""
-        numbers = self._readable()
+    def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
+        """The records of both outputs, or of some of their writes, with their ``destination``."""
+        numbers = self.readable() if numbers is None else numbers
         rented, rejected = (
             table.read(numbers).withColumn("destination", F.lit(destination))
             for destination, table in self.tables.items()
@@ -78,28 +85,31 @@ class FileOutputs:
         first = ["cause", "seq", "car_key", "destination"]
         return rented.union(rejected).select(*first, *rented.drop(*first).columns)
 
+    def readable(self) -> list[int]:
+        """The writes that have reached both outputs."""
+        return sorted(set.intersection(*(set(table.numbers()) for table in self.tables.values())))
+
     def _number_for(self, batch_id: str) -> int:
         """The number that an interrupted write of this batch has taken, or else a new one."""
         begun = [table for table in self.tables.values() if table.latest_note().get("id") == batch_id]
         return begun[0].numbers()[-1] if begun else max(table.next_number() for table in self.tables.values())
 
     def _table(self, spark: SparkSession, path: str) -> BatchTable:
-        return BatchTable(spark, path, RECORD_SCHEMA, file_format="json")
-
-    def _readable(self) -> list[int]:
-        """The writes that have reached both outputs."""
-        return sorted(set.intersection(*(set(table.numbers()) for table in self.tables.values())))
+        return BatchTable(spark, path, self._schema, file_format="json")
 
 
 class DailyOutputs(FileOutputs):
     """Outputs that are rebuilt as a whole, in a folder for each day on which a cause was logged."""
 
     def replace(self, decisions: DataFrame) -> None:
-        """Write a new version of both outputs, which readers see once both are complete."""
+        """Write a new version of both outputs, and hide the older ones once both are complete."""
         self.publish(decisions.withColumn("day", day_of("logged_at")), uuid.uuid4().hex)
+        for table in self.tables.values():
+            table.hide_superseded()
 
-    def _table(self, spark: SparkSession, path: str) -> BatchTable:
-        return VersionedTable(spark, path, f"{RECORD_SCHEMA}, day date", partition_by=["day"], file_format="json")
+    def readable(self) -> list[int]:
+        """The newest version that has reached both outputs."""
+        return super().readable()[-1:]
 
-    def _readable(self) -> list[int]:
-        return super()._readable()[-1:]
+    def _table(self, spark: SparkSession, path: str) -> BatchTable:
+        return VersionedTable(spark, path, f"{self._schema}, day date", partition_by=["day"], file_format="json")

@@ -4,16 +4,25 @@ from __future__ import annotations
 
 import uuid
 from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.sources.tables import BatchTable
 from fleetledger.sources.validation import QUARANTINE_SCHEMA, unusable_records
 from fleetledger.sources.workspace import materialize
 
-_IDENTITY = ["feed", "seq"]
+
+def lane_of(scope: Sequence[str] = ()) -> Column:
+    """The name of a record's lane. ``scope`` has the partition column if ``seq`` only counts within a partition."""
+    return F.concat_ws(":", "feed", *scope)
+
+
+def scoped_schema(schema: str, scope: Sequence[str]) -> str:
+    """A schema with the columns of ``scope`` added."""
+    return ", ".join([schema, *(f"{name} int" for name in scope)])
 
 
 @dataclass(frozen=True)
@@ -29,12 +38,11 @@ class Extent:
     unusable: int
 
     @classmethod
-    def of(cls, checked: DataFrame, partition: Column | None = None) -> Extent:
+    def of(cls, checked: DataFrame, scope: Sequence[str] = ()) -> Extent:
         """Measure a delivery of checked records. Only one row for each lane is collected."""
-        lane = F.col("feed") if partition is None else F.concat_ws(":", "feed", partition)
         measures = {"lowest": F.min("seq"), "highest": F.max("seq"), "rows": F.count("*"), "bad": F.count("reason")}
         columns = [measure.alias(name) for name, measure in measures.items()]
-        lanes = checked.groupBy(lane.alias("lane")).agg(*columns).collect()
+        lanes = checked.groupBy(lane_of(scope).alias("lane")).agg(*columns).collect()
         return cls(
             lowest={row.lane: row.lowest for row in lanes},
             highest={row.lane: row.highest for row in lanes},
@@ -44,14 +52,15 @@ class Extent:
 
 
 class RecordLog:
-    """Rows identified by ``feed`` and ``seq``. Each batch notes how far the feeds had come.
+    """Rows identified by their lane and ``seq``. Each batch notes how far the feeds had come.
 
     The notes tell which batches can hold a record of a new delivery. For a delivery in order there
     are none, so checking for copies then reads nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self.table = BatchTable(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, schema: str, scope: Sequence[str] = ()) -> None:
+        self.table = BatchTable(spark, path, scoped_schema(schema, scope))
+        self._scope = scope
 
     def progress(self) -> dict[str, int]:
         """The highest ``seq`` delivered so far in each lane."""
@@ -72,24 +81,25 @@ class RecordLog:
         candidates = numbers[bisect_left(numbers, True, key=reaches_delivery) :]
         if not candidates:
             return rows
+        identity = ["feed", *self._scope, "seq"]
         # Old records are usually few. Once stored, they are broadcast and the log is not shuffled.
-        old = materialize(rows.where(F.col("seq") <= max(self.progress().values())).select(*_IDENTITY).distinct())
-        return rows.join(self.table.read(candidates).join(old, _IDENTITY, "left_semi"), _IDENTITY, "left_anti")
+        old = materialize(rows.where(F.col("seq") <= max(self.progress().values())).select(*identity).distinct())
+        return rows.join(self.table.read(candidates).join(old, identity, "left_semi"), identity, "left_anti")
 
-    def append(self, rows: DataFrame, extent: Extent, number: int) -> None:
-        """Add the :meth:`unseen` rows of a delivery as a new batch."""
+    def append(self, rows: DataFrame, extent: Extent, number: int, after: Callable[[], object] | None = None) -> None:
+        """Add the :meth:`unseen` rows of a delivery as a new batch, which shows once ``after`` has returned."""
         progress = self.progress()
         progress |= {feed: max(seq, progress.get(feed, seq)) for feed, seq in extent.highest.items()}
-        self.table.commit(rows, number, note={"progress": progress, "id": uuid.uuid4().hex})
+        self.table.commit(rows, number, {"progress": progress, "id": uuid.uuid4().hex}, after)
 
 
 class Quarantine(RecordLog):
     """The unusable records of all deliveries."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, QUARANTINE_SCHEMA)
+    def __init__(self, spark: SparkSession, path: str, scope: Sequence[str] = ()) -> None:
+        super().__init__(spark, path, QUARANTINE_SCHEMA, scope)
 
     def set_aside(self, checked: DataFrame, extent: Extent) -> None:
         """Store those of a delivery's unusable records that are not stored yet."""
         if extent.unusable:
-            self.append(self.unseen(unusable_records(checked), extent), extent, self.table.next_number())
+            self.append(self.unseen(unusable_records(checked, *self._scope), extent), extent, self.table.next_number())

@@ -10,21 +10,45 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from bisect import bisect_left, bisect_right, insort
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetledger.sources.folders import Folder
 from fleetledger.sources.lookups import rows_with_keys
-from fleetledger.sources.workspace import scratch_folder
+from fleetledger.sources.workspace import estimated_bytes, scratch_folder
 
 _NOTE = "_note.json"
 
+# A smaller keyed table is scanned faster than the buckets of a lookup are found.
+PRUNE_FROM_BYTES = 8 << 20
+_BUCKET = "_bucket"
+_MOST_LISTED_BUCKETS = 2_000
+# Parquet skips pages by each value of a list up to this length, but only by the extremes of a longer one.
+_EXACT_LIST_LENGTH = 10
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
+
+Listings = dict[str, list[int]]
+_listings: ContextVar[Listings] = ContextVar("listings")
+
+
+@contextmanager
+def sole_writer(listings: Listings) -> Iterator[None]:
+    """List each table only once and keep its batch numbers in ``listings``, for a job that owns its tables."""
+    token = _listings.set(listings)
+    try:
+        yield
+    finally:
+        _listings.reset(token)
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -37,6 +61,7 @@ class BatchTable:
     schema: str
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     @cached_property
     def columns(self) -> list[str]:
@@ -49,30 +74,42 @@ class BatchTable:
 
     def numbers(self, before: int | None = None) -> list[int]:
         """The committed batches, or those below ``before``, oldest first."""
-        names = (name.partition("=") for name in Folder(self.spark, self.path).names())
-        numbers = sorted(int(number) for kind, _, number in names if kind == self.LABEL)
-        return [number for number in numbers if before is None or number < before]
+        listings = _listings.get({})
+        if self.path not in listings:
+            names = (name.partition("=") for name in Folder(self.spark, self.path).names())
+            listings[self.path] = sorted(int(number) for kind, _, number in names if kind == self.LABEL)
+        numbers = listings[self.path]
+        return numbers[: None if before is None else bisect_left(numbers, before)]
 
     def next_number(self) -> int:
         """The number after the newest batch."""
-        return max(self.numbers(), default=-1) + 1
+        return max(self.numbers()[-1:], default=-1) + 1
 
     def has(self, number: int) -> bool:
         """Whether this batch is committed."""
         return self._folder(number).exists()
 
-    def commit(self, rows: DataFrame, number: int, note: dict | None = None) -> None:
-        """Store ``rows``, with a small ``note``, unless the batch exists."""
+    def commit(
+        self, rows: DataFrame | None, number: int, note: dict | None = None, after: Callable[[], object] | None = None
+    ) -> None:
+        """Store ``rows``, if any, with a small ``note``, unless the batch exists.
+
+        The batch only becomes visible once the call ``after`` has returned.
+        """
         if self.has(number):
             return
-        rows = rows.selectExpr(*self.columns)
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
         draft = Folder(self.spark, f"{self.path}/_draft-{uuid.uuid4().hex}")
-        rows.write.format(self.file_format).partitionBy(*self.partition_by).save(draft.path)
+        if rows is not None:
+            rows = rows.selectExpr(*self.columns)
+            if self.partition_by:
+                rows = rows.hint("rebalance", *self.partition_by)
+            rows.write.format(self.file_format).partitionBy(*self.partition_by).save(draft.path, **self.options)
         if note is not None:
             draft.write_text(_NOTE, json.dumps(note))
+        if after:
+            after()
         draft.rename_to(self._folder(number))
+        insort(_listings.get({}).get(self.path, []), number)
 
     def add(self, rows: DataFrame, note: dict | None = None) -> DataFrame:
         """Commit ``rows`` as the next batch and return it."""
@@ -120,53 +157,103 @@ class VersionedTable(BatchTable):
 
     LABEL = "version"
 
+    def hide_superseded(self) -> None:
+        """Give the older versions names that begin with an underscore, which plain readers of the folder skip."""
+        for number in self.numbers()[:-1]:
+            self._folder(number).rename_to(Folder(self.spark, f"{self.path}/_superseded-{number}"))
+        _listings.get({}).pop(self.path, None)
+
 
 class KeyedTable:
-    """One current row per key. A batch writes only the rows that it changes.
+    """One current row per key. A batch writes only the rows that it changes. A null is a key like any other.
+
+    Rows are found by the columns ``lookup``, by default the keys. Files are sorted by a hash bucket of
+    those, so Parquet's statistics let a lookup skip all pages but the ones of its own buckets.
 
-    Readers merge the changes into the newest snapshot, and a new snapshot is written after every
-    ``snapshot_every`` batches to keep that merge short. A null is a key like any other.
+    Readers merge the changes into the snapshots. Every ``snapshot_every`` batches, the changes become
+    a snapshot, which takes in only those older ones that are not much larger than itself. So a small
+    batch never pays for rewriting a large table, and there are logarithmically many snapshots.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        snapshot_every: int = 16,
+        lookup: Sequence[str] | None = None,
     ) -> None:
-        self.changes = BatchTable(spark, f"{path}/changes", schema)
-        self._snapshots = VersionedTable(spark, f"{path}/snapshots", schema)
-        self._keys = list(keys)
+        stored = f"{schema}, {_BUCKET} int"
+        self.changes = BatchTable(spark, f"{path}/changes", stored, options=_SMALL_PAGES)
+        self._snapshots = VersionedTable(spark, f"{path}/snapshots", stored, options=_SMALL_PAGES)
+        self._keys, self._lookup = list(keys), list(lookup or keys)
         self._snapshot_every = snapshot_every
 
-    def upsert(self, rows: DataFrame, number: int, note: dict | None = None) -> None:
-        """Insert or replace ``rows``, at most one per key, as batch ``number``."""
-        self.changes.commit(rows, number, note)
-        if len(self._parts(before=number + 1)[1]) >= self._snapshot_every:
-            self._snapshots.commit(self.read(before=number + 1), number)
+    def upsert(
+        self, rows: DataFrame, number: int, note: dict | None = None, after: Callable[[], object] | None = None
+    ) -> None:
+        """Insert or replace ``rows``, at most one per key, as batch ``number``; see :meth:`BatchTable.commit`."""
+        self.changes.commit(rows.withColumn(_BUCKET, self._bucket()).sortWithinPartitions(_BUCKET), number, note, after)
+        snapshots, changes = self._parts(before=number + 1)
+        if len(changes) >= self._snapshot_every:
+            self._take_snapshot(snapshots, changes)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table now or just ``before`` a batch, optionally only the keys found in ``matching``."""
-        snapshot, changes = self._parts(before)
-        versions = self._stack(snapshot, changes)
-        if matching is not None:
-            versions = rows_with_keys(versions, matching, self._keys)
-        if len(snapshot + changes) <= 1:
-            return versions.drop(BatchTable.LABEL)
+        """The table now or just ``before`` a batch, optionally only the rows that ``matching`` looks up."""
+        snapshots, changes = self._parts(before)
+        versions = self._stack(snapshots, changes)
+        if matching is not None and snapshots + changes:
+            versions = rows_with_keys(self._in_buckets_of(matching, versions), matching, self._lookup)
+        return (self._merge(versions) if len(snapshots + changes) > 1 else versions).drop(BatchTable.LABEL, _BUCKET)
+
+    def changed_by(self, number: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self.changes.read([number]).drop(_BUCKET)
+
+    def _bucket(self) -> Column:
+        return F.hash(*self._lookup)
+
+    def _in_buckets_of(self, matching: DataFrame, versions: DataFrame) -> DataFrame:
+        """Push a lookup's buckets into the scan, unless they are too many to list."""
+        if estimated_bytes(versions) < PRUNE_FROM_BYTES:
+            return versions
+        buckets = matching.select(self._bucket()).distinct().take(_MOST_LISTED_BUCKETS + 1)
+        if len(buckets) > _MOST_LISTED_BUCKETS:
+            return versions
+        return versions.where(_bucket_search(sorted(bucket for (bucket,) in buckets)))
+
+    def _take_snapshot(self, snapshots: list[int], changes: list[int]) -> None:
+        size, beneath = estimated_bytes(self.changes.read(changes)), list(snapshots)
+        while beneath and (older := estimated_bytes(self._snapshots.read(beneath[-1:]))) <= 2 * size:
+            size += older
+            beneath.pop()
+        merged = self._merge(self._stack(snapshots[len(beneath) :], changes))
+        self._snapshots.commit(merged.orderBy(_BUCKET), changes[-1], note={"beneath": beneath})
+
+    def _merge(self, versions: DataFrame) -> DataFrame:
         row = F.struct(*self.changes.columns)
         return versions.groupBy(*self._keys).agg(F.max_by(row, BatchTable.LABEL).alias("row")).select("row.*")
 
-    def unmerged(self, before: int | None = None) -> DataFrame:
-        """The current rows and some outdated ones, without a shuffle: a cheap way to find keys to read."""
-        return self._stack(*self._parts(before))
-
-    def _stack(self, snapshot: list[int], changes: list[int]) -> DataFrame:
+    def _stack(self, snapshots: list[int], changes: list[int]) -> DataFrame:
         versions = self.changes.read_numbered(changes)
-        if snapshot:
-            return versions.unionByName(self._snapshots.read(snapshot).withColumn(BatchTable.LABEL, F.lit(-1)))
-        return versions
+        return versions.union(self._snapshots.read_numbered(snapshots)) if snapshots else versions
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if any, and the batches of changes since."""
-        snapshot = self._snapshots.numbers(before)[-1:]
-        return snapshot, [number for number in self.changes.numbers(before) if number > max(snapshot, default=-1)]
+        """The snapshots in use, oldest first, and the batches of changes since."""
+        newest, changes = self._snapshots.numbers(before)[-1:], self.changes.numbers(before)
+        if not newest:
+            return [], changes
+        return self._snapshots.note(*newest)["beneath"] + newest, changes[bisect_right(changes, *newest) :]
+
+
+def _bucket_search(buckets: list[int]) -> str:
+    """A condition for some sorted buckets, as a search tree with short lists at its leaves."""
+    if len(buckets) <= _EXACT_LIST_LENGTH:
+        return f"{_BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})"
+    half = len(buckets) // 2
+    lower, upper = _bucket_search(buckets[:half]), _bucket_search(buckets[half:])
+    return f"({_BUCKET} < {buckets[half]} AND {lower} OR {_BUCKET} >= {buckets[half]} AND {upper})"
 
 
 def save_table(rows: DataFrame, path: str | None, partition_by: Sequence[str] = ()) -> DataFrame:

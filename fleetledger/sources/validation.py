@@ -12,6 +12,7 @@ from fleetledger.functions.json_text import is_json, read_boolean
 from fleetledger.functions.outcomes import CATALOG, REQUEST
 from fleetledger.functions.times import parse_wire_time, tidy_wire_time
 from fleetledger.sources.decoding import select_decoded, with_payload_fields
+from fleetledger.sources.workspace import materialize
 
 # The payload fields of the two feeds.
 REQUEST_FIELDS = ("carModel", "dateTime", "userName", "requiredAction")
@@ -58,13 +59,13 @@ def check_requests(records: DataFrame, tidy_times: bool = False) -> DataFrame:
     rows = with_payload_fields(records, REQUEST_FIELDS)
     if tidy_times:
         rows = rows.withColumn("date_time", parse_wire_time(tidy_wire_time(F.col("fields.dateTime"))))
-    return select_decoded(rows, _RECORD_COLUMNS, _decoded_request()).select(F.lit(REQUEST).alias("feed"), "*")
+    return select_decoded(rows, records.columns, _decoded_request()).select(F.lit(REQUEST).alias("feed"), "*")
 
 
 def check_catalog(records: DataFrame) -> DataFrame:
     """Decode catalog records. A null payload deletes its car, and JSON of any type lists it."""
     rows = with_payload_fields(records, CATALOG_FIELDS)
-    return select_decoded(rows, _RECORD_COLUMNS, _decoded_entry()).select(F.lit(CATALOG).alias("feed"), "*")
+    return select_decoded(rows, records.columns, _decoded_entry()).select(F.lit(CATALOG).alias("feed"), "*")
 
 
 def check_feeds(requests: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -72,9 +73,12 @@ def check_feeds(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     return check_requests(requests).unionByName(check_catalog(catalog), allowMissingColumns=True)
 
 
-def without_decoded_payloads(checked: DataFrame) -> DataFrame:
-    """Checked records slimmed down for caching: only the quarantine needs a payload's text."""
-    return checked.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+def parse_once(checked: DataFrame) -> DataFrame:
+    """Store checked records in folders by ``reason``, so that each later step reads only its own part.
+
+    Only the quarantine needs a payload's text, so valid records lose theirs.
+    """
+    return materialize(checked.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload"))), ["reason"])
 
 
 def is_fatal() -> Column:
@@ -97,10 +101,10 @@ def valid_records(checked: DataFrame, strict: bool = False) -> DataFrame:
     return checked.where(usable).drop("payload", "reason")
 
 
-def unusable_records(checked: DataFrame) -> DataFrame:
+def unusable_records(checked: DataFrame, *extra_columns: str) -> DataFrame:
     """The records that :func:`valid_records` leaves out, unchanged and once each."""
     unusable = checked.where(F.col("reason").isNotNull())
-    return unusable.select("feed", *_RECORD_COLUMNS, "reason", is_fatal().alias("fatal")).distinct()
+    return unusable.select("feed", *_RECORD_COLUMNS, "reason", is_fatal().alias("fatal"), *extra_columns).distinct()
 
 
 @cache

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -38,8 +38,8 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and read them from there.
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, optionally in folders by some columns, and read them from there.
 
     This cuts the lineage like a checkpoint. It also lets later steps prune columns, and gives
     Spark a measured size from which to decide whether a join can broadcast.
@@ -48,8 +48,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = ScratchFolder(spark, shared_root(spark), "step")
     _steps_in_scope.get([]).append(folder)
     path = f"{folder.path}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 @contextmanager

@@ -1,13 +1,9 @@
-"""Alerts and notices raised from the service's two published feeds.
-
-Time is always the feeds' own and never the wall clock. Bursts and notices are written once they
-can no longer change, which a later record must show. To flush a feed that has gone quiet, send it a
-heartbeat: a record with a later ``logged_at`` and an empty object as its payload. For these two jobs,
-a record that arrives more than ``lateness`` behind the newest one comes too late to count.
-"""
+"""Alerts and notices raised from the service's two published feeds. Time is the feeds' own, never the wall clock."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,26 +11,84 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetledger.functions.outcomes import CANCEL_BY_OTHER, HELD_BY_OTHER, has_outcome
-from fleetledger.functions.times import from_instant, interval, time_literal
-from fleetledger.operators.rentals import CHANGE_SCHEMA, newest_changes, pair_rentals
+from fleetledger.functions.times import floor_time, interval, time_literal
+from fleetledger.operators.rentals import pair_rentals
 from fleetledger.operators.timeline import Timeline, following
 from fleetledger.sources.archives import check_changes, parse_changes, parse_rejections
 from fleetledger.sources.tables import BatchTable, KeyedTable, VersionedTable
-from fleetledger.sources.workspace import cached, materialize
-from fleetledger.streaming.queries import (
-    DEFAULT_LATENESS,
-    LOG_INSTANT,
-    batch_writer,
-    duration,
-    start_query,
-    with_log_watermark,
-)
-
-
-class RejectionBursts:
+from fleetledger.sources.workspace import materialize, short_lived_steps
+from fleetledger.streaming.held_cars import HeldCars
+from fleetledger.streaming.queries import DEFAULT_LATENESS, batch_writer, start_query
+
+_LAST_BATCH = 2**62
+
+# Whether everything logged up to a moment has arrived.
+_Settled = Callable[[Column], Column]
+
+
+class _SettlingJob(ABC):
+    """A job that writes each result once, as soon as no record to come can change it.
+
+    The job's time is that of its slowest feed, so one feed may run ahead of another by any amount.
+    Within a feed, a record more than ``lateness`` behind the newest one may come too late to count.
+    """
+
+    _FEEDS: int
+    _SCHEMA: str
+    _WAITING_SCHEMA: str
+
+    def __init__(self, spark: SparkSession, folder: str, name: str, lateness: timedelta) -> None:
+        self.folder, self._lateness = folder, lateness
+        self.results = BatchTable(spark, f"{folder}/{name}", self._SCHEMA)
+        self._waiting = VersionedTable(spark, f"{folder}/waiting", self._WAITING_SCHEMA)
+
+    def finish(self) -> None:
+        """Declare that the input of the stopped job has ended, and write the results that were still open."""
+        if self.results.numbers(_LAST_BATCH)[-1:] != self._waiting.numbers()[-1:]:
+            raise ValueError(f"the job at {self.folder} has an interrupted batch; run it to complete that")
+        earlier = self._settled_by(self._waiting.latest_note())
+        with short_lived_steps():
+            results, _ = self._settle(self._waiting.latest(), earlier, lambda moment: F.lit(True))
+            self.results.commit(results, _LAST_BATCH)
+
+    def read(self) -> DataFrame:
+        """The results that have been written."""
+        return self.results.read()
+
+    @abstractmethod
+    def _settle(self, records: DataFrame, earlier: _Settled, now: _Settled) -> tuple[DataFrame, DataFrame]:
+        """The results that have become final, and the records that may still matter."""
+
+    def _follow(self, records: DataFrame, every: timedelta | None) -> StreamingQuery:
+        """Start on records with their ``feed``. One that is not ``relevant`` only moves the time on."""
+        if self.results.has(_LAST_BATCH):
+            raise ValueError(f"the input of the job at {self.folder} has been declared ended")
+        records = records.select("feed", "relevant", *self._waiting.columns)
+        return start_query(batch_writer(records, self._advance), self.folder, every)
+
+    def _advance(self, records: DataFrame, number: int) -> None:
+        newest = self._waiting.latest_note(before=number)
+        earlier = self._settled_by(newest)
+        for feed, moment in records.groupBy("feed").agg(F.max("logged_at")).collect():
+            newest[feed] = max(newest.get(feed, ""), moment.isoformat())
+        arrivals = records.where(F.col("relevant") & ~earlier(F.col("logged_at"))).select(*self._waiting.columns)
+        results, waiting = self._settle(arrivals.union(self._waiting.latest(number)), earlier, self._settled_by(newest))
+        self.results.commit(results, number)
+        self._waiting.commit(waiting, number, newest)
+
+    def _settled_by(self, newest: dict[str, str]) -> _Settled:
+        if len(newest) < self._FEEDS:
+            return lambda moment: F.lit(False)
+        clock = time_literal(datetime.fromisoformat(min(newest.values())))
+        return lambda moment: clock - moment > interval(self._lateness)
+
+
+class RejectionBursts(_SettlingJob):
     """Users with at least ``threshold`` rejections in a window; windows overlap by half their ``length``."""
 
+    _FEEDS = 1
     _SCHEMA = "user_name string, window_start timestamp_ntz, rejections long, cars long, foreign_cancels long"
+    _WAITING_SCHEMA = "seq long, car_key string, logged_at timestamp_ntz, user_name string, outcome string"
 
     def __init__(
         self,
@@ -44,34 +98,79 @@ class RejectionBursts:
         length: timedelta = timedelta(minutes=10),
         lateness: timedelta = DEFAULT_LATENESS,
     ) -> None:
-        self.folder, self._spark = folder, spark
-        self._threshold, self._length, self._lateness = threshold, length, lateness
+        super().__init__(spark, folder, "alerts", lateness)
+        self._threshold, self._length = threshold, length
 
     def start(self, records: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Follow a stream of raw published rejections."""
-        window = F.window(LOG_INSTANT, duration(self._length), duration(self._length / 2))
-        # Counting per car first gives the distinct cars without keeping a set of them in the state.
+        marks = {"feed": F.lit("rejections"), "relevant": F.col("user_name").isNotNull()}
+        return self._follow(parse_rejections(records).withColumns(marks), every)
+
+    def _settle(self, records: DataFrame, earlier: _Settled, now: _Settled) -> tuple[DataFrame, DataFrame]:
+        rejections, length, half = materialize(records.distinct()), interval(self._length), self._length / 2
+        last_start, end = floor_time(F.col("logged_at"), half), F.col("window_start") + length
         bursts = (
-            parse_rejections(with_log_watermark(records, self._lateness))
-            .where(F.col("user_name").isNotNull())
-            .dropDuplicates(["seq", LOG_INSTANT])
-            .groupBy(window, "user_name", "car_key")
-            .agg(F.count("*").alias("rejections"), F.count_if(has_outcome(CANCEL_BY_OTHER)).alias("foreign_cancels"))
-            .groupBy("window", "user_name")
+            rejections.withColumn("window_start", F.explode(F.array(last_start - interval(half), last_start)))
+            .where(now(end) & ~earlier(end))
+            .groupBy("user_name", "window_start")
             .agg(
-                F.sum("rejections").alias("rejections"),
-                F.count("*").alias("cars"),
-                F.sum("foreign_cancels").alias("foreign_cancels"),
+                F.count("*").alias("rejections"),
+                F.count_distinct("car_key").alias("cars"),
+                F.count_if(has_outcome(CANCEL_BY_OTHER)).alias("foreign_cancels"),
             )
             .where(F.col("rejections") >= self._threshold)
         )
-        alerts = bursts.withColumn("window_start", from_instant(F.col("window.start"))).drop("window")
-        writer = alerts.writeStream.format("parquet").option("path", f"{self.folder}/alerts")
-        return start_query(writer, self.folder, every)
+        return bursts, rejections.where(~now(last_start + length))
 
-    def read(self) -> DataFrame:
-        """The alerts of the windows that have closed."""
-        return self._spark.read.schema(self._SCHEMA).parquet(f"{self.folder}/alerts")
+
+class ReleaseNotices(_SettlingJob):
+    """Tells users who found a car taken that it is free, if it is released ``within`` a given time.
+
+    Each rejection is matched to its car's next release only. A stream-stream join would pair it with
+    every release in range, so the job scans each car's waiting records in time order instead.
+    """
+
+    _FEEDS = 2
+    _SCHEMA = (
+        "release_seq long, user_name string, car_key string, released_at timestamp_ntz, rejections long, "
+        "first_rejected_at timestamp_ntz"
+    )
+    _WAITING_SCHEMA = "seq long, car_key string, logged_at timestamp_ntz, is_rejection boolean, user_name string"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        within: timedelta = timedelta(hours=24),
+        lateness: timedelta = DEFAULT_LATENESS,
+    ) -> None:
+        super().__init__(spark, folder, "notices", lateness)
+        self._within = within
+
+    def start(self, changes: DataFrame, rejections: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        """Follow the streams of raw published changes and rejections."""
+        released = F.col("readable") & ~F.col("is_reserved")
+        turned_away = has_outcome(HELD_BY_OTHER) & F.col("user_name").isNotNull()
+        releases = check_changes(changes).withColumns({"feed": F.lit("changes"), "relevant": released})
+        refusals = parse_rejections(rejections).withColumns({"feed": F.lit("rejections"), "relevant": turned_away})
+        records = releases.unionByName(refusals, allowMissingColumns=True)
+        return self._follow(records.withColumn("is_rejection", F.col("feed") == "rejections"), every)
+
+    def _settle(self, records: DataFrame, earlier: _Settled, now: _Settled) -> tuple[DataFrame, DataFrame]:
+        # At equal times releases sort first, so the one following a rejection is strictly later.
+        timeline = Timeline.plan(records, ["car_key"], ["logged_at", "is_rejection", "seq"])
+        next_release = following(F.when(~F.col("is_rejection"), F.struct("seq", "logged_at")))
+        matched = materialize(timeline.scan(timeline.distinct(records), release=next_release))
+        logged_at, release = F.col("logged_at"), F.col("release")
+        deadline = logged_at + interval(self._within)
+        notices = (
+            matched.where(F.col("is_rejection") & (release["logged_at"] <= deadline) & now(release["logged_at"]))
+            .withColumns({"release_seq": release["seq"], "released_at": release["logged_at"]})
+            .groupBy("release_seq", "user_name", "car_key", "released_at")
+            .agg(F.count("*").alias("rejections"), F.min(logged_at).alias("first_rejected_at"))
+        )
+        matters_until = F.when(F.col("is_rejection"), F.least(deadline, release["logged_at"])).otherwise(logged_at)
+        return notices, matched.where(~now(matters_until))
 
 
 class OverdueRentals:
@@ -79,6 +178,7 @@ class OverdueRentals:
 
     An open rental is measured against the newest change of any car, so a silent car is noticed too.
     Its alert is cleared when the rental ends, or withdrawn if it turns out to have ended in time.
+    Open rentals are laid out by their due day, so a batch reads only the days that it passes.
     """
 
     _SCHEMA = (
@@ -87,9 +187,9 @@ class OverdueRentals:
     )
 
     def __init__(self, spark: SparkSession, folder: str, limit: timedelta = timedelta(days=7)) -> None:
-        self.folder, self._limit = folder, limit
+        self.folder, self._spark, self._limit = folder, spark, interval(limit)
         self.alerts = KeyedTable(spark, f"{folder}/alerts", self._SCHEMA, ["seq"])
-        self._cars = KeyedTable(spark, f"{folder}/cars", CHANGE_SCHEMA, ["car_key"])
+        self._cars = HeldCars(spark, folder, (F.col("date_time") + self._limit).cast("date"), "date")
 
     def start(self, records: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Follow a stream of raw published changes."""
@@ -100,105 +200,30 @@ class OverdueRentals:
         return self.alerts.read().where(~F.col("withdrawn")).drop("withdrawn")
 
     def _update(self, changes: DataFrame, number: int) -> None:
-        earlier, horizon = _advance(self._cars.changes, number, changes, "date_time")
-        stored = self._cars.read(before=number, matching=changes)
-        changes = materialize(
-            changes.select(*stored.columns, F.lit(False).alias("stored")).union(stored.select("*", F.lit(True)))
-        )
-        self._cars.upsert(newest_changes(changes), number, _note(horizon))
+        noted = self.alerts.changes.latest_note(before=number)
+        earlier = datetime.fromisoformat(noted["newest"]) if noted else datetime.min
+        horizon = max(earlier, changes.agg(F.max("date_time")).first()[0])
+        stored = self._cars.update(changes, number)
+        changes = changes.select(*stored.columns, F.lit(False).alias("stored")).union(stored.select("*", F.lit(True)))
 
         # What comes before a car's stored change has been paired already and is a copy.
         timeline = Timeline.plan(changes, ["car_key"], ["seq", "stored"])
         unpaired = timeline.scan(changes, copy=following(F.when(F.col("stored"), True))).where(F.col("copy").isNull())
-        touched = pair_rentals(unpaired, timeline).select("seq", "car_key", "renter_name", "start_time", "end_time")
+        rentals = pair_rentals(unpaired, timeline).select("seq", "car_key", "renter_name", "start_time", "end_time")
+        if noted:
+            rentals = rentals.unionByName(self._falling_due(number, earlier, horizon), allowMissingColumns=True)
 
-        due, end = F.col("start_time") + interval(self._limit), F.col("end_time")
-        newly_due = self._falling_due(number, earlier, horizon)
+        due, end = F.col("start_time") + self._limit, F.col("end_time")
         in_time = end.isNotNull() & (end <= due)
         # A rental that ended in time only needs a row if an alert may have been raised for it before.
         needs_row = due < F.when(in_time, time_literal(earlier)).otherwise(time_literal(horizon))
-        rentals = touched.unionByName(newly_due, allowMissingColumns=True).where(needs_row).distinct()
-        self.alerts.upsert(rentals.withColumns({"due_time": due, "cleared_time": end, "withdrawn": in_time}), number)
+        alert = {"due_time": due, "cleared_time": end, "withdrawn": in_time}
+        self.alerts.upsert(rentals.where(needs_row).distinct().withColumns(alert), number, {"newest": str(horizon)})
 
     def _falling_due(self, number: int, earlier: datetime, horizon: datetime) -> DataFrame:
         """The rentals that are open after a batch and whose due time that batch has passed."""
-        due = F.col("date_time") + interval(self._limit)
-        passed = F.col("is_reserved") & (due >= time_literal(earlier)) & (due < time_literal(horizon))
-        cars = self._cars.read(before=number + 1, matching=self._cars.unmerged(before=number + 1).where(passed))
-        return cars.where(passed).select("seq", "car_key", "renter_name", F.col("date_time").alias("start_time"))
-
-
-class ReleaseNotices:
-    """Tells users who found a car taken that it is free, if it is released ``within`` a given time.
-
-    Each rejection is matched to its car's next release only. A stream-stream join would pair it with
-    every release in range, so the job scans each car's waiting records in time order instead.
-    """
-
-    _SCHEMA = (
-        "release_seq long, user_name string, car_key string, released_at timestamp_ntz, rejections long, "
-        "first_rejected_at timestamp_ntz"
-    )
-    _WAITING_SCHEMA = "seq long, car_key string, logged_at timestamp_ntz, is_rejection boolean, user_name string"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        within: timedelta = timedelta(hours=24),
-        lateness: timedelta = DEFAULT_LATENESS,
-    ) -> None:
-        self.folder, self._within, self._lateness = folder, within, lateness
-        self.notices = BatchTable(spark, f"{folder}/notices", self._SCHEMA)
-        self._waiting = VersionedTable(spark, f"{folder}/waiting", self._WAITING_SCHEMA)
-
-    def start(self, changes: DataFrame, rejections: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        """Follow the streams of raw published changes and rejections."""
-        # Records of no interest keep a null ``is_rejection``: they only move the time on.
-        turned_away = has_outcome(HELD_BY_OTHER) & F.col("user_name").isNotNull()
-        released = F.col("readable") & ~F.col("is_reserved")
-        releases = check_changes(changes).withColumn("is_rejection", F.when(released, False))
-        refusals = parse_rejections(rejections).withColumn("is_rejection", F.when(turned_away, True))
-        records = releases.unionByName(refusals, allowMissingColumns=True).select(*self._waiting.columns)
-        return start_query(batch_writer(records, self._match), self.folder, every)
-
-    def read(self) -> DataFrame:
-        """One notice per release and user."""
-        return self.notices.read()
-
-    def _match(self, records: DataFrame, number: int) -> None:
-        earlier, newest = _advance(self._waiting, number, records, "logged_at")
-        logged_at, release = F.col("logged_at"), F.col("release")
-        arrivals = records.where(F.col("is_rejection").isNotNull() & ~self._is_settled(logged_at, earlier))
-        waiting = arrivals.union(self._waiting.latest(before=number))
-
-        # At equal times releases sort first, so the one following a rejection is strictly later.
-        timeline = Timeline.plan(waiting, ["car_key"], ["logged_at", "is_rejection", "seq"])
-        next_release = following(F.when(~F.col("is_rejection"), F.struct("seq", "logged_at")))
-        with cached(timeline.scan(timeline.distinct(waiting), release=next_release)) as matched:
-            deadline = logged_at + interval(self._within)
-            notices = (
-                matched.where(F.col("is_rejection") & (release["logged_at"] <= deadline))
-                .where(self._is_settled(release["logged_at"], newest))
-                .withColumns({"release_seq": release["seq"], "released_at": release["logged_at"]})
-                .groupBy("release_seq", "user_name", "car_key", "released_at")
-                .agg(F.count("*").alias("rejections"), F.min(logged_at).alias("first_rejected_at"))
-            )
-            self.notices.commit(notices, number)
-            matters_until = F.when(F.col("is_rejection"), F.least(deadline, release["logged_at"])).otherwise(logged_at)
-            self._waiting.commit(matched.where(~self._is_settled(matters_until, newest)), number, _note(newest))
-
-    def _is_settled(self, moment: Column, newest: datetime) -> Column:
-        """Whether everything logged up to ``moment`` has arrived, once a record at ``newest`` has."""
-        return time_literal(newest) - moment > interval(self._lateness)
-
-
-def _advance(table: BatchTable, number: int, batch: DataFrame, column: str) -> tuple[datetime, datetime]:
-    """The feed's newest time before and after a batch. ``table`` has the former in its note."""
-    noted = table.latest_note(before=number)
-    earlier = datetime.fromisoformat(noted["newest"]) if noted else datetime.min
-    return earlier, max(earlier, batch.agg(F.max(column)).first()[0])
-
-
-def _note(newest: datetime) -> dict[str, str]:
-    return {"newest": newest.isoformat()}
+        offsets = self._spark.range((horizon.date() - earlier.date()).days + 1, numPartitions=1)
+        days = offsets.select(F.date_add(time_literal(earlier).cast("date"), F.col("id").cast("int")).alias("lot"))
+        due = F.col("date_time") + self._limit
+        passed = self._cars.held_in(days, number).where((due >= time_literal(earlier)) & (due < time_literal(horizon)))
+        return passed.select("seq", "car_key", "renter_name", F.col("date_time").alias("start_time"))

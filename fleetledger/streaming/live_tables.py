@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetledger.functions.outcomes import means_reserve
 from fleetledger.functions.times import day_of, floor_time, interval
 from fleetledger.operators.catalog import newest_entries
-from fleetledger.operators.rentals import CHANGE_SCHEMA, newest_changes
 from fleetledger.operators.requests import merge_requests
 from fleetledger.sources.archives import parse_changes
 from fleetledger.sources.record_logs import Extent, Quarantine
@@ -27,7 +26,7 @@ from fleetledger.sources.validation import (
     unusable_records,
     valid_records,
 )
-from fleetledger.sources.workspace import materialize
+from fleetledger.streaming.held_cars import HeldCars
 from fleetledger.streaming.queries import batch_writer, start_query, upsert_writer
 
 _REQUEST_FIELDS = "car_model string, date_time timestamp_ntz, user_name string, required_action string"
@@ -140,13 +139,14 @@ class UserHoldings:
     """How many cars each user holds, from the published changes.
 
     A release names no renter, so the job also keeps each car's newest change to know whose it was.
+    Held cars are laid out by renter, so a batch reads only those of the users whom it concerns.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
         schema = "renter_name string, cars_held long, oldest_since timestamp_ntz, newest_since timestamp_ntz"
         self.users = KeyedTable(spark, f"{folder}/users", schema, ["renter_name"])
-        self._cars = KeyedTable(spark, f"{folder}/cars", CHANGE_SCHEMA, ["car_key"])
+        self._cars = HeldCars(spark, folder, F.col("renter_name"), "string")
 
     def start(self, records: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Follow a stream of raw published changes."""
@@ -157,19 +157,11 @@ class UserHoldings:
         return self.users.read().where(F.col("cars_held") > 0)
 
     def _update(self, changes: DataFrame, number: int) -> None:
-        before = self._cars.read(before=number, matching=changes)
-        self._cars.upsert(newest_changes(changes.select(*before.columns).union(before)), number)
-        after = self._cars.changes.read([number])
-        holders = before.union(after).where("is_reserved").select(F.col("renter_name").alias("user"))
-        users = materialize(holders.distinct())
-
-        def held_by_users(cars: DataFrame) -> DataFrame:
-            return cars.where("is_reserved").join(users, F.col("renter_name").eqNullSafe(F.col("user")), "left_semi")
-
-        cars = self._cars.read(before=number + 1, matching=held_by_users(self._cars.unmerged(before=number + 1)))
+        self._cars.update(changes, number)
+        users = self._cars.touched_lots(number)
         # The extra row without a time keeps a user who now holds nothing.
-        held = held_by_users(cars).select("renter_name", "date_time").union(users.select("user", F.lit(None)))
-        holdings = held.groupBy("renter_name").agg(
+        held = self._cars.held_in(users, number).unionByName(users, allowMissingColumns=True)
+        holdings = held.groupBy(F.col("lot").alias("renter_name")).agg(
             F.count("date_time").alias("cars_held"),
             F.min("date_time").alias("oldest_since"),
             F.max("date_time").alias("newest_since"),

@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fleetledger.functions.times import to_instant
+from fleetledger.functions.times import interval, to_instant
 from fleetledger.session import session_settings
-from fleetledger.sources.tables import KeyedTable
+from fleetledger.sources.tables import KeyedTable, Listings, sole_writer
 from fleetledger.sources.workspace import cached, short_lived_steps
 
 # How far out of log-time order the records of a live feed may arrive.
 DEFAULT_LATENESS = timedelta(hours=1)
 LOG_INSTANT = "logged_instant"
+# Spark's watermark starts in 1970 and would drop all that is older, so the instants are moved past it.
+_INSTANT_SHIFT = timedelta(days=730_000)
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
@@ -34,6 +36,17 @@ def start_query(writer: DataStreamWriter, folder: str, every: timedelta | None)
     return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 
+def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+    """A writer whose ``handle`` owns the tables that it uses, so that they are listed once and not in every batch."""
+    listings: Listings = {}
+
+    def run(batch: DataFrame, number: int) -> None:
+        with sole_writer(listings):
+            handle(batch, number)
+
+    return stream.writeStream.foreachBatch(run)
+
+
 def batch_writer(stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
     """A writer that passes each batch with rows, cached, and its number to ``handle``."""
     # Spark turns adaptive execution off in a stateful stream, but the batch jobs in ``handle`` need it.
@@ -46,7 +59,7 @@ def batch_writer(stream: DataFrame, handle: Callable[[DataFrame, int], object])
                 with session_settings(batch.sparkSession, adaptive):
                     handle(batch, number)
 
-    return stream.writeStream.foreachBatch(run)
+    return for_each_batch(stream, run)
 
 
 def upsert_writer(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
@@ -58,10 +71,10 @@ def upsert_writer(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
             changed.count()
         table.upsert(changed, number)
 
-    return aggregate.writeStream.outputMode("update").foreachBatch(run)
+    return for_each_batch(aggregate, run).outputMode("update")
 
 
 def with_log_watermark(records: DataFrame, lateness: timedelta) -> DataFrame:
     """Add ``LOG_INSTANT``, with a watermark that still admits a record that is exactly ``lateness`` behind."""
-    timed = records.withColumn(LOG_INSTANT, to_instant(F.col("logged_at")))
+    timed = records.withColumn(LOG_INSTANT, to_instant(F.col("logged_at") + interval(_INSTANT_SHIFT)))
     return timed.withWatermark(LOG_INSTANT, duration(lateness + timedelta(seconds=1)))

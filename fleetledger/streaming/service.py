@@ -8,23 +8,29 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetledger.plans.feeds import Feeds
 from fleetledger.plans.ledger import Ledger
-from fleetledger.sources.brokers import Broker, TopicOutputs, record_partition, topic_records
+from fleetledger.plans.waiting import WaitingRoom
+from fleetledger.sources.brokers import Broker, TopicOutputs, topic_records
 from fleetledger.sources.exports import stream_log
 from fleetledger.sources.outputs import FileOutputs
 from fleetledger.sources.validation import check_feeds
-from fleetledger.streaming.queries import start_query
+from fleetledger.streaming.queries import for_each_batch, start_query
 
 
 def start_service(
-    ledger: Ledger, requests: DataFrame, catalog: DataFrame, every: timedelta | None = None
+    ledger: Ledger, requests: DataFrame, catalog: DataFrame, every: timedelta | None = None, joint_order: bool = False
 ) -> StreamingQuery:
     """Decide two streams of raw records on top of whatever the ledger already holds.
 
-    Within a batch, records are decided in ``seq`` order; across batches, in the order of delivery.
-    There is no watermark, because a late request must still be answered and a car never expires.
+    The ledger's :class:`~fleetledger.plans.waiting.WaitingRoom` keeps the feeds in step. If they are
+    certain to be delivered in ``joint_order``, nothing needs to wait. There is no watermark, because a
+    late request must still be answered and a car never expires.
     """
-    writer = check_feeds(requests, catalog).writeStream.foreachBatch(lambda batch, _: ledger.apply(batch))
+    if joint_order:
+        writer = for_each_batch(check_feeds(requests, catalog), lambda batch, _: ledger.apply(batch))
+    else:
+        writer = for_each_batch(Feeds(requests, catalog).records(), lambda batch, _: WaitingRoom(ledger).admit(batch))
     return start_query(writer, ledger.folder, every)
 
 
@@ -33,7 +39,7 @@ class FolderService:
     """The service between four folders: two into which log files arrive, and two that it writes.
 
     ``state`` is the folder for its ledger and its progress. Starting it again with the same folders
-    resumes it, after a clean stop or a crash.
+    resumes it, after a clean stop or a crash. For ``joint_order``, see :func:`start_service`.
     """
 
     requests: str
@@ -44,6 +50,7 @@ class FolderService:
     clock: datetime | None = None
     strict: bool = True
     file_format: str = "parquet"
+    joint_order: bool = False
 
     def outputs(self, spark: SparkSession) -> FileOutputs:
         """The two outputs, for reading."""
@@ -56,15 +63,19 @@ class FolderService:
     def start(self, spark: SparkSession, every: timedelta | None = None) -> StreamingQuery:
         """Start or resume the service."""
         requests, catalog = (stream_log(spark, inbox, self.file_format) for inbox in (self.requests, self.catalog))
-        return start_service(self.ledger(spark), requests, catalog, every)
+        return start_service(self.ledger(spark), requests, catalog, every, self.joint_order)
+
+    def finish(self, spark: SparkSession) -> None:
+        """Declare that the input of the stopped service has ended, and decide the records that still wait."""
+        WaitingRoom(self.ledger(spark)).finish()
 
 
 @dataclass(frozen=True)
 class BrokerService:
     """The service between four broker topics, with its ledger and progress in the folder ``state``.
 
-    Topics have no order between them, so each batch keeps the offset order of both and merges them
-    by message time, the catalog first on a tie.
+    Equal partition numbers of the two input topics belong together and keep their own cars. They are
+    merged by message time, with each keeping its offset order and the catalog first on a tie.
     """
 
     requests: str
@@ -75,9 +86,16 @@ class BrokerService:
     clock: datetime | None = None
     strict: bool = True
 
+    def ledger(self, broker: Broker) -> Ledger:
+        """The service's ledger. Making it creates the output topics if they are missing."""
+        outputs = TopicOutputs(broker, self.rented_cars, self.user_exceptions)
+        return Ledger(broker.spark, self.state, outputs, self.clock, self.strict, partitioned=True)
+
     def start(self, broker: Broker, every: timedelta | None = None) -> StreamingQuery:
-        """Create the output topics if they are missing, and start or resume the service."""
+        """Start or resume the service."""
         requests, catalog = (topic_records(broker.subscribe(topic)) for topic in (self.requests, self.catalog))
-        outputs = TopicOutputs(broker, self.rented_cars, self.user_exceptions)
-        ledger = Ledger(requests.sparkSession, self.state, outputs, self.clock, self.strict, record_partition())
-        return start_service(ledger, requests, catalog, every)
+        return start_service(self.ledger(broker), requests, catalog, every)
+
+    def finish(self, broker: Broker) -> None:
+        """Declare that the input of the stopped service has ended, and decide the records that still wait."""
+        WaitingRoom(self.ledger(broker)).finish()

@@ -9,7 +9,8 @@ from collections.abc import Iterable
 import duckdb
 from pyspark.sql import DataFrame
 
-from fleetledger.sources.exports import BACKUP_LOG, CATALOG_LOG, EXCEPTION_LOG, RENTED_LOG, REQUEST_LOG, table_path
+from fleetledger.sources.exports import table_path
+from tests.samples import TABLES
 
 _SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "INTEGER": "int"}
 
@@ -17,7 +18,7 @@ _SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "INTEGER": "i
 def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's type names, and the rows of a statement over a data folder."""
     with duckdb.connect() as database:
-        for name in (REQUEST_LOG, CATALOG_LOG, BACKUP_LOG, RENTED_LOG, EXCEPTION_LOG):
+        for name in TABLES:
             database.read_parquet(table_path(data_dir, name)).create_view(name)
         result = database.sql(statement)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]

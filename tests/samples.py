@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
+from time import sleep
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,10 +19,12 @@ from fleetledger.functions.messages import SENTENCES
 from fleetledger.sources.exports import (
     BACKUP_LOG,
     CATALOG_LOG,
+    CATALOG_TOPIC,
     EXCEPTION_LOG,
     LOG_SCHEMA,
     RENTED_LOG,
     REQUEST_LOG,
+    REQUEST_TOPIC,
     table_path,
 )
 
@@ -32,6 +35,9 @@ LISTING = '{"carModel":"Roadster","isReserved":false,"renterName":null}'
 
 _LOG = pa.schema({"seq": pa.int64(), "car_key": pa.string(), "payload": pa.string(), "logged_at": pa.timestamp("us")})
 _BACKUP = pa.schema({"seq": pa.int64(), "store_name": pa.string(), "car_key": pa.string(), "payload": pa.string()})
+_TOPIC = _LOG.set(0, pa.field("log_offset", pa.int64())).append(pa.field("partition_no", pa.int32()))
+TABLES = dict.fromkeys([REQUEST_LOG, CATALOG_LOG, RENTED_LOG, EXCEPTION_LOG], _LOG)
+TABLES |= {BACKUP_LOG: _BACKUP, REQUEST_TOPIC: _TOPIC, CATALOG_TOPIC: _TOPIC}
 
 
 class Record(NamedTuple):
@@ -81,8 +87,7 @@ def log_frame(spark: SparkSession, records: Sequence[Record]) -> DataFrame:
 
 def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
     """Write a data folder in which the tables that are not given are empty."""
-    for name in (REQUEST_LOG, CATALOG_LOG, RENTED_LOG, EXCEPTION_LOG, BACKUP_LOG):
-        schema = _BACKUP if name == BACKUP_LOG else _LOG
+    for name, schema in TABLES.items():
         pq.write_table(_table(tables.get(name, []), schema), table_path(str(folder), name))
     return str(folder)
 
@@ -93,6 +98,8 @@ def deliver(inbox: Path, records: Sequence[Record]) -> None:
     name = f"{uuid.uuid4().hex}.parquet"
     pq.write_table(_table(records, _LOG), inbox / f".{name}")
     (inbox / f".{name}").rename(inbox / name)
+    # Streams take files in the order of their modification times, which must therefore differ.
+    sleep(0.02)
 
 
 def forget_last_commit(job_folder: Path) -> None:
@@ -117,7 +124,7 @@ _MISFORMATTED = ["%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S.250Z", "%Y-%m-%dT%H:%M"
 
 
 def awkward_tables(seed: int) -> dict[str, list]:
-    """All five tables with one very busy car, and with ties, copies, nulls and broken text throughout."""
+    """All seven tables with one very busy car, and with ties, copies, nulls and broken text throughout."""
     chance = random.Random(seed)
     pick = chance.choice
     tables: dict[str, list] = {name: [] for name in (REQUEST_LOG, CATALOG_LOG, RENTED_LOG, EXCEPTION_LOG)}
@@ -168,4 +175,12 @@ def awkward_tables(seed: int) -> dict[str, list]:
         }
         store = pick(list(payloads))
         entries.append(Entry(seq, store, pick(sorted({*_CARS, "idle"})), mangle(payloads[store])))
+    for topic, log in {REQUEST_TOPIC: REQUEST_LOG, CATALOG_TOPIC: CATALOG_LOG}.items():
+        tables[topic] = [(*record, _partition(record, topic)) for record in tables[log]]
     return tables | {BACKUP_LOG: entries}
+
+
+def _partition(record: Record, topic: str) -> int:
+    """Mostly by key, but some records go astray, and in the two topics not the same ones."""
+    is_astray = record.seq % (7 if topic == REQUEST_TOPIC else 5) == 0
+    return (record.seq if is_astray else len(record.car_key or "")) % 4

@@ -1,5 +1,7 @@
 """The command line, on a few records in each file format."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from fleetledger.cli import main
@@ -37,14 +39,23 @@ def run(spark, tmp_path):
 
 @pytest.mark.parametrize("file_format", ["json", "orc"])
 def test_serve(run, file_format):
-    assert run("serve", "--quarantine", file_format=file_format) == (0, ACCEPTED)
+    assert run("serve", "--quarantine", "--finish", file_format=file_format) == (0, ACCEPTED)
 
 
 def test_a_strict_stream_names_the_bad_record(run, caplog):
-    assert run("serve") == (1, ACCEPTED[:1])
+    assert run("serve", "--joint-order") == (1, ACCEPTED[:1])
     assert "feed request at seq 2: bad_time (use --quarantine" in caplog.text
 
 
+def test_serve_passes_client_settings_on(run, monkeypatch):
+    start = Mock()
+    monkeypatch.setattr("fleetledger.cli.BrokerService.start", start)
+    # The address and the settings are made up for this test, and nothing connects to them.
+    run("serve", "--kafka=broker.invalid:9092", "--client-setting=acks=1", "--client-setting=client.id=a=b")
+    broker = start.call_args.args[0]
+    assert (broker.servers, broker.client_settings) == ("broker.invalid:9092", {"acks": "1", "client.id": "a=b"})
+
+
 def test_replay_and_repair(run):
     assert run("replay") == (1, [])
     assert run("replay", "--quarantine") == (0, ACCEPTED)

@@ -39,7 +39,7 @@ def test_topics_are_read_from_the_start_and_written_durably(spark, tmp_path, mon
     common = {"kafka.bootstrap.servers": "broker.invalid:9092", "kafka.security.protocol": "SSL"}
 
     records = topic_records(broker.subscribe("requests"))
-    assert records.isStreaming and records.columns == ["seq", "car_key", "payload", "logged_at"]
+    assert records.isStreaming and records.columns == ["seq", "car_key", "payload", "logged_at", "partition_no"]
     assert json.loads((tmp_path / "read.json").read_text()) == common | {
         "kafka.isolation.level": "read_committed",
         "subscribe": "requests",

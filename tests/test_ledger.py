@@ -1,5 +1,6 @@
 """Loads, restarts, strict runs and takeovers give the decisions of one uninterrupted run."""
 
+import os
 from collections import Counter
 from datetime import datetime
 
@@ -11,14 +12,14 @@ from fleetledger.plans import service_runs
 from fleetledger.plans.feeds import REPLAY_CLOCK, Feeds
 from fleetledger.plans.ledger import Ledger
 from fleetledger.plans.service_runs import run_load
-from fleetledger.sources.exports import BACKUP_SCHEMA
+from fleetledger.sources.exports import BACKUP_SCHEMA, read_log
 from fleetledger.sources.outputs import RENTED_CARS, FileOutputs
 from fleetledger.sources.tables import load_table
 from fleetledger.sources.validation import BadRecordError
 from fleetledger.specs import spec_sql
 from tests import one_by_one
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
-from tests.samples import CANCEL, LISTING, Record, at, log_frame, request, write_tables
+from tests.samples import CANCEL, LISTING, Record, at, deliver, log_frame, request, write_tables
 
 
 class HalfWorkingOutputs(FileOutputs):
@@ -55,6 +56,19 @@ def test_loads_add_up_to_one_run(spark, awkward_dir, expected, tmp_path):
     assert {row.car_key for row in service_runs.bookable_cars(ledger).where("bookable").collect()} == free
 
 
+def test_a_record_that_is_exported_late_is_still_decided(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path / "state"), clock=REPLAY_CLOCK)
+    prompt, late = (Record(seq, "car", request(user, "RESERVE", at(seq))) for seq, user in [(9, "ana"), (5, "bo")])
+    deliver(tmp_path / "catalog", [Record(0, "car", LISTING)])
+    for export in ([prompt], [late, prompt]):
+        deliver(tmp_path / "requests", export)
+        # A file that is moved into place keeps the time at which it was written.
+        for file in (tmp_path / "requests").iterdir():
+            os.utime(file, (1e9, 1e9))
+        run_load(ledger, Feeds(*(read_log(spark, str(tmp_path / name)) for name in ("requests", "catalog"))))
+    assert_same_rows(ledger.decisions().select("seq", "outcome"), [(9, "RESERVED"), (5, "HELD_BY_OTHER")])
+
+
 def test_a_crash_between_the_outputs_loses_and_repeats_nothing(spark, awkward_dir, expected, tmp_path):
     folder, feeds = str(tmp_path), Feeds.read(spark, awkward_dir)
     outputs = FileOutputs.under(spark, folder)

@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from fleetledger.cli import folder_queries
 from fleetledger.plans import stages
 from fleetledger.plans.feeds import Feeds
 from fleetledger.reports import demand
+from fleetledger.session import session_settings
 
 
 @pytest.fixture
@@ -33,8 +35,20 @@ def test_decisions_take_one_shuffle_one_sort_and_one_parse_per_feed(spark, small
 @pytest.mark.usefixtures("small_slices")
 def test_cut_histories_are_still_shuffled_once_in_the_final_pass(spark, small_dir, plan_of):
     plan = plan_of(stages.reservation_decisions(spark, small_dir))
-    assert shuffle_keys(plan) == ["car_key, _slice"]
-    assert plan.count("Sort [") == 1
+    assert shuffle_keys(plan) == ["car_key", "car_key, _slice"]
+    assert plan.count("Sort [") == plan.count("MapInArrow") == 2
+
+
+@pytest.mark.usefixtures("small_slices")
+def test_short_histories_take_one_shuffle_even_without_broadcasts(spark, small_dir, plan_of):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        _, short, long = plan_of(stages.reservation_decisions(spark, small_dir)).split("MapInArrow")
+    assert shuffle_keys(short) == ["car_key"] and "Join" not in short and "Join" in long
+
+
+@pytest.mark.parametrize("name", ["car_state", "rejection_state_fill", "unanswered_requests", "catalog_replay_impact"])
+def test_reports_on_the_fold_share_its_shuffle(spark, small_dir, plan_of, name):
+    assert shuffle_keys(plan_of(folder_queries()[name](spark, small_dir))) == ["car_key"]
 
 
 def test_stored_requests_are_merged_before_the_shuffle(spark, small_dir, plan_of):

@@ -7,7 +7,15 @@ from pyspark.errors import PySparkException
 
 from fleetledger.plans import ingest
 from fleetledger.plans.feeds import Feeds
-from fleetledger.plans.replay import IncompleteOutputError, Replay, repair_and_replay, replay_reservations
+from fleetledger.plans.ledger import Ledger
+from fleetledger.plans.recovery import rebuild_state_from_outputs
+from fleetledger.plans.replay import (
+    IncompleteOutputError,
+    Replay,
+    repair_and_replay,
+    replay_reservations,
+    sink_rented_cars,
+)
 from fleetledger.sources.outputs import DailyOutputs
 from fleetledger.sources.tables import load_table
 from fleetledger.sources.validation import BadRecordError, check_requests
@@ -67,6 +75,30 @@ def test_a_second_replay_replaces_the_first(spark, clean_dir, tmp_path):
     assert_same_rows(first, second)
     assert_same_rows(second.select("destination", "records"), [("rented_cars", 2), ("user_exceptions", 1)])
     assert list(tmp_path.glob("out/rented_cars/version=1/day=2024-03-10/*.json"))
+    for _ in range(2):
+        sink_rented_cars(spark, clean_dir, str(tmp_path / "out" / "sink"))
+    for name, records in {"rented_cars": 2, "user_exceptions": 1, "sink": 2}.items():
+        assert spark.read.json(str(tmp_path / "out" / name)).count() == records
+
+
+def test_a_replay_parses_each_payload_once(spark, clean_dir, tmp_path):
+    parsed = spark.sparkContext.accumulator(0)
+
+    class CountingFeeds(Feeds):
+        def checked(self):
+            rows = super().checked()
+            return rows.mapInArrow(lambda batches: (parsed.add(len(batch)) or batch for batch in batches), rows.schema)
+
+    Replay(spark, str(tmp_path / "out")).decide(CountingFeeds.read(spark, clean_dir))
+    assert parsed.value == 4
+
+
+def test_a_ledger_resumes_from_states_rebuilt_from_the_outputs(spark, awkward_dir, tmp_path):
+    states = rebuild_state_from_outputs(spark, awkward_dir, str(tmp_path)).drop("seq", "evidence")
+    ledger = Ledger(spark, str(tmp_path / "ledger"))
+    ledger.restore(load_table(spark, str(tmp_path / "saved_state")))
+    assert_same_rows(ledger.cars.read().select(states.columns), states)
+    assert not load_table(spark, str(tmp_path / "quarantine")).isEmpty()
 
 
 def test_a_lost_decision_is_noticed(spark, clean_dir, tmp_path):

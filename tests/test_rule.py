@@ -118,6 +118,7 @@ def test_stories_told_one_record_per_batch(spark, decisions, tmp_path):
         for feed in ("request", "catalog"):
             deliver(tmp_path / feed, records_of(feed, [step]))
         service.start(spark).awaitTermination()
+    service.finish(spark)
     expected = [one_by_one.Decision(*row).published() for row in decisions.collect()]
     assert_same_rows(service.outputs(spark).read(), expected)
 

@@ -10,6 +10,7 @@ from fleetledger.functions.times import to_instant
 from fleetledger.plans.feeds import REPLAY_CLOCK, Feeds
 from fleetledger.plans.ledger import Ledger
 from fleetledger.plans.service_runs import backfill
+from fleetledger.sources.brokers import TopicOutputs
 from fleetledger.sources.exports import stream_log
 from fleetledger.specs import spec_sql
 from fleetledger.streaming.service import BrokerService, FolderService
@@ -20,19 +21,19 @@ from tests.samples import CANCEL, LISTING, Record, at, change, deliver, forget_l
 FEEDS = ("car_requests", "car_catalog")
 
 
-def folder_service(tmp_path, strict=False):
+def folder_service(tmp_path, strict=False, **settings):
     folders = (str(tmp_path / name) for name in (*FEEDS, "rented", "rejected", "state"))
-    return FolderService(*folders, clock=REPLAY_CLOCK, strict=strict)
+    return FolderService(*folders, clock=REPLAY_CLOCK, strict=strict, **settings)
 
 
 class ListBroker:
     """Reads its input topics from folders and keeps what is sent in lists."""
 
-    def __init__(self, spark, folder):
-        self.spark, self.folder, self.sent = spark, folder, {}
+    def __init__(self, spark, folder, files_per_batch=None):
+        self.spark, self.folder, self.files_per_batch, self.sent, self.sends = spark, folder, files_per_batch, {}, 0
 
     def subscribe(self, topic):
-        return stream_log(self.spark, str(self.folder / topic)).select(
+        return stream_log(self.spark, str(self.folder / topic), files_per_batch=self.files_per_batch).select(
             F.col("car_key").cast("binary").alias("key"),
             F.col("payload").cast("binary").alias("value"),
             F.length("car_key").alias("partition"),
@@ -41,6 +42,7 @@ class ListBroker:
         )
 
     def send(self, topic, messages):
+        self.sends += 1
         self.sent[topic] += [(row.key.decode(), row.value.decode()) for row in messages.collect()]
 
     def create_topics(self, topics):
@@ -56,6 +58,7 @@ def test_a_stream_takes_over_a_backfill_and_survives_copies_and_a_repeated_batch
             deliver(tmp_path / feed, [record for record in awkward[feed] if low <= record.seq < high])
         service.start(spark).awaitTermination()
         forget_last_commit(tmp_path / "state")
+    service.finish(spark)
 
     expected = one_by_one.decide(*(awkward[feed] for feed in FEEDS))
     assert_same_rows(service.outputs(spark).read(), [decision.published() for decision in expected])
@@ -63,7 +66,7 @@ def test_a_stream_takes_over_a_backfill_and_survives_copies_and_a_repeated_batch
 
 
 def test_a_running_service_halts_at_a_bad_record_by_default(spark, tmp_path):
-    service = folder_service(tmp_path, strict=True)
+    service = folder_service(tmp_path, strict=True, joint_order=True)
     deliver(tmp_path / "car_catalog", [Record(0, "car", LISTING)])
     query = service.start(spark, every=timedelta(seconds=1))
     try:
@@ -88,8 +91,28 @@ def test_topics_are_merged_by_time_and_answered_in_order(spark, tmp_path):
     forget_last_commit(tmp_path / "state")
     deliver(tmp_path / "requests", [Record(2, "a", request("bo", "RESERVE", at(3)), at(3))])
     service.start(broker).awaitTermination()
+    service.finish(broker)
 
     states = [change("ana", True, at(1)), change(None, False, at(2)), change("bo", True, at(3))]
     assert broker.sent["rented"] == [("a", state) for state in states]
     assert [(key, "not reserved" in value) for key, value in broker.sent["rejected"]] == [("bb", True)]
     assert set(Ledger(spark, service.state).progress()) == {"catalog:1", "catalog:2", "request:1", "request:2"}
+
+
+def test_a_cap_on_the_batches_changes_no_message(spark, tmp_path):
+    actions = enumerate(["RESERVE", CANCEL] * 10, start=1)
+    requests = [Record(seq, "a", request("ana", action, at(seq)), at(seq)) for seq, action in actions]
+    catalog = [Record(0, "a", LISTING, at(0)), Record(18, "a", None, at(18))]
+    for topic, files in {"requests": [requests[:3], requests[3:9], requests[9:]], "catalog": zip(catalog)}.items():
+        for records in files:
+            deliver(tmp_path / topic, records)
+    broker = ListBroker(spark, tmp_path, files_per_batch=1)
+    service = BrokerService("requests", "catalog", "rented", "rejected", str(tmp_path / "state"), REPLAY_CLOCK)
+    service.start(broker).awaitTermination()
+    service.finish(broker)
+    expected = [("a", decision.published()[-1]) for decision in one_by_one.decide(requests, catalog)]
+    assert len(expected) == 17 and broker.sent == {"rented": expected, "rejected": []}
+
+    again, decisions = ListBroker(spark, tmp_path), service.ledger(broker).decisions()
+    TopicOutputs(again, "rented", "rejected", 10).publish(decisions.withColumn("turn", F.col("decision")), "batch")
+    assert (again.sent, again.sends) == (broker.sent, 4)

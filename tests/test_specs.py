@@ -21,6 +21,7 @@ SCANNING = [
     "car_state_history",
     "catalog_history",
     "rejection_recovery",
+    "avoidable_rejections",
     "unanswered_requests",
     "catalog_replay_impact",
     "event_time_replay_diff",
@@ -37,6 +38,8 @@ TOTALLING = [
     "quarantine_records",
     "replay_reservations",
     "stop_at_bad_record",
+    "rebuild_state_from_outputs",
+    "daily_feed_accounting",
     "free_cars_now",
     "month_end_car_state",
     "daily_outcome_rollup",

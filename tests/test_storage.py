@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fleetledger.sources import lookups
+from fleetledger.sources import lookups, tables
+from fleetledger.sources.folders import Folder
 from fleetledger.sources.tables import BatchTable, KeyedTable, load_table, save_table
 from fleetledger.sources.workspace import materialize, shared_root, short_lived_steps
 from tests.comparison import assert_same_rows
@@ -54,6 +55,37 @@ def test_a_keyed_table_is_the_same_before_and_after_snapshots(spark, tmp_path):
     assert_same_rows(table.read(matching=wanted), [(None, 3), ("c", 5)])
 
 
+def test_a_small_batch_reads_and_rewrites_little_of_a_large_table(spark, tmp_path, monkeypatch):
+    def scanned_rows(plan):
+        if plan.nodeName().endswith("QueryStage"):
+            return scanned_rows(plan.plan())
+        if plan.nodeName().startswith("Scan parquet"):
+            return plan.metrics().apply("numOutputRows").value()
+        return sum(scanned_rows(plan.children().apply(child)) for child in range(plan.children().size()))
+
+    monkeypatch.setattr(tables, "PRUNE_FROM_BYTES", 0)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=2)
+    for number, rows in enumerate([300_000, 1, 1, 1]):
+        table.upsert(spark.range(rows).selectExpr("string(id) AS key", f"bigint({number}) AS value"), number)
+    assert spark.read.parquet(str(tmp_path / "snapshots" / "version=3")).count() == 1
+
+    for keys in (1, 15):
+        found = table.read(matching=spark.range(keys).selectExpr("string(id) AS key"))
+        assert_same_rows(found, [(str(key), 0 if key else 3) for key in range(keys)])
+        assert keys <= scanned_rows(found._jdf.queryExecution().executedPlan().executedPlan()) <= 2500 * keys
+
+
+def test_a_running_job_lists_a_table_only_once(spark, tmp_path, monkeypatch):
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.append(folder.path) or names(folder))
+    table, listings = BatchTable(spark, str(tmp_path), "id long"), {}
+    for number in range(30):
+        with tables.sole_writer(listings):
+            assert table.latest_note().get("next", 0) == table.next_number() == number
+            table.commit(None, number, note={"next": number + 1})
+    assert listed == [str(tmp_path)]
+
+
 def test_the_bitmap_of_a_large_table_loses_and_adds_no_key(spark, monkeypatch, capsys):
     monkeypatch.setattr(lookups, "PREFILTER_FROM_BYTES", 0)
     table = spark.range(200_000).select(F.nullif("id", F.lit(0)).cast("string").alias("key"), "id")

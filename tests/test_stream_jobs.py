@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -161,10 +161,42 @@ def test_rejections_are_matched_to_the_next_release_only(spark, tmp_path, feed):
     assert feed(job, [released(20, 100)], waiting).isEmpty()
     feed(job, [released(22, 40), released(21, 40), released(23, DAY + 60, car="b")], waiting, crash=True)
     assert_same_rows(
-        feed(job, heartbeat(3 * DAY), []),
+        feed(job, heartbeat(3 * DAY), heartbeat(3 * DAY)),
         [
             (21, "ana", "a", at(40), 2, at(0)),
             (20, "bo", "a", at(100), 1, at(40)),
             (23, "just in time", "b", at(DAY + 60), 1, at(60)),
         ],
     )
+
+
+def test_a_feed_that_runs_ahead_loses_no_notice(spark, tmp_path):
+    deliver(tmp_path / "changes", [Record(day, "a", change(None, False, at(0)), at(day * DAY + 9)) for day in range(3)])
+    for day in range(3):
+        refusals = [Record(10 * day + seq, "a", rejection("HELD_BY_OTHER", "bo"), at(day * DAY)) for seq in range(10)]
+        deliver(tmp_path / "rejections", refusals)
+    job = ReleaseNotices(spark, str(tmp_path))
+    streams = [stream_log(spark, str(tmp_path / name), files_per_batch=1) for name in ("changes", "rejections")]
+    job.start(*streams).awaitTermination()
+    expected = [(day, "bo", "a", at(day * DAY + 9), 10, at(day * DAY)) for day in range(3)]
+    assert_same_rows(job.read(), expected[:2])
+    for _ in range(2):
+        job.finish()
+    assert_same_rows(job.read(), expected)
+    with pytest.raises(ValueError, match="declared ended"):
+        job.start(*streams)
+
+
+def test_the_last_windows_are_written_even_before_1970(spark, tmp_path, feed):
+    moment = datetime(1969, 12, 31, 23, 58)
+    job = RejectionBursts(spark, str(tmp_path))
+    assert feed(job, [Record(seq, "a", rejection("NOT_RESERVED", "ana"), moment) for seq in range(5)]).isEmpty()
+    job.finish()
+    assert_same_rows(job.read(), [("ana", moment.replace(minute=minute), 5, 1, 0) for minute in (50, 55)])
+
+
+def test_sessions_before_1970(spark, tmp_path, feed):
+    moments = [datetime(1901, 1, 1), datetime(1969, 12, 31, 23, 50), datetime(1970, 1, 1)]
+    records = [Record(seq, "a", request("ana", "RESERVE", at(0)), moment) for seq, moment in enumerate(moments)]
+    expected = [("ana", moments[0], moments[0], 1, 1, 1), ("ana", *moments[1:], 2, 2, 1)]
+    assert_same_rows(feed(UserSessions(spark, str(tmp_path)), records), expected)
