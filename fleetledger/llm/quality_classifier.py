@@ -2,7 +2,8 @@
 
 A word is the sum of learned vectors for its hash and for the hashes of its character n-grams. A
 document is the mean of its words, and a softmax layer turns that into class probabilities. A mean
-cannot see repetition, so a word that ends an earlier-seen run of three counts as one special word.
+cannot see repetition, so a word that equals the one before it, or ends a run of three that the text
+already had, counts as one special word.
 
 Tasks train by stochastic gradient descent on shards of a bounded sample, all from the same start,
 and their weights are averaged (Zinkevich et al., 2010). The model's size is fixed by its settings,
@@ -113,6 +114,8 @@ def _words(texts: pa.Array) -> Words:
     numbers = pa.array(runs).dictionary_encode().indices.to_numpy()
     codes = words.codes.copy()
     codes[at[1:][numbers[1:] <= np.maximum.accumulate(numbers)[:-1]] + _ECHO_WORDS - 1] = len(words.distinct)
+    _, at = windows(words.bounds, 2)
+    codes[at[words.codes[at] == words.codes[at + 1]] + 1] = len(words.distinct)
     return Words(codes, pa.concat_arrays([words.distinct, pa.array([_ECHO], words.distinct.type)]), words.bounds)
 
 
