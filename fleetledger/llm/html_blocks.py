@@ -44,12 +44,17 @@ _LAYOUT_NAME = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 
 
 class Block(NamedTuple):
-    """A block's text, the three elements around it, its zone, and whether it is a menu entry."""
+    """A block's text, the three elements around it, its zone, and whether it is a menu entry.
+
+    ``shared_depth`` is the number of elements that enclose both it and the block before it.
+    """
 
     text: str
     path: str
     zone: int
     is_links: bool
+    is_headline: bool
+    shared_depth: int
 
 
 class _Element(NamedTuple):
@@ -65,6 +70,7 @@ class _OpenElements:
     def __init__(self) -> None:
         self.stack = [_Element("", "", ("<>",) * 3, BODY)]
         self.counts: Counter[str] = Counter()
+        self.least_depth = 0
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS and tag != "br":
@@ -87,6 +93,7 @@ class _OpenElements:
         while self.counts[tag] and closed != tag:
             closed = self.stack.pop().tag
             self.counts[closed] -= 1
+            self.least_depth = min(self.least_depth, len(self.stack))
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -102,7 +109,9 @@ def split_blocks(html: str) -> list[Block]:
             around = elements.stack[-1]
             link_share = sum(len(text.strip()) for text, is_link in shown if is_link) / len(text)
             is_links = link_share > 0.6 and not (around.block in _PROSE and zone > BODY)
-            blocks.append(Block(text, " ".join(around.path), zone, is_links))
+            path, is_headline = " ".join(around.path), around.block == "h1"
+            blocks.append(Block(text, path, zone, is_links, is_headline, elements.least_depth))
+            elements.least_depth = len(elements.stack)
         runs.clear()
 
     parts = [*_MARKUP.split(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")), None, "/", "html", ""]

@@ -4,7 +4,8 @@ A page becomes a stream of tokens: for each block, the elements around it and th
 streams of a host are concatenated and their suffixes sorted, which makes the occurrences of every
 long substring neighbours. Blocks that are covered by substrings which many distinct pages have are
 the template, and go. Of the unique runs that remain, markup then removes what repetition cannot
-show, such as an advert or a comment that only one page has.
+show, such as an advert or a comment that only one page has. Where no markup names the article, it
+is the smallest element around the headline that holds most unique text on the host's pages.
 
 A large host is dealt at random into groups of a few hundred pages. A template shows in each of
 them, so they are sorted apart and no task depends on the size of a host.
@@ -12,7 +13,7 @@ them, so they are sorted apart and no task depends on the size of a host.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -25,12 +26,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetledger.llm.arrays import bounds_of, changes, chunks, rank_pairs, slide, split_words, windows
 from fleetledger.llm.frames import lasting, whole_text
-from fleetledger.llm.html_blocks import ARTICLE, FURNITURE, split_blocks
+from fleetledger.llm.html_blocks import ARTICLE, FURNITURE, Block, split_blocks
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _PAGES_PER_GROUP = 256
 _PATH_TOKENS = 3
-_BLOCK = pa.struct({"text": pa.string(), "path": pa.string(), "zone": pa.int8(), "is_links": pa.bool_()})
+_BLOCK = pa.struct(zip(Block._fields, [pa.string(), pa.string(), pa.int8(), pa.bool_(), pa.bool_(), pa.int32()]))
 _PARSED = pa.schema(
     dict(host="string", part="int64", page_id="int64", url="string", blocks=pa.list_(_BLOCK), rows="int64")
 )
@@ -101,8 +102,8 @@ def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _extract(group: pa.Table, template: Template) -> pa.Table:
     lists = group["blocks"].combine_chunks()
     page = lists.value_parent_indices().to_numpy()
-    texts, paths, zones, is_links = lists.flatten().flatten()
-    zones, is_links = zones.to_numpy(), is_links.to_numpy(zero_copy_only=False)
+    texts, paths, *marks = lists.flatten().flatten()
+    zones, is_links, is_headline, shared_depths = map(np.asarray, marks)
 
     def per_page(is_counted: np.ndarray) -> np.ndarray:
         return np.bincount(page[is_counted], minlength=len(group))
@@ -114,8 +115,8 @@ def _extract(group: pa.Table, template: Template) -> pa.Table:
     every_block = np.ones(len(page), bool)
     distinct = joined(every_block).dictionary_encode()
     tokens = split_words(pc.binary_join_element_wise(paths, texts, " "))
-    page_bounds = tokens.bounds[bounds_of(per_page(every_block))]
-    spread = pages_per_token(tokens.codes, page_bounds, distinct.indices.to_numpy(), template.min_tokens)
+    bounds = bounds_of(per_page(every_block))
+    spread = pages_per_token(tokens.codes, tokens.bounds[bounds], distinct.indices.to_numpy(), template.min_tokens)
 
     def is_covered(pages: int, share: float) -> np.ndarray:
         covered = bounds_of(spread >= max(pages, share * len(distinct.dictionary)))
@@ -129,7 +130,27 @@ def _extract(group: pa.Table, template: Template) -> pa.Table:
     is_unique = is_prose & ~is_template
     best_zone = np.zeros(len(group), zones.dtype)
     np.maximum.at(best_zone, page[is_unique], zones[is_unique])
-    text = joined(is_unique & (zones == best_zone[page]))
+    is_kept = is_unique & (zones == best_zone[page])
+    headlines = np.flatnonzero(is_kept & is_headline & (zones != ARTICLE))
+    layouts = defaultdict(list)
+    for headline in headlines[changes(page[headlines])]:
+        layouts[paths[headline]].append((bounds[page[headline]], headline, bounds[page[headline] + 1]))
+    sizes = pc.utf8_length(texts).to_numpy() * (is_kept & ~is_headline)
+    for places in layouts.values():
+        is_kept[_far_from_headline(places, shared_depths, sizes)] = False
+    text = joined(is_kept)
     columns = {"text": text, "n_chars": pc.utf8_length(text).cast("int64"), "n_template_blocks": per_page(is_template)}
     extracted = pa.table({"page_id": group["page_id"], "url": group["url"], **columns})
     return extracted.take(np.repeat(np.arange(len(group)), group["rows"].to_numpy()))
+
+
+def _far_from_headline(places: list[tuple[int, int, int]], shared_depths: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The blocks outside the article on pages of one layout, each given as its first block, headline and end."""
+    blocks = np.concatenate([np.r_[start:headline, headline + 1 : stop] for start, headline, stop in places])
+    closeness = []
+    for start, headline, stop in places:
+        closeness.append(np.minimum.accumulate(shared_depths[headline:start:-1])[::-1])
+        closeness.append(np.minimum.accumulate(shared_depths[headline + 1 : stop]))
+    closeness = np.concatenate(closeness)
+    farther = np.cumsum(np.bincount(closeness, sizes[blocks], minlength=1))
+    return blocks[closeness < np.searchsorted(farther, farther[-1] / 2)]

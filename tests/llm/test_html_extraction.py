@@ -85,6 +85,21 @@ def test_templates_are_learned_per_host_even_in_groups(spark):
     assert dict(found.select("page_id", "text").collect()) == texts
 
 
+def test_unmarked_adverts_and_comments_lie_outside_the_learned_article(spark):
+    def page(number, body):
+        return (
+            f"<body><h1>The Daily Example</h1><table><tr><td>{prose(-number, 12)}<td>"
+            f"<div><div><h1>Story {number}</h1></div><div><p>{body}</div></div>"
+            f"<div><div><p>{prose(1000 + number, 15)}</div></div></table>"
+        )
+
+    # On some pages the comment is longer than the article.
+    bodies = {number: prose(number, 40 if number % 4 else 3) for number in range(1, 13)}
+    rows = [(number, "https://plain.example", page(number, body)) for number, body in bodies.items()]
+    found = extract_main_text(pages(spark, rows)).select("page_id", "text")
+    assert_same_rows(found, [(number, f"Story {number}\n{body}") for number, body in bodies.items()])
+
+
 def test_odd_rows(spark):
     long_text = prose(1, 100_000)
     rows = {
