@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterable
+from itertools import product
 
 import duckdb
 import pyarrow as pa
@@ -17,7 +18,7 @@ Document = tuple[int | None, str | None]
 # Names that the operators use for their own columns.
 CLASHING_COLUMNS = ("key", "row", "kept", "removed", "rank", "first", "verdict", "words", "count")
 
-_VOCABULARY = [a + b + c for a in ("ka", "Lo", "mü", "né", "si") for b in "bdfgklmnprst" for c in ("a", "en", "ió", "us")]
+_VOCABULARY = list(map("".join, product(["ka", "Lo", "mü", "né", "si"], "bdfgklmnprst", ["a", "en", "ió", "us"])))
 
 
 def words_of(text: str | None) -> list[str]:
@@ -52,7 +53,7 @@ def odd_documents() -> list[Document]:
         (7, "École no-break em\x1cunit\x85next \x00nul"),
         (8, "école no-break em\x1cunit\x85next \x00nul"),
         (9, "it's  they'LL\n\n\nwe've   <|endoftext|> x<|endoftext|>y 12345 3.14, ?! 日本語。 🙂🙂  \n"),
-        (10, " leading and trailing   　 é ÷ "),
+        (10, " leading and trailing   \u3000 é ÷ "),
         (11, "x" * 30_000),
         (12, prose(12, 30_000)),
         (13, "la " * 200),

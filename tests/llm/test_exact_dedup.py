@@ -14,7 +14,8 @@ from fleetledger.llm.statements import EXACT_COPY_GROUPS_SQL
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import CLASHING_COLUMNS, ascii_lower, documents, odd_documents, stated_rows, with_clashing_columns
 
-ROWS = odd_documents() + [(100 + number, "A hot text" if number % 2 else f"text {number % 40}") for number in range(300)]
+ROWS = odd_documents()
+ROWS += [(100 + number, "A hot text" if number % 2 else f"text {number % 40}") for number in range(300)]
 
 
 def verdicts(rows, choose):

@@ -72,7 +72,8 @@ def test_templates_are_learned_per_host_even_in_groups(spark):
     rows = [(number, f"https://big.example/{number}", unmarked_page(text)) for number, text in texts.items()]
     # Copies of one article, a quotation that several articles share, and another host's template as content.
     texts |= dict.fromkeys(range(300, 304), prose(300, 90)) | {304: prose(304, 90)}
-    rows += [(number, f"http://user@COPIES.example:80/{number}", unmarked_page(texts[number])) for number in range(300, 305)]
+    for number in range(300, 305):
+        rows.append((number, f"http://user@COPIES.example:80/{number}", unmarked_page(texts[number])))
     for number in range(400, 412):
         texts[number] = prose(number, 30) + (f"\n{prose(7, 30)}" if number % 2 else "")
         body = texts[number].replace("\n", "<p>")

@@ -47,6 +47,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tokenizer, tmp_path
         "best_fit_packing": [2, 3, 5, 6, 7],
     }
     final = {2: TEXTS[2], 3: TEXTS[3], 5: TEXTS[5], 6: prose(6, 80), 7: prose(7, 90)}
-    assert [(row.text, row.n_chars) for row in inputs["best_fit_packing"]] == [(one, len(one)) for one in final.values()]
+    packed = [(row.text, row.n_chars) for row in inputs["best_fit_packing"]]
+    assert packed == [(text, len(text)) for text in final.values()]
     lengths = {key: len(tokenizer.encode(text).ids) + 1 for key, text in final.items()}
     assert {piece.doc_id: piece.length for piece in pieces} == lengths

@@ -41,7 +41,7 @@ def test_subwords_carry_over_to_unseen_words(spark):
 def test_without_labels_everything_scores_one_half(spark):
     model = train_quality_model(documents(spark, []), labels(spark, []), SMALL)
     assert score_quality(documents(spark, []), model).count() == 0
-    assert [row.score for row in score_quality(documents(spark, [(1, "text"), (2, None)]), model).collect()] == [0.5] * 2
+    assert dict(score_quality(documents(spark, [(1, "text"), (2, None)]), model).collect()) == {1: 0.5, 2: 0.5}
 
 
 def test_held_out_accuracy(spark, medium_dir):

@@ -5,7 +5,15 @@ from collections import Counter
 from fleetledger.llm.quality_rules import clean_documents, judge_documents
 from fleetledger.llm.queries import quality_verdicts
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import CLASHING_COLUMNS, documents, odd_documents, prose, stated_rows, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    CLASHING_COLUMNS,
+    documents,
+    odd_documents,
+    prose,
+    stated_rows,
+    with_clashing_columns,
+    words_of,
+)
 
 MEASURES = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 

@@ -6,7 +6,15 @@ from fleetledger.llm.queries import repeated_passages
 from fleetledger.llm.statements import REPEATED_PASSAGES_SQL
 from fleetledger.llm.substring_dedup import cut_repeats, drop_repeats
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import CLASHING_COLUMNS, documents, odd_documents, prose, stated_rows, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    CLASHING_COLUMNS,
+    documents,
+    odd_documents,
+    prose,
+    stated_rows,
+    with_clashing_columns,
+    words_of,
+)
 
 
 def by_all_windows(rows, window):
@@ -53,7 +61,8 @@ def test_hot_anchors_are_salted_without_changing_the_result(spark):
 def test_dropping_keeps_columns_and_spacing(spark):
     rows = [(1, "a b c d"), (2, "x\ny a b c\tz\n"), (3, " b c d "), (4, None), (5, " ")]
     kept = drop_repeats(with_clashing_columns(documents(spark, rows)), window=3)
-    assert_same_rows(kept, [(*row, *CLASHING_COLUMNS) for row in [(1, "a b c d"), (2, "x\ny z\n"), (4, None), (5, " ")]])
+    expected = [(1, "a b c d"), (2, "x\ny z\n"), (4, None), (5, " ")]
+    assert_same_rows(kept, [(*row, *CLASHING_COLUMNS) for row in expected])
 
 
 def test_an_empty_table(spark):

@@ -17,7 +17,8 @@ from fleetledger.session import session_settings
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, odd_documents, stated_rows, with_clashing_columns
 
-FRAGMENTS = [*"   \n\n\t\r\x0b\x1c\x85\xa0 ᠎ 　aZéß日7٣.,!?:'<|́🙂\U0001e4d0", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"   \n\n\t\r\x0b\x1c\x85\xa0 \u180e \u3000aZéß日7٣.,!?:'<|\u0301🙂\U0001e4d0"]
+FRAGMENTS += ["'s", "'ll", "<|endoftext|>"]
 
 
 def scrambled_texts(count):
@@ -64,7 +65,8 @@ def test_remembering_words_changes_no_id(spark, tokenizer, tokenizer_path):
     encoder = TextEncoder(spark, tokenizer_path, end_id=7)
     for texts in ([""], ["a"], ["", " "], scrambled_texts(3000), scrambled_texts(50)):
         ids, bounds = encoder.encode(pa.array(["skipped", *texts])[1:])
-        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [[*ids_of(tokenizer, one), 7] for one in texts]
+        expected = [[*ids_of(tokenizer, text), 7] for text in texts]
+        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
 def test_a_tokenizer_that_needs_context_is_refused():

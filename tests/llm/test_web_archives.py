@@ -59,7 +59,10 @@ def test_odd_rows_round_trip(spark, tmp_path, revisit_from_bytes):
 
 def test_only_the_selected_ranges_of_a_foreign_package_are_read(spark, tmp_path):
     # The second record is deliberately corrupted, so reading it would fail.
-    members = {"a.warc": [record(1, b"one"), b"garbage", record(3, b"three")], "b.warc.gz": [gzip.compress(record(4, b""))]}
+    members = {
+        "a.warc": [record(1, b"one"), b"garbage", record(3, b"three")],
+        "b.warc.gz": [gzip.compress(record(4, b""))],
+    }
     lines = []
     with zipfile.ZipFile(tmp_path / "foreign.wacz", "w") as package:
         for name, records in members.items():
