@@ -6,6 +6,8 @@ they were given, with ``n_chars`` brought up to date where they change a text.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from fleetledger.llm.jaccard_join import drop_near_duplicates
 from fleetledger.llm.quality_rules import clean_documents
 from fleetledger.llm.queries import packing_plan, read_documents
 from fleetledger.llm.substring_dedup import drop_repeats
+from fleetledger.session import get_session
 from fleetledger.sources.workspace import short_lived_steps
 
 
@@ -62,5 +65,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return lasting(pack(spark, docs, sf_dir))
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the table of placed pieces")
+    arguments = parser.parse_args()
+    run(get_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output)
+
+
 def _recount(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    main()
