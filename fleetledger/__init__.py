@@ -4,4 +4,4 @@ The package decides a feed of reserve and cancel requests against a changing car
 or as a stream, publishes the accepted changes and the rejections, and reports on both.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
