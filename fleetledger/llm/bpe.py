@@ -13,22 +13,25 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
-from fleetledger.llm.arrays import Words, bounds_of, chunks, concatenate_parts, raw_bytes
+from fleetledger.llm.arrays import Words, bounds_of, chunk_ranges, chunks, concatenate_parts, raw_bytes
 from fleetledger.llm.frames import KEY_FIELD, document_key, lasting, step, whole_text
 from fleetledger.llm.tokenizer import ID_TYPE, encode_words, load_tokenizer, split_for_tokenizer
 from fleetledger.sources.workspace import short_lived_steps
 
 BROADCAST_WORDS = 500_000
 _BROADCAST_WORD_BYTES = 32
+_RARE = 0
 # The bytes that stand for themselves in a byte-level vocabulary. The others follow from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
@@ -42,33 +45,46 @@ def word_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     return counts.mapInArrow(partial(_encode_distinct, tokenizer=tokenizer), schema)
 
 
-def encode(docs: DataFrame, tokenizer_path: str, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer_path: str, broadcast_words: int = BROADCAST_WORDS, round_trip: bool = False
+) -> DataFrame:
     """The ``doc_id`` of every row with its token ``ids``, and the same as ``packed_ids``.
 
     No special tokens are added, but one that is spelt out in a text gets its id. A null or empty
     text has no ids. Rows with null or repeated ids are encoded like any other. ``broadcast_words``
-    bounds the broadcast part of the word table and changes no result.
+    bounds the broadcast part of the word table and changes no result. With ``round_trip``, the ids
+    are also ``decoded``, as by :func:`decode` but without a second Python worker for each task.
     """
-    texts = docs.select(document_key(), whole_text())
+    context, texts = docs.sparkSession.sparkContext, docs.select(document_key(), whole_text())
     with short_lived_steps():
         table = step(word_table(docs, tokenizer_path))
         is_frequent = _is_among_most_frequent(table, broadcast_words)
-        head = table.where(is_frequent).select("word", "packed_ids").toArrow()
-        frequent = docs.sparkSession.sparkContext.broadcast(dict(zip(*(column.to_numpy() for column in head))))
-        positions = texts.mapInArrow(partial(_rare_words, frequent=frequent), f"{KEY_FIELD}, position int, word binary")
+        frequent = table.where(is_frequent).toArrow().sort_by([("count", "descending")])
+        numbers = context.broadcast(dict(zip(frequent["word"].to_numpy(), count(_RARE + 1))))
+        positions = texts.mapInArrow(partial(_rare_words, numbers=numbers), f"{KEY_FIELD}, position int, word binary")
+        found = step(positions.join(table.where(~is_frequent), "word").select("key", "position", "packed_ids"))
+        # The words of a document are scattered here, so combining them before the shuffle would gain nothing.
         by_position = F.sort_array(F.collect_set(F.struct("position", "packed_ids")))["packed_ids"]
-        rare = lasting(positions.join(table.where(~is_frequent), "word").groupBy("key").agg(by_position.alias("rare")))
-    rows = texts.join(rare, "key", "left").select("key.doc_id", "text", "rare")
-    return rows.mapInArrow(partial(_join_ids, frequent=frequent), "doc_id long, ids array<int>, packed_ids binary")
-
-
-def piece_table(tokenizer_path: str) -> pa.Table:
+        rare = lasting(found.repartition("key").groupBy("key").agg(by_position.alias("rare")))
+    # Documents meet the ids of their rare words as the numbers of their words, which are shorter than the text.
+    numbered = texts.mapInArrow(partial(_number_words, numbers=numbers), f"{KEY_FIELD}, numbers binary")
+    join_ids = partial(
+        _join_ids,
+        frequent_ids=context.broadcast(frequent["packed_ids"].combine_chunks()),
+        pieces=context.broadcast(piece_table(tokenizer_path)) if round_trip else None,
+    )
+    rows = numbered.join(rare, "key", "left").select("key.doc_id", "numbers", "rare")
+    encoded = rows.mapInArrow(join_ids, "doc_id long, ids array<int>, packed_ids binary, decoded binary")
+    return encoded.withColumn("decoded", _as_text("decoded")) if round_trip else encoded.drop("decoded")
+
+
+def piece_table(tokenizer_path: str) -> pa.RecordBatch:
     """Each ``id`` of the vocabulary with the bytes of its ``piece``."""
     others = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
     byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {chr(256 + n): byte for n, byte in enumerate(others)}
     vocabulary = load_tokenizer(tokenizer_path).get_vocab()
     pieces = [bytes(map(byte_of.get, name)) if byte_of.keys() >= set(name) else name.encode() for name in vocabulary]
-    return pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": pieces})
+    return pa.record_batch({"id": pa.array(vocabulary.values(), pa.int32()), "piece": pieces})
 
 
 def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -81,9 +97,12 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     carried = F.struct("*").withField("text", F.lit("")).dropFields("ids")
     rows = rows.select(carried.alias("row"), F.coalesce("ids", F.array()).alias("ids"))
     schema = StructType([rows.schema["row"]]).add("bytes", BinaryType())
-    spelt = rows.mapInArrow(partial(_join_pieces, pieces=pieces), schema)
-    text = F.make_valid_utf8(F.col("bytes").cast("string"))
-    return spelt.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    spelt = rows.mapInArrow(partial(_decode_rows, pieces=pieces), schema)
+    return spelt.select(F.col("row").withField("text", _as_text("bytes")).alias("row")).select("row.*")
+
+
+def _as_text(column: str) -> Column:
+    return F.make_valid_utf8(F.col(column).cast("string"))
 
 
 def _is_among_most_frequent(table: DataFrame, limit: int) -> Column:
@@ -113,35 +132,55 @@ def _encode_distinct(batches: Iterable[pa.RecordBatch], tokenizer: Broadcast) ->
         yield batch.append_column("packed_ids", encode_words(tokenizer.value, words))
 
 
-def _frequent_ids(words: Words, frequent: Broadcast) -> pa.Array:
-    """The packed ids of each distinct word, or null if it is rare."""
-    return pa.array(list(map(frequent.value.get, words.distinct.to_numpy(zero_copy_only=False))), pa.binary())
+def _word_numbers(words: Words, numbers: Broadcast) -> np.ndarray:
+    """For each position, the number of its word among the frequent ones, or ``_RARE``."""
+    distinct = words.distinct.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(numbers.value.get, distinct, repeat(_RARE)), np.int32, len(distinct))[words.codes]
 
 
-def _rare_words(batches: Iterable[pa.RecordBatch], frequent: Broadcast) -> Iterator[pa.RecordBatch]:
+def _rare_words(batches: Iterable[pa.RecordBatch], numbers: Broadcast) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         words = split_for_tokenizer(chunk["text"])
-        at = np.flatnonzero(np.asarray(_frequent_ids(words, frequent).is_null())[words.codes])
+        at = np.flatnonzero(_word_numbers(words, numbers) == _RARE)
         text = np.searchsorted(words.bounds, at, "right") - 1
         position, word = (at - words.bounds[text]).astype(np.int32), words.distinct.take(words.codes[at])
         yield pa.record_batch({"key": chunk["key"].take(text), "position": position, "word": word})
 
 
-def _join_ids(batches: Iterable[pa.RecordBatch], frequent: Broadcast) -> Iterator[pa.RecordBatch]:
+def _number_words(batches: Iterable[pa.RecordBatch], numbers: Broadcast) -> Iterator[pa.RecordBatch]:
+    compress = zstandard.ZstdCompressor(level=1).compress
     for chunk in chunks(batches):
         words = split_for_tokenizer(chunk["text"])
-        by_position = _frequent_ids(words, frequent).take(words.codes)
-        # The positions that found no frequent word take the rare words' ids, which are in the same order.
-        by_position = pc.replace_with_mask(by_position, by_position.is_null(), chunk["rare"].flatten())
-        packed = concatenate_parts(by_position, words.bounds)
-        data, ends = raw_bytes(packed)
-        ids = pa.ListArray.from_arrays(pa.array(ends // ID_TYPE.itemsize, pa.int32()), data.view("<i4"))
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids, "packed_ids": packed})
+        per_text = np.split(_word_numbers(words, numbers), words.bounds[1:-1])
+        yield pa.record_batch({"key": chunk["key"], "numbers": [compress(own.tobytes()) for own in per_text]})
 
 
-def _join_pieces(batches: Iterable[pa.RecordBatch], pieces: Broadcast) -> Iterator[pa.RecordBatch]:
-    known, spellings = (column.combine_chunks() for column in pieces.value)
+def _join_ids(
+    batches: Iterable[pa.RecordBatch], frequent_ids: Broadcast, pieces: Broadcast | None
+) -> Iterator[pa.RecordBatch]:
+    decompress = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        frames = batch["numbers"].to_pylist()
+        sizes = np.array(list(map(zstandard.frame_content_size, frames)))
+        # A word has about two ids.
+        for start, stop in chunk_ranges(2 * sizes):
+            chunk, numbers = batch[start:stop], np.frombuffer(b"".join(map(decompress, frames[start:stop])), np.int32)
+            by_position = frequent_ids.value.take(pa.array(numbers - 1, mask=numbers == _RARE))
+            # The positions that found no frequent word take the rare words' ids, which are in the same order.
+            by_position = pc.replace_with_mask(by_position, numbers == _RARE, chunk["rare"].flatten())
+            packed = concatenate_parts(by_position, bounds_of(sizes[start:stop]) // numbers.itemsize)
+            data, ends = raw_bytes(packed)
+            ids = pa.ListArray.from_arrays(pa.array(ends // ID_TYPE.itemsize, pa.int32()), data.view("<i4"))
+            decoded = _join_pieces(ids, pieces.value) if pieces else pa.nulls(len(ids), pa.binary())
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids, "packed_ids": packed, "decoded": decoded})
+
+
+def _decode_rows(batches: Iterable[pa.RecordBatch], pieces: Broadcast) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "ids"):
-        matches = spellings.take(pc.index_in(chunk["ids"].flatten(), known)).fill_null(b"")
-        bounds = bounds_of(chunk["ids"].value_lengths().to_numpy())
-        yield pa.record_batch({"row": chunk["row"], "bytes": concatenate_parts(matches, bounds)})
+        yield pa.record_batch({"row": chunk["row"], "bytes": _join_pieces(chunk["ids"], pieces.value)})
+
+
+def _join_pieces(ids: pa.ListArray, pieces: pa.RecordBatch) -> pa.Array:
+    """Hash-join the ids of all lists to the piece table, and put each list's pieces end to end."""
+    matches = pieces["piece"].take(pc.index_in(ids.flatten(), pieces["id"])).fill_null(b"")
+    return concatenate_parts(matches, bounds_of(ids.value_lengths().to_numpy()))

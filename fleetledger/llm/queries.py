@@ -35,11 +35,13 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text that they decode to."""
-    tokenizer_path = tokenizer_path or tokenizer_file()
-    encoded = bpe.encode(read_documents(spark, data_dir), tokenizer_path).select(
-        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("packed_ids", 256).alias("ids_sha256")
+    encoded = bpe.encode(read_documents(spark, data_dir), tokenizer_path or tokenizer_file(), round_trip=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    return bpe.decode(encoded, tokenizer_path).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
