@@ -15,6 +15,7 @@ from fleetledger.models import abuse, conflicts, forecast, hold_duration, recomm
 from fleetledger.plans import ingest, recovery, replay, service_runs, stages
 from fleetledger.plans.feeds import Feeds
 from fleetledger.plans.ledger import Ledger
+from fleetledger.plans.waiting import WaitingRoom
 from fleetledger.reports import availability, demand, estimates, fleet, networks, quality, rentals, side_effects
 from fleetledger.session import get_session
 from fleetledger.sources.brokers import KafkaBroker
@@ -119,7 +120,10 @@ def _restore(spark: SparkSession, arguments: Namespace) -> None:
 
 def _backup(spark: SparkSession, arguments: Namespace) -> None:
     """Write a state folder's cars as a backup log, to a path that does not exist yet."""
-    Ledger(spark, arguments.state).backup().write.parquet(arguments.backup)
+    ledger = Ledger(spark, arguments.state)
+    if not WaitingRoom(ledger).is_empty():
+        raise ValueError(f"a backup would lose the records that wait in {arguments.state}; serve --finish decides them")
+    ledger.backup().write.parquet(arguments.backup)
 
 
 def _serve(spark: SparkSession, arguments: Namespace) -> None:

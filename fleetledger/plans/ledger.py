@@ -74,12 +74,15 @@ class Ledger:
         self.quarantine = Quarantine(spark, f"{folder}/quarantine", self.scope)
         self.cars = KeyedTable(spark, f"{folder}/cars", scoped_schema(MEMORY_SCHEMA, self.scope), self._keys)
         self._outputs, self._clock, self._strict = outputs, clock, strict
+        self._layout = {"keys": self._keys}
+        if self.cars.changes.latest_note() not in ({}, self._layout):
+            raise ValueError(f"the ledger at {folder} keeps its cars {'whole' if partitioned else 'by partition'}")
 
     def restore(self, backup: DataFrame) -> None:
         """Begin a new ledger with the cars of a backup log. On a ledger that was begun so, do nothing."""
         if self.journal.table.has(0):
             raise ValueError(f"the ledger at {self.folder} has already decided records without a backup")
-        self.cars.upsert(restore_cars(backup).withColumn("decisions", F.lit(0).cast("long")), 0)
+        self.cars.upsert(restore_cars(backup).withColumn("decisions", F.lit(0).cast("long")), 0, self._layout)
 
     def backup(self) -> DataFrame:
         """The cars as a backup log, from which another ledger can be restored."""
@@ -155,4 +158,5 @@ class Ledger:
                 self._outputs.publish(decisions, self.journal.batch_id(number))
 
         with meanwhile(self.spark, publish) as published:
-            self.cars.upsert(closing_memory(journal, self._keys, _JOURNAL_ORDER, opening), number, after=published)
+            closing = closing_memory(journal, self._keys, _JOURNAL_ORDER, opening)
+            self.cars.upsert(closing, number, self._layout, after=published)

@@ -78,6 +78,10 @@ class WaitingRoom:
             self._decide(self._stored(waiting, self._limits(state["fronts"])))
             self._table.commit(None, self._table.next_number(), state | {"waiting": []})
 
+    def is_empty(self) -> bool:
+        """Whether every record that was admitted has been decided."""
+        return not self._table.latest_note().get("waiting")
+
     def _decide(self, records: DataFrame) -> None:
         requests, catalog = (records.where(is_feed).drop("feed") for is_feed in (is_request(), is_catalog()))
         self._ledger.apply(check_feeds(requests, catalog))

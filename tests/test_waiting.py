@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fleetledger.cli import main
 from fleetledger.plans.feeds import REPLAY_CLOCK, Feeds
 from fleetledger.plans.ledger import Ledger
 from fleetledger.plans.waiting import WaitingRoom
@@ -28,6 +29,8 @@ def test_each_feed_in_turn_runs_ahead(spark, tmp_path):
     for arriving, reached in [((requests[:3], catalog[:2]), 4), ((requests, []), 12), ((requests[-2:], catalog), 20)]:
         WaitingRoom(ledger).admit(delivery(spark, *arriving))
         assert_same_rows(ledger.decisions(), [decision for decision in expected if decision.seq <= reached])
+    with pytest.raises(ValueError, match="records that wait"):
+        main(["backup", f"--state={tmp_path}", f"{tmp_path}/backup"])
     for _ in range(2):
         WaitingRoom(ledger).finish()
     assert_same_rows(ledger.decisions(), expected)
@@ -42,6 +45,8 @@ def test_a_topic_request_waits_while_a_catalog_record_of_its_time_may_come(spark
     WaitingRoom(ledger).finish()
     assert ledger.decisions().isEmpty()
     assert_same_rows(ledger.cars.read().select("partition_no", "listed", "user_name"), [(3, False, "ana")])
+    with pytest.raises(ValueError, match="by partition"):
+        Ledger(spark, str(tmp_path))
 
 
 def test_a_strict_topic_service_halts_in_merged_order(spark, tmp_path):
