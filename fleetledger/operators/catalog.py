@@ -10,10 +10,10 @@ from fleetledger.operators.timeline import Timeline, following, preceding, runni
 CATALOG_COLUMNS = ("car_model", "is_reserved", "renter_name")
 
 
-def newest_entries(catalog: DataFrame) -> DataFrame:
+def newest_entries(catalog: DataFrame, *also_by: str) -> DataFrame:
     """Each car's record with the greatest ``seq``, which may be a delete. Also runs on a stream."""
     newest = F.max(F.struct("seq", "deleted", *CATALOG_COLUMNS))
-    return catalog.groupBy("car_key").agg(newest.alias("entry")).select("car_key", "entry.*")
+    return catalog.groupBy("car_key", *also_by).agg(newest.alias("entry")).select("car_key", *also_by, "entry.*")
 
 
 def listed_cars(catalog: DataFrame) -> DataFrame:

@@ -26,8 +26,9 @@ from fleetledger.sources.validation import (
     unusable_records,
     valid_records,
 )
+from fleetledger.sources.workspace import materialize, short_lived_steps
 from fleetledger.streaming.held_cars import HeldCars
-from fleetledger.streaming.queries import batch_writer, start_query, upsert_writer
+from fleetledger.streaming.queries import batch_writer, for_each_batch, start_query, upsert_writer
 
 _REQUEST_FIELDS = "car_model string, date_time timestamp_ntz, user_name string, required_action string"
 _HOUR = timedelta(hours=1)
@@ -66,7 +67,10 @@ class RequestLanding:
 
 
 class LiveCatalog:
-    """The cars that are listed now. Deletes stay in the table, so that an older listing cannot undo them."""
+    """The cars that are listed now. Deletes are remembered, so that an older listing cannot undo them.
+
+    The stream's state holds each car's newest record, so a batch writes to the table but never reads it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
@@ -76,16 +80,21 @@ class LiveCatalog:
 
     def start(self, records: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Follow a stream of raw catalog records."""
-        return start_query(batch_writer(check_catalog(records), self._merge), self.folder, every)
+        # An unusable record is a group of its own, and so reaches the quarantine through the same stream.
+        unusable = F.when(F.col("reason").isNotNull(), F.struct("feed", "seq", "payload", "logged_at", "reason"))
+        newest = newest_entries(check_catalog(records).withColumn("unusable", unusable), "unusable")
+        return start_query(for_each_batch(newest, self._store).outputMode("update"), self.folder, every)
 
     def read(self) -> DataFrame:
         """Each listed car with its newest listing."""
         return self.entries.read().where(~F.col("deleted")).drop("deleted")
 
-    def _merge(self, checked: DataFrame, number: int) -> None:
-        self.quarantine.set_aside(checked, Extent.of(checked))
-        stored = self.entries.read(before=number, matching=checked)
-        self.entries.upsert(newest_entries(valid_records(checked).select(*stored.columns).union(stored)), number)
+    def _store(self, changed: DataFrame, number: int) -> None:
+        with short_lived_steps():
+            changed = materialize(changed)
+            unusable = changed.where(F.col("unusable").isNotNull()).select("car_key", "unusable.*")
+            self.quarantine.set_aside(unusable, Extent.of(unusable))
+            self.entries.upsert(changed.where(F.col("unusable").isNull()), number)
 
 
 class LiveRequests:
