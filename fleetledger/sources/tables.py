@@ -28,8 +28,8 @@ from fleetledger.sources.workspace import estimated_bytes, scratch_folder
 
 _NOTE = "_note.json"
 
-# A smaller keyed table is scanned faster than the buckets of a lookup are found.
-PRUNE_FROM_BYTES = 8 << 20
+# A table with fewer bytes than this for each bucket of a lookup is scanned faster than it is searched.
+BYTES_PER_LISTED_BUCKET = 1 << 20
 _BUCKET = "_bucket"
 _MOST_LISTED_BUCKETS = 2_000
 # Parquet skips pages by each value of a list up to this length, but only by the extremes of a longer one.
@@ -215,11 +215,9 @@ class KeyedTable:
         return F.hash(*self._lookup)
 
     def _in_buckets_of(self, matching: DataFrame, versions: DataFrame) -> DataFrame:
-        """Push a lookup's buckets into the scan, unless they are too many to list."""
-        if estimated_bytes(versions) < PRUNE_FROM_BYTES:
-            return versions
-        buckets = matching.select(self._bucket()).distinct().take(_MOST_LISTED_BUCKETS + 1)
-        if len(buckets) > _MOST_LISTED_BUCKETS:
+        """Push a lookup's buckets into the scan, unless they are too many for that to pay."""
+        most = min(estimated_bytes(versions) // BYTES_PER_LISTED_BUCKET, _MOST_LISTED_BUCKETS)
+        if not most or len(buckets := matching.select(self._bucket()).distinct().take(most + 1)) > most:
             return versions
         return versions.where(_bucket_search(sorted(bucket for (bucket,) in buckets)))
 

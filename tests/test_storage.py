@@ -63,7 +63,7 @@ def test_a_small_batch_reads_and_rewrites_little_of_a_large_table(spark, tmp_pat
             return plan.metrics().apply("numOutputRows").value()
         return sum(scanned_rows(plan.children().apply(child)) for child in range(plan.children().size()))
 
-    monkeypatch.setattr(tables, "PRUNE_FROM_BYTES", 0)
+    monkeypatch.setattr(tables, "BYTES_PER_LISTED_BUCKET", 1)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=2)
     for number, rows in enumerate([300_000, 1, 1, 1]):
         table.upsert(spark.range(rows).selectExpr("string(id) AS key", f"bigint({number}) AS value"), number)
