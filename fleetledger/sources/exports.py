@@ -67,11 +67,11 @@ def stream_log(
     return reader.load(inbox, recursiveFileLookup=True, mode="FAILFAST")
 
 
-def spread(records: DataFrame) -> DataFrame:
-    """Hand a log that is too small to be scanned by every core to more tasks before it is parsed."""
+def spread(records: DataFrame, by: str = "seq") -> DataFrame:
+    """Hand a table that is too small to be scanned by every core to more tasks before it is parsed."""
     size = estimated_bytes(records)
     cores = records.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _WORTH_A_TASK_BYTES)
     if tasks > 2 and size < cores * _SMALLEST_SCAN_BYTES:
-        return records.repartition(tasks, "seq")
+        return records.repartition(tasks, by)
     return records
