@@ -16,7 +16,7 @@ from fleetledger.llm.quality_rules import judge_documents
 from fleetledger.llm.substring_dedup import cut_repeats
 from fleetledger.llm.token_files import read_token_files, write_token_files
 from fleetledger.llm.tokenizer import tokenizer_file
-from fleetledger.sources.exports import table_path
+from fleetledger.sources.exports import spread, table_path
 from fleetledger.sources.workspace import scratch_folder
 
 _GOOD_FROM_SCORE = 0.3
@@ -25,7 +25,7 @@ _FOLDS = 5
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of a data folder."""
-    return spark.read.parquet(table_path(data_dir, "documents"))
+    return spread(spark.read.parquet(table_path(data_dir, "documents")), by="doc_id")
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
