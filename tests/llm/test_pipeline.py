@@ -2,11 +2,13 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from fleetledger.llm.queries import read_documents
 from fleetledger.sources.exports import table_path
-from tests.llm.corpus import edited, prose
+from tests.comparison import assert_same_rows
+from tests.llm.corpus import CLASHING_COLUMNS, documents, edited, prose, with_clashing_columns
 
 PASSAGE = " ".join(prose(9, 60).split())
 TEXTS = {
@@ -51,3 +53,25 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tokenizer, tmp_path
     assert packed == [(text, len(text)) for text in final.values()]
     lengths = {key: len(tokenizer.encode(text).ids) + 1 for key, text in final.items()}
     assert {piece.doc_id: piece.length for piece in pieces} == lengths
+
+
+@pytest.mark.parametrize(
+    ("name", "staying"),
+    [
+        ("quality_rules", [3, 3, None]),
+        ("exact_dedup", [2, 3, None]),
+        ("ngram_jaccard_join", [1, 2, 3, None]),
+        ("substring_dedup", [1, 2, 3, 3, None]),
+        ("best_fit_packing", [1, 2, 3, 3, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_and_an_empty_table(spark, name, staying):
+    rows = [(1, None), (2, ""), (3, prose(3, 60)), (3, prose(3, 60)), (None, prose(4, 20_000))]
+    docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "string(NULL) AS `a.b c`")
+    stage = dict(corpus_pipeline.STAGES)[name]
+    assert stage(spark, docs.limit(0), "").count() == 0
+    result = stage(spark, docs, "")
+    if name == "best_fit_packing":
+        assert_same_rows(result.where("piece = 0").select("doc_id"), zip(staying))
+    else:
+        assert_same_rows(result.drop("text"), [(doc_id, *CLASHING_COLUMNS, None) for doc_id in staying])
