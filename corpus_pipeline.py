@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences: clean, deduplicate three ways, and pack.
 
 Each stage takes the documents that the one before it kept. All but the last return the columns that
-they were given, with ``n_chars`` brought up to date where they change a text.
+they were given, with ``n_chars`` brought up to date where they change a text. Other columns, whatever
+their names, pass through untouched, nulls included. A null text counts as empty, and an empty table
+gives an empty one. Repeated rows become one in the two stages that remove copies.
 """
 
 from __future__ import annotations
