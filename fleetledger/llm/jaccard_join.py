@@ -131,7 +131,10 @@ def _unsettled(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     buckets = bucket_count(texts.sparkSession, sets.agg(F.sum("n_shingles")).first()[0], _TOKENS_PER_BUCKET)
     deal = partial(_deal_tokens, width=similarity.shingle_words, buckets=buckets)
     dealt = texts.select("text").mapInArrow(deal, "bucket long, token array<int>, tag array<long>")
-    private = dealt.groupBy("bucket").applyInArrow(_count_private, "tag long, private long")
+    counted = dealt.groupBy("bucket").applyInArrow(
+        lambda bucket: _count_private(bucket, buckets), "bucket long, tag array<long>, private array<int>"
+    )
+    private = counted.groupBy("bucket").applyInArrow(_sum_private, "tag long, private long")
     sizes = sets.select("tag", "n_shingles")
     # A tag is only half a digest. Should two sets share one, the count says nothing about either.
     is_open = (F.count("n_shingles") > 1) | (F.sum(F.nvl("private", F.lit(0))) <= similarity.slack(F.max("n_shingles")))
@@ -229,10 +232,16 @@ def _deal_tokens(batches: Iterable[pa.RecordBatch], width: int, buckets: int) ->
         yield parcels((tokens >> 32) % buckets, token=tokens.astype(np.int32), tag=tags)
 
 
-def _count_private(bucket: pa.Table) -> pa.Table:
+def _count_private(bucket: pa.Table, buckets: int) -> pa.Table:
     _, owners = _sole_owners(*unpack(bucket, "token", "tag"))
     tags, counts = np.unique(owners[owners != 0], return_counts=True)
-    return pa.table({"tag": tags, "private": counts})
+    return pa.table(parcels((tags >> 1) % buckets, tag=tags, private=counts.astype(np.int32)))
+
+
+def _sum_private(bucket: pa.Table) -> pa.Table:
+    tags, counts = unpack(bucket, "tag", "private")
+    tags, places = np.unique(tags, return_inverse=True)
+    return pa.table({"tag": tags, "private": np.bincount(places, counts).astype(np.int64)})
 
 
 def _verify(pair: pa.Table, similarity: Similarity) -> pa.Table:
