@@ -44,7 +44,9 @@ from fleetledger.operators.graphs import both_directions, connected_components
 from fleetledger.sources.workspace import short_lived_steps
 
 _TOKENS_PER_BUCKET = 1 << 21
-_SETS_PER_CELL = 512
+_SETS_PER_CELL = 1024
+# A group that is too small to occupy many tasks with full cells is cut finer, into up to so many cells.
+_FINE_CELLS, _SETS_PER_FINE_CELL = 24, 64
 
 
 @dataclass(frozen=True)
@@ -105,7 +107,8 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     suspects = step(_unsettled(texts, sets, similarity).select("key", "vertex", "copies"))
     cells = _cells(step(join_few(texts, suspects).dropDuplicates(["vertex"]).drop("key")), similarity)
-    seats = step(_cell_pairs(cells, similarity.orders)).join(cells, "cell").groupBy("left", "right")
+    seats = step(_cell_pairs(cells, similarity.orders)).join(cells, "cell")
+    seats = seats.where(F.arrays_overlap(F.col("prefixes")[0], "met")).drop("met").groupBy("left", "right")
     found = step(seats.applyInArrow(lambda pair: _verify(pair, similarity), "source long, target long, links long"))
 
     labels = connected_components(step(both_directions(found.select("source", "target"))))
@@ -161,7 +164,9 @@ def _cells(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     frequent_first = F.transform(F.col("prefixes")[0], lambda place: F.struct(-place.band, place.hash.alias("hash")))
     prefixed = prefixed.withColumn("anchor", F.array_min(frequent_first)["hash"])
     weight = F.greatest("size", F.lit(similarity.cell_shingles // _SETS_PER_CELL))
-    salts = step(prefixed.groupBy("anchor").agg(F.ceil(F.sum(weight) / similarity.cell_shingles).alias("salts")))
+    fine = F.least(F.count("*") / _SETS_PER_FINE_CELL, F.lit(_FINE_CELLS))
+    needed = F.ceil(F.greatest(F.sum(weight) / similarity.cell_shingles, fine))
+    salts = step(prefixed.groupBy("anchor").agg(needed.alias("salts")))
     seated = prefixed.join(salts, "anchor").select(
         "vertex",
         F.xxhash64("anchor", F.pmod(F.xxhash64("vertex"), F.col("salts"))).alias("cell"),
@@ -181,14 +186,18 @@ def _prefix(order: int, length: Column) -> Column:
 
 
 def _cell_pairs(cells: DataFrame, orders: int) -> DataFrame:
-    """Cells ``left`` and ``right``, perhaps the same, whose prefixes meet in every order; a row per ``cell``."""
+    """Cells ``left`` and ``right``, perhaps the same, whose prefixes meet in every order; a row per ``cell``.
+
+    Only the sets that have one of the tokens ``met``, at which the first order's prefixes meet, can link there.
+    """
     index = cells.select("cell", F.posexplode("prefixes").alias("order", "prefix"))
     index = step(index.select("order", F.explode("prefix").alias("token"), "cell").distinct())
     left, right = (index.withColumnRenamed("cell", side) for side in ("left", "right"))
     meetings = left.join(right, ["order", "token"]).where(F.col("left") <= F.col("right"))
-    pairs = meetings.groupBy("left", "right").agg(F.size(F.collect_set("order")).alias("orders"))
+    met = F.collect_list(F.when(F.col("order") == 0, F.col("token")))
+    pairs = meetings.groupBy("left", "right").agg(F.size(F.collect_set("order")).alias("orders"), met.alias("met"))
     sides = F.explode(F.array_distinct(F.array("left", "right")))
-    return pairs.where(F.col("orders") == orders).select("left", "right", sides.alias("cell"))
+    return pairs.where(F.col("orders") == orders).select("left", "right", "met", sides.alias("cell"))
 
 
 def _digests(sets: list[np.ndarray]) -> np.ndarray:
