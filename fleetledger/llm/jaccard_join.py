@@ -6,7 +6,9 @@ verifies the pairs that pass every one of these filters.
 
 1. Documents with the same set are represented once.
 2. A set whose prefix would consist of tokens that no other set has is settled at once.
-3. The remaining sets get their prefixes from exact token frequencies.
+3. The remaining sets get their prefixes from exact token frequencies. Those that differ only in
+   tokens of their own, such as one form filled in many times, are *twins*. They link with the same
+   sets, so one of them stands for all.
 4. Sets that are likely to link are put into *cells* of bounded size, and the filters are first
    intersected for whole cells. So a large group of near copies yields few pairs of cells, which
    spread over many tasks, and its pairs of documents never become rows.
@@ -106,10 +108,8 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sets = step(sets.withColumn("vertex", F.monotonically_increasing_id()))
 
     suspects = step(_unsettled(texts, sets, similarity).select("key", "vertex", "copies"))
-    cells = _cells(step(join_few(texts, suspects).dropDuplicates(["vertex"]).drop("key")), similarity)
-    seats = step(_cell_pairs(cells, similarity.orders)).join(cells, "cell")
-    seats = seats.where(F.arrays_overlap(F.col("prefixes")[0], "met")).drop("met").groupBy("left", "right")
-    found = step(seats.applyInArrow(lambda pair: _verify(pair, similarity), "source long, target long, links long"))
+    suspects = step(join_few(texts, suspects).dropDuplicates(["vertex"]).drop("key"))
+    found = _links(suspects, similarity)
 
     labels = connected_components(step(both_directions(found.select("source", "target"))))
     links = found.groupBy(F.col("source").alias("vertex")).agg(F.sum("links").alias("links"))
@@ -145,21 +145,45 @@ def _unsettled(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     return sets.join(tally.where("is_open"), "tag")
 
 
-def _cells(suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """The suspects that can still link, with their ``prefixes`` under each order and their ``cell``."""
-    listed = suspects.select("vertex", "text").mapInArrow(
-        partial(_list_tokens, width=similarity.shingle_words), "vertex long, tokens array<long>"
+def _links(suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """Edges that connect all linked sets. Over the edges of a ``source``, ``links`` sums to its linked rows."""
+    prefixed = _prefixed(suspects, similarity)
+    leaders = prefixed.groupBy("twins", "size").agg(
+        F.min("vertex").alias("vertex"), F.sum("copies").alias("copies"), F.first("prefixes").alias("prefixes")
     )
-    postings = step(listed).select("vertex", F.size("tokens").cast("long").alias("size"), "tokens")
-    postings = postings.select("vertex", "size", F.explode("tokens").alias("token"))
+    cells = step(_seated(step(leaders), similarity).join(suspects.select("vertex", "text"), "vertex"))
+    seats = step(_cell_pairs(cells, similarity.orders)).join(cells.drop("twins"), "cell")
+    seats = seats.where(F.arrays_overlap(F.col("prefixes")[0], "met")).drop("met").groupBy("left", "right")
+    found = step(seats.applyInArrow(lambda pair: _verify(pair, similarity), "source long, target long, links long"))
+
+    outward = found.groupBy(F.col("source").alias("target")).agg(F.sum("links").alias("outward"))
+    families = cells.select("twins", F.col("vertex").alias("target"), F.col("copies").alias("rows"))
+    families = step(families.join(outward, "target", "left").fillna(0))
+    links = F.col("outward") + F.when(F.col("twins_link"), F.col("rows") - F.col("copies")).otherwise(0)
+    to_leaders = prefixed.join(families, "twins").select("vertex", "target", links.alias("links")).where("links > 0")
+    return step(found.withColumn("links", F.lit(0)).union(to_leaders))
+
+
+def _prefixed(suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """The suspects that can still link, with their ``prefixes``, a digest of their ``twins``, and if these link."""
+    list_tokens = partial(_list_tokens, width=similarity.shingle_words)
+    listed = step(suspects.mapInArrow(list_tokens, "vertex long, copies long, size long, tokens array<long>"))
+    postings = listed.select("vertex", "copies", "size", F.explode("tokens").alias("token"))
     frequencies = step(postings.groupBy("token").count().where(F.col("count") > 1))
-    shared = postings.join(frequencies, "token").groupBy("vertex", "size")
+    shared = postings.join(frequencies, "token").groupBy("vertex", "copies", "size")
     shared = shared.agg(F.collect_list(F.struct("count", "token")).alias("shared"))
     # Tokens that no other set has come first in every order, and need not be listed.
     length = similarity.slack(F.col("size")) + 1 - (F.col("size") - F.size("shared"))
     prefixes = F.array(*(_prefix(order, length.cast("int")) for order in range(similarity.orders)))
-    prefixed = step(shared.where(length > 0).select("vertex", "size", prefixes.alias("prefixes")))
+    in_common, threshold = F.size("shared").cast("long"), similarity.fraction
+    twins = F.struct(*(F.xxhash64(F.lit(half), "size", F.sort_array("shared.token")) for half in range(2)))
+    twins_link = in_common * threshold.denominator >= (2 * F.col("size") - in_common) * threshold.numerator
+    prefixed = shared.where(length > 0).withColumns({"prefixes": prefixes, "twins": twins, "twins_link": twins_link})
+    return step(prefixed.drop("shared"))
 
+
+def _seated(prefixed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give each set its ``cell``."""
     # Near copies mostly agree on the first token of the most frequent band that their prefixes reach.
     frequent_first = F.transform(F.col("prefixes")[0], lambda place: F.struct(-place.band, place.hash.alias("hash")))
     prefixed = prefixed.withColumn("anchor", F.array_min(frequent_first)["hash"])
@@ -167,12 +191,13 @@ def _cells(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     fine = F.least(F.count("*") / _SETS_PER_FINE_CELL, F.lit(_FINE_CELLS))
     needed = F.ceil(F.greatest(F.sum(weight) / similarity.cell_shingles, fine))
     salts = step(prefixed.groupBy("anchor").agg(needed.alias("salts")))
-    seated = prefixed.join(salts, "anchor").select(
+    return prefixed.join(salts, "anchor").select(
         "vertex",
+        "twins",
+        "copies",
         F.xxhash64("anchor", F.pmod(F.xxhash64("vertex"), F.col("salts"))).alias("cell"),
         F.transform("prefixes", lambda prefix: prefix["hash"]).alias("prefixes"),
     )
-    return step(seated.join(suspects, "vertex"))
 
 
 def _prefix(order: int, length: Column) -> Column:
@@ -215,7 +240,9 @@ def _describe_sets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa
 
 def _list_tokens(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        yield pa.record_batch({"vertex": chunk["vertex"], "tokens": pa.array(hashed_sets(chunk["text"], width))})
+        sets = hashed_sets(chunk["text"], width)
+        listed = {"size": list(map(len, sets)), "tokens": pa.array(sets)}
+        yield pa.record_batch({"vertex": chunk["vertex"], "copies": chunk["copies"], **listed})
 
 
 def _sole_owners(tokens: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -56,6 +56,16 @@ def test_a_hot_group_is_split_into_cells_without_losing_a_link(spark):
     assert_same_rows(found, by_all_pairs(rows, 2, 70))
 
 
+def test_twins_link_with_each_other_or_only_through_a_third_set(spark):
+    def filled_in(form, blanks, count):
+        return [f"{form} {' '.join(f'{form[:3]}{one}.{blank}' for blank in range(blanks))}" for one in range(count)]
+
+    close, loose, apart = (" ".join(f"{letter}{number}" for number in range(20)) for letter in "abc")
+    texts = filled_in(close, 2, 400) + filled_in(close, 2, 5) + filled_in(loose, 4, 30) + filled_in(apart, 4, 9)
+    rows = list(enumerate([*texts, loose]))
+    assert_same_rows(jaccard_components(documents(spark, rows), Similarity(1, 0.8)), by_all_pairs(rows, 1, 80))
+
+
 def test_dropping_keeps_the_first_whole_row_of_each_component(spark):
     original = prose(1, 200)
     staying = [(1, edited(original, 9)), (1, prose(2, 200)), (4, None), (5, ""), (None, "no id")]
