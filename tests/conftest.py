@@ -18,6 +18,8 @@ def spark() -> Iterator[SparkSession]:
     """A session in a zone with daylight saving, so that any dependence on the zone shows."""
     settings = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
