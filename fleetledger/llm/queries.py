@@ -24,7 +24,7 @@ _FOLDS = 5
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents of a data folder."""
+    """The documents of a data folder, dealt to all cores if the table is too small to occupy them."""
     return spread(spark.read.parquet(table_path(data_dir, "documents")), by="doc_id")
 
 
@@ -67,9 +67,9 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's measures under the quality rules, and whether it is kept."""
+    """Every document's measures under the quality rules, and whether it is kept. Nothing is shuffled."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = judge_documents(read_documents(spark, data_dir))
+    judged = judge_documents(spark.read.parquet(table_path(data_dir, "documents")))
     return judged.select("doc_id", *measures, "base_failed", "kept", "lost_chars")
 
 
