@@ -74,11 +74,17 @@ def check_feeds(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def parse_once(checked: DataFrame) -> DataFrame:
-    """Store checked records in folders by ``reason``, so that each later step reads only its own part.
+    """Store the valid and the unusable records in two folders, so that each later step reads only its own part.
 
     Only the quarantine needs a payload's text, so valid records lose theirs.
     """
-    return materialize(checked.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload"))), ["reason"])
+    is_valid = F.col("reason").isNull()
+    marked = checked.withColumns({"payload": F.when(~is_valid, F.col("payload")), "valid": is_valid})
+    stored = materialize(marked, ["valid"])
+    # Spark can see that one part's reason is always null and the other's never, so a filter on it drops a whole scan.
+    valid = stored.where("valid").withColumn("reason", F.lit(None).cast("string"))
+    unusable = stored.where("NOT valid").withColumn("reason", F.coalesce("reason", F.lit("")))
+    return valid.union(unusable).drop("valid")
 
 
 def is_fatal() -> Column:
