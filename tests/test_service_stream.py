@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.times import to_instant
 from fleetledger.plans.feeds import REPLAY_CLOCK, Feeds
-from fleetledger.plans.ledger import Ledger
 from fleetledger.plans.service_runs import backfill
 from fleetledger.sources.brokers import TopicOutputs
 from fleetledger.sources.exports import stream_log
@@ -96,7 +95,7 @@ def test_topics_are_merged_by_time_and_answered_in_order(spark, tmp_path):
     states = [change("ana", True, at(1)), change(None, False, at(2)), change("bo", True, at(3))]
     assert broker.sent["rented"] == [("a", state) for state in states]
     assert [(key, "not reserved" in value) for key, value in broker.sent["rejected"]] == [("bb", True)]
-    assert set(Ledger(spark, service.state).progress()) == {"catalog:1", "catalog:2", "request:1", "request:2"}
+    assert set(service.ledger(broker).progress()) == {"catalog:1", "catalog:2", "request:1", "request:2"}
 
 
 def test_a_cap_on_the_batches_changes_no_message(spark, tmp_path):
