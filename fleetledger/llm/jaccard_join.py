@@ -14,6 +14,9 @@ verifies the pairs that pass every one of these filters.
    spread over many tasks, and its pairs of documents never become rows.
 5. A task intersects the filters for the sets of two cells and verifies the candidates on their
    words. It returns a count of links for each set, and just enough edges to connect them.
+
+Counting links takes every pair of a group of near copies, but finding components does not. Where no
+counts are wanted, a few pairs of cells connect each large group first, and its other pairs are skipped.
 """
 
 from __future__ import annotations
@@ -49,6 +52,9 @@ _TOKENS_PER_BUCKET = 1 << 21
 _SETS_PER_CELL = 1024
 # A group that is too small to occupy many tasks with full cells is cut finer, into up to so many cells.
 _FINE_CELLS, _SETS_PER_FINE_CELL = 24, 64
+# Up to this many cells, a group has too few pairs for skipping some of them to pay.
+_FEW_CELLS = 4
+_NO_CLAN = -1
 
 
 @dataclass(frozen=True)
@@ -79,26 +85,29 @@ class Similarity:
         return F.call_function("div", size * missing.numerator, F.lit(missing.denominator))
 
 
-def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     The component's id is the smallest one that links lead to, the row's own included, and
     ``n_links`` counts the other rows that it links with directly. Repeated rows link with each other.
     Rows with null ids link like any other; a component's id is null only if it has no other.
+    Without ``count_links`` there is no ``n_links``, and the same components take less work.
     """
+    columns = ["key.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id")]
     with short_lived_steps():
-        rows = _components(docs, similarity)
-        return lasting(rows.select("key.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links"))
+        rows = _components(docs, similarity, count_links)
+        return lasting(rows.select(*columns, *(["n_links"] if count_links else [])))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each component, that with the smallest id, with all its columns. Repeated rows count as one."""
     with short_lived_steps():
-        return kept_rows(docs, _components(docs, similarity).withColumn("kept", F.col("key") == F.col("first")))
+        rows = _components(docs, similarity, count_links=False)
+        return kept_rows(docs, rows.withColumn("kept", F.col("key") == F.col("first")))
 
 
-def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's ``key``, ``n_shingles`` and ``n_links``, and the ``first`` key of its component."""
+def _components(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Each row's ``key`` and ``n_shingles``, its component's ``first`` key, and ``n_links``, valid if counted."""
     texts = docs.select(document_key(), whole_text())
     describe = partial(_describe_sets, width=similarity.shingle_words)
     members = step(texts.mapInArrow(describe, f"{KEY_FIELD}, tag long, rest long, n_shingles long"))
@@ -109,7 +118,7 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     suspects = step(_unsettled(texts, sets, similarity).select("key", "vertex", "copies"))
     suspects = step(join_few(texts, suspects).dropDuplicates(["vertex"]).drop("key"))
-    found = _links(suspects, similarity)
+    found = _links(suspects, similarity, count_links)
 
     labels = connected_components(step(both_directions(found.select("source", "target"))))
     links = found.groupBy(F.col("source").alias("vertex")).agg(F.sum("links").alias("links"))
@@ -145,25 +154,53 @@ def _unsettled(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     return sets.join(tally.where("is_open"), "tag")
 
 
-def _links(suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges that connect all linked sets. Over the edges of a ``source``, ``links`` sums to its linked rows."""
+def _links(suspects: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Edges that connect all linked sets. If counted, the ``links`` of a ``source`` sum to its linked rows."""
     prefixed = _prefixed(suspects, similarity)
     leaders = prefixed.groupBy("twins", "size").agg(
         F.min("vertex").alias("vertex"), F.sum("copies").alias("copies"), F.first("prefixes").alias("prefixes")
     )
-    cells = step(_seated(step(leaders), similarity).join(suspects.select("vertex", "text"), "vertex"))
-    seats = step(_cell_pairs(cells, similarity.orders)).join(cells.drop("twins"), "cell")
-    seats = seats.where(F.arrays_overlap(F.col("prefixes")[0], "met")).drop("met").groupBy("left", "right")
-    found = step(seats.applyInArrow(lambda pair: _verify(pair, similarity), "source long, target long, links long"))
+    # Near copies mostly agree on the first token of the most frequent band that their prefixes reach.
+    frequent_first = F.transform(F.col("prefixes")[0], lambda place: F.struct(-place.band, place.hash.alias("hash")))
+    leaders = step(leaders.withColumn("anchor", F.array_min(frequent_first)["hash"]))
+    search = _all_links if count_links else _connecting_links
+    found = search(leaders.drop("twins"), suspects.select("vertex", "text"), similarity)
 
     outward = found.groupBy(F.col("source").alias("target")).agg(F.sum("links").alias("outward"))
-    families = cells.select("twins", F.col("vertex").alias("target"), F.col("copies").alias("rows"))
+    families = leaders.select("twins", F.col("vertex").alias("target"), F.col("copies").alias("rows"))
     families = step(families.join(outward, "target", "left").fillna(0))
     links = F.col("outward") + F.when(F.col("twins_link"), F.col("rows") - F.col("copies")).otherwise(0)
     to_leaders = prefixed.join(families, "twins").select("vertex", "target", links.alias("links")).where("links > 0")
     return step(found.withColumn("links", F.lit(0)).union(to_leaders))
 
 
+def _all_links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Verify every pair of cells that passes the filters."""
+    cells = step(_seated(sets, similarity).join(texts, "vertex"))
+    return _verified(cells, _meetings(_prefix_index(cells)), similarity)
+
+
+def _connecting_links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Edges with the same components as those of :func:`_all_links`, and at least one for each set that links.
+
+    The cells of a crowded anchor form a binary tree. At first each only meets its parent, sibling and
+    children, and the roots meet each other. The sets that this connects are a *clan*, within which no
+    further link can change a component. Then all pairs are verified but those within a clan.
+    """
+    crowded = step(_seated(sets, similarity).where(F.col("salts") > _FEW_CELLS).join(texts, "vertex"))
+    if crowded.isEmpty():
+        return _all_links(sets, texts, similarity)
+    parent = F.when(F.col("salt") > 0, F.xxhash64("anchor", F.shiftright(F.col("salt") - 1, 1))).otherwise(0)
+    circles = crowded.withColumn("circle", F.explode(F.array("cell", parent)))
+    early = _verified(crowded, _meetings(_prefix_index(circles, "circle")), similarity)
+
+    clans = connected_components(step(both_directions(early.select("source", "target"))))
+    sets = sets.join(clans.withColumnRenamed("component", "clan"), "vertex", "left")
+    sets = step(sets.withColumn("anchor", F.coalesce("clan", "anchor")).fillna({"clan": _NO_CLAN}))
+    cells = step(_seated(sets, similarity).join(texts, "vertex"))
+    return early.union(_verified(cells, _meetings_outside_clans(_prefix_index(cells, "clan")), similarity))
+
+
 def _prefixed(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """The suspects that can still link, with their ``prefixes``, a digest of their ``twins``, and if these link."""
     list_tokens = partial(_list_tokens, width=similarity.shingle_words)
@@ -183,20 +220,14 @@ def _prefixed(suspects: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _seated(prefixed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give each set its ``cell``."""
-    # Near copies mostly agree on the first token of the most frequent band that their prefixes reach.
-    frequent_first = F.transform(F.col("prefixes")[0], lambda place: F.struct(-place.band, place.hash.alias("hash")))
-    prefixed = prefixed.withColumn("anchor", F.array_min(frequent_first)["hash"])
+    """Give each set its ``cell``, which is number ``salt`` of the ``salts`` that its ``anchor`` has."""
     weight = F.greatest("size", F.lit(similarity.cell_shingles // _SETS_PER_CELL))
     fine = F.least(F.count("*") / _SETS_PER_FINE_CELL, F.lit(_FINE_CELLS))
     needed = F.ceil(F.greatest(F.sum(weight) / similarity.cell_shingles, fine))
     salts = step(prefixed.groupBy("anchor").agg(needed.alias("salts")))
-    return prefixed.join(salts, "anchor").select(
-        "vertex",
-        "twins",
-        "copies",
-        F.xxhash64("anchor", F.pmod(F.xxhash64("vertex"), F.col("salts"))).alias("cell"),
-        F.transform("prefixes", lambda prefix: prefix["hash"]).alias("prefixes"),
+    salted = prefixed.join(salts, "anchor").withColumn("salt", F.pmod(F.xxhash64("vertex"), F.col("salts")))
+    return salted.withColumns(
+        {"cell": F.xxhash64("anchor", "salt"), "prefixes": F.transform("prefixes", lambda prefix: prefix["hash"])}
     )
 
 
@@ -210,15 +241,39 @@ def _prefix(order: int, length: Column) -> Column:
     return F.slice(F.sort_array(F.transform("shared", place)), 1, length)
 
 
-def _cell_pairs(cells: DataFrame, orders: int) -> DataFrame:
+def _prefix_index(cells: DataFrame, *labels: str) -> DataFrame:
+    """Each ``token`` that a ``cell`` has in a prefix of some ``order``, with further columns that label the cell."""
+    index = cells.select("cell", *labels, F.posexplode("prefixes").alias("order", "prefix"))
+    return step(index.select("order", F.explode("prefix").alias("token"), "cell", *labels).distinct())
+
+
+def _meetings(index: DataFrame) -> DataFrame:
+    """The tokens that cells ``left`` and ``right`` with the same labels share."""
+    left, right = (index.withColumnRenamed("cell", side) for side in ("left", "right"))
+    return left.join(right, index.drop("cell").columns).where(F.col("left") <= F.col("right"))
+
+
+def _meetings_outside_clans(index: DataFrame) -> DataFrame:
+    """All meetings but those within a clan, which are never formed: a cell finds other clans before their cells."""
+    right = index.withColumnsRenamed({"cell": "right", "clan": "other"})
+    left = index.withColumnRenamed("cell", "left").join(step(right.drop("right").distinct()), ["order", "token"])
+    across = left.where(F.col("clan") < F.col("other")).join(right, ["order", "token", "other"])
+    return across.drop("other").unionByName(_meetings(index.where(F.col("clan") == _NO_CLAN)))
+
+
+def _verified(cells: DataFrame, meetings: DataFrame, similarity: Similarity) -> DataFrame:
+    """What :func:`_verify` finds in the pairs of cells that meet in every order."""
+    members = cells.select("cell", "vertex", "copies", "prefixes", "text")
+    seats = step(_cell_pairs(meetings, similarity.orders)).join(members, "cell")
+    seats = seats.where(F.arrays_overlap(F.col("prefixes")[0], "met")).drop("met").groupBy("left", "right")
+    return step(seats.applyInArrow(lambda pair: _verify(pair, similarity), "source long, target long, links long"))
+
+
+def _cell_pairs(meetings: DataFrame, orders: int) -> DataFrame:
     """Cells ``left`` and ``right``, perhaps the same, whose prefixes meet in every order; a row per ``cell``.
 
     Only the sets that have one of the tokens ``met``, at which the first order's prefixes meet, can link there.
     """
-    index = cells.select("cell", F.posexplode("prefixes").alias("order", "prefix"))
-    index = step(index.select("order", F.explode("prefix").alias("token"), "cell").distinct())
-    left, right = (index.withColumnRenamed("cell", side) for side in ("left", "right"))
-    meetings = left.join(right, ["order", "token"]).where(F.col("left") <= F.col("right"))
     met = F.collect_list(F.when(F.col("order") == 0, F.col("token")))
     pairs = meetings.groupBy("left", "right").agg(F.size(F.collect_set("order")).alias("orders"), met.alias("met"))
     sides = F.explode(F.array_distinct(F.array("left", "right")))

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from fleetledger.llm import jaccard_join
 from fleetledger.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_components
 from fleetledger.llm.queries import near_copy_groups
 from fleetledger.llm.statements import NEAR_COPY_GROUPS_SQL
@@ -48,12 +49,41 @@ def test_odd_rows_chains_and_pairs_at_the_threshold(spark):
     assert_same_rows(found, by_all_pairs(rows, 3, 90))
 
 
-def test_a_hot_group_is_split_into_cells_without_losing_a_link(spark):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_hot_group_is_split_into_cells_without_losing_a_link(spark, count_links):
     chance, original = random.Random(4), prose(50, 40)
     rows = [(number, edited(original, *chance.sample(range(40), chance.randrange(4)))) for number in range(120)]
     rows += [(200 + number, " ".join(chance.choices("abcd", k=chance.randrange(25)))) for number in range(180)]
-    found = jaccard_components(documents(spark, rows), Similarity(2, 0.7, orders=4, cell_shingles=300))
-    assert_same_rows(found, by_all_pairs(rows, 2, 70))
+    found = jaccard_components(documents(spark, rows), Similarity(2, 0.7, orders=4, cell_shingles=300), count_links)
+    assert_same_rows(found, [row if count_links else row[:-1] for row in by_all_pairs(rows, 2, 70)])
+
+
+def test_pairs_within_a_connected_group_are_skipped_but_its_only_bridge_is_found(spark, monkeypatch):
+    words = [f"w{number}" for number in range(46)]
+    # Two groups of 190 sets, which each lack two words, lie too far apart to link. Only their full sets do.
+    groups, optional = [words[:42], words[4:]], words[10:30]
+    sets = [[word for word in group if word not in gaps] for group in groups for gaps in combinations(optional, 2)]
+    rows = list(enumerate(map(" ".join, sets + groups)))
+    expected = [row[:-1] for row in by_all_pairs(rows, 1, 82)]
+    assert {row[2] for row in expected} == {0} and len({row[2] for row in by_all_pairs(rows[:-1], 1, 82)}) == 2
+
+    verified, cell_pairs = [], jaccard_join._cell_pairs
+
+    def counted_pairs(meetings, orders):
+        pairs = cell_pairs(meetings, orders)
+        verified.append(pairs.where("cell = left").count())
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "_cell_pairs", counted_pairs)
+    docs, similarity = documents(spark, rows), Similarity(1, 0.82, cell_shingles=200)
+    assert_same_rows(jaccard_components(docs, similarity, count_links=False), expected)
+    cells = sum(map(len, sets)) / similarity.cell_shingles
+    assert len(verified) == 2 and sum(verified) < cells * cells / 2
+
+    verified.clear()
+    one_group = jaccard_components(documents(spark, rows[:190]), similarity, count_links=False)
+    assert_same_rows(one_group, expected[:190])
+    assert sum(verified) < 4 * cells / 2
 
 
 def test_twins_link_with_each_other_or_only_through_a_third_set(spark):
