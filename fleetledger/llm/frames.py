@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.session import session_settings
@@ -63,7 +63,15 @@ def write_table(rows: DataFrame, path: str) -> None:
 
 def bucket_count(spark: SparkSession, entries: int | None, per_bucket: int) -> int:
     """Enough buckets to hold ``per_bucket`` entries each on average, and to occupy every shuffle partition."""
-    return max((entries or 0) // per_bucket + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max((entries or 0) // per_bucket + 1, _shuffle_partitions(spark))
+
+
+def group_evenly(rows: DataFrame, bucket: str) -> GroupedData:
+    """Group by an int column of bucket numbers, which go to the shuffle partitions in turn.
+
+    Hashing about as many buckets as partitions would leave a third of those idle and give others several.
+    """
+    return rows.repartitionById(_shuffle_partitions(rows.sparkSession), bucket).groupBy(bucket)
 
 
 def join_few(rows: DataFrame, few: DataFrame, how: str = "inner") -> DataFrame:
@@ -83,3 +91,7 @@ def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), document_key())
     one_of_each = join_few(rows, thinned.where("kept")).groupBy("key").agg(F.first("row").alias("row"))
     return join_few(rows, thinned, "left_anti").unionByName(one_of_each).select("row.*")
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -8,7 +8,7 @@
 3. A shard confirms which passages recur in different documents, compiles them into an automaton,
    and runs its stretches through that. Hashes only propose; the automaton matches the very words.
 
-An anchor with too much text is salted over several shards. Each of them is then also sent the
+An anchor with too much text is salted over consecutive shards. Each of them is then also sent the
 stretches in which its windows first occur, so that it comes to the same result as one shard would.
 """
 
@@ -31,6 +31,7 @@ from fleetledger.llm.frames import (
     WORD,
     bucket_count,
     document_key,
+    group_evenly,
     join_few,
     lasting,
     let,
@@ -94,7 +95,7 @@ def _repeats(docs: DataFrame, window: int, shard_words: int) -> DataFrame:
     with short_lived_steps():
         stretches, shards = _shared_stretches(texts, window, shard_words)
         routed = stretches.unionByName(_first_occurrences(stretches.where("salted"), window, shards))
-        matches = routed.select("shard", "key", "start", "text").groupBy("shard")
+        matches = group_evenly(routed.select("shard", "key", "start", "text"), "shard")
         matches = matches.applyInArrow(lambda shard: _locate(shard, window), f"{KEY_FIELD}, start int, stop int")
         in_order = Window.partitionBy("key").orderBy("start", "stop")
         reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -115,7 +116,8 @@ def _shared_stretches(texts: DataFrame, window: int, shard_words: int) -> tuple[
     recurring = step(tally.where("recurs").drop("recurs"))
     shards = bucket_count(texts.sparkSession, recurring.agg(F.sum("volume")).first()[0], shard_words)
     salts = F.ceil(F.col("volume") * _SALTS_PER_SHARD / shard_words)
-    shard = F.pmod(F.xxhash64("anchor", F.pmod(F.xxhash64("key", "start"), salts)), F.lit(shards))
+    salt = F.pmod(F.xxhash64("key", "start"), salts)
+    shard = ((F.pmod(F.xxhash64("anchor"), F.lit(shards)) + salt) % shards).cast("int")
     stretch = F.struct(shard.alias("shard"), (salts > 1).alias("salted"), "start", "size")
     wanted = step(anchors.join(recurring, "anchor").groupBy("key").agg(F.collect_set(stretch).alias("stretches")))
     split = join_few(texts, wanted).withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0))
@@ -132,11 +134,11 @@ def _shared_stretches(texts: DataFrame, window: int, shard_words: int) -> tuple[
 
 def _first_occurrences(salted: DataFrame, window: int, buckets: int) -> DataFrame:
     """A copy of the stretch in which a window first occurs, for each other shard that has that window."""
-    reports = salted.groupBy("shard").applyInArrow(
+    reports = group_evenly(salted, "shard").applyInArrow(
         lambda shard: _report_windows(shard, window, buckets),
-        "bucket long, hash array<long>, doc_id array<long>, stretch array<long>, shard array<long>",
+        "bucket long, hash array<long>, doc_id array<long>, stretch array<long>, shard array<int>",
     )
-    needed = reports.groupBy("bucket").applyInArrow(_name_first, "stretch long, shard long")
+    needed = reports.groupBy("bucket").applyInArrow(_name_first, "stretch long, shard int")
     return salted.drop("shard").join(step(needed.distinct()), "stretch")
 
 
