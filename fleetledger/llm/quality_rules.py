@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.llm.frames import WORD, doc_id, whole_text
+from fleetledger.llm.frames import WORD, doc_id, let, whole_text
 
 # What a link or button says, as a whole line.
 NAVIGATION_LABELS = (
@@ -31,6 +31,7 @@ _NOISE = r"[#*$%&<>!]"
 _MENU_SEPARATOR = r" [|>»›·•](?= |$)"
 _SENTENCE_END = r"""[.!?…:]["'”’»)\]]*(?:\s|$)|[。！？।؟]"""
 _REPEAT_WORDS = 3
+_POSITION_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -95,7 +96,7 @@ def _judged(rows: DataFrame, rules: QualityRules) -> DataFrame:
     rows = _compute(rows, words=F.regexp_extract_all(text, F.lit(WORD), 0), lines=F.split(text, "\n"))
     rows = _compute(
         rows,
-        windows=_sorted_windows(words),
+        windows=_suspect_windows(words),
         worded_lines=F.filter(lines, lambda line: line.rlike(WORD)),
         line_faults=F.transform(lines, rules.line_fault),
     )
@@ -131,19 +132,38 @@ def _compute(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Each window's words and position, ordered so that equal windows are neighbours."""
-    count = F.greatest(F.size(words) - _REPEAT_WORDS + 1, F.lit(0))
-    shifted = [F.slice(words, place + 1, count).alias(f"word{place}") for place in range(_REPEAT_WORDS)]
-    return F.sort_array(F.arrays_zip(*shifted, F.slice(F.sequence(F.lit(0), count), 1, count).alias("at")))
+def _suspect_windows(words: Column) -> Column:
+    """The ``words`` and position of each window that shares its hash with another, with equal ones as neighbours.
+
+    Sorting numbers is far cheaper than sorting words, so each window is first a long with its hash in
+    the upper half and its position in the lower. Hashes only rule windows out; the words decide.
+    """
+
+    def window(at: Column) -> list[Column]:
+        return [words[at + place] for place in range(_REPEAT_WORDS)]
+
+    def packed(_: Column, at: Column) -> Column:
+        return F.shiftleft(F.hash(*window(at)).cast("long"), _POSITION_BITS) + at
+
+    def spelt(entry: Column) -> Column:
+        at = entry.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at"))
+
+    def suspects(entries: Column) -> Column:
+        def shares_hash(entry: Column, rank: Column) -> Column:
+            before, after = (F.shiftright(F.get(entries, other), _POSITION_BITS) for other in (rank - 1, rank + 1))
+            own = F.shiftright(entry, _POSITION_BITS)
+            return (own == before) | (own == after)
+
+        return F.filter(entries, shares_hash)
+
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - _REPEAT_WORDS + 1, F.lit(0)))
+    return F.sort_array(F.transform(let(F.sort_array(F.transform(first_words, packed)), suspects), spelt))
 
 
 def _repeated_words(windows: Column) -> Column:
     def equals_previous(rank: Column) -> Column:
-        same = F.lit(True)
-        for place in reversed(range(_REPEAT_WORDS)):
-            same &= windows[rank][f"word{place}"] == windows[rank - 1][f"word{place}"]
-        return same
+        return windows[rank]["words"] == windows[rank - 1]["words"]
 
     def covered(rank: Column) -> Column:
         return F.array(*(windows[twin]["at"] + place for twin in (rank - 1, rank) for place in range(_REPEAT_WORDS)))

@@ -43,6 +43,15 @@ def test_measures_of_odd_rows(spark):
     assert_same_rows(judged.select(MEASURES), [measures(*row) for row in rows])
 
 
+def test_different_windows_with_one_hash_are_no_repeats(spark):
+    one, other, *_ = spark.sql(
+        "SELECT collect_list(word) AS words FROM (SELECT md5(string(id)) AS word FROM range(300000)) "
+        "GROUP BY hash(word, 'x', 'y') HAVING count(*) > 1"
+    ).first()["words"]
+    rows = [(1, f"{one} x y {other} x y"), (2, f"{one} x y {other} x y {one} x y")]
+    assert_same_rows(judge_documents(documents(spark, rows)).select("doc_id", "n_repeat_words"), [(1, 0), (2, 6)])
+
+
 def test_each_line_gets_its_fault(spark):
     faults = {
         "A plain sentence ends here.": None,
