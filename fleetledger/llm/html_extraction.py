@@ -1,40 +1,56 @@
 """Main-text extraction that learns each host's template from a suffix array of its pages.
 
 A page becomes a stream of tokens: for each block, the elements around it and then its words. The
-streams of a host are concatenated and their suffixes sorted, which makes the occurrences of every
+streams of many pages are joined and their suffixes sorted, which makes the occurrences of every
 long substring neighbours. Blocks that are covered by substrings which many distinct pages have are
 the template, and go. Of the unique runs that remain, markup then removes what repetition cannot
 show, such as an advert or a comment that only one page has. Where no markup names the article, it
 is the smallest element around the headline that holds most unique text on the host's pages.
 
-A large host is dealt at random into groups of a few hundred pages. A template shows in each of
-them, so they are sorted apart and no task depends on the size of a host.
+Pages are sorted in parts of bounded size, so no task depends on the size of a host. A part decides
+nothing from its own counts. It reports each window of tokens under a 64-bit key that includes the
+host, the counts are summed over all parts, and the repeated windows go back to the parts that have them.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fleetledger.llm.arrays import bounds_of, changes, chunks, rank_pairs, slide, split_words, windows
-from fleetledger.llm.frames import lasting, whole_text
+from fleetledger.llm.arrays import (
+    bounds_of,
+    changes,
+    hash_pairs,
+    parcels,
+    rank_pairs,
+    slide,
+    split_words,
+    unpack,
+    windows,
+)
+from fleetledger.llm.frames import bucket_count, group_evenly, lasting, step, whole_text
 from fleetledger.llm.html_blocks import ARTICLE, FURNITURE, Block, split_blocks
+from fleetledger.sources.workspace import short_lived_steps
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
-_PAGES_PER_GROUP = 256
 _PATH_TOKENS = 3
+_KEYS_PER_BUCKET = 1_000_000
+# The keys outweigh the pages, so they are summed in several passes that each shuffle a share of them.
+_PASSES = 4
 _BLOCK = pa.struct(zip(Block._fields, [pa.string(), pa.string(), pa.int8(), pa.bool_(), pa.bool_(), pa.int32()]))
-_PARSED = pa.schema(
-    dict(host="string", part="int64", page_id="int64", url="string", blocks=pa.list_(_BLOCK), rows="int64")
-)
+_DIGEST = pa.struct(dict(row=pa.int32(), identity=pa.binary(), markup=pa.binary(), scopes=pa.list_(pa.int64())))
+_PARSED = pa.schema(dict(content="binary", digests=pa.list_(_DIGEST), n_tokens="int64", has_headline="bool"))
+_COUNTS = "keys array<long>, counts array<long>"
 
 
 @dataclass(frozen=True)
@@ -45,7 +61,7 @@ class Template:
     and on ``min_share`` of them. Articles quote and copy each other, so inside an ``<article>``, and
     on a page that would otherwise be left empty, it takes ``article_pages`` and ``article_share``. A
     block goes if repeated substrings cover ``min_cover`` of its words; others stay whole. About
-    ``group_bytes`` of HTML are sorted together.
+    ``group_bytes`` of HTML are sorted together, which has no effect on the result.
     """
 
     min_tokens: int = 7
@@ -64,93 +80,261 @@ def extract_main_text(pages: DataFrame, template: Template = Template()) -> Data
     an empty text. Pages that show the same text count as one, so copies do not erase each other.
     Pages without a host are treated as one host. Null and repeated ids are passed through.
     """
-    host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST, 1)
-    rows = pages.select(host.alias("host"), F.col("page_id").cast("long"), "url", "html")
-    weight = F.greatest(F.octet_length("html"), F.lit(template.group_bytes // _PAGES_PER_GROUP))
-    sizes = rows.groupBy("host").agg(F.ceil(F.sum(weight) / template.group_bytes).alias("parts"))
-    rows = rows.join(lasting(sizes.where(F.col("parts") > 1)), "host", "left")
-    part = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("parts", F.lit(1)))
-    rows = rows.select("host", part.alias("part"), "page_id", "url", whole_text("html"))
-    groups = rows.mapInArrow(_parse, from_arrow_schema(_PARSED)).groupBy("host", "part")
+    host = F.xxhash64(F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST, 1))
+    rows = pages.select(host.alias("host"), F.col("page_id").cast("long"), "url", whole_text("html"))
+    parsed = rows.mapInArrow(partial(_parse, group_bytes=template.group_bytes), from_arrow_schema(_PARSED))
+    parts = lasting(parsed.withColumn("part", F.monotonically_increasing_id()))
+    contents = parts.select("part", "content", "has_headline")
+    n_keys = (parts.agg(F.sum("n_tokens")).first()[0] or 0) // _PASSES
+    buckets = bucket_count(pages.sparkSession, n_keys, _KEYS_PER_BUCKET)
+    with short_lived_steps():
+        census = step(_scope_sizes(parts).join(_originals(parts), "part", "left"))
+        passes = [step(_repeats(contents.join(census, "part"), template, turn, buckets)) for turn in range(_PASSES)]
+        known = step(census.join(_by_part(reduce(DataFrame.union, passes)), "part", "left"))
+        depths = _article_depths(contents.where("has_headline").join(known, "part"), template)
+        known = lasting(known.join(depths, "part", "left"))
     schema = "page_id long, url string, text string, n_chars long, n_template_blocks long"
-    return groups.applyInArrow(lambda group: _extract(group, template), schema)
+    return _each_part(contents.join(known, "part"), _Part.texts, template, schema)
 
 
 def pages_per_token(tokens: np.ndarray, bounds: np.ndarray, identities: np.ndarray, min_tokens: int) -> np.ndarray:
-    """For each token, the most distinct pages that share a substring of ``min_tokens`` or more around it.
+    """For each token, the most of these distinct pages that share a substring of ``min_tokens`` or more around it."""
+    page, suffixes = windows(bounds, min_tokens)
+    ranks = _suffix_ranks(tokens, suffixes, min_tokens)
+    return _most_around(_distinct_pages(ranks, identities[page], len(tokens))[ranks], suffixes, len(tokens), min_tokens)
+
+
+def _scope_sizes(parts: DataFrame) -> DataFrame:
+    """Each part's ``scopes``, the sets of pages of which shares are taken, with their numbers of distinct pages."""
+    rows = parts.select("part", F.inline("digests")).select("part", "identity", F.explode("scopes").alias("scope"))
+    sizes = rows.groupBy("scope").agg(F.count_distinct("identity").alias("size"))
+    wanted = rows.select("part", "scope").distinct().join(sizes, "scope")
+    return wanted.groupBy("part").agg(F.collect_list(F.struct("scope", "size")).alias("scopes"))
+
+
+def _originals(parts: DataFrame) -> DataFrame:
+    """Each part's rows that stand for their copies: ``variants`` if their text has several markups, or ``singles``."""
+    rows = parts.select("part", F.inline("digests"))
+    firsts = rows.groupBy("identity", "markup").agg(F.min(F.struct("part", "row")).alias("first"))
+    texts = rows.groupBy("identity").agg((F.min("markup") != F.max("markup")).alias("varies"))
+    firsts, row, varies = firsts.join(texts, "identity").select("first.*", "varies"), F.col("row"), F.col("varies")
+    return firsts.groupBy("part").agg(
+        F.collect_list(F.when(~varies, row)).alias("singles"), F.collect_list(F.when(varies, row)).alias("variants")
+    )
+
+
+def _repeats(parts: DataFrame, template: Template, turn: int, buckets: int) -> DataFrame:
+    """The parts' ``keys`` of one pass that are repeated over their whole host, and the ``counts`` of their pages."""
+    schema = f"bucket long, {_COUNTS}, needed array<long>, part long"
+    own = _each_part(parts, partial(_Part.counts, turn=turn, buckets=buckets), template, schema)
+    # The markups of one text may lie in several parts, and what they share must count once.
+    varying = parts.where(F.size("variants") > 0)
+    varying = _each_part(varying, partial(_Part.variant_keys, turn=turn), template, "key long, identity binary")
+    shared = varying.distinct().groupBy("key").count().groupBy(F.pmod("key", F.lit(buckets)).alias("bucket"))
+    shared = shared.agg(F.collect_list(F.struct("key", "count")).alias("sums"))
+    shared = shared.selectExpr("bucket", "sums.key", "sums.count", "sums.count AS needed", "-1L AS part")
+    reports = own.union(shared).withColumn("bucket", F.col("bucket").cast("int"))
+    return group_evenly(reports, "bucket").applyInArrow(_sum_counts, f"part long, {_COUNTS}")
+
+
+def _sum_counts(reports: pa.Table) -> pa.Table:
+    keys, counts, needed = unpack(reports, "keys", "counts", "needed")
+    part = np.repeat(reports["part"].to_numpy(), pc.list_value_length(reports["keys"]).to_numpy())
+    codes = pa.array(keys).dictionary_encode().indices.to_numpy()
+    sums = np.bincount(codes, counts).astype(np.int64)[codes]
+    wanted = (sums >= needed) & (part >= 0)
+    answers = parcels(part[wanted], keys=keys[wanted], counts=sums[wanted])
+    return pa.table(answers).rename_columns(["part", "keys", "counts"])
+
+
+def _by_part(repeats: DataFrame) -> DataFrame:
+    sums = repeats.groupBy("part").agg(F.collect_list(F.struct("keys", "counts")).alias("sums"))
+    return sums.select("part", F.flatten("sums.keys").alias("keys"), F.flatten("sums.counts").alias("counts"))
+
+
+def _article_depths(parts: DataFrame, template: Template) -> DataFrame:
+    """For each part's layouts, the depth of the element around the headline that has most of the host's text."""
+    sizes = step(_each_part(parts, _Part.sizes_by_depth, template, "part long, layout long, depth long, size long"))
+    layout = Window.partitionBy("layout")
+    sums = sizes.groupBy("layout", "depth").agg(F.sum("size").alias("size"))
+    sums = sums.withColumn("reached", 2 * F.sum("size").over(layout.orderBy("depth")) >= F.sum("size").over(layout))
+    depths = sums.where("reached").groupBy("layout").agg(F.min("depth").alias("depth"))
+    wanted = sizes.select("part", "layout").distinct().join(depths, "layout")
+    return wanted.groupBy("part").agg(F.collect_list(F.array("layout", "depth")).alias("depths"))
+
+
+def _each_part(parts: DataFrame, job: Callable[[_Part], pa.RecordBatch], template: Template, schema: str) -> DataFrame:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for values in zip(*batch.columns):
+                yield job(_Part(dict(zip(batch.schema.names, values)), template))
+
+    return parts.mapInArrow(run, schema)
+
+
+def _parse(batches: Iterable[pa.RecordBatch], group_bytes: int) -> Iterator[pa.RecordBatch]:
+    """One row for each part. Its pages are one compressed value, which is cheap to store and to join."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["html"]).to_numpy()
+        for start, stop in pairwise([*np.flatnonzero(changes(bounds_of(sizes)[:-1] // group_bytes)), len(batch)]):
+            rows = batch.slice(start, stop - start)
+            pages = [split_blocks(html) for html in rows["html"].to_pylist()]
+            scopes = [[host] for host in rows["host"].to_pylist()]
+            identities = [
+                xxhash.xxh3_128_digest("\n".join([str(host), *(block.text for block in blocks)]).encode())
+                for host, blocks in zip(rows["host"].to_pylist(), pages)
+            ]
+            markups = [xxhash.xxh3_128_digest(repr([block[1:] for block in blocks]).encode()) for blocks in pages]
+            rows = rows.drop_columns("html").append_column("blocks", pa.array(pages, pa.list_(_BLOCK)))
+            rows = rows.append_column("identity", pa.array(identities, pa.binary()))
+            content = pa.BufferOutputStream()
+            options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 7), use_threads=False)
+            with pa.ipc.new_stream(content, rows.schema, options=options) as writer:
+                writer.write(rows)
+            blocks = [block for page in pages for block in page]
+            part = {
+                "content": content.getvalue().to_pybytes(),
+                "digests": list(zip(range(len(rows)), identities, markups, scopes)),
+                "n_tokens": sum(_PATH_TOKENS + 1 + block.text.count(" ") for block in blocks),
+                "has_headline": any(block.is_headline and FURNITURE < block.zone < ARTICLE for block in blocks),
+            }
+            yield pa.RecordBatch.from_pylist([part], _PARSED)
+
+
+class _Part:
+    """The pages of one part as arrays, and the ``row`` with what has been joined to it about their hosts."""
 
-    Suffixes are sorted by prefix doubling. A longer repeat is a chain of repeats of ``min_tokens``,
-    so the doubling stops at that depth, where the suffixes that are still tied form one interval.
+    def __init__(self, row: dict[str, pa.Scalar], template: Template) -> None:
+        self.row, self.template = row, template
+        self.pages = pa.ipc.open_stream(row["content"].as_py()).read_next_batch()
+        self.page = self.pages["blocks"].value_parent_indices().to_numpy()
+        self.block_texts, paths, *marks = self.pages["blocks"].flatten().flatten()
+        self.zones, self.is_links, self.is_headline, self.shared_depths = map(np.asarray, marks)
+        self.bounds = bounds_of(np.bincount(self.page, minlength=len(self.pages)))
+        self.tokens = split_words(pc.binary_join_element_wise(paths, self.block_texts, " "))
+        self.hashes = self.tokens.hashes()
+        self.host_keys = self.pages["host"].to_numpy().view(np.uint64)
+        self.window_page, self.suffixes = windows(self.tokens.bounds[self.bounds], template.min_tokens)
+        self.scopes = self.host_keys[self.window_page]
+        spellings = slide(self.hashes, template.min_tokens, hash_pairs)[self.suffixes]
+        self.keys = hash_pairs(self.scopes, spellings).view(np.int64)
+
+    def counts(self, turn: int, buckets: int) -> pa.RecordBatch:
+        """Every key of a pass with the number of singles that have it, even 0, and the sum that would matter."""
+        own = self._in_pass(turn)
+        page, scopes = self.window_page[own], self.scopes[own]
+        ranks = _suffix_ranks(self.tokens.codes, self.suffixes[own], self.template.min_tokens)
+        intervals = rank_pairs(np.unique(scopes, return_inverse=True)[1], ranks)
+        one_of_each = np.zeros(intervals.max(initial=-1) + 1, np.int64)
+        one_of_each[intervals] = own
+        is_single = self._is_among("singles")[page]
+        counts = _distinct_pages(intervals[is_single], page[is_single], len(one_of_each))
+        keys, needed = self.keys[one_of_each], np.ceil(np.minimum(*self._thresholds(one_of_each))).astype(np.int64)
+        report = parcels(keys % buckets, keys=keys, counts=counts, needed=needed)
+        return report.append_column("part", pa.repeat(self.row["part"], len(report)))
+
+    def variant_keys(self, turn: int) -> pa.RecordBatch:
+        """Every key of a pass that a variant has, with the identity of the variant's text."""
+        own = self._in_pass(turn)
+        own = own[self._is_among("variants")[self.window_page[own]]]
+        return pa.record_batch({"key": self.keys[own], "identity": self.pages["identity"].take(self.window_page[own])})
+
+    def sizes_by_depth(self) -> pa.RecordBatch:
+        """How much unique text shares each number of elements with its page's headline. Copies add nothing."""
+        is_kept, _ = self._sift()
+        is_original = (self._is_among("singles") | self._is_among("variants"))[self.page]
+        sizes = pc.utf8_length(self.block_texts).to_numpy() * (is_kept & ~self.is_headline & is_original)
+        rows, part = [], self.row["part"].as_py()
+        for layout, blocks, closeness in self._around_headlines(is_kept):
+            sums = np.bincount(closeness, sizes[blocks], minlength=1)
+            rows += [(part, layout, depth, int(size)) for depth, size in enumerate(sums) if size or not depth]
+        columns = np.array(rows, np.int64).reshape(-1, 4).T
+        return pa.record_batch(dict(zip(["part", "layout", "depth", "size"], columns)))
+
+    def texts(self) -> pa.RecordBatch:
+        """The main text of every page."""
+        is_kept, is_template = self._sift()
+        depths = dict(self.row["depths"].as_py() or [])
+        for layout, blocks, closeness in self._around_headlines(is_kept):
+            is_kept[blocks[closeness < depths[layout]]] = False
+        offsets = pa.array(bounds_of(self._per_page(is_kept)), pa.int32())
+        text = pc.binary_join(pa.ListArray.from_arrays(offsets, self.block_texts.filter(is_kept)), "\n")
+        sizes = {"n_chars": pc.utf8_length(text).cast("int64"), "n_template_blocks": self._per_page(is_template)}
+        return pa.record_batch({"page_id": self.pages["page_id"], "url": self.pages["url"], "text": text, **sizes})
+
+    def _in_pass(self, turn: int) -> np.ndarray:
+        return np.flatnonzero((self.keys >> 32) % _PASSES == turn)
+
+    def _thresholds(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+        """The pages that some windows need to be repeated, and to be so even within an article."""
+        template = self.template
+        sizes = _look_up(self.scopes[chosen].view(np.int64), *self.row["scopes"].values.flatten())
+        outside = np.maximum(template.min_pages, template.min_share * sizes)
+        return outside, np.maximum(template.article_pages, template.article_share * sizes)
+
+    def _sift(self) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each block is unique prose in its page's best zone, and whether it is part of the template."""
+        page, zones = self.page, self.zones
+        spread = _look_up(self.keys, self.row["keys"].values, self.row["counts"].values)
+        is_repeated, is_everywhere = (spread >= needed for needed in self._thresholds(slice(None)))
+        is_prose = (zones != FURNITURE) & ~self.is_links
+        is_common = self._is_covered(is_repeated) & (zones != ARTICLE)
+        has_own_text = self._per_page(is_prose & ~is_common)[page] > 0
+        is_template = (is_common & has_own_text) | self._is_covered(is_everywhere)
+        is_unique = is_prose & ~is_template
+        best_zone = np.zeros(len(self.pages), zones.dtype)
+        np.maximum.at(best_zone, page[is_unique], zones[is_unique])
+        return is_unique & (zones == best_zone[page]), is_template
+
+    def _is_covered(self, is_repeated: np.ndarray) -> np.ndarray:
+        covered = bounds_of(_most_around(is_repeated, self.suffixes, len(self.hashes), self.template.min_tokens))
+        starts, stops = self.tokens.bounds[:-1] + _PATH_TOKENS, self.tokens.bounds[1:]
+        return covered[stops] - covered[starts] >= self.template.min_cover * (stops - starts)
+
+    def _around_headlines(self, is_kept: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each unmarked article: its layout, the other blocks, and the depth each shares with the headline."""
+        headlines = np.flatnonzero(is_kept & self.is_headline & (self.zones != ARTICLE))
+        headlines = headlines[changes(self.page[headlines])]
+        page = self.page[headlines]
+        layouts = self.host_keys[page]
+        for token in range(_PATH_TOKENS):
+            layouts = hash_pairs(layouts, self.hashes[self.tokens.bounds[headlines] + token])
+        places = zip(layouts.view(np.int64).tolist(), self.bounds[page], headlines, self.bounds[page + 1])
+        for layout, start, headline, stop in places:
+            before = np.minimum.accumulate(self.shared_depths[headline:start:-1])[::-1]
+            after = np.minimum.accumulate(self.shared_depths[headline + 1 : stop])
+            yield layout, np.r_[start:headline, headline + 1 : stop], np.concatenate([before, after])
+
+    def _is_among(self, column: str) -> np.ndarray:
+        return np.isin(np.arange(len(self.pages)), self.row[column].as_py() or [])
+
+    def _per_page(self, is_counted: np.ndarray) -> np.ndarray:
+        return np.bincount(self.page[is_counted], minlength=len(self.pages))
+
+
+def _suffix_ranks(tokens: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
+    """The interval of the suffix array in which each suffix lies.
+
+    Suffixes are sorted by prefix doubling. A longer repeat is a chain of repeats of ``depth`` tokens,
+    so the doubling stops there, where the suffixes that are still tied form one interval.
     """
-    page, suffixes = windows(bounds, min_tokens)
-    ranks = slide(tokens, min_tokens, rank_pairs)[suffixes]
-    order = np.argsort((ranks.astype(np.int64) << 32) | identities[page])
-    suffix_array, ranks, owners = suffixes[order], ranks[order], identities[page[order]]
-    interval = np.cumsum(changes(ranks)) - 1
-    pages_from = np.zeros(len(tokens) + min_tokens - 1, np.int32)
-    pages_from[suffix_array + min_tokens - 1] = np.bincount(interval[changes(ranks, owners)])[interval]
-    return slide(pages_from, min_tokens, np.maximum)
-
-
-def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, "html"):
-        repeats = Counter(zip(*chunk.to_pydict().values()))
-        rows = [(*page, split_blocks(html), count) for (*page, html), count in repeats.items()]
-        yield pa.record_batch(list(zip(*rows)), schema=_PARSED)
-
-
-def _extract(group: pa.Table, template: Template) -> pa.Table:
-    lists = group["blocks"].combine_chunks()
-    page = lists.value_parent_indices().to_numpy()
-    texts, paths, *marks = lists.flatten().flatten()
-    zones, is_links, is_headline, shared_depths = map(np.asarray, marks)
-
-    def per_page(is_counted: np.ndarray) -> np.ndarray:
-        return np.bincount(page[is_counted], minlength=len(group))
-
-    def joined(is_kept: np.ndarray) -> pa.Array:
-        offsets = pa.array(bounds_of(per_page(is_kept)), pa.int32())
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, texts.filter(is_kept)), "\n")
-
-    every_block = np.ones(len(page), bool)
-    distinct = joined(every_block).dictionary_encode()
-    tokens = split_words(pc.binary_join_element_wise(paths, texts, " "))
-    bounds = bounds_of(per_page(every_block))
-    spread = pages_per_token(tokens.codes, tokens.bounds[bounds], distinct.indices.to_numpy(), template.min_tokens)
-
-    def is_covered(pages: int, share: float) -> np.ndarray:
-        covered = bounds_of(spread >= max(pages, share * len(distinct.dictionary)))
-        starts, stops = tokens.bounds[:-1] + _PATH_TOKENS, tokens.bounds[1:]
-        return covered[stops] - covered[starts] >= template.min_cover * (stops - starts)
-
-    is_prose = (zones != FURNITURE) & ~is_links
-    is_common = is_covered(template.min_pages, template.min_share) & (zones != ARTICLE)
-    has_own_text = per_page(is_prose & ~is_common)[page] > 0
-    is_template = (is_common & has_own_text) | is_covered(template.article_pages, template.article_share)
-    is_unique = is_prose & ~is_template
-    best_zone = np.zeros(len(group), zones.dtype)
-    np.maximum.at(best_zone, page[is_unique], zones[is_unique])
-    is_kept = is_unique & (zones == best_zone[page])
-    headlines = np.flatnonzero(is_kept & is_headline & (zones != ARTICLE))
-    layouts = defaultdict(list)
-    for headline in headlines[changes(page[headlines])]:
-        layouts[paths[headline]].append((bounds[page[headline]], headline, bounds[page[headline] + 1]))
-    sizes = pc.utf8_length(texts).to_numpy() * (is_kept & ~is_headline)
-    for places in layouts.values():
-        is_kept[_far_from_headline(places, shared_depths, sizes)] = False
-    text = joined(is_kept)
-    columns = {"text": text, "n_chars": pc.utf8_length(text).cast("int64"), "n_template_blocks": per_page(is_template)}
-    extracted = pa.table({"page_id": group["page_id"], "url": group["url"], **columns})
-    return extracted.take(np.repeat(np.arange(len(group)), group["rows"].to_numpy()))
-
-
-def _far_from_headline(places: list[tuple[int, int, int]], shared_depths: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The blocks outside the article on pages of one layout, each given as its first block, headline and end."""
-    blocks = np.concatenate([np.r_[start:headline, headline + 1 : stop] for start, headline, stop in places])
-    closeness = []
-    for start, headline, stop in places:
-        closeness.append(np.minimum.accumulate(shared_depths[headline:start:-1])[::-1])
-        closeness.append(np.minimum.accumulate(shared_depths[headline + 1 : stop]))
-    closeness = np.concatenate(closeness)
-    farther = np.cumsum(np.bincount(closeness, sizes[blocks], minlength=1))
-    return blocks[closeness < np.searchsorted(farther, farther[-1] / 2)]
+    return slide(tokens, depth, rank_pairs)[suffixes]
+
+
+def _look_up(wanted: np.ndarray, keys: pa.Array | None, counts: pa.Array | None) -> np.ndarray:
+    """The count of each wanted key, or 0 if it is not listed."""
+    if keys is None:
+        return np.zeros(len(wanted), np.int64)
+    return counts.take(pc.index_in(pa.array(wanted), keys)).fill_null(0).to_numpy()
+
+
+def _distinct_pages(ranks: np.ndarray, pages: np.ndarray, n_ranks: int) -> np.ndarray:
+    pairs = np.sort((ranks.astype(np.int64) << 32) | pages)
+    return np.bincount(pairs[changes(pairs)] >> 32, minlength=n_ranks)
+
+
+def _most_around(values: np.ndarray, suffixes: np.ndarray, n_tokens: int, width: int) -> np.ndarray:
+    """For each token, the greatest value of the windows that hold it."""
+    padded = np.zeros(n_tokens + width - 1, values.dtype)
+    padded[suffixes + width - 1] = values
+    return slide(padded, width, np.maximum)

@@ -101,6 +101,29 @@ def test_unmarked_adverts_and_comments_lie_outside_the_learned_article(spark):
     assert_same_rows(found, [(number, f"Story {number}\n{body}") for number, body in bodies.items()])
 
 
+def test_the_size_of_the_parts_changes_no_result(spark):
+    texts = {number: prose(number, 60) for number in range(10)}
+    rows = [(number, "https://flooded.example", unmarked_page(text)) for number, text in texts.items()]
+    # A flood of copies must not keep the real pages from meeting.
+    texts |= dict.fromkeys(range(1000, 3000), "Not found")
+    rows += [(number, "https://flooded.example", "<p>Not found") for number in range(1000, 3000)]
+    # Only the other pages show where the article ends on those whose comment is the longer text.
+    for number in range(20, 32):
+        body = prose(number, 40 if number % 4 else 3)
+        texts[number] = f"Story {number}\n{body}"
+        html = f"<div><h1>Story {number}</h1><p>{body}</div><div><p>{prose(-number, 15)}</div>"
+        rows.append((number, "https://plain.example", html))
+    # One text in two markups counts once, but for the templates of both.
+    for number, seed, name in [(40, 40, "a"), (41, 40, "b"), (42, 42, "a"), (43, 43, "b")]:
+        texts[number] = f"{prose(seed, 20)}\nBy {seed}"
+        html = f"<div class={name}>Welcome to our site</div><p>{prose(seed, 20)}<p class={name}>By {seed}"
+        rows.append((number, "https://skins.example", html))
+
+    whole, split = (extract_main_text(pages(spark, rows), Template(group_bytes=size)) for size in (4 << 20, 300))
+    assert dict(split.select("page_id", "text").collect()) == texts
+    assert sorted(whole.collect()) == sorted(split.collect())
+
+
 def test_odd_rows(spark):
     long_text = prose(1, 100_000)
     rows = {
