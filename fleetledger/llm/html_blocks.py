@@ -7,6 +7,8 @@ from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
+import xxhash
+
 # Where a block lies, from least to most likely to be the main text.
 FURNITURE, BODY, MAIN, ARTICLE = range(4)
 
@@ -21,6 +23,12 @@ _BLOCKS = frozenset(
 _ENDED_BY_SIBLING = frozenset("dd dt li td th".split())
 _PROSE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 
+# What authors put into a text says nothing about the layout: plain paragraphs, lists and tables, and all they quote.
+_RUNNING_TEXT = _PROSE | frozenset("caption dd dl dt li ol table tbody td tfoot th thead tr ul".split())
+_QUOTING = ("blockquote", "figure", "pre")
+# In a name such as "post-123" the number tells pages apart and not layouts.
+_SERIAL_NUMBER = re.compile(r"\d{2,}")
+
 # The elements, and the words in a class, id or role, that mark something other than the main text.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form label menu nav select svg template".split())
 _FURNITURE_NAMES = frozenset(
@@ -46,7 +54,8 @@ _LAYOUT_NAME = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 class Block(NamedTuple):
     """A block's text, the three elements around it, its zone, and whether it is a menu entry.
 
-    ``shared_depth`` is the number of elements that enclose both it and the block before it.
+    ``shared_depth`` is the number of elements that enclose both it and the block before it. ``frame``
+    is a hash of the layout's elements from the root down to the block, with their classes and languages.
     """
 
     text: str
@@ -55,6 +64,7 @@ class Block(NamedTuple):
     is_links: bool
     is_headline: bool
     shared_depth: int
+    frame: int
 
 
 class _Element(NamedTuple):
@@ -62,13 +72,14 @@ class _Element(NamedTuple):
     block: str
     path: tuple[str, str, str]
     zone: int
+    frame: int
 
 
 class _OpenElements:
     """The elements around a place in a page, forgiving the end tags that pages leave out or add."""
 
     def __init__(self) -> None:
-        self.stack = [_Element("", "", ("<>",) * 3, BODY)]
+        self.stack = [_Element("", "", ("<>",) * 3, BODY, 0)]
         self.counts: Counter[str] = Counter()
         self.least_depth = 0
 
@@ -81,11 +92,15 @@ class _OpenElements:
             self.close(tag)
         if tag in _VOID or (tag == "svg" and attributes.endswith("/")):
             return
-        _, block, path, zone = self.stack[-1]
+        _, block, path, zone, frame = self.stack[-1]
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         if tag in _BLOCKS:
             block, path = tag, (*path[1:], f"<{'.'.join([tag, *values.get('class', '').split()[:1]])}>")
-        self.stack.append(_Element(tag, block, path, _zone(tag, values, zone)))
+            is_quoted = tag in _QUOTING or any(map(self.counts.get, _QUOTING))
+            if not is_quoted and (tag not in _RUNNING_TEXT or "class" in values):
+                name = f"{_SERIAL_NUMBER.sub('', path[-1])}{values.get('lang', '').lower()}"
+                frame = xxhash.xxh3_64_intdigest(name.encode(errors="replace"), frame)
+        self.stack.append(_Element(tag, block, path, _zone(tag, values, zone), frame))
         self.counts[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -110,7 +125,7 @@ def split_blocks(html: str) -> list[Block]:
             link_share = sum(len(text.strip()) for text, is_link in shown if is_link) / len(text)
             is_links = link_share > 0.6 and not (around.block in _PROSE and zone > BODY)
             path, is_headline = " ".join(around.path), around.block == "h1"
-            blocks.append(Block(text, path, zone, is_links, is_headline, elements.least_depth))
+            blocks.append(Block(text, path, zone, is_links, is_headline, elements.least_depth, around.frame))
             elements.least_depth = len(elements.stack)
         runs.clear()
 

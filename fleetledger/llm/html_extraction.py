@@ -47,7 +47,9 @@ _PATH_TOKENS = 3
 _KEYS_PER_BUCKET = 1_000_000
 # The keys outweigh the pages, so they are summed in several passes that each shuffle a share of them.
 _PASSES = 4
-_BLOCK = pa.struct(zip(Block._fields, [pa.string(), pa.string(), pa.int8(), pa.bool_(), pa.bool_(), pa.int32()]))
+_BLOCK = pa.struct(
+    zip(Block._fields, [pa.string(), pa.string(), pa.int8(), pa.bool_(), pa.bool_(), pa.int32(), pa.uint64()])
+)
 _DIGEST = pa.struct(dict(row=pa.int32(), identity=pa.binary(), markup=pa.binary(), scopes=pa.list_(pa.int64())))
 _PARSED = pa.schema(dict(content="binary", digests=pa.list_(_DIGEST), n_tokens="int64", has_headline="bool"))
 _COUNTS = "keys array<long>, counts array<long>"
@@ -62,6 +64,10 @@ class Template:
     on a page that would otherwise be left empty, it takes ``article_pages`` and ``article_share``. A
     block goes if repeated substrings cover ``min_cover`` of its words; others stay whole. About
     ``group_bytes`` of HTML are sorted together, which has no effect on the result.
+
+    A host may have many layouts or languages. So outside an ``<article>`` a substring is also repeated
+    if it lies in the same frame of elements on ``layout_pages`` pages, and on ``min_share`` of the
+    host's pages that have text in that frame.
     """
 
     min_tokens: int = 7
@@ -71,6 +77,7 @@ class Template:
     article_share: float = 0.6
     min_cover: float = 0.75
     group_bytes: int = 4 << 20
+    layout_pages: int = 6
 
 
 def extract_main_text(pages: DataFrame, template: Template = Template()) -> DataFrame:
@@ -179,7 +186,7 @@ def _parse(batches: Iterable[pa.RecordBatch], group_bytes: int) -> Iterator[pa.R
         for start, stop in pairwise([*np.flatnonzero(changes(bounds_of(sizes)[:-1] // group_bytes)), len(batch)]):
             rows = batch.slice(start, stop - start)
             pages = [split_blocks(html) for html in rows["html"].to_pylist()]
-            scopes = [[host] for host in rows["host"].to_pylist()]
+            scopes = list(map(_scopes_of, rows["host"].to_numpy().view(np.uint64), pages))
             identities = [
                 xxhash.xxh3_128_digest("\n".join([str(host), *(block.text for block in blocks)]).encode())
                 for host, blocks in zip(rows["host"].to_pylist(), pages)
@@ -201,6 +208,12 @@ def _parse(batches: Iterable[pa.RecordBatch], group_bytes: int) -> Iterator[pa.R
             yield pa.RecordBatch.from_pylist([part], _PARSED)
 
 
+def _scopes_of(host: np.uint64, blocks: list[Block]) -> list[int]:
+    """The keys of a page's host and of the frames of its unmarked blocks."""
+    frames = np.array(list({block.frame for block in blocks if FURNITURE < block.zone < ARTICLE}), np.uint64)
+    return np.append(host, hash_pairs(np.full_like(frames, host), frames)).view(np.int64).tolist()
+
+
 class _Part:
     """The pages of one part as arrays, and the ``row`` with what has been joined to it about their hosts."""
 
@@ -209,13 +222,18 @@ class _Part:
         self.pages = pa.ipc.open_stream(row["content"].as_py()).read_next_batch()
         self.page = self.pages["blocks"].value_parent_indices().to_numpy()
         self.block_texts, paths, *marks = self.pages["blocks"].flatten().flatten()
-        self.zones, self.is_links, self.is_headline, self.shared_depths = map(np.asarray, marks)
+        self.zones, self.is_links, self.is_headline, self.shared_depths, frames = map(np.asarray, marks)
         self.bounds = bounds_of(np.bincount(self.page, minlength=len(self.pages)))
         self.tokens = split_words(pc.binary_join_element_wise(paths, self.block_texts, " "))
         self.hashes = self.tokens.hashes()
         self.host_keys = self.pages["host"].to_numpy().view(np.uint64)
-        self.window_page, self.suffixes = windows(self.tokens.bounds[self.bounds], template.min_tokens)
-        self.scopes = self.host_keys[self.window_page]
+        page, suffixes = windows(self.tokens.bounds[self.bounds], template.min_tokens)
+        # A window whose middle lies in an unmarked block is counted a second time, within that block's frame.
+        block = np.repeat(np.arange(len(self.page)), np.diff(self.tokens.bounds))[suffixes + template.min_tokens // 2]
+        framed = np.flatnonzero(((self.zones != FURNITURE) & (self.zones != ARTICLE))[block])
+        self.window_page, self.suffixes = np.append(page, page[framed]), np.append(suffixes, suffixes[framed])
+        self.scopes = np.append(self.host_keys[page], hash_pairs(self.host_keys[page[framed]], frames[block[framed]]))
+        self.is_framed = np.arange(len(self.suffixes)) >= len(suffixes)
         spellings = slide(self.hashes, template.min_tokens, hash_pairs)[self.suffixes]
         self.keys = hash_pairs(self.scopes, spellings).view(np.int64)
 
@@ -267,10 +285,10 @@ class _Part:
 
     def _thresholds(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         """The pages that some windows need to be repeated, and to be so even within an article."""
-        template = self.template
+        template, is_framed = self.template, self.is_framed[chosen]
         sizes = _look_up(self.scopes[chosen].view(np.int64), *self.row["scopes"].values.flatten())
-        outside = np.maximum(template.min_pages, template.min_share * sizes)
-        return outside, np.maximum(template.article_pages, template.article_share * sizes)
+        outside = np.maximum(np.where(is_framed, template.layout_pages, template.min_pages), template.min_share * sizes)
+        return outside, np.where(is_framed, np.inf, np.maximum(template.article_pages, template.article_share * sizes))
 
     def _sift(self) -> tuple[np.ndarray, np.ndarray]:
         """Whether each block is unique prose in its page's best zone, and whether it is part of the template."""
@@ -336,5 +354,5 @@ def _distinct_pages(ranks: np.ndarray, pages: np.ndarray, n_ranks: int) -> np.nd
 def _most_around(values: np.ndarray, suffixes: np.ndarray, n_tokens: int, width: int) -> np.ndarray:
     """For each token, the greatest value of the windows that hold it."""
     padded = np.zeros(n_tokens + width - 1, values.dtype)
-    padded[suffixes + width - 1] = values
+    np.maximum.at(padded, suffixes + width - 1, values)
     return slide(padded, width, np.maximum)

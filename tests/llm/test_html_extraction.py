@@ -124,6 +124,23 @@ def test_the_size_of_the_parts_changes_no_result(spark):
     assert sorted(whole.collect()) == sorted(split.collect())
 
 
+def test_five_layouts_or_languages_on_one_host(spark):
+    texts, rows = {}, []
+    for number in range(200):
+        name = ["de", "en", "es", "fr", "it"][number % 5]
+        host, wrapper = ("layouts", f"div class={name}") if number < 100 else ("languages", f"html lang={name}")
+        top, bottom = (" ".join(prose(seed + number % 5, 15).split()) for seed in (1000, 2000))
+        texts[number] = body = prose(number, 30)
+        # A quotation stays even if no other page has such an element.
+        if number < 8:
+            texts[number] += f"\n{prose(3000, 20)}"
+            body += f"<blockquote><p>{prose(3000, 20)}</blockquote>"
+        html = f"<{wrapper}><div class=a>{top}</div><div class=b><p>{body}</div><div class=c>{bottom}</div>"
+        rows.append((number, f"https://{host}.example/{number}", html))
+    found = extract_main_text(pages(spark, rows), Template(group_bytes=2_000))
+    assert dict(found.select("page_id", "text").collect()) == texts
+
+
 def test_odd_rows(spark):
     long_text = prose(1, 100_000)
     rows = {
