@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from fleetledger.llm.exact_dedup import drop_exact_duplicates
 from fleetledger.llm.frames import lasting, step
 from fleetledger.llm.jaccard_join import drop_near_duplicates
+from fleetledger.llm.packing import best_fit, cut_pieces
 from fleetledger.llm.quality_rules import clean_documents
-from fleetledger.llm.queries import packing_plan, read_documents
+from fleetledger.llm.queries import read_documents
 from fleetledger.llm.substring_dedup import drop_repeats
+from fleetledger.llm.tokenizer import tokenizer_file
 from fleetledger.session import get_session
 from fleetledger.sources.workspace import short_lived_steps
 
@@ -44,8 +46,11 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 2,048 tokens."""
-    return packing_plan(docs)
+    """Place every piece of every document in a sequence of 2,048 tokens, with its ``packed_ids`` and their checksum.
+
+    A sequence is the ids of its pieces in the order of their offsets; ``assemble_sequences`` makes it one row.
+    """
+    return best_fit(cut_pieces(docs, tokenizer_file())).withColumn("ids_crc32", F.crc32("packed_ids"))
 
 
 STAGES = [
@@ -71,7 +76,7 @@ def main() -> None:
     """Run the pipeline from the command line."""
     parser = ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="a new folder for the table of placed pieces")
+    parser.add_argument("output", help="a new folder for the placed pieces with their token ids")
     arguments = parser.parse_args()
     run(get_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output)
 

@@ -1,10 +1,12 @@
 """Every stage of the pipeline catches its own planted case and leaves the clean documents alone."""
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from fleetledger.llm.packing import assemble_sequences
 from fleetledger.llm.queries import read_documents
 from fleetledger.sources.exports import table_path
 from tests.comparison import assert_same_rows
@@ -39,7 +41,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tokenizer, tmp_path
         return name, run_stage
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*stage) for stage in corpus_pipeline.STAGES])
-    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    placed = corpus_pipeline.run(spark, str(tmp_path))
+    pieces = placed.collect()
 
     assert {name: [row.doc_id for row in docs] for name, docs in inputs.items()} == {
         "quality_rules": [1, 2, 3, 3, 4, 5, 6, 7, 8, 9, 10],
@@ -53,6 +56,10 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tokenizer, tmp_path
     assert packed == [(text, len(text)) for text in final.values()]
     lengths = {key: len(tokenizer.encode(text).ids) + 1 for key, text in final.items()}
     assert {piece.doc_id: piece.length for piece in pieces} == lengths
+    sequences = {row.sequence_id: np.frombuffer(row.packed_ids, "<u4") for row in assemble_sequences(placed).collect()}
+    for piece in pieces:
+        ids = sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
+        assert ids.tolist() == [*tokenizer.encode(final[piece.doc_id]).ids, 0]
 
 
 @pytest.mark.parametrize(
