@@ -4,11 +4,16 @@ Users who ask for the same cars tend to want the same models. So taste is passed
 cars that they ask for, and from there back to all users of those cars, without ever pairing two
 users. Every request counts. A model that no taste reaches is still a candidate, and these follow in
 the order of their popularity.
+
+A user meets far more models in this way than they have requests. So taste travels as arrays of model
+numbers, and only becomes a row per user and model in the task that picks the user's best. Users are
+served in turns, each of which shuffles an amount in proportion to the history and then frees it.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,13 +23,20 @@ from fleetledger.functions.times import time_literal
 from fleetledger.models.reporting import report_quality
 from fleetledger.operators.ranking import top_per_group
 from fleetledger.operators.timeline import Timeline, running_count
-from fleetledger.plans.feeds import read_requests
+from fleetledger.plans.feeds import valid_requests
+from fleetledger.sources.exports import REQUEST_LOG, read_table
 from fleetledger.sources.tables import save_table
-from fleetledger.sources.workspace import materialize, scratch_folder
+from fleetledger.sources.workspace import materialize, released_shuffles, scratch_folder, short_lived_steps
 
 # Weights are whole parts of this total, so that their sums do not depend on the order of the rows.
 _PROFILE_WEIGHT = 1_000_000
 _PAIR = ["user_name", "car_model"]
+# What reaches a user or car with more visits than this is summed in many tasks first.
+_BUSY_VISITS = 1_000
+_WEIGHTS_PER_TASK = 1_000_000
+# A turn passes on about this many weights for each visit in the history, unless they are few anyway.
+_TURN_WEIGHTS_PER_VISIT = 20
+_LEAST_TURN_WEIGHTS = 10_000_000
 
 
 class Recommender:
@@ -32,45 +44,44 @@ class Recommender:
 
     def __init__(self, history: DataFrame) -> None:
         self._history = history
-        self._tried = materialize(history.groupBy(*_PAIR).agg(F.sum("requests").alias("weight")))
-        models = self._tried.groupBy("car_model").agg((-F.count("*")).alias("rarity"))
-        models = materialize(models.withColumn("all", F.lit(0)))
-        ranked = Timeline.plan(models, ["all"], ["rarity", "car_model"]).scan(models, popularity_rank=running_count())
-        self._popularity = materialize(ranked.select("car_model", "popularity_rank"))
+        tried = _stored(history.groupBy(*_PAIR).agg(F.sum("requests").alias("weight")))
+        models = tried.groupBy("car_model").agg((-F.count("*")).alias("rarity"))
+        models = _stored(models.withColumn("all", F.lit(0)))
+        # A model's number is its rank by popularity.
+        ranked = Timeline.plan(models, ["all"], ["rarity", "car_model"]).scan(models, model=running_count())
+        self._models = _stored(ranked.select("car_model", F.col("model").cast("int")))
+        self._users = _profiles(tried.join(self._models, "car_model"), "user_name")
 
     def suggest(self, count: int) -> DataFrame:
         """Each user's best ``count`` untried models, by the taste of those who share their cars."""
-        visits = materialize(self._history.select("user_name", "car_key").distinct())
-        taste = self._tried
-        for giver, taker in (("user_name", "car_key"), ("car_key", "user_name")):
-            passed = visits.join(_profiles(taste, giver), giver)
-            taste = passed.groupBy(taker, "car_model").agg(F.sum("weight").alias("weight"))
-        return self._best_untried(taste, count)
+        visits = _stored(self._history.select("user_name", "car_key").distinct())
+        to_cars = _passed(visits, self._users, "user_name", "car_key", _busy(visits, "car_key"))
+        cars = _profiles(_summed(_gathered(to_cars, "car_key", _volume(visits, self._users)), "car_key"), "car_key")
+        busy, volume = _busy(visits, "user_name"), _volume(visits, cars)
+        turns = volume // max(_TURN_WEIGHTS_PER_VISIT * visits.count(), _LEAST_TURN_WEIGHTS) + 1
+        best = []
+        for turn in range(turns):
+            is_served = F.pmod(F.xxhash64("user_name"), F.lit(turns)) == turn
+            taste = _passed(visits.where(is_served), cars, "car_key", "user_name", busy)
+            taste = taste.union(self._popular(count).where(is_served))
+            best.append(_stored(_best_untried(_gathered(taste, "user_name", volume // turns), count)))
+        return self._named(reduce(DataFrame.union, best), count)
 
     def suggest_popular(self, count: int) -> DataFrame:
         """The baseline: each user's ``count`` untried models that have the most users."""
-        return self._best_untried(self._tried.limit(0), count)
+        return self._named(_best_untried(self._popular(count).repartition("user_name"), count), count)
 
-    def _best_untried(self, taste: DataFrame, count: int) -> DataFrame:
+    def _popular(self, count: int) -> DataFrame:
+        """Each user's most popular untried models with weight 0, and the tried ones with a null weight."""
         # A user who tried n models finds the most popular untried ones among the first n + count.
-        popular = (
-            self._tried.groupBy("user_name")
-            .agg(F.explode(F.sequence(F.lit(1), F.count("*") + count)).alias("popularity_rank"))
-            .join(self._popularity, "popularity_rank")
-            .select(*_PAIR, F.lit(0).alias("weight"))
-        )
-        tried = self._tried.select(*_PAIR, F.lit(True).alias("tried"))
-        candidates = (
-            taste.unionByName(popular)
-            .unionByName(tried, allowMissingColumns=True)
-            .groupBy(*_PAIR)
-            .agg(F.sum("weight").alias("weight"), F.max("tried").alias("tried"))
-            .where(F.col("tried").isNull())
-            .join(self._popularity, "car_model")
-            .select(*_PAIR, ((F.col("weight") + 1 / (1 + F.col("popularity_rank"))) / _PROFILE_WEIGHT).alias("score"))
-        )
-        best = top_per_group(candidates, ["user_name"], [F.desc("score"), "car_model"], count)
-        return best.select("user_name", "rank", "car_model", "score")
+        tried = F.size("models")
+        untried = F.slice(F.array_except(F.sequence(F.lit(1), tried + count), "models"), 1, count)
+        weights = F.concat(F.array_repeat(F.lit(0), count), F.array_repeat(F.lit(None).cast("long"), tried))
+        return self._users.select("user_name", F.concat(untried, "models").alias("models"), weights.alias("weights"))
+
+    def _named(self, best: DataFrame, count: int) -> DataFrame:
+        ranked = top_per_group(best.join(self._models, "model"), ["user_name"], [F.desc("score"), "car_model"], count)
+        return ranked.select("user_name", "rank", "car_model", "score")
 
 
 def recommend_car_models(
@@ -82,24 +93,77 @@ def recommend_car_models(
 ) -> DataFrame:
     """Save ``count`` suggestions per user, learned before ``cutoff``, and report how many came true."""
     output = output or scratch_folder(spark, "suggestions")
-    reserves = materialize(
-        read_requests(spark, data_dir)
-        .where(means_reserve())
-        .dropna(subset=_PAIR)
-        .groupBy(*_PAIR, "car_key", (F.col("logged_at") >= time_literal(cutoff)).alias("held_out"))
-        .agg(F.count("*").alias("requests"))
-    )
-    recommender = Recommender(reserves.where(~F.col("held_out")))
-    suggestions = save_table(recommender.suggest(count), f"{output}/suggestions")
-
-    learned, baseline = F.col("learned"), recommender.suggest_popular(count)
-    both = suggestions.withColumn("learned", F.lit(True)).union(baseline.withColumn("learned", F.lit(False)))
-    hits = both.join(reserves.where("held_out").select(*_PAIR).distinct(), _PAIR, "left_semi")
-    report_quality(hits.agg(F.count_if(learned).alias("hits"), F.count_if(~learned).alias("baseline_hits")), output)
+    with short_lived_steps():
+        reserves = _stored(
+            valid_requests(read_table(spark, data_dir, REQUEST_LOG))
+            .where(means_reserve())
+            .dropna(subset=_PAIR)
+            .select("seq", *_PAIR, "car_key", (F.col("logged_at") >= time_literal(cutoff)).alias("held_out"))
+            .distinct()
+            .groupBy(*_PAIR, "car_key", "held_out")
+            .agg(F.count("*").alias("requests"))
+        )
+        recommender = Recommender(reserves.where(~F.col("held_out")))
+        with released_shuffles(spark):
+            suggestions = save_table(recommender.suggest(count), f"{output}/suggestions")
+
+        learned, baseline = F.col("learned"), _stored(recommender.suggest_popular(count))
+        both = suggestions.withColumn("learned", F.lit(True)).union(baseline.withColumn("learned", F.lit(False)))
+        hits = both.join(reserves.where("held_out").select(*_PAIR).distinct(), _PAIR, "left_semi")
+        report_quality(hits.agg(F.count_if(learned).alias("hits"), F.count_if(~learned).alias("baseline_hits")), output)
     return suggestions
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    with released_shuffles(rows.sparkSession):
+        return materialize(rows)
+
+
 def _profiles(taste: DataFrame, owner: str) -> DataFrame:
-    """Each owner's weight for each of its models, rescaled to one total. Stored, so that a join can split an owner."""
+    """One stored row for each owner, with its ``models`` and their ``weights`` rescaled to one total."""
     share = F.col("weight") / F.sum("weight").over(Window.partitionBy(owner))
-    return materialize(taste.select(owner, "car_model", F.ceil(share * _PROFILE_WEIGHT).alias("weight")))
+    return _stored(_packed(taste.select(owner, "model", F.ceil(share * _PROFILE_WEIGHT).alias("weight")), owner))
+
+
+def _packed(taste: DataFrame, owner: str) -> DataFrame:
+    entries = taste.groupBy(owner).agg(F.sort_array(F.collect_list(F.struct("model", "weight"))).alias("entries"))
+    return entries.select(owner, F.col("entries.model").alias("models"), F.col("entries.weight").alias("weights"))
+
+
+def _summed(profiles: DataFrame, owner: str) -> DataFrame:
+    """Each owner's total ``weight`` for each ``model``. A null weight rules its model out."""
+    entries = profiles.select(owner, F.inline(F.arrays_zip("models", "weights")).alias("model", "weight"))
+    ruled_out = F.bool_or(F.col("weight").isNull()).alias("ruled_out")
+    return entries.groupBy(owner, "model").agg(F.sum("weight").alias("weight"), ruled_out).where(~F.col("ruled_out"))
+
+
+def _busy(visits: DataFrame, owner: str) -> DataFrame:
+    return _stored(visits.groupBy(owner).count().where(F.col("count") > _BUSY_VISITS).select(owner))
+
+
+def _volume(visits: DataFrame, profiles: DataFrame) -> int:
+    """How many weights the visits pass on from these profiles."""
+    giver = profiles.columns[0]
+    sizes = profiles.select(giver, F.size("models").alias("size"))
+    with released_shuffles(visits.sparkSession):
+        return visits.join(sizes, giver).agg(F.sum("size")).first()[0] or 0
+
+
+def _passed(visits: DataFrame, profiles: DataFrame, giver: str, taker: str, busy: DataFrame) -> DataFrame:
+    """The giver's profile for each visit of a taker, or the sum of them all for a ``busy`` one."""
+    few, many = (visits.join(busy, taker, how).join(profiles, giver) for how in ("left_anti", "left_semi"))
+    return few.select(taker, "models", "weights").union(_packed(_summed(many, taker), taker))
+
+
+def _gathered(profiles: DataFrame, owner: str, volume: int) -> DataFrame:
+    """Bring each owner's profiles together, in tasks that can sum their share of ``volume`` weights in memory."""
+    cores = profiles.sparkSession.sparkContext.defaultParallelism
+    return profiles.repartition(max(cores, volume // _WEIGHTS_PER_TASK), owner)
+
+
+def _best_untried(taste: DataFrame, count: int) -> DataFrame:
+    """Each user's ``count`` highest scores, and any that tie with the last of them."""
+    score = (F.col("weight") + 1 / (1 + F.col("model"))) / _PROFILE_WEIGHT
+    scored = _summed(taste, "user_name").select("user_name", "model", score.alias("score"))
+    place = F.rank().over(Window.partitionBy("user_name").orderBy(F.desc("score")))
+    return scored.withColumn("place", place).where(F.col("place") <= count).drop("place")

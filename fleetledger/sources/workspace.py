@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetledger.session import session_settings
 from fleetledger.sources.folders import ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -53,6 +54,11 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return stored.select(*rows.columns) if partition_by else stored
 
 
+def released_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside a ``with`` block, have Spark free the shuffle files of each write as soon as it ends."""
+    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 @contextmanager
 def short_lived_steps() -> Iterator[None]:
     """Remove what :func:`materialize` writes inside the block, so that a long job leaves no trail."""

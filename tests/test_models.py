@@ -1,5 +1,6 @@
 """The models beat their baselines on held-out data, repeat exactly, and cope with thin or odd input."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
@@ -146,6 +147,29 @@ def test_a_users_thirteenth_model_still_counts(spark):
     assert suggestions.where("user_name = 'bo'").first().car_model == "thirteenth"
 
 
+def shared_cars(spark):
+    rows = [
+        (f"user {user}", f"car {(user + visit * visit) % 9}", f"model {(7 * user + visit) % 40}", 1 + visit)
+        for user in range(30)
+        for visit in range(1 + user % 4)
+    ]
+    return materialize(spark.createDataFrame(rows, "user_name string, car_key string, car_model string, requests long"))
+
+
+def test_turns_and_busy_owners_change_no_suggestion(spark, monkeypatch):
+    recommender = recommendations.Recommender(shared_cars(spark))
+    at_once = recommender.suggest(3)
+    for name, value in {"_BUSY_VISITS": 2, "_TURN_WEIGHTS_PER_VISIT": 10, "_LEAST_TURN_WEIGHTS": 1}.items():
+        monkeypatch.setattr(recommendations, name, value)
+    assert at_once.count() == 90
+    assert_same_rows(recommender.suggest(3), at_once)
+
+
+def test_candidates_are_not_shuffled_one_by_one(spark, capsys):
+    recommendations.Recommender(shared_cars(spark)).suggest_popular(3).explain()
+    assert not re.search(r"Exchange hashpartitioning\(user_name#\d+, \w*model", capsys.readouterr().out)
+
+
 def test_segments_are_compact(spark, medium_dir, tmp_path):
     result = segments.user_segments(spark, medium_dir, str(tmp_path))
     answers = defaultdict(list)
