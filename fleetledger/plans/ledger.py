@@ -90,14 +90,17 @@ class Ledger:
             raise ValueError(f"the ledger at {self.folder} has an interrupted batch; run the service to complete it")
         return back_up_cars(self.cars.read())
 
-    def apply(self, checked: DataFrame) -> None:
+    def apply(self, checked: DataFrame, delivery: str | None = None) -> None:
         """Decide a delivery of checked records. Records that were decided before have no effect.
 
         Records are decided in the order of their column ``arrival`` if they have one, and else of ``seq``.
+        ``delivery`` is a name that only these very records get. If the last batch had it, they are not read again.
 
         :raises BadRecordError: in strict mode, once everything before that record is published.
         """
         self.recover()
+        if delivery and self.journal.ends_with(delivery):
+            return
         with short_lived_steps():
             checked = parse_once(checked)
             if "arrival" not in checked.columns:
@@ -105,7 +108,7 @@ class Ledger:
             extent = Extent.of(checked, self.scope)
             if self._strict and extent.unusable:
                 self._halt_at_fatal(checked, extent)
-            self._decide(checked, extent)
+            self._decide(checked, extent, delivery)
 
     def recover(self) -> None:
         """Complete the last batch if a failure interrupted it after its journal was committed."""
@@ -133,7 +136,7 @@ class Ledger:
             self._decide(earlier, Extent.of(earlier, self.scope))
             raise BadRecordError(stop.feed, stop.seq, stop.reason)
 
-    def _decide(self, checked: DataFrame, extent: Extent) -> None:
+    def _decide(self, checked: DataFrame, extent: Extent, delivery: str | None = None) -> None:
         if not extent.rows:
             return
         events, number = valid_records(checked), self.cars.changes.next_number()
@@ -145,7 +148,7 @@ class Ledger:
             timeline = Timeline.plan(events, self._keys, _JOURNAL_ORDER, at_most=extent.rows)
             new_events = self.journal.unseen(events, extent)
             journal = journal_events(new_events, timeline, self._clock or utc_now(), opening, memory_columns(), extras)
-            self.journal.append(journal, extent, number, after=set_aside)
+            self.journal.append(journal, extent, number, after=set_aside, delivery=delivery)
             self._settle(number, opening)
 
     def _settle(self, number: int, opening: DataFrame) -> None:

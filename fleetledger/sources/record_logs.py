@@ -83,14 +83,28 @@ class RecordLog:
             return rows
         identity = ["feed", *self._scope, "seq"]
         # Old records are usually few. Once stored, they are broadcast and the log is not shuffled.
-        old = materialize(rows.where(F.col("seq") <= max(self.progress().values())).select(*identity).distinct())
-        return rows.join(self.table.read(candidates).join(old, identity, "left_semi"), identity, "left_anti")
-
-    def append(self, rows: DataFrame, extent: Extent, number: int, after: Callable[[], object] | None = None) -> None:
+        is_old = (F.col("seq") <= max(self.progress().values())).eqNullSafe(True)
+        old = materialize(rows.where(is_old))
+        held = self.table.read(candidates).join(old.select(*identity).distinct(), identity, "left_semi")
+        # The log is searched once, however often the result is read, and newer records pass no join.
+        return rows.where(~is_old).unionByName(materialize(old.join(held, identity, "left_anti")))
+
+    def ends_with(self, delivery: str) -> bool:
+        """Whether the newest batch was appended for the delivery of this name."""
+        return self.table.latest_note().get("delivery") == delivery
+
+    def append(
+        self,
+        rows: DataFrame,
+        extent: Extent,
+        number: int,
+        after: Callable[[], object] | None = None,
+        delivery: str | None = None,
+    ) -> None:
         """Add the :meth:`unseen` rows of a delivery as a new batch, which shows once ``after`` has returned."""
         progress = self.progress()
         progress |= {feed: max(seq, progress.get(feed, seq)) for feed, seq in extent.highest.items()}
-        self.table.commit(rows, number, {"progress": progress, "id": uuid.uuid4().hex}, after)
+        self.table.commit(rows, number, {"progress": progress, "id": uuid.uuid4().hex, "delivery": delivery}, after)
 
 
 class Quarantine(RecordLog):

@@ -47,6 +47,12 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], object]
     return stream.writeStream.foreachBatch(run)
 
 
+def batch_name(batch: DataFrame, number: int) -> str | None:
+    """A name that a micro-batch keeps when a restart repeats it, and that none from another checkpoint has."""
+    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return query_id and f"{query_id}/{number}"
+
+
 def batch_writer(stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
     """A writer that passes each batch with rows, cached, and its number to ``handle``."""
     # Spark turns adaptive execution off in a stateful stream, but the batch jobs in ``handle`` need it.

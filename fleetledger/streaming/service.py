@@ -15,7 +15,7 @@ from fleetledger.sources.brokers import Broker, TopicOutputs, topic_records
 from fleetledger.sources.exports import stream_log
 from fleetledger.sources.outputs import FileOutputs
 from fleetledger.sources.validation import check_feeds
-from fleetledger.streaming.queries import for_each_batch, start_query
+from fleetledger.streaming.queries import batch_name, for_each_batch, start_query
 
 
 def start_service(
@@ -28,7 +28,8 @@ def start_service(
     late request must still be answered and a car never expires.
     """
     if joint_order:
-        writer = for_each_batch(check_feeds(requests, catalog), lambda batch, _: ledger.apply(batch))
+        checked = check_feeds(requests, catalog)
+        writer = for_each_batch(checked, lambda batch, number: ledger.apply(batch, batch_name(batch, number)))
     else:
         writer = for_each_batch(Feeds(requests, catalog).records(), lambda batch, _: WaitingRoom(ledger).admit(batch))
     return start_query(writer, ledger.folder, every)

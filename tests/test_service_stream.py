@@ -11,6 +11,7 @@ from fleetledger.plans.feeds import REPLAY_CLOCK, Feeds
 from fleetledger.plans.service_runs import backfill
 from fleetledger.sources.brokers import TopicOutputs
 from fleetledger.sources.exports import stream_log
+from fleetledger.sources.validation import parse_once
 from fleetledger.specs import spec_sql
 from fleetledger.streaming.service import BrokerService, FolderService
 from tests import one_by_one
@@ -64,6 +65,22 @@ def test_a_stream_takes_over_a_backfill_and_survives_copies_and_a_repeated_batch
     assert_matches_sql(service.ledger(spark).quarantine.table.read(), spec_sql("quarantine_records"), awkward_dir)
 
 
+def test_a_repeated_batch_is_not_decoded_again_but_one_of_a_new_checkpoint_is(spark, tmp_path, monkeypatch):
+    decoded = []
+    monkeypatch.setattr("fleetledger.plans.ledger.parse_once", lambda rows: decoded.append(rows) or parse_once(rows))
+    service = folder_service(tmp_path, joint_order=True)
+    deliver(tmp_path / "car_catalog", [Record(0, "car", LISTING)])
+    service.start(spark).awaitTermination()
+    forget_last_commit(tmp_path / "state")
+    service.start(spark).awaitTermination()
+    assert len(decoded) == 1
+
+    (tmp_path / "state" / "checkpoint").rename(tmp_path / "earlier-checkpoint")
+    deliver(tmp_path / "car_requests", [Record(1, "car", request("ana", "RESERVE", at(0)))])
+    service.start(spark).awaitTermination()
+    assert [record.seq for record in service.outputs(spark).read().collect()] == [1]
+
+
 def test_a_running_service_halts_at_a_bad_record_by_default(spark, tmp_path):
     service = folder_service(tmp_path, strict=True, joint_order=True)
     deliver(tmp_path / "car_catalog", [Record(0, "car", LISTING)])
