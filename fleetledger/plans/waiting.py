@@ -21,7 +21,7 @@ from fleetledger.sources.exports import LOG_SCHEMA
 from fleetledger.sources.record_logs import lane_of, scoped_schema
 from fleetledger.sources.tables import BatchTable
 from fleetledger.sources.validation import check_feeds
-from fleetledger.sources.workspace import materialize, short_lived_steps
+from fleetledger.sources.workspace import SMALL_ROW_GROUPS, materialize, short_lived_steps
 
 
 class _Stretch(NamedTuple):
@@ -44,7 +44,7 @@ class WaitingRoom:
     def __init__(self, ledger: Ledger) -> None:
         self._ledger, self._scope = ledger, ledger.scope
         schema = scoped_schema(f"feed string, arrival long, {LOG_SCHEMA}", ledger.scope)
-        self._table = BatchTable(ledger.spark, f"{ledger.folder}/waiting", schema)
+        self._table = BatchTable(ledger.spark, f"{ledger.folder}/waiting", schema, options=SMALL_ROW_GROUPS)
 
     def admit(self, records: DataFrame) -> None:
         """Take a delivery of raw records with their ``feed``, and have all decided whose turn has come.

@@ -13,6 +13,8 @@ from fleetledger.session import session_settings
 from fleetledger.sources.folders import ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# One task reads a Parquet row group whole. With small ones, all cores can share the decoding of a large file.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(2 << 20)}
 
 _steps_in_scope: ContextVar[list[ScratchFolder]] = ContextVar("steps_in_scope")
 
@@ -39,17 +41,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table, optionally in folders by some columns, and read them from there.
 
     This cuts the lineage like a checkpoint. It also lets later steps prune columns, and gives
-    Spark a measured size from which to decide whether a join can broadcast.
+    Spark a measured size from which to decide whether a join can broadcast. ``options`` go to the writer.
     """
     spark = rows.sparkSession
     folder = ScratchFolder(spark, shared_root(spark), "step")
     _steps_in_scope.get([]).append(folder)
     path = f"{folder.path}/rows"
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**options).partitionBy(*partition_by).parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
 

@@ -1,5 +1,6 @@
 """However unevenly the two feeds are delivered, the decisions are those of their joint order."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +22,21 @@ def in_one_partition(spark, requests=(), catalog=()):
     return delivery(spark, requests, catalog).withColumn("partition_no", F.lit(3))
 
 
+def bulky_requests(spark):
+    # The payloads are made up for the test: 10 MB of digits that do not compress.
+    record = ["id AS seq", "'car' AS car_key", "sha2(string(id), 512) AS payload", "localtimestamp() AS logged_at"]
+    return spark.range(80_000, numPartitions=1).selectExpr("'request' AS feed", *record)
+
+
+def most_rows_in_a_row_group(files):
+    return max(len(file.read_row_group(n)) for file in map(pq.ParquetFile, files) for n in range(file.num_row_groups))
+
+
+def test_several_tasks_can_decode_one_file_of_waiting_records(spark, tmp_path):
+    WaitingRoom(Ledger(spark, str(tmp_path))).admit(bulky_requests(spark))
+    assert most_rows_in_a_row_group((tmp_path / "waiting").rglob("*.parquet")) < 20_000
+
+
 def test_each_feed_in_turn_runs_ahead(spark, tmp_path):
     requests = [Record(seq, "car", request("ana", ["RESERVE", CANCEL][seq % 2], at(seq))) for seq in range(2, 32)]
     catalog = [Record(0, "car", LISTING), Record(12, "car", None), Record(20, "car", LISTING)]
