@@ -96,7 +96,8 @@ class WaitingRoom:
         new = records.where(~(F.col("seq") <= self._by_lane(seqs)).eqNullSafe(True))
         timeline = Timeline.plan(new, ["feed", *self._scope], ["seq"])
         timed = timeline.scan_distinct(new, arrival=running_max(epoch_micros(F.col("logged_at"))))
-        return materialize(timed.withColumn("arrival", F.greatest("arrival", self._by_lane(fronts))))
+        arrival = F.greatest("arrival", self._by_lane(fronts))
+        return materialize(timed.withColumn("arrival", arrival), **SMALL_ROW_GROUPS)
 
     def _limits(self, fronts: Mapping[str, int]) -> dict[str, int]:
         """The greatest ``arrival`` in each lane that nothing still to come in its partner can precede."""

@@ -1,5 +1,7 @@
 """However unevenly the two feeds are delivered, the decisions are those of their joint order."""
 
+from urllib.parse import urlparse
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +39,18 @@ def test_several_tasks_can_decode_one_file_of_waiting_records(spark, tmp_path):
     assert most_rows_in_a_row_group((tmp_path / "waiting").rglob("*.parquet")) < 20_000
 
 
+def test_several_tasks_can_decode_one_busy_topic_partition(spark, tmp_path, monkeypatch):
+    ledger, sizes = Ledger(spark, str(tmp_path), partitioned=True), []
+
+    def measure(checked):
+        sizes.append(most_rows_in_a_row_group(urlparse(file).path for file in checked.inputFiles()))
+
+    monkeypatch.setattr(ledger, "apply", measure)
+    listing = in_one_partition(spark, catalog=[Record(0, "car", LISTING)])
+    WaitingRoom(ledger).admit(listing.unionByName(bulky_requests(spark).withColumn("partition_no", F.lit(3))))
+    assert len(sizes) == 1 and sizes[0] < 20_000
+
+
 def test_each_feed_in_turn_runs_ahead(spark, tmp_path):
     requests = [Record(seq, "car", request("ana", ["RESERVE", CANCEL][seq % 2], at(seq))) for seq in range(2, 32)]
     catalog = [Record(0, "car", LISTING), Record(12, "car", None), Record(20, "car", LISTING)]
