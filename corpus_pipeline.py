@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.llm.exact_dedup import drop_exact_duplicates
-from fleetledger.llm.frames import lasting, step
+from fleetledger.llm.frames import lasting, small_batches, step
 from fleetledger.llm.jaccard_join import drop_near_duplicates
 from fleetledger.llm.packing import best_fit, cut_pieces
 from fleetledger.llm.quality_rules import clean_documents
@@ -37,7 +37,8 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by a similarity of 0.8 or more on five-word shingles, keep that with the smallest id."""
-    return drop_near_duplicates(docs)
+    with small_batches(spark):
+        return drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

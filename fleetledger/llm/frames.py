@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from fleetledger.llm.arrays import CHUNK_BYTES
 from fleetledger.session import session_settings
 from fleetledger.sources.lookups import sift
 from fleetledger.sources.workspace import materialize, scratch_folder
@@ -41,6 +43,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside a ``with`` block, send texts to Python a chunk at a time, so that neither side buffers many chunks."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES)})
+
+
 def step(rows: DataFrame) -> DataFrame:
     """Store an intermediate table, which goes when the enclosing ``short_lived_steps`` block ends."""
     with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):

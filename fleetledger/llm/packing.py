@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.llm.arrays import chunks, cut_bytes, ranges
-from fleetledger.llm.frames import doc_id, lasting, step, whole_text
+from fleetledger.llm.frames import doc_id, lasting, small_batches, step, whole_text
 from fleetledger.llm.tokenizer import TextEncoder
 from fleetledger.sources.workspace import short_lived_steps
 
@@ -90,14 +90,19 @@ def best_fit(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """
     spark = pieces.sparkSession
     with short_lived_steps():
-        # Sorting reads its input twice. The last key lets it divide even a flood of identical rows.
-        rows = step(pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")))
-        ranked, waiting = _ranked(rows, -F.col("row.length"), F.xxhash64(F.col("row").cast("string")), F.col("number"))
+        row, number = F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")
+        with small_batches(spark):
+            rows = step(pieces.select(row, number).withColumn("tie", F.xxhash64(F.col("row").cast("string"))))
+        # Rows may be wide, so only their keys are sorted. The last one divides even a flood of identical rows.
+        keys = rows.select("row.length", "tie", "number")
+        ranked, waiting = _ranked(keys, -F.col("length"), F.col("tie"), F.col("number"))
         if not all(size is not None and 1 <= -size <= capacity for size in waiting):
             raise ValueError(f"every length must be between 1 and {capacity}")
         places = _place(spark, Counter({-size: count for size, count in waiting.items()}), capacity)
         placed = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
-        return lasting(ranked.join(places, "rank").select(placed.alias("row")).select("row.*"))
+        # The rows stream past a hash table of their places, where a merge join would hold and sort them.
+        places = step(ranked.join(places, "rank").select("number", "sequence_id", "offset")).hint("shuffle_hash")
+        return lasting(rows.join(places, "number").select(placed.alias("row")).select("row.*"))
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -214,3 +219,5 @@ def _cut(batches: Iterable[pa.RecordBatch], encoder: TextEncoder, capacity: int)
                 "packed_ids": cut_bytes(ids, cuts),
             }
         )
+    # The worker outlives its task, and would keep Arrow's free pages while the pieces are placed.
+    pa.default_memory_pool().release_unused()

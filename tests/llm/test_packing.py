@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from fleetledger.llm import packing
 from fleetledger.llm.packing import assemble_sequences, best_fit, cut_pieces
 from fleetledger.llm.queries import packed_pieces
 from fleetledger.session import session_settings
@@ -63,6 +64,26 @@ def test_a_hot_length_over_many_partitions(spark):
     assert_tightly_packed(placed, 100)
 
 
+def test_ids_are_shuffled_once_and_never_sorted(spark, monkeypatch, capsys):
+    plans = []
+
+    def watched(store):
+        def run(rows):
+            if "packed_ids" in rows.schema.simpleString():
+                rows.explain()
+                plans.append(capsys.readouterr().out)
+            return store(rows)
+
+        return run
+
+    for name in ("step", "lasting"):
+        monkeypatch.setattr(packing, name, watched(getattr(packing, name)))
+    pieces = spark.createDataFrame(pa.table({"length": [6, 4, 7], "packed_ids": [b"a", b"b", b"c"]}))
+    assert_same_rows(best_fit(pieces, 10), [(7, b"c", 0, 0), (6, b"a", 1, 0), (4, b"b", 1, 6)])
+    assert not any("Sort" in plan for plan in plans)
+    assert ["Exchange" in plan for plan in plans] == [False, True]
+
+
 @pytest.mark.parametrize("length", [None, 11])
 def test_a_length_that_cannot_be_packed(spark, length):
     with pytest.raises(ValueError, match="between 1 and 10"):
