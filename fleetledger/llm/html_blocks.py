@@ -78,7 +78,8 @@ class _Element(NamedTuple):
 class _OpenElements:
     """The elements around a place in a page, forgiving the end tags that pages leave out or add."""
 
-    def __init__(self) -> None:
+    def __init__(self, known: dict[tuple, _Element]) -> None:
+        self.known = known
         self.stack = [_Element("", "", ("<>",) * 3, BODY, 0)]
         self.counts: Counter[str] = Counter()
         self.least_depth = 0
@@ -92,15 +93,9 @@ class _OpenElements:
             self.close(tag)
         if tag in _VOID or (tag == "svg" and attributes.endswith("/")):
             return
-        _, block, path, zone, frame = self.stack[-1]
-        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        if tag in _BLOCKS:
-            block, path = tag, (*path[1:], f"<{'.'.join([tag, *values.get('class', '').split()[:1]])}>")
-            is_quoted = tag in _QUOTING or any(map(self.counts.get, _QUOTING))
-            if not is_quoted and (tag not in _RUNNING_TEXT or "class" in values):
-                name = f"{_SERIAL_NUMBER.sub('', path[-1])}{values.get('lang', '').lower()}"
-                frame = xxhash.xxh3_64_intdigest(name.encode(errors="replace"), frame)
-        self.stack.append(_Element(tag, block, path, _zone(tag, values, zone), frame))
+        is_quoted = tag in _QUOTING or any(map(self.counts.get, _QUOTING))
+        opening = (self.stack[-1], tag, attributes, is_quoted)
+        self.stack.append(self.known.get(opening) or self.known.setdefault(opening, _child(*opening)))
         self.counts[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -111,9 +106,12 @@ class _OpenElements:
             self.least_depth = min(self.least_depth, len(self.stack))
 
 
-def split_blocks(html: str) -> list[Block]:
-    """The blocks of a page in order, with references decoded and white space collapsed. Any text is accepted."""
-    elements, blocks = _OpenElements(), []
+def split_blocks(html: str, known_tags: dict | None = None) -> list[Block]:
+    """The blocks of a page in order, with references decoded and white space collapsed. Any text is accepted.
+
+    Calls that share the dictionary ``known_tags`` read a start tag only once if it comes again in the same place.
+    """
+    elements, blocks = _OpenElements({} if known_tags is None else known_tags), []
     runs: list[tuple[str, int, bool]] = []
 
     def end_block() -> None:
@@ -144,6 +142,17 @@ def split_blocks(html: str) -> list[Block]:
     return blocks
 
 
+def _child(parent: _Element, tag: str, attributes: str, is_quoted: bool) -> _Element:
+    _, block, path, zone, frame = parent
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    if tag in _BLOCKS:
+        block, path = tag, (*path[1:], f"<{'.'.join([tag, *values.get('class', '').split()[:1]])}>")
+        if not is_quoted and (tag not in _RUNNING_TEXT or "class" in values):
+            name = f"{_SERIAL_NUMBER.sub('', path[-1])}{values.get('lang', '').lower()}"
+            frame = xxhash.xxh3_64_intdigest(name.encode(errors="replace"), frame)
+    return _Element(tag, block, path, _zone(tag, values, zone), frame)
+
+
 def _zone(tag: str, attributes: dict[str, str], outer: int) -> int:
     if tag == "main" or attributes.get("role") == "main":
         return max(outer, MAIN)

@@ -27,17 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fleetledger.llm.arrays import (
-    bounds_of,
-    changes,
-    hash_pairs,
-    parcels,
-    rank_pairs,
-    slide,
-    split_words,
-    unpack,
-    windows,
-)
+from fleetledger.llm.arrays import bounds_of, changes, hash_pairs, parcels, slide, split_words, unpack, windows
 from fleetledger.llm.frames import bucket_count, group_evenly, lasting, step, whole_text
 from fleetledger.llm.html_blocks import ARTICLE, FURNITURE, Block, split_blocks
 from fleetledger.sources.workspace import short_lived_steps
@@ -184,8 +174,8 @@ def _parse(batches: Iterable[pa.RecordBatch], group_bytes: int) -> Iterator[pa.R
     for batch in batches:
         sizes = pc.binary_length(batch["html"]).to_numpy()
         for start, stop in pairwise([*np.flatnonzero(changes(bounds_of(sizes)[:-1] // group_bytes)), len(batch)]):
-            rows = batch.slice(start, stop - start)
-            pages = [split_blocks(html) for html in rows["html"].to_pylist()]
+            rows, known_tags = batch.slice(start, stop - start), {}
+            pages = [split_blocks(html, known_tags) for html in rows["html"].to_pylist()]
             scopes = list(map(_scopes_of, rows["host"].to_numpy().view(np.uint64), pages))
             identities = [
                 xxhash.xxh3_128_digest("\n".join([str(host), *(block.text for block in blocks)]).encode())
@@ -240,9 +230,8 @@ class _Part:
     def counts(self, turn: int, buckets: int) -> pa.RecordBatch:
         """Every key of a pass with the number of singles that have it, even 0, and the sum that would matter."""
         own = self._in_pass(turn)
-        page, scopes = self.window_page[own], self.scopes[own]
-        ranks = _suffix_ranks(self.tokens.codes, self.suffixes[own], self.template.min_tokens)
-        intervals = rank_pairs(np.unique(scopes, return_inverse=True)[1], ranks)
+        page, scopes = self.window_page[own], pa.array(self.scopes[own]).dictionary_encode().indices.to_numpy()
+        intervals = _suffix_ranks(self.tokens.codes, self.suffixes[own], self.template.min_tokens, scopes)
         one_of_each = np.zeros(intervals.max(initial=-1) + 1, np.int64)
         one_of_each[intervals] = own
         is_single = self._is_among("singles")[page]
@@ -330,13 +319,19 @@ class _Part:
         return np.bincount(self.page[is_counted], minlength=len(self.pages))
 
 
-def _suffix_ranks(tokens: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
-    """The interval of the suffix array in which each suffix lies.
+def _suffix_ranks(tokens: np.ndarray, suffixes: np.ndarray, depth: int, groups: np.ndarray | int = 0) -> np.ndarray:
+    """The interval in which each suffix lies, in the suffix array of the given suffixes of its numbered group.
 
-    Suffixes are sorted by prefix doubling. A longer repeat is a chain of repeats of ``depth`` tokens,
-    so the doubling stops there, where the suffixes that are still tied form one interval.
+    Only these suffixes are sorted, so a pass pays for its own share. Each round extends the ranked
+    prefixes by as many tokens as fit into 63 bits. A longer repeat is a chain of repeats of ``depth``
+    tokens, so the sorting stops there, where the suffixes that are still tied form one interval.
     """
-    return slide(tokens, depth, rank_pairs)[suffixes]
+    prefixes, radix = np.zeros(len(suffixes), np.int64) + groups, int(tokens.max(initial=0)) + 1
+    for place in range(depth):
+        if (int(prefixes.max(initial=0)) + 1) * radix > 1 << 63:
+            prefixes = np.unique(prefixes, return_inverse=True)[1]
+        prefixes = prefixes * radix + tokens[suffixes + place]
+    return np.unique(prefixes, return_inverse=True)[1]
 
 
 def _look_up(wanted: np.ndarray, keys: pa.Array | None, counts: pa.Array | None) -> np.ndarray:

@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from fleetledger.llm.html_blocks import FURNITURE, split_blocks
-from fleetledger.llm.html_extraction import Template, extract_main_text, pages_per_token
+from fleetledger.llm.html_extraction import Template, _suffix_ranks, extract_main_text, pages_per_token
 from fleetledger.llm.queries import page_main_texts
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import pages, prose, stated_rows, with_clashing_columns
@@ -67,6 +67,22 @@ def test_the_suffix_array_counts_distinct_pages():
     assert pages_per_token(np.array(sum(streams, [])), bounds, np.array(identities), width).tolist() == expected
 
 
+def test_only_the_wanted_suffixes_are_sorted(monkeypatch):
+    tokens = np.random.default_rng(1).choice([0, 1, 2**31 - 1], 4000).astype(np.int32)
+    suffixes, sizes, unique = np.arange(0, 3990, 4), [], np.unique
+    monkeypatch.setattr(np, "unique", lambda values, **options: sizes.append(len(values)) or unique(values, **options))
+    ranks = _suffix_ranks(tokens, suffixes, 7)
+    runs = [tuple(tokens[at : at + 7]) for at in suffixes]
+    assert ranks.tolist() == list(map(sorted(set(runs)).index, runs))
+    assert set(sizes) == {len(suffixes)}
+
+
+def test_known_tags_change_no_block():
+    tag, known_tags = "<div class=a><p class=b>text</p></div>", {}
+    for around in ("", "<nav>", "<article>", "<blockquote><span>", "<span>", "<div lang=fr>", ""):
+        assert split_blocks(around + tag, known_tags) == split_blocks(around + tag)
+
+
 def test_templates_are_learned_per_host_even_in_groups(spark):
     texts = {number: prose(number, 100) for number in range(200)}
     rows = [(number, f"https://big.example/{number}", unmarked_page(text)) for number, text in texts.items()]
