@@ -15,6 +15,7 @@ JSON_STRING = f'"{_STRING_BODY}"'
 # Spark reads these numbers through a double and prints them anew. A match inside a string is harmless.
 _FRAGILE_NUMBER = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
 _NEXT_NUMBER = rf'\G((?:{JSON_STRING}|[^"\d-]++)*+)([\d.eE+-]++)'
+_NEEDS_ESCAPE = r'["\\\x00-\x1f]'
 
 _UNREADABLE = "_unreadable"
 _STRICT = {
@@ -87,8 +88,10 @@ def member_types(members: Column) -> Column:
 
 
 def quote(text: Column) -> Column:
-    """``text`` as a JSON string, or the bare word ``null``."""
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    """``text`` as a JSON string, or the bare word ``null``. Only text that needs escapes goes to the JSON writer."""
+    written = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    plain = F.coalesce(F.concat(F.lit('"'), text, F.lit('"')), F.lit("null"))
+    return F.when((F.typeof(text) != "string") | text.rlike(_NEEDS_ESCAPE), written).otherwise(plain)
 
 
 def json_object(**fields: Column) -> Column:

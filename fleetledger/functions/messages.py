@@ -25,9 +25,18 @@ _VALUE = f"{JSON_STRING}|null"
 @cache
 def rejection_message() -> Column:
     """The sentence for a decision row, or null if it was not rejected."""
-    values = [quote(F.col(name)) for name in ("user_name", "request_model", "renter_name")]
-    by_outcome = [F.when(F.col("outcome") == outcome, _fill(text, values)) for outcome, text in SENTENCES.items()]
-    return F.coalesce(*by_outcome)
+    outcome = F.col("outcome")
+
+    def words(place: int) -> Column:
+        parts = {name: text.split(_SLOT) for name, text in SENTENCES.items()}
+        return F.coalesce(*(F.when(outcome == name, own[place]) for name, own in parts.items() if place < len(own)))
+
+    # Each value is quoted in one place, not once for each sentence, which keeps the generated code short.
+    slots = [
+        F.when(words(place).isNotNull(), F.concat(quote(F.col(name)), words(place))).otherwise("")
+        for place, name in enumerate(("user_name", "request_model", "renter_name"), 1)
+    ]
+    return F.when(words(0).isNotNull(), F.concat(words(0), *slots))
 
 
 def message_values(message: Column) -> Column:
@@ -47,8 +56,3 @@ def message_outcome(wording: Column, values: Column) -> Column:
         for outcome, text in SENTENCES.items()
     ]
     return F.coalesce(*by_sentence)
-
-
-def _fill(sentence: str, values: list[Column]) -> Column:
-    opening, *rest = sentence.split(_SLOT)
-    return F.concat(F.lit(opening), *(F.concat(value, F.lit(words)) for value, words in zip(values, rest)))

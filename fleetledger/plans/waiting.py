@@ -84,7 +84,7 @@ class WaitingRoom:
 
     def _decide(self, records: DataFrame) -> None:
         requests, catalog = (records.where(is_feed).drop("feed") for is_feed in (is_request(), is_catalog()))
-        self._ledger.apply(check_feeds(requests, catalog))
+        self._ledger.apply(check_feeds(requests, catalog, in_bulk=True))
 
     def _stored(self, stretches: list[_Stretch], limits: Mapping[str, int]) -> DataFrame:
         """The records in the batches of some stretches that these limits have not let through."""

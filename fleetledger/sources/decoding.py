@@ -9,19 +9,30 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cache
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetledger.functions import flat_json
 from fleetledger.functions.json_text import is_object, read_fields
 from fleetledger.functions.times import parse_wire_time
 
+# The reader travels with each task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(flat_json)
 
-def with_payload_fields(records: DataFrame, names: tuple[str, ...]) -> DataFrame:
+
+def with_payload_fields(records: DataFrame, names: tuple[str, ...], in_bulk: bool = False) -> DataFrame:
     """Add ``fields``, the named payload fields as text, and ``date_time`` if ``dateTime`` is among them.
 
     ``fields`` is null unless the payload is a strict JSON object.
+
+    Spark sets up a JSON reader for every row. ``in_bulk`` has Arrow read the flat payloads first, many at once,
+    and Spark all others. That gives the same fields sooner, in a job that starts Python workers anyway.
     """
-    for name, column in _field_steps(names).items():
+    if in_bulk:
+        records = records.withColumn("_flat", _flat_fields(names))
+    for name, column in _field_steps(names, in_bulk).items():
         records = records.withColumn(name, column)
     return records
 
@@ -36,10 +47,23 @@ def select_decoded(rows: DataFrame, kept: Sequence[str], decoded: Column) -> Dat
     return rows.select(*kept, decoded.alias("_decoded")).selectExpr(*kept, "inline_outer(array(_decoded))")
 
 
+def _flat_fields(names: tuple[str, ...]) -> Column:
+    read_flat_objects = flat_json.read_flat_objects
+
+    def read(payloads: pa.Array) -> pa.Array:
+        return read_flat_objects(payloads, names)
+
+    return F.arrow_udf(read, ", ".join(f"{name} string" for name in names))("payload")
+
+
 @cache
-def _field_steps(names: tuple[str, ...]) -> dict[str, Column]:
+def _field_steps(names: tuple[str, ...], in_bulk: bool) -> dict[str, Column]:
     payload, parsed = F.col("payload"), F.col("_parsed")
     steps = {"_parsed": read_fields(payload, names), "fields": F.when(is_object(payload, parsed), parsed)}
+    if in_bulk:
+        steps["_parsed"] = F.when(F.col("_flat").isNull(), steps["_parsed"])
+        named = F.struct(*(parsed[name].alias(name) for name in names))
+        steps["fields"] = F.coalesce("_flat", F.when(is_object(payload, parsed), named))
     if "dateTime" in names:
         steps["date_time"] = parse_wire_time(F.col("fields.dateTime"))
     return steps

@@ -12,7 +12,7 @@ from fleetledger.functions.json_text import is_json, read_boolean
 from fleetledger.functions.outcomes import CATALOG, REQUEST
 from fleetledger.functions.times import parse_wire_time, tidy_wire_time
 from fleetledger.sources.decoding import select_decoded, with_payload_fields
-from fleetledger.sources.workspace import materialize
+from fleetledger.sources.workspace import NO_DICTIONARIES, materialize
 
 # The payload fields of the two feeds.
 REQUEST_FIELDS = ("carModel", "dateTime", "userName", "requiredAction")
@@ -51,12 +51,13 @@ class BadRecordError(Exception):
         return (F.col("seq") < self.seq) | ((F.col("seq") == self.seq) & (F.col("feed") < self.feed))
 
 
-def check_requests(records: DataFrame, tidy_times: bool = False) -> DataFrame:
+def check_requests(records: DataFrame, tidy_times: bool = False, in_bulk: bool = False) -> DataFrame:
     """Decode request records. ``reason`` tells why one is unusable and is null for a valid one.
 
-    With ``tidy_times``, a time that is only misformatted is accepted.
+    With ``tidy_times``, a time that is only misformatted is accepted. For ``in_bulk``, see
+    :func:`~fleetledger.sources.decoding.with_payload_fields`.
     """
-    rows = with_payload_fields(records, REQUEST_FIELDS)
+    rows = with_payload_fields(records, REQUEST_FIELDS, in_bulk)
     if tidy_times:
         rows = rows.withColumn("date_time", parse_wire_time(tidy_wire_time(F.col("fields.dateTime"))))
     return select_decoded(rows, records.columns, _decoded_request()).select(F.lit(REQUEST).alias("feed"), "*")
@@ -68,9 +69,9 @@ def check_catalog(records: DataFrame) -> DataFrame:
     return select_decoded(rows, records.columns, _decoded_entry()).select(F.lit(CATALOG).alias("feed"), "*")
 
 
-def check_feeds(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+def check_feeds(requests: DataFrame, catalog: DataFrame, in_bulk: bool = False) -> DataFrame:
     """Both feeds decoded into one table, in which the other feed's columns are null."""
-    return check_requests(requests).unionByName(check_catalog(catalog), allowMissingColumns=True)
+    return check_requests(requests, in_bulk=in_bulk).unionByName(check_catalog(catalog), allowMissingColumns=True)
 
 
 def parse_once(checked: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def parse_once(checked: DataFrame) -> DataFrame:
     """
     is_valid = F.col("reason").isNull()
     marked = checked.withColumns({"payload": F.when(~is_valid, F.col("payload")), "valid": is_valid})
-    stored = materialize(marked, ["valid"])
+    stored = materialize(marked, ["valid"], **NO_DICTIONARIES)
     # Spark can see that one part's reason is always null and the other's never, so a filter on it drops a whole scan.
     valid = stored.where("valid").withColumn("reason", F.lit(None).cast("string"))
     unusable = stored.where("NOT valid").withColumn("reason", F.coalesce("reason", F.lit("")))

@@ -15,6 +15,8 @@ from fleetledger.sources.folders import ScratchFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # One task reads a Parquet row group whole. With small ones, all cores can share the decoding of a large file.
 SMALL_ROW_GROUPS = {"parquet.block.size": str(2 << 20)}
+# Most values of a record are its own, and looking each of them up in a dictionary only slows the writer down.
+NO_DICTIONARIES = {"parquet.enable.dictionary": "false"}
 
 _steps_in_scope: ContextVar[list[ScratchFolder]] = ContextVar("steps_in_scope")
 

@@ -28,7 +28,7 @@ def start_service(
     late request must still be answered and a car never expires.
     """
     if joint_order:
-        checked = check_feeds(requests, catalog)
+        checked = check_feeds(requests, catalog, in_bulk=True)
         writer = for_each_batch(checked, lambda batch, number: ledger.apply(batch, batch_name(batch, number)))
     else:
         writer = for_each_batch(Feeds(requests, catalog).records(), lambda batch, _: WaitingRoom(ledger).admit(batch))
