@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 START = ""
 
@@ -20,26 +21,28 @@ INPUTS = (EXPECTS, LEAVES, VALUE, ENTRY_TOKEN, ENTRY_VALUE)
 
 
 def forward_pass(batches: Iterable[pa.RecordBatch], groups: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Apply the swaps of a sorted partition, holding one Arrow batch at a time."""
-    group = token = carried = None
+    """Apply the swaps of a sorted partition, holding one Arrow batch at a time.
+
+    Without the two entry columns, every group begins at ``START`` and with no value.
+    """
+    previous = token = carried = None
     for batch in batches:
-        size = batch.num_rows
-        if carried is None:
-            carried = pa.nulls(1, batch[VALUE].type)
-        # ``source`` indexes the batch's own values, then its entry values, then the carried one.
-        candidates = pa.concat_arrays([batch[VALUE], batch[ENTRY_VALUE], carried])
-        source, sources, applied = 2 * size, [], []
-        steps = zip(zip(*_lists(batch, groups)), *_lists(batch, (ENTRY_TOKEN, EXPECTS, LEAVES)))
-        for index, (row_group, entry_token, expects, leaves) in enumerate(steps):
-            if row_group != group:
-                group, token, source = row_group, entry_token or START, size + index
-            if expects == token:
-                token, source = leaves, index
-            sources.append(source)
-            applied.append(source == index)
-        carried = candidates.take([source])
-        result = batch.drop_columns(list(INPUTS)).append_column("applied", pa.array(applied, pa.bool_()))
-        yield result.append_column("current", candidates.take(pa.array(sources, pa.int64())))
+        size, nothing = batch.num_rows, pa.nulls(1, batch[VALUE].type)
+        starts = _group_starts(batch, previous, groups)
+        if ENTRY_TOKEN in batch.schema.names:
+            entry_tokens, entry_values = batch[ENTRY_TOKEN].take(starts), batch[ENTRY_VALUE].take(starts)
+        else:
+            entry_tokens, entry_values = pa.nulls(len(starts), batch[LEAVES].type), pa.nulls(len(starts), nothing.type)
+        applied, token = _walk(batch, starts, [token, *entry_tokens.fill_null(START).to_pylist()])
+        # ``sources`` index the batch's own values, then the carried one, then its entry values.
+        candidates = pa.concat_arrays([batch[VALUE], nothing if carried is None else carried, entry_values])
+        rows, sources = np.arange(size), np.full(size, size)
+        sources[starts] = size + 1 + np.arange(len(starts))
+        sources[applied] = rows[applied]
+        current = candidates.take(sources[np.maximum.accumulate(np.where(sources == size, 0, rows))])
+        previous, carried = batch, current[-1:]
+        result = batch.select([name for name in batch.schema.names if name not in INPUTS])
+        yield result.append_column("applied", pa.array(applied)).append_column("current", current)
 
 
 def section_exits(
@@ -64,6 +67,28 @@ def backward_pass(rows: pa.Table, order: Sequence[str]) -> pa.Table:
     return exits.append_column(ENTRY_TOKEN, pa.array(list(last_applied), rows[EXPECTS].type))
 
 
+def _walk(batch: pa.RecordBatch, starts: np.ndarray, entries: list[str | None]) -> tuple[np.ndarray, str | None]:
+    """Which rows apply, and the last token. ``entries`` has the token held before the batch and at each start."""
+    steps, applied = zip(*_lists(batch, (EXPECTS, LEAVES))), []
+    for token, length in zip(entries, np.diff(starts, prepend=0, append=batch.num_rows).tolist()):
+        for expects, leaves in islice(steps, length):
+            applied.append(expects == token)
+            if expects == token:
+                token = leaves
+    return np.array(applied, bool), token
+
+
+def _group_starts(batch: pa.RecordBatch, previous: pa.RecordBatch | None, groups: Sequence[str]) -> np.ndarray:
+    """The rows of a sorted batch at which a group begins, given the batch before it. Nulls are equal."""
+    begins = np.zeros(batch.num_rows, bool)
+    begins[0] = previous is None or any(previous[name][-1] != batch[name][0] for name in groups)
+    for name in groups:
+        above, below = batch[name][:-1], batch[name][1:]
+        differs = pc.coalesce(pc.not_equal(above, below), pc.xor(above.is_null(), below.is_null()))
+        begins[1:] |= differs.to_numpy(zero_copy_only=False)
+    return np.flatnonzero(begins)
+
+
 def _pieces(
     batches: Iterable[pa.RecordBatch], groups: Sequence[str], section_rows: int
 ) -> Iterator[tuple[tuple, pa.RecordBatch]]:

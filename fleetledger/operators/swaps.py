@@ -61,8 +61,6 @@ def replay_swaps(rows: DataFrame, timeline: Timeline, swap: Swap, carry: Sequenc
     steps = inputs.selectExpr(*kept, EXPECTS, LEAVES, f"CAST({VALUE} AS {value_type.simpleString()}) AS {VALUE}")
     if timeline.cuts:
         steps = timeline.attach(steps, _slice_entries(_slice_exits(steps, timeline), timeline))
-    else:
-        steps = steps.withColumns({ENTRY_TOKEN: F.lit(START), ENTRY_VALUE: F.lit(None).cast(value_type)})
     groups, forward_pass = timeline.groups, swap_passes.forward_pass
     schema = StructType(steps.drop(*INPUTS).schema.fields).add("applied", "boolean").add("current", value_type)
     return timeline.arranged(steps).mapInArrow(lambda batches: forward_pass(batches, groups), schema)

@@ -170,21 +170,22 @@ class Timeline:
     def apart(self, rows: DataFrame, job: Callable[[DataFrame, Timeline], DataFrame]) -> DataFrame:
         """Run a job on the short and on the long histories separately, and unite the results.
 
-        The short ones then take a plain window. Only the long ones, which are stored because each
-        scan reads them twice, pass through the joins with their slices' summaries.
+        The short ones then take a plain window. Only the long ones, which are stored with their slice
+        numbers because each scan reads them twice, pass through the joins with their slices' summaries.
         """
         if self.cuts is None:
             return job(rows, self)
         short = job(rows.where(~self.cuts.is_long), Timeline(self.keys, self.order))
-        return short.union(job(materialize(rows.where(self.cuts.is_long)), self))
+        long = materialize(self.sliced(rows.where(self.cuts.is_long)))
+        return short.union(job(long, self).drop(SLICE))
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """Keep one of each group of copies, in the shuffle that the following scans need anyway."""
         if self.cuts and self.cuts.heavy_copies:
             # No cut can part copies, so a slice's worth of them is merged before it is shuffled.
             return rows.dropDuplicates([*self.keys, *self.order])
-        position = F.struct(*self.order)
-        is_copy = F.lag(position).over(self._window()).eqNullSafe(position)
+        # Ranks need no column of their own, so Spark works them out in one pass with a neighbouring scan.
+        is_copy = F.row_number().over(self._window()) > F.rank().over(self._window())
         return self._by_slice(self.sliced(rows)).withColumn("_copy", is_copy).where(~F.col("_copy")).drop("_copy")
 
     def scan(self, rows: DataFrame, **values: Running) -> DataFrame:

@@ -143,7 +143,7 @@ class Ledger:
         extras = numbering_extras() if self._numbers else Extras()
         with (
             meanwhile(self.spark, lambda: self.quarantine.set_aside(checked, extent)) as set_aside,
-            cached(self.cars.read(matching=checked)) as opening,
+            cached(self.cars.covering(checked)) as opening,
         ):
             timeline = Timeline.plan(events, self._keys, _JOURNAL_ORDER, at_most=extent.rows)
             new_events = self.journal.unseen(events, extent)

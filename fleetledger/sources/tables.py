@@ -30,6 +30,8 @@ _NOTE = "_note.json"
 
 # A table with fewer bytes than this for each bucket of a lookup is scanned faster than it is searched.
 BYTES_PER_LISTED_BUCKET = 1 << 20
+# A table is read whole for a batch that is this many times its size.
+_DWARFING_RATIO = 4
 _BUCKET = "_bucket"
 _MOST_LISTED_BUCKETS = 2_000
 # Parquet skips pages by each value of a list up to this length, but only by the extremes of a longer one.
@@ -207,6 +209,11 @@ class KeyedTable:
             versions = rows_with_keys(self._in_buckets_of(matching, versions), matching, self._lookup)
         return (self._merge(versions) if len(snapshots + changes) > 1 else versions).drop(BatchTable.LABEL, _BUCKET)
 
+    def covering(self, batch: DataFrame) -> DataFrame:
+        """At least the rows that a stored ``batch`` looks up: all, if that costs less than listing its keys."""
+        is_small = estimated_bytes(self._stack(*self._parts(None))) * _DWARFING_RATIO <= estimated_bytes(batch)
+        return self.read(matching=None if is_small else batch)
+
     def changed_by(self, number: int) -> DataFrame:
         """The rows that one batch wrote."""
         return self.changes.read([number]).drop(_BUCKET)
