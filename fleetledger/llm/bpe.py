@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from fleetledger.llm.arrays import Words, bounds_of, chunk_ranges, chunks, concatenate_parts, raw_bytes
-from fleetledger.llm.frames import KEY_FIELD, document_key, lasting, step, whole_text
+from fleetledger.llm.frames import KEY_FIELD, document_key, lasting, small_batches, step, whole_text
 from fleetledger.llm.tokenizer import ID_TYPE, encode_words, load_tokenizer, split_for_tokenizer
 from fleetledger.sources.workspace import short_lived_steps
 
 BROADCAST_WORDS = 500_000
 _BROADCAST_WORD_BYTES = 32
+_COUNTS_PER_SUM = 400_000
 _RARE = 0
 # The bytes that stand for themselves in a byte-level vocabulary. The others follow from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -56,24 +56,26 @@ def encode(
     are also ``decoded``, as by :func:`decode` but without a second Python worker for each task.
     """
     context, texts = docs.sparkSession.sparkContext, docs.select(document_key(), whole_text())
-    with short_lived_steps():
+    with short_lived_steps(), small_batches(docs.sparkSession):
         table = step(word_table(docs, tokenizer_path))
         is_frequent = _is_among_most_frequent(table, broadcast_words)
         frequent = table.where(is_frequent).toArrow().sort_by([("count", "descending")])
-        numbers = context.broadcast(dict(zip(frequent["word"].to_numpy(), count(_RARE + 1))))
-        positions = texts.mapInArrow(partial(_rare_words, numbers=numbers), f"{KEY_FIELD}, position int, word binary")
+        frequent_words = context.broadcast(frequent["word"].combine_chunks())
+        rare_words = partial(_rare_words, frequent_words=frequent_words)
+        positions = texts.mapInArrow(rare_words, f"{KEY_FIELD}, position int, word binary")
         found = step(positions.join(table.where(~is_frequent), "word").select("key", "position", "packed_ids"))
         # The words of a document are scattered here, so combining them before the shuffle would gain nothing.
         by_position = F.sort_array(F.collect_set(F.struct("position", "packed_ids")))["packed_ids"]
         rare = lasting(found.repartition("key").groupBy("key").agg(by_position.alias("rare")))
     # Documents meet the ids of their rare words as the numbers of their words, which are shorter than the text.
-    numbered = texts.mapInArrow(partial(_number_words, numbers=numbers), f"{KEY_FIELD}, numbers binary")
+    numbered = texts.mapInArrow(partial(_number_words, frequent_words=frequent_words), f"{KEY_FIELD}, numbers binary")
     join_ids = partial(
         _join_ids,
         frequent_ids=context.broadcast(frequent["packed_ids"].combine_chunks()),
         pieces=context.broadcast(piece_table(tokenizer_path)) if round_trip else None,
     )
-    rows = numbered.join(rare, "key", "left").select("key.doc_id", "numbers", "rare")
+    # A broadcast join would put both Python steps into one task, and executors would keep twice the workers.
+    rows = numbered.join(rare.hint("merge"), "key", "left").select("key.doc_id", "numbers", "rare")
     encoded = rows.mapInArrow(join_ids, "doc_id long, ids array<int>, packed_ids binary, decoded binary")
     return encoded.withColumn("decoded", _as_text("decoded")) if round_trip else encoded.drop("decoded")
 
@@ -117,13 +119,20 @@ def _is_among_most_frequent(table: DataFrame, limit: int) -> Column:
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts = [
-            pa.table({"word": words.distinct, "count": np.bincount(words.codes)})
-            for words in (split_for_tokenizer(chunk["text"]) for chunk in chunks([batch]))
-        ]
-        summed = pa.concat_tables(counts).group_by("word", use_threads=False).aggregate([("count", "sum")])
-        yield from summed.rename_columns({"count_sum": "count"}).to_batches()
+    counts = []
+    for chunk in chunks(batches):
+        words = split_for_tokenizer(chunk["text"])
+        counts.append(pa.table({"word": words.distinct, "count": np.bincount(words.codes)}))
+        if sum(map(len, counts)) >= _COUNTS_PER_SUM:
+            yield from _sum_counts(counts)
+            counts = []
+    if counts:
+        yield from _sum_counts(counts)
+
+
+def _sum_counts(counts: list[pa.Table]) -> list[pa.RecordBatch]:
+    summed = pa.concat_tables(counts).group_by("word", use_threads=False).aggregate([("count", "sum")])
+    return summed.rename_columns({"count_sum": "count"}).to_batches()
 
 
 def _encode_distinct(batches: Iterable[pa.RecordBatch], tokenizer: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -132,26 +141,30 @@ def _encode_distinct(batches: Iterable[pa.RecordBatch], tokenizer: Broadcast) ->
         yield batch.append_column("packed_ids", encode_words(tokenizer.value, words))
 
 
-def _word_numbers(words: Words, numbers: Broadcast) -> np.ndarray:
+def _word_numbers(words: Words, frequent_words: Broadcast) -> np.ndarray:
     """For each position, the number of its word among the frequent ones, or ``_RARE``."""
-    distinct = words.distinct.to_numpy(zero_copy_only=False)
-    return np.fromiter(map(numbers.value.get, distinct, repeat(_RARE)), np.int32, len(distinct))[words.codes]
+    # The chunk's words make the hash table, so a worker keeps nothing but the bytes of the frequent ones.
+    codes = pc.index_in(frequent_words.value, words.distinct).fill_null(-1).to_numpy()
+    met = np.flatnonzero(codes >= 0)
+    numbers = np.full(len(words.distinct), _RARE, np.int32)
+    numbers[codes[met]] = met + 1
+    return numbers[words.codes]
 
 
-def _rare_words(batches: Iterable[pa.RecordBatch], numbers: Broadcast) -> Iterator[pa.RecordBatch]:
+def _rare_words(batches: Iterable[pa.RecordBatch], frequent_words: Broadcast) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         words = split_for_tokenizer(chunk["text"])
-        at = np.flatnonzero(_word_numbers(words, numbers) == _RARE)
+        at = np.flatnonzero(_word_numbers(words, frequent_words) == _RARE)
         text = np.searchsorted(words.bounds, at, "right") - 1
         position, word = (at - words.bounds[text]).astype(np.int32), words.distinct.take(words.codes[at])
         yield pa.record_batch({"key": chunk["key"].take(text), "position": position, "word": word})
 
 
-def _number_words(batches: Iterable[pa.RecordBatch], numbers: Broadcast) -> Iterator[pa.RecordBatch]:
+def _number_words(batches: Iterable[pa.RecordBatch], frequent_words: Broadcast) -> Iterator[pa.RecordBatch]:
     compress = zstandard.ZstdCompressor(level=1).compress
     for chunk in chunks(batches):
         words = split_for_tokenizer(chunk["text"])
-        per_text = np.split(_word_numbers(words, numbers), words.bounds[1:-1])
+        per_text = np.split(_word_numbers(words, frequent_words), words.bounds[1:-1])
         yield pa.record_batch({"key": chunk["key"], "numbers": [compress(own.tobytes()) for own in per_text]})
 
 
